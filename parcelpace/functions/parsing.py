@@ -4,11 +4,13 @@ Spark's own casts accept too much (``1e3``, ``NaN``, a bare year), so the text i
 Outer ASCII white space is ignored.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from parcelpace.schemas import DOUBLE, INT, TEXT, TIME
+from parcelpace.schemas import DOUBLE, INT, LONG, TEXT, TIME
 
 _INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 _NUMBER = r"\A\s*[+-]?[0-9]+(\.[0-9]+)?\s*\z"
@@ -21,9 +23,9 @@ def readable_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast(DOUBLE))
 
 
-def truncated_int(text: Column) -> Column:
-    """A readable number cut toward zero: ``4.7`` is 4, ``01037`` is 1037. Null beyond 32 bits."""
-    return F.regexp_substr(text, F.lit(_WHOLE_PART)).try_cast(INT)
+def truncated_int(text: Column, kind: IntegralType = INT) -> Column:
+    """A readable number cut toward zero: ``4.7`` is 4, ``01037`` is 1037. Null if it is too big."""
+    return F.regexp_substr(text, F.lit(_WHOLE_PART)).try_cast(kind)
 
 
 def exact_int(text: Column) -> Column:
@@ -36,11 +38,16 @@ def readable_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME), text.try_cast(TIME))
 
 
-_READERS = {INT: truncated_int, DOUBLE: readable_number, TIME: readable_time}
+_READERS = {
+    INT: truncated_int,
+    LONG: partial(truncated_int, kind=LONG),
+    DOUBLE: readable_number,
+    TIME: readable_time,
+}
 
 
 def read_as(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Convert each text column that ``schema`` declares as an int, a double or a time."""
+    """Convert each text column that ``schema`` declares as a number or a time."""
     text_columns = {field.name for field in rows.schema if field.dataType == TEXT}
     return rows.withColumns(
         {

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelpace.storage.scratch import materialize
@@ -55,6 +55,6 @@ def with_running_totals(
     )
 
 
-def _sum_before(amount: str, ordered: Window) -> Column:
+def _sum_before(amount: str, ordered: WindowSpec) -> Column:
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(amount).over(so_far) - F.col(amount)

@@ -3,8 +3,19 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+
+def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    """A single row of constants."""
+    return spark.range(1, numPartitions=1).select(*(c.alias(name) for name, c in columns.items()))
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:

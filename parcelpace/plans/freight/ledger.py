@@ -1,12 +1,12 @@
 """Freight totals for finance, as decimals that are exact to the cent."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from parcelpace.functions import timeline
 from parcelpace.functions.amounts import count_total, ledger_total, total
 from parcelpace.functions.populations import all_present, has_failed, is_recorded
-from parcelpace.operators.reshaping import report_lines
+from parcelpace.operators.reshaping import one_row, report_lines
 from parcelpace.schemas import MONTH, PURCHASED
 
 
@@ -55,13 +55,13 @@ def spend_rollup(rows: DataFrame) -> DataFrame:
         )
     )
 
-    def summed(groups) -> DataFrame:
+    def summed(groups: GroupedData) -> DataFrame:
         return groups.agg(
             count_total("n_deliveries").alias("n_deliveries"),
             *(ledger_total(F.col(name)).alias(name) for name in amounts),
         )
 
     # A rollup of nothing has no grand total; a row of nulls supplies it.
-    blank = rows.sparkSession.range(1, numPartitions=1).select()
+    blank = one_row(rows.sparkSession)
     levels = summed(routes.rollup(MONTH, "route")).unionByName(blank, allowMissingColumns=True)
     return summed(levels.groupBy(MONTH, "route"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelpace.operators.reshaping import one_row
 from parcelpace.plans.quality import audits, gate
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.scratch import work_folder
@@ -11,9 +12,12 @@ from parcelpace.storage.scratch import work_folder
 def order_quality_gate(spark: SparkSession, source: str) -> DataFrame:
     """Whether the orders may be loaded: ids must be unique; impossible orders only warn."""
     verdict = gate.check(Exports.open(spark, source).orders)
-    return spark.range(1, numPartitions=1).select(
-        *(F.lit(getattr(verdict, name)).cast("long").alias(name) for name in verdict._fields[:3]),
-        F.lit(verdict.passed).alias("passed"),
+    return one_row(
+        spark,
+        n_rows=F.lit(verdict.n_rows).cast("long"),
+        n_distinct=F.lit(verdict.n_distinct).cast("long"),
+        n_invalid=F.lit(verdict.n_invalid).cast("long"),
+        passed=F.lit(verdict.passed),
     )
 
 

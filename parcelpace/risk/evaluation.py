@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpace.functions import timeline
@@ -36,7 +36,7 @@ def accuracy(risks: DataFrame, base_rate: float) -> DataFrame:
     )
     n_rows = F.sum(late + on_time)
 
-    def mean_squared_error(guess):
+    def mean_squared_error(guess: Column) -> Column:
         return F.try_divide(F.sum(late * (1 - guess) ** 2 + on_time * guess**2), n_rows)
 
     return scores.agg(

@@ -61,9 +61,20 @@ def open_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.zip`` files of a folder: ``archive_name``, ``modified_at`` and ``content``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    modified_at = F.unix_micros("modificationTime")
-    return files.select(name.alias("archive_name"), modified_at.alias("modified_at"), "content")
+    filled = files.select(
+        _name_in("_metadata.file_path"),
+        F.unix_micros("modificationTime").alias("modified_at"),
+        "content",
+    )
+    # Spark lists files of no bytes but does not scan them, and they must still be reported.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    empty = listed.select(_name_in("uri")).join(filled, "archive_name", "left_anti")
+    return filled.unionByName(empty.withColumns({"modified_at": F.lit(0), "content": F.lit(b"")}))
+
+
+def _name_in(uri: str) -> Column:
+    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("archive_name")
 
 
 def read_archive_table(spark: SparkSession, path: str) -> DataFrame:

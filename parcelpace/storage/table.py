@@ -9,10 +9,11 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from parcelpace.operators.reshaping import no_rows
 from parcelpace.session import run_together
 from parcelpace.storage.paths import OwnFolder, SharedPath
 
@@ -147,7 +148,7 @@ class Table:
         stored = self._scan(self.path)
         stored.createTempView(view)
         try:
-            nothing = self.spark.createDataFrame([], stored.drop(self.partition_by).schema)
+            nothing = no_rows(self.spark, stored.drop(self.partition_by).schema)
             target = f"{view} PARTITION ({self.partition_by} = {value})"
             self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=nothing)
         finally:
@@ -174,7 +175,7 @@ class Table:
         """Put the columns in table order. Parquet enforces no NOT NULL, so the write does."""
         self._require_columns(rows.schema)
 
-        def checked(field: StructField):
+        def checked(field: StructField) -> Column:
             if field.nullable:
                 return F.col(field.name)
             refusal = F.raise_error(F.lit(f"{self.name}.{field.name} must not be null"))

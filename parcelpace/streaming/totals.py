@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from parcelpace.operators.reshaping import no_rows
 from parcelpace.schemas import LONG, schema_of
 from parcelpace.storage.table import Table
 
@@ -29,7 +30,7 @@ class RunningTotals:
         derived: Mapping[str, Column],
     ):
         self._group, self._sums, self._derived = list(group), list(sums), dict(derived)
-        base = spark.createDataFrame([], schema_of({**group, **dict.fromkeys(sums, LONG)}))
+        base = no_rows(spark, schema_of({**group, **dict.fromkeys(sums, LONG)}))
         columns = {field.name: field.dataType for field in self._stamped(base, SEED_BATCH).schema}
         self._table = Table(spark, folder, name, schema_of(columns))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.operators.joins import lacking_key_in
+from parcelpace.operators.reshaping import no_rows
 from parcelpace.schemas import EXPORTS, LONG, TEXT, Export, schema_of
 from parcelpace.sources import archives as zipped
 from parcelpace.sources.archives import ARCHIVE_ID, MANIFEST_COLUMNS
@@ -83,5 +84,5 @@ class Extraction:
         folders = [SharedPath(self._spark, batch) / f"part={name}" for batch in self._batches()]
         paths = [str(folder) for folder in folders if folder.exists()]
         if not paths:
-            return self._spark.createDataFrame([], _LANDED).limit(0)
+            return no_rows(self._spark, _LANDED)
         return self._spark.read.schema(_LANDED).parquet(*paths)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelpace.operators.reshaping import one_row
 from parcelpace.plans.quality import gate
 from parcelpace.plans.star.fact import build_fact
 from parcelpace.risk.scoring import scored_fact
@@ -48,12 +49,13 @@ def load_report(load: Callable[[Warehouse], None], warehouse: Warehouse) -> Data
         load(warehouse)
     except gate.QualityGateFailed as failure:
         log.error("nothing was loaded: %s", failure)
-        return warehouse.spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(list(Star._fields))).alias("table_name"),
-            F.lit(False).alias("loaded"),
-            F.lit(None).cast("long").alias("n_rows"),
-            F.lit(None).cast("long").alias("n_delayed"),
-            F.lit(None).cast("double").alias("freight_total"),
+        return one_row(
+            warehouse.spark,
+            table_name=F.explode(F.lit(list(Star._fields))),
+            loaded=F.lit(False),
+            n_rows=F.lit(None).cast("long"),
+            n_delayed=F.lit(None).cast("long"),
+            freight_total=F.lit(None).cast("double"),
         )
     return warehouse.summary().select(
         "table_name", F.lit(True).alias("loaded"), "n_rows", "n_delayed", "freight_total"
