@@ -18,11 +18,10 @@ from parcelpace.reports.dashboard import refresh_dashboard
 from parcelpace.reports.exploration import run_studies
 from parcelpace.risk import evaluation, scoring
 from parcelpace.risk.model import DelayModel
+from parcelpace.schemas import SchemaMismatch
 from parcelpace.session import start_session
 from parcelpace.sources.archives import open_archives
-from parcelpace.sources.csv_files import HeaderMismatch
 from parcelpace.sources.exports import Exports, MissingExport
-from parcelpace.storage.table import SchemaMismatch
 from parcelpace.streaming.alerts import LateDeliveryAlerts
 from parcelpace.streaming.figures import LoadQualityLog, MonthlyDelayTrend, ReviewScoreTrend
 from parcelpace.streaming.job import StreamJob
@@ -47,12 +46,12 @@ _ARGUMENTS: dict[str, dict] = {
     "output": {"help": "folder for the results"},
     "model": {"help": "folder of a saved delay model"},
     "database": {"help": "name of the catalog database"},
-    "statement": {"help": "Spark SQL over fact_deliveries, dim_customers, dim_sellers, dim_reviews"},
+    "statement": {"help": "a Spark SQL query over the four warehouse tables"},
     "name": {"help": "name of a query, as 'list' shows it"},
     "dimension": {"choices": [dimension.name for dimension in DIMENSIONS]},
     "job": {"choices": _STREAM_JOBS},
     "cutoff": {"type": datetime.fromisoformat, "help": "first purchase time that is held out"},
-    "every": {"help": "keep running at this interval, such as '1 hour'; default: catch up and stop"},
+    "every": {"help": "keep running at an interval such as '1 hour'; else catch up and stop"},
     "file_format": {"choices": ["parquet", "csv"], "help": "format of the arriving files"},
     "files_per_batch": {"type": int, "help": "most files to take into one batch"},
 }
@@ -60,19 +59,19 @@ _ARGUMENTS: dict[str, dict] = {
 
 def check(spark: SparkSession, source: str) -> None:
     """Run the quality gate on the orders; fail if an order id repeats."""
-    log.info("passed: %s", gate.enforce(Exports.open(spark, source).orders))
+    log.info("passed: %s", gate.enforce(_exports(spark, source).orders))
 
 
 def quarantine(spark: SparkSession, source: str, output: str) -> None:
     """Sort the orders into a clean and a quarantined table."""
-    _, rejected = gate.quarantine(Exports.open(spark, source).orders, output)
+    _, rejected = gate.quarantine(_exports(spark, source).orders, output)
     log.info("%d orders are in quarantine", rejected.count())
 
 
 def load(spark: SparkSession, source: str, warehouse: str) -> None:
     """Check the exports, then load the dimensions and the scored fact."""
     tables = Warehouse(spark, warehouse)
-    load_exports(Exports.open(spark, source), tables)
+    load_exports(_exports(spark, source), tables)
     tables.summary().show()
 
 
@@ -93,7 +92,7 @@ def merge_orders(
     spark: SparkSession, source: str, changes: str, warehouse: str, model: str | None = None
 ) -> None:
     """Merge new and corrected orders into the fact, rewriting only the months they touch."""
-    exports = Exports.open(spark, source)
+    exports = _exports(spark, source)
     refresh = OrderRefresh.of_fact(exports, Warehouse(spark, warehouse), _saved(spark, model))
     refresh.seed()
     log.info("rewrote months %s", refresh.merge(spark.read.parquet(changes)))
@@ -116,7 +115,7 @@ def stream(
     files_per_batch: int | None = None,
 ) -> None:
     """Keep a table current as files arrive, resuming where the last run stopped."""
-    exports, warehouse = Exports.open(spark, source), Warehouse(spark, target)
+    exports, warehouse = _exports(spark, source), Warehouse(spark, target)
     jobs: dict[str, Callable[[], StreamJob]] = {
         "fact": lambda: FactRefresh(exports, warehouse, _saved(spark, model)),
         "customers": lambda: DimensionRefresh(exports, warehouse, CUSTOMER_DIMENSION),
@@ -133,12 +132,12 @@ def stream(
 
 def train(spark: SparkSession, source: str, model: str) -> None:
     """Fit the delay model and save it to a new folder."""
-    scoring.train(Exports.open(spark, source)).save(spark, model)
+    scoring.train(_exports(spark, source)).save(spark, model)
 
 
 def evaluate(spark: SparkSession, source: str, cutoff: datetime, output: str) -> None:
     """Fit the delay model on earlier orders and judge it on later ones."""
-    results = evaluation.evaluate_holdout(Exports.open(spark, source), cutoff, output)
+    results = evaluation.evaluate_holdout(_exports(spark, source), cutoff, output)
     results["holdout_accuracy"].show()
 
 
@@ -149,7 +148,7 @@ def dashboard(spark: SparkSession, warehouse: str, output: str) -> None:
 
 def explore(spark: SparkSession, source: str, output: str) -> None:
     """Run the exploratory studies and store the tables behind their charts."""
-    _present(run_studies(Exports.open(spark, source), output))
+    _present(run_studies(_exports(spark, source), output))
 
 
 def sql(spark: SparkSession, warehouse: str, statement: str, output: str | None = None) -> None:
@@ -167,6 +166,10 @@ def query(spark: SparkSession, name: str, source: str, output: str | None = None
     _present(named_queries()[name](spark, source), output)
 
 
+def _exports(spark: SparkSession, source: str) -> Exports:
+    return Exports.open(spark, source, check_columns=True)
+
+
 def _saved(spark: SparkSession, folder: str | None) -> DelayModel | None:
     return None if folder is None else DelayModel.load(spark, folder)
 
@@ -204,8 +207,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="Show the named queries.").set_defaults(command=None)
     for command in COMMANDS:
-        summary = command.__doc__
-        sub = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
@@ -233,7 +236,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         command(start_session(f"parcelpace {command.__name__}"), **arguments)
-    except (gate.QualityGateFailed, MissingExport, HeaderMismatch, SchemaMismatch) as refusal:
+    except (gate.QualityGateFailed, MissingExport, SchemaMismatch) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

@@ -33,6 +33,12 @@ def has_failed() -> Column:
     return F.col("order_status").isin(*FAILED_STATUSES)
 
 
+def is_open() -> Column:
+    """A recorded order that has neither been delivered nor failed, by its status or its times."""
+    closed = F.coalesce(has_delivered_status() | has_failed(), F.lit(False))
+    return is_recorded() & F.isnull(DELIVERED) & ~closed
+
+
 def is_judged() -> Column:
     """A recorded, delivered order whose lateness is known: the base of every delay rate."""
     return is_recorded() & has_delivered_status() & all_present(DELIVERED, ESTIMATED)

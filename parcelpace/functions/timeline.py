@@ -34,6 +34,11 @@ def in_days(seconds: Column) -> Column:
     return seconds / SECONDS_PER_DAY
 
 
+def begun_days(seconds: Column) -> Column:
+    """Seconds as whole days, where a day counts from its first second."""
+    return F.ceil(in_days(seconds)).cast("int")
+
+
 def lead_seconds() -> Column:
     """The customer's whole wait, from purchase to delivery."""
     return seconds_between(PURCHASED, DELIVERED)

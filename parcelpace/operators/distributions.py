@@ -47,7 +47,8 @@ def histogram(counts: DataFrame, bins: int) -> DataFrame:
     """
     least, span = F.col("least"), F.col("most") - F.col("least")
     last_bin = F.when(span > 0, bins - 1).otherwise(0)
-    own_bin = F.least(F.floor((F.col("value") - least) * bins / F.greatest(span, F.lit(1))), last_bin)
+    place = (F.col("value") - least) * bins / F.greatest(span, F.lit(1))
+    own_bin = F.least(F.floor(place), last_bin)
     return (
         _with_summary(counts)
         .withColumn("bin", F.explode(F.sequence(F.lit(0), last_bin)))

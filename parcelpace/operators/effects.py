@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,8 @@ def two_way_effects(
             F.count("*").alias("n"), F.sum(F.col(y).cast("double")).alias("sum")
         )
     )
-    mean, n_unknowns = cells.agg(F.try_divide(F.sum("sum"), F.sum("n")), F.count_distinct("few")).first()
+    overall = cells.agg(F.try_divide(F.sum("sum"), F.sum("n")), F.count_distinct("few"))
+    mean, n_unknowns = overall.first()
     cells = cells.withColumn("excess", F.col("sum") - F.col("n") * (mean or 0.0))
     solve = _solve_directly if n_unknowns <= max_direct_unknowns else _solve_iteratively
     fitted = skew_join(cells, solve(cells, penalty), "few")
@@ -66,13 +68,11 @@ def _solve_directly(cells: DataFrame, penalty: float) -> DataFrame:
     members, size = [row.few for row in totals], len(totals)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import compute
-
         sums = np.zeros((size, size + 1))
         for batch in batches:
             listed = batch["cells"].flatten()
             owner = batch["cells"].value_parent_indices().to_numpy()
-            place = compute.index_in(listed.field("few"), pa.array(members)).to_numpy()
+            place = pc.index_in(listed.field("few"), pa.array(members)).to_numpy()
             counts = np.zeros((batch.num_rows, size))
             counts[owner, place] = listed.field("n").to_numpy()
             shares = counts / (counts.sum(axis=1, keepdims=True) + penalty)
@@ -133,5 +133,6 @@ def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
                 }
             )
             previous_error, error = error, norm(state)
-            state = state.withColumn("direction", residual / weight + error / previous_error * direction)
+            momentum = error / previous_error
+            state = state.withColumn("direction", residual / weight + momentum * direction)
     raise ArithmeticError(f"the effects did not converge in {MAX_ITERATIONS} iterations")

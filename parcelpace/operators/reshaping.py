@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_RUN_LENGTH = 1_000_000
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -23,7 +25,23 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def report_lines(rows: DataFrame, label: str, lines: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+def repeated(rows: DataFrame, count: str) -> DataFrame:
+    """Each row ``count`` times. Large counts are cut into runs that spread over the cluster."""
+    runs = rows.where(F.col(count) > 0).withColumn(
+        "_start", F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(_RUN_LENGTH)))
+    )
+    length = F.least(F.col(count) - F.col("_start"), F.lit(_RUN_LENGTH))
+    # The runs are few bytes, so adaptive execution would merge them unless given a number.
+    return (
+        runs.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), length)))
+        .drop(count, "_start", "_copy")
+    )
+
+
+def report_lines(
+    rows: DataFrame, label: str, lines: Mapping[str, Mapping[str, Column]]
+) -> DataFrame:
     """Compute many labelled lines of aggregates in one pass over ``rows``; one row per line."""
     structs = (
         F.struct(F.lit(name).alias(label), *(value.alias(column) for column, value in line.items()))

@@ -24,9 +24,8 @@ def retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     purchases = materialize(
         bought.where(all_present(BUYER)).select(BUYER, "order_id", PURCHASED, delivery)
     )
-    first_deliveries = (
-        purchases.where(all_present("delivery")).groupBy(BUYER).agg(F.min("delivery").alias("first"))
-    )
+    delivered = purchases.where(all_present("delivery"))
+    first_deliveries = delivered.groupBy(BUYER).agg(F.min("delivery").alias("first"))
     first = F.col("first")
     is_return = (F.col("order_id") != first["order_id"]) & (F.col(PURCHASED) > first[DELIVERED])
     status = delivery_status(first[DELIVERED] > first[ESTIMATED]).alias("delivery_status")
@@ -60,7 +59,7 @@ def distinct_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy(state.alias("customer_state"), month.alias(MONTH))
         .agg(*(F.hll_sketch_agg(ids, SKETCH_BITS).alias(name) for name, ids in populations.items()))
     )
-    levels = months.groupingSets([["customer_state", MONTH], ["customer_state"]], "customer_state", MONTH)
-    return levels.agg(
+    levels = ["customer_state", MONTH], ["customer_state"]
+    return months.groupingSets(levels, "customer_state", MONTH).agg(
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in populations)
     )

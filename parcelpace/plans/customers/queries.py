@@ -14,6 +14,12 @@ def review_score_by_delay(spark: SparkSession, source: str) -> DataFrame:
     return reviews.score_by_delay(exports.orders, REVIEW_DIMENSION.build(exports.reviews))
 
 
+def review_score_by_days_late(spark: SparkSession, source: str) -> DataFrame:
+    """How the mean review score falls with each further day of delay."""
+    exports = Exports.open(spark, source)
+    return reviews.score_by_days_late(exports.orders, REVIEW_DIMENSION.build(exports.reviews))
+
+
 def review_scores_by_status(spark: SparkSession, source: str) -> DataFrame:
     """Every review score beside whether its delivery was late, per order and seller."""
     exports = Exports.open(spark, source)

@@ -8,6 +8,7 @@ SELECT CASE WHEN late THEN 'Delayed' ELSE 'On Time' END AS delivery_status,
        count(*) FILTER (returned) AS n_returned,
        100 * n_returned / n_buyers AS return_rate_pct
 FROM (SELECT late, EXISTS (FROM bought b WHERE b.buyer = f.buyer AND b.order_id <> f.order_id
-                           AND b.order_purchase_timestamp > f.order_delivered_customer_date) AS returned
+                           AND b.order_purchase_timestamp > f.order_delivered_customer_date)
+                                 AS returned
       FROM first_deliveries f)
 GROUP BY 1

@@ -8,6 +8,7 @@ from parcelpace.functions.labels import delivery_status
 from parcelpace.functions.populations import all_present, is_judged, is_recorded
 from parcelpace.operators.distributions import box_stats
 from parcelpace.operators.joins import skew_join
+from parcelpace.operators.reshaping import repeated
 from parcelpace.schemas import MONTH
 
 
@@ -15,54 +16,68 @@ def _scored(reviews: DataFrame) -> DataFrame:
     return reviews.where(all_present("review_score")).select("order_id", "review_score")
 
 
-def _with_lateness(rows: DataFrame) -> DataFrame:
-    known = rows.where(is_recorded() & timeline.is_late().isNotNull())
-    return known.select("order_id", timeline.is_late().alias("late"))
-
-
 def order_outcomes(rows: DataFrame) -> DataFrame:
-    """One row per judged order: its first purchase month, and ``Delayed`` if any row was late."""
+    """One row per judged order: its first purchase month and its worst lateness."""
+    days_late = F.greatest(timeline.begun_days(F.max(timeline.breach_seconds())), F.lit(0))
     return (
         rows.where(is_judged())
         .groupBy("order_id")
         .agg(
             F.min(timeline.purchase_month()).alias(MONTH),
             delivery_status(F.max(timeline.is_late())).alias("delivery_status"),
+            days_late.alias("days_late"),
         )
     )
 
 
 def score_by_delay(rows: DataFrame, reviews: DataFrame) -> DataFrame:
     """The mean score of late and of on-time orders. Each review counts once."""
+    return _mean_scores(order_outcomes(rows), reviews, "delivery_status")
+
+
+def score_by_days_late(rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The mean score per number of days late, counting a begun day whole; 0 is on time."""
+    return _mean_scores(order_outcomes(rows), reviews, "days_late")
+
+
+def _mean_scores(outcomes: DataFrame, reviews: DataFrame, by: str) -> DataFrame:
     per_order = _scored(reviews).groupBy("order_id")
     scores = per_order.agg(F.count("*").alias("n"), F.sum("review_score").alias("points"))
     return (
-        order_outcomes(rows)
-        .join(scores, "order_id")
-        .groupBy("delivery_status")
-        .agg(F.sum("n").alias("n_reviews"), (F.sum("points") / F.sum("n")).alias("avg_review_score"))
+        outcomes.join(scores, "order_id")
+        .groupBy(by)
+        .agg(
+            F.sum("n").alias("n_reviews"),
+            (F.sum("points") / F.sum("n")).alias("avg_review_score"),
+        )
+    )
+
+
+def score_counts(rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How often each score (``value``) meets each lateness, over every row and review of an order.
+
+    An order's rows and reviews are counted and the counts multiplied, so they are never paired.
+    """
+    known = rows.where(is_recorded() & timeline.is_late().isNotNull())
+    outcomes = known.groupBy("order_id", timeline.is_late().alias("late")).count()
+    scores = _scored(reviews).groupBy("order_id", F.col("review_score").alias("value")).count()
+    return (
+        skew_join(outcomes, scores.withColumnRenamed("count", "n_reviews"), "order_id")
+        .groupBy("late", "value")
+        .agg(F.sum(F.col("count") * F.col("n_reviews")).alias("n"))
+        .withColumn("delivery_status", delivery_status(F.col("late")))
     )
 
 
 def scores_by_status(rows: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every score beside the lateness of each of its order's rows, whatever their status."""
-    return skew_join(_with_lateness(rows), _scored(reviews), "order_id").select(
+    return repeated(score_counts(rows, reviews), "n").select(
         F.col("late").cast("int").alias("is_delayed"),
-        "review_score",
-        delivery_status(F.col("late")).alias("delivery_status"),
+        F.col("value").alias("review_score"),
+        "delivery_status",
     )
 
 
 def score_box_stats(rows: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Box-plot statistics of ``scores_by_status``, from multiplied counts instead of its rows."""
-    outcomes = _with_lateness(rows).groupBy("order_id", "late").agg(F.count("*").alias("n_rows"))
-    scores = _scored(reviews).groupBy("order_id", "review_score").agg(F.count("*").alias("n_reviews"))
-    counts = (
-        outcomes.join(scores, "order_id")
-        .groupBy(
-            delivery_status(F.col("late")).alias("delivery_status"),
-            F.col("review_score").alias("value"),
-        )
-        .agg(F.sum(F.col("n_rows") * F.col("n_reviews")).alias("n"))
-    )
-    return box_stats(counts, "delivery_status")
+    """Box-plot statistics of ``scores_by_status``."""
+    return box_stats(score_counts(rows, reviews), "delivery_status")

@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions import timeline
 from parcelpace.functions.amounts import percent
-from parcelpace.functions.populations import (
-    FAILED_STATUSES,
-    has_both_phases,
-    has_delivered_status,
-    has_failed,
-    is_recorded,
-)
+from parcelpace.functions.populations import FAILED_STATUSES, has_both_phases, is_open, is_recorded
 from parcelpace.operators.reshaping import report_lines
-from parcelpace.schemas import APPROVED, DELIVERED, ESTIMATED, HANDED_OVER, MONTH, PURCHASED
+from parcelpace.schemas import APPROVED, ESTIMATED, HANDED_OVER, MONTH, PURCHASED
 
 
 def _phases_per_order(rows: DataFrame, *by: str) -> DataFrame:
@@ -24,6 +18,7 @@ def _phases_per_order(rows: DataFrame, *by: str) -> DataFrame:
         .withColumn(MONTH, timeline.purchase_month())
         .groupBy("order_id", *by)
         .agg(
+            F.min(MONTH).alias("first_month"),
             F.max(timeline.breach_seconds()).alias("breach"),
             F.max(timeline.processing_seconds()).alias("seller"),
             F.max(timeline.transit_seconds()).alias("carrier"),
@@ -44,27 +39,40 @@ def monthly_breakdown(rows: DataFrame) -> DataFrame:
     )
 
 
+def _late_orders_with_blame(rows: DataFrame) -> DataFrame:
+    orders = _phases_per_order(rows)
+    # Comparing the gap between the phases with its mean is the same test in whole seconds.
+    gap = F.col("seller") - F.col("carrier")
+    usual_gap = orders.where(F.col("breach") <= 0).agg(F.avg(gap)).scalar()
+    return orders.where(F.col("breach") > 0).withColumn("seller_to_blame", gap > usual_gap)
+
+
 def accountability(rows: DataFrame) -> DataFrame:
     """Each late order with the party whose phase most exceeded its mean over on-time orders.
 
     A tie goes to the carrier. Nobody is blamed if no order was on time.
     """
-    orders = _phases_per_order(rows)
-    # Comparing the gap between the phases with its mean is the same test in whole seconds.
-    gap = F.col("seller") - F.col("carrier")
-    usual_gap = orders.where(F.col("breach") <= 0).agg(F.avg(gap)).scalar()
-    seller_overran_more = F.col("seller_overran_more")
+    seller_to_blame = F.col("seller_to_blame")
+    return _late_orders_with_blame(rows).select(
+        "order_id",
+        timeline.in_days(F.col("breach")).alias("days_late"),
+        timeline.in_days(F.col("seller")).alias("seller_days"),
+        timeline.in_days(F.col("carrier")).alias("carrier_days"),
+        F.when(seller_to_blame, "seller").when(~seller_to_blame, "carrier").alias("blamed_party"),
+    )
+
+
+def monthly_accountability(rows: DataFrame) -> DataFrame:
+    """Per purchase month, the late orders that ``accountability`` assigns to each party."""
+    n_seller = F.count_if("seller_to_blame")
     return (
-        orders.where(F.col("breach") > 0)
-        .withColumn("seller_overran_more", gap > usual_gap)
-        .select(
-            "order_id",
-            timeline.in_days(F.col("breach")).alias("days_late"),
-            timeline.in_days(F.col("seller")).alias("seller_days"),
-            timeline.in_days(F.col("carrier")).alias("carrier_days"),
-            F.when(seller_overran_more, "seller")
-            .when(~seller_overran_more, "carrier")
-            .alias("blamed_party"),
+        _late_orders_with_blame(rows)
+        .groupBy(F.col("first_month").alias(MONTH))
+        .agg(
+            F.count("*").alias("n_late"),
+            n_seller.alias("n_seller"),
+            F.count_if(~F.col("seller_to_blame")).alias("n_carrier"),
+            percent(n_seller, F.count("seller_to_blame")).alias("seller_share_pct"),
         )
     )
 
@@ -89,15 +97,13 @@ def failures(rows: DataFrame) -> DataFrame:
 def backlog(rows: DataFrame, as_of: datetime) -> DataFrame:
     """Open orders per destination and stage, and how many were past their estimate at ``as_of``."""
     now = timeline.at(as_of)
-    closed = F.coalesce(has_delivered_status() | has_failed(), F.lit(False))
-    is_open = is_recorded() & (F.col(PURCHASED) <= now) & F.isnull(DELIVERED) & ~closed
     stage = (
         F.when(F.col(HANDED_OVER).isNotNull(), "with_carrier")
         .when(F.col(APPROVED).isNotNull(), "with_seller")
         .otherwise("awaiting_approval")
     )
     return (
-        rows.where(is_open)
+        rows.where(is_open() & (F.col(PURCHASED) <= now))
         .groupBy("order_id", "customer_state", stage.alias("stage"))
         .agg(F.max(F.col(ESTIMATED) < now).alias("overdue"), F.min(PURCHASED).alias(PURCHASED))
         .groupBy("customer_state", "stage")

@@ -65,6 +65,11 @@ def approx_route_lead_time_quantiles(spark: SparkSession, source: str) -> DataFr
     return rates.lead_time_quantiles(routed_deliveries(Exports.open(spark, source)), "route")
 
 
+def route_estimate_padding(spark: SparkSession, source: str) -> DataFrame:
+    """The days to add to each route's estimates so that 95% of its orders arrive on time."""
+    return rates.estimate_padding(routed_deliveries(Exports.open(spark, source)), "route")
+
+
 def monthly_phase_breakdown(spark: SparkSession, source: str) -> DataFrame:
     """Mean days with the seller and with the carrier, per purchase month."""
     return phases.monthly_breakdown(Exports.open(spark, source).orders)
@@ -75,12 +80,19 @@ def delay_accountability(spark: SparkSession, source: str) -> DataFrame:
     return phases.accountability(Exports.open(spark, source).orders)
 
 
+def monthly_delay_accountability(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each month's late orders the sellers and the carriers have to answer for."""
+    return phases.monthly_accountability(Exports.open(spark, source).orders)
+
+
 def delivery_failures(spark: SparkSession, source: str) -> DataFrame:
     """Orders that never reach the customer because they were canceled or unavailable."""
     return phases.failures(Exports.open(spark, source).orders)
 
 
-def open_order_backlog(spark: SparkSession, source: str, as_of: datetime = BACKLOG_AS_OF) -> DataFrame:
+def open_order_backlog(
+    spark: SparkSession, source: str, as_of: datetime = BACKLOG_AS_OF
+) -> DataFrame:
     """Where undelivered orders are waiting and how many are overdue, per destination."""
     exports = Exports.open(spark, source)
     return phases.backlog(with_destination(exports.orders, exports.customers), as_of)

@@ -7,7 +7,7 @@ would overweight orders with several sellers: every figure here counts an order
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpace.functions import timeline
@@ -22,6 +22,7 @@ PERFORMANCE_COLUMNS = [*RATE_COLUMNS, "avg_lead_time_days", "avg_sla_breach_days
 CUBE_DIMENSIONS = (MONTH, "seller_state", "customer_state")
 WORST_ROUTES = 15
 BUSY_ROUTE_ORDERS = 20
+ON_TIME_TARGET_PCT = 95
 
 
 def judged(rows: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def performance(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def delay_rates(rows: DataFrame, *by: str) -> DataFrame:
-    """Volume and delay rate per group; ``purchase_month`` and ``purchase_hour`` are always there."""
+    """Volume and delay rate by any columns of ``rows``, the purchase month or its hour."""
     return performance(rows, *by).select(*by, *RATE_COLUMNS)
 
 
@@ -122,13 +123,28 @@ def lead_time_quantiles(rows: DataFrame, by: str, rank_error: float = 0.001) ->
     """Approximate median, 90th and 99th percentile of lead time, from mergeable summaries."""
     fractions = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
     sketch = F.percentile_approx("lead_seconds", list(fractions.values()), round(1 / rank_error))
+    days = (timeline.in_days(sketch[place]).alias(name) for place, name in enumerate(fractions))
+    return once_per_order(judged(rows), by).groupBy(by).agg(F.count("*").alias("n_orders"), *days)
+
+
+def estimate_padding(rows: DataFrame, by: str, target_pct: int = ON_TIME_TARGET_PCT) -> DataFrame:
+    """The fewest whole days that, added to a group's estimates, would have met the target.
+
+    A negative ``padding_days`` means that customers could be promised an earlier date.
+    """
+    days, n = F.col("days"), F.col("count")
+    # The windows hold one row per distinct number of days.
+    group = Window.partitionBy(by)
+    meets_target = 100 * F.sum(n).over(group.orderBy(days)) >= target_pct * F.sum(n).over(group)
     return (
         once_per_order(judged(rows), by)
+        .groupBy(by, timeline.begun_days(F.col("breach_seconds")).alias("days"))
+        .count()
+        .withColumn("enough", F.when(meets_target, days))
         .groupBy(by)
-        .agg(F.count("*").alias("n_orders"), sketch.alias("seconds"))
-        .select(
-            by,
-            "n_orders",
-            *(timeline.in_days(F.col("seconds")[i]).alias(name) for i, name in enumerate(fractions)),
+        .agg(
+            F.sum(n).alias("n_orders"),
+            percent(count_total(F.when(days <= 0, n)), F.sum(n)).alias("on_time_pct"),
+            F.min("enough").alias("padding_days"),
         )
     )

@@ -2,5 +2,6 @@ SELECT route,
        count(*) AS n_orders,
        count(*) FILTER (late) AS n_delayed,
        100 * count(*) FILTER (late) / count(*) AS delay_rate_pct
-FROM (SELECT route, order_id, bool_or(late) AS late FROM {order_deliveries} WHERE judged GROUP BY 1, 2)
+FROM (SELECT route, order_id, bool_or(late) AS late
+      FROM {order_deliveries} WHERE judged GROUP BY 1, 2)
 GROUP BY 1

@@ -1,10 +1,12 @@
 WITH durations AS (
-    SELECT delivery_duration_days::DOUBLE AS d, min(d) OVER () AS least_d, max(d) OVER () - least_d AS span,
+    SELECT delivery_duration_days::DOUBLE AS d, min(d) OVER () AS least_d,
+          max(d) OVER () - least_d AS span,
            count(*) OVER () AS n, stddev_samp(d) OVER () * pow(n, -0.2) AS h
     FROM {order_calendar_durations}
 ), estimates AS (
     SELECT i::INTEGER AS i, least_d + i * span / 199 AS x,
-           sum(exp(-pow((least_d + i * span / 199 - d) / h, 2) / 2) / (n * h * sqrt(2 * pi()))) AS estimate
+           sum(exp(-pow((least_d + i * span / 199 - d) / h, 2) / 2) / (n * h * sqrt(2 * pi())))
+                 AS estimate
     FROM (SELECT *, unnest(range(200)) AS i FROM durations WHERE span > 0)
     GROUP BY 1, 2
 )

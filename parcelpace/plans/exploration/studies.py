@@ -39,13 +39,17 @@ def sample_orders(
 def milestone_events(orders: DataFrame, *keep: str) -> DataFrame:
     """Four rows per order row, with ``milestone`` and ``ts``; a missing time keeps its row."""
     times = [F.col(column).alias(label) for label, column in MILESTONES.items()]
-    return orders.where(all_present("order_id")).unpivot(["order_id", *keep], times, "milestone", "ts")
+    named = orders.where(all_present("order_id"))
+    return named.unpivot(["order_id", *keep], times, "milestone", "ts")
 
 
-def lifecycle_sample(orders: DataFrame, n: int = TIMELINES_SHOWN, seed: int = SAMPLE_SEED) -> DataFrame:
+def lifecycle_sample(
+    orders: DataFrame, n: int = TIMELINES_SHOWN, seed: int = SAMPLE_SEED
+) -> DataFrame:
     """The events of up to ``n`` sampled orders, numbered from 0 by purchase time."""
     sampled = sample_orders(orders.where(is_complete_delivery()), seed=seed)
     kept = draw(greatest_per_key(sampled, ["order_id"]), "order_id", n, seed)
+    # The window holds only the n kept orders.
     index = F.row_number().over(Window.orderBy(PURCHASED, "order_id")) - 1
     events = milestone_events(kept.withColumn("order_index", index), "order_index")
     return events.select("order_id", "milestone", "order_index", "ts")

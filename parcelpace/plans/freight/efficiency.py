@@ -44,8 +44,8 @@ def count_expensive_and_slow(rows: DataFrame, rank_error: float = 0.0001) -> Dat
     """One row: approximate 75th percentiles, and the exact count of deliveries above both."""
     points = materialize(_charged(rows).select(*_MEASURES))
     accuracy = round(1 / rank_error)
-    sketches = (F.percentile_approx(name, HIGH_QUANTILE, accuracy).alias(name) for name in _MEASURES)
-    thresholds = points.agg(*sketches).first().asDict()
+    sketches = (F.percentile_approx(name, HIGH_QUANTILE, accuracy) for name in _MEASURES)
+    thresholds = dict(zip(_MEASURES, points.agg(*sketches).first()))
     return points.agg(
         F.count("*").alias("n_deliveries"),
         F.lit(thresholds["freight_value"]).cast("double").alias("freight_p75"),

@@ -50,17 +50,17 @@ def assess(orders: DataFrame) -> DataFrame:
     )
 
 
-def check(orders: DataFrame) -> Verdict:
-    """Assess the orders now and warn about impossible ones."""
-    verdict = Verdict(*assess(orders).first())
+def announce(assessment: DataFrame) -> Verdict:
+    """Read the result of ``assess`` and warn about impossible orders."""
+    verdict = Verdict(*assessment.first())
     if verdict.n_invalid:
-        log.warning("%d orders were delivered before their purchase", verdict.n_invalid)
+        log.warning("orders delivered before their purchase: %d", verdict.n_invalid)
     return verdict
 
 
 def enforce(orders: DataFrame) -> Verdict:
     """Check the orders, and raise ``QualityGateFailed`` unless their ids are unique."""
-    verdict = check(orders)
+    verdict = announce(assess(orders))
     if not verdict.passed:
         raise QualityGateFailed(verdict)
     return verdict

@@ -1,23 +1,30 @@
 WITH cells AS (
-    SELECT 'raw_orders' AS table_name, * FROM (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM raw_orders)
+    SELECT 'raw_orders' AS table_name, *
+    FROM (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM raw_orders)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE _row)))
     UNION ALL
-    SELECT 'raw_order_items' AS table_name, * FROM (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM raw_order_items)
+    SELECT 'raw_order_items' AS table_name, *
+    FROM (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM raw_order_items)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE _row)))
     UNION ALL
-    SELECT 'raw_products' AS table_name, * FROM (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM raw_products)
+    SELECT 'raw_products' AS table_name, *
+    FROM (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM raw_products)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE _row)))
     UNION ALL
-    SELECT 'category_translation' AS table_name, * FROM (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM category_translation)
+    SELECT 'category_translation' AS table_name, *
+    FROM (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM category_translation)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE _row)))
     UNION ALL
-    SELECT 'raw_customers' AS table_name, * FROM (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM raw_customers)
+    SELECT 'raw_customers' AS table_name, *
+    FROM (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM raw_customers)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE _row)))
     UNION ALL
-    SELECT 'raw_sellers' AS table_name, * FROM (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM raw_sellers)
+    SELECT 'raw_sellers' AS table_name, *
+    FROM (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM raw_sellers)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE _row)))
     UNION ALL
-    SELECT 'raw_order_reviews' AS table_name, * FROM (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM raw_order_reviews)
+    SELECT 'raw_order_reviews' AS table_name, *
+    FROM (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM raw_order_reviews)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE _row)))
 ), all_columns AS (
     SELECT 'raw_orders' AS table_name, column_name FROM (DESCRIBE raw_orders)

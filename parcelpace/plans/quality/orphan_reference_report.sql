@@ -20,7 +20,8 @@ WITH source_rows AS (
     FROM raw_order_items s
     UNION ALL
     SELECT 'product_translation' AS link, s.product_category_name AS value,
-           EXISTS (FROM category_translation t WHERE t.product_category_name = s.product_category_name) AS found
+           EXISTS (FROM category_translation t
+                 WHERE t.product_category_name = s.product_category_name) AS found
     FROM raw_products s
     UNION ALL
     SELECT 'review_order' AS link, s.order_id AS value,

@@ -1,24 +1,17 @@
 """Named queries that check the exports of a source folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from parcelpace.operators.reshaping import one_row
 from parcelpace.plans.quality import audits, gate
 from parcelpace.sources.exports import Exports
-from parcelpace.storage.scratch import work_folder
+from parcelpace.storage.scratch import materialize, work_folder
 
 
 def order_quality_gate(spark: SparkSession, source: str) -> DataFrame:
     """Whether the orders may be loaded: ids must be unique; impossible orders only warn."""
-    verdict = gate.check(Exports.open(spark, source).orders)
-    return one_row(
-        spark,
-        n_rows=F.lit(verdict.n_rows).cast("long"),
-        n_distinct=F.lit(verdict.n_distinct).cast("long"),
-        n_invalid=F.lit(verdict.n_invalid).cast("long"),
-        passed=F.lit(verdict.passed),
-    )
+    assessment = materialize(gate.assess(Exports.open(spark, source).orders))
+    gate.announce(assessment)
+    return assessment
 
 
 def quarantine_orders(spark: SparkSession, source: str) -> DataFrame:

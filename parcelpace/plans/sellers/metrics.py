@@ -7,7 +7,6 @@ from parcelpace.functions import timeline
 from parcelpace.functions.amounts import percent
 from parcelpace.functions.populations import all_present, has_failed, is_judged, is_recorded
 from parcelpace.operators.effects import two_way_effects
-from parcelpace.operators.joins import skew_join
 from parcelpace.operators.ranking import top_k, with_running_totals
 from parcelpace.plans.delays.rates import delay_rates
 
@@ -27,7 +26,9 @@ def _listed(sellers: DataFrame) -> DataFrame:
     return sellers.where(all_present("seller_id")).select("seller_id").distinct()
 
 
-def processing_times(rows: DataFrame, sellers: DataFrame, min_volume: int = MIN_VOLUME) -> DataFrame:
+def processing_times(
+    rows: DataFrame, sellers: DataFrame, min_volume: int = MIN_VOLUME
+) -> DataFrame:
     """Volume and mean processing days of listed sellers with more than ``min_volume`` orders."""
     seconds = _positive_processing()
     return (
@@ -74,7 +75,7 @@ def scorecard(rows: DataFrame, sellers: DataFrame, reviews: DataFrame) -> DataFr
     }
     mean_seconds = F.try_divide(F.sum("seconds"), F.sum("n_timed"))
     per_seller = (
-        skew_join(per_order, scores, "order_id", "left")
+        per_order.join(scores, "order_id", "left")
         .groupBy("seller_id")
         .agg(
             *(count.alias(name) for name, count in counts.items()),

@@ -8,6 +8,12 @@ from parcelpace.plans.star.fact import deliveries
 from parcelpace.sources.exports import Exports
 
 
+def seller_processing_times(spark: SparkSession, source: str) -> DataFrame:
+    """Volume and mean processing days of every high-volume seller, not only the slowest."""
+    exports = Exports.open(spark, source)
+    return metrics.processing_times(deliveries(exports), exports.sellers)
+
+
 def seller_bottlenecks(spark: SparkSession, source: str) -> DataFrame:
     """The 100 slowest high-volume sellers by processing time, the worst first."""
     exports = Exports.open(spark, source)

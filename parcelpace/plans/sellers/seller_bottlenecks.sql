@@ -1,9 +1,5 @@
 SELECT seller_id,
-       (row_number() OVER (ORDER BY sum(seller_s) / count(*) DESC, seller_id))::INTEGER AS position,
-       count(*) AS order_volume,
-       sum(seller_s) / count(*) / 86400 AS avg_processing_time
-FROM {order_deliveries}
-WHERE recorded AND seller_s > 0 AND seller_id IN (SELECT seller_id FROM raw_sellers)
-GROUP BY 1
-HAVING count(*) > 50
+       (row_number() OVER (ORDER BY avg_processing_time DESC, seller_id))::INTEGER AS position,
+       order_volume, avg_processing_time
+FROM {seller_processing_times}
 QUALIFY position <= 100

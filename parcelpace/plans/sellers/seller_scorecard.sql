@@ -9,7 +9,8 @@ SELECT seller_id,
        count(DISTINCT order_id) FILTER (judged) AS n_delivered,
        count(DISTINCT order_id) FILTER (judged AND late) AS n_delayed,
        100 * n_delayed / nullif(n_delivered, 0) AS delay_rate_pct,
-       sum(seller_s) FILTER (seller_s > 0) / count(*) FILTER (seller_s > 0) / 86400 AS avg_processing_days,
+       sum(seller_s) FILTER (seller_s > 0) / count(*) FILTER (seller_s > 0) / 86400
+             AS avg_processing_days,
        max(scores.avg_review_score) AS avg_review_score
 FROM (SELECT DISTINCT seller_id FROM raw_sellers WHERE seller_id IS NOT NULL)
 LEFT JOIN sold USING (seller_id)

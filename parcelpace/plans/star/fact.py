@@ -12,7 +12,7 @@ from parcelpace.functions.amounts import total
 from parcelpace.functions.labels import UNKNOWN_CUSTOMER, UNKNOWN_SELLER, or_unknown, route
 from parcelpace.functions.populations import is_recorded
 from parcelpace.operators.joins import having_key_in, look_up, skew_join
-from parcelpace.schemas import CUSTOMERS, FACT, ITEMS, ORDERS, PRODUCTS, SELLERS, Export
+from parcelpace.schemas import CUSTOMERS, FACT, FLOAT, ITEMS, ORDERS, PRODUCTS, SELLERS, Export
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.scratch import Scratch
 
@@ -20,7 +20,7 @@ _ENGLISH = "product_category_name_english"
 
 
 def shipments(items: DataFrame) -> DataFrame:
-    """One row per order and seller: its lines, their freight and the first line's ``product_id``."""
+    """One row per order and seller: its lines, their freight and the first line's product."""
     nulls_last = F.struct(
         F.isnull("item_seq").alias("unnumbered"),
         "item_seq",
@@ -97,7 +97,8 @@ def with_measures(rows: DataFrame) -> DataFrame:
 def candidate_facts(exports: Exports) -> DataFrame:
     """The fact's columns for every order row, also those without an id or a purchase time."""
     rows = with_measures(deliveries(exports, origin=True, destination=True, category=True))
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in FACT))
+    narrowed = {f.name: F.col(f.name).cast(FLOAT) for f in FACT if f.dataType == FLOAT}
+    return rows.withColumns(narrowed).select(*FACT.names)
 
 
 def build_fact(exports: Exports) -> DataFrame:

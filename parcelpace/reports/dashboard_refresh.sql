@@ -1,12 +1,15 @@
-SELECT 'overall_delay_rate' AS tile, 'all' AS label, delay_rate_pct AS value FROM {overall_delay_rate}
+SELECT 'overall_delay_rate' AS tile, 'all' AS label, delay_rate_pct AS value
+      FROM {overall_delay_rate}
 UNION ALL
 SELECT 'monthly_delay_trend', purchase_month::VARCHAR, delay_rate_pct FROM {monthly_delay_trend}
 UNION ALL
 SELECT 'review_score_by_delay', delivery_status, avg_review_score FROM {review_score_by_delay}
 UNION ALL
-SELECT 'monthly_phase_breakdown', purchase_month::VARCHAR, avg_seller_days + avg_carrier_days FROM {monthly_phase_breakdown}
+SELECT 'monthly_phase_breakdown', purchase_month::VARCHAR, avg_seller_days + avg_carrier_days
+      FROM {monthly_phase_breakdown}
 UNION ALL
-SELECT 'customer_state_performance', customer_state, delay_rate_pct FROM {customer_state_performance}
+SELECT 'customer_state_performance', customer_state, delay_rate_pct
+      FROM {customer_state_performance}
 UNION ALL
 SELECT 'seller_state_performance', seller_state, delay_rate_pct FROM {seller_state_performance}
 UNION ALL

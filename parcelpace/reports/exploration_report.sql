@@ -1,4 +1,5 @@
-SELECT 'delivery_duration_median' AS section, 'all' AS label, median_days AS value FROM {delivery_duration_median}
+SELECT 'delivery_duration_median' AS section, 'all' AS label, median_days AS value
+      FROM {delivery_duration_median}
 UNION ALL
 SELECT 'delivery_duration_histogram', bin::VARCHAR, n FROM {delivery_duration_histogram}
 UNION ALL

@@ -25,7 +25,7 @@ def accuracy(risks: DataFrame, base_rate: float) -> DataFrame:
     """One row: ROC area and squared error of a risk table, and the error of a constant guess."""
     late, on_time, score = F.col("late"), F.col("on_time"), F.col(PROBABILITY)
     # The window holds one row per distinct score, and there are no more of these than cells.
-    up_to_here = Window.orderBy(PROBABILITY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to_here = Window.orderBy(PROBABILITY)
     scores = (
         risks.groupBy(PROBABILITY)
         .agg(
@@ -34,7 +34,7 @@ def accuracy(risks: DataFrame, base_rate: float) -> DataFrame:
         )
         .withColumn("outranked", F.sum(on_time).over(up_to_here) - on_time / 2)
     )
-    n_rows = F.sum(late + on_time)
+    n_rows, n_comparisons = F.sum(late + on_time), F.sum(late) * F.sum(on_time)
 
     def mean_squared_error(guess: Column) -> Column:
         return F.try_divide(F.sum(late * (1 - guess) ** 2 + on_time * guess**2), n_rows)
@@ -43,7 +43,7 @@ def accuracy(risks: DataFrame, base_rate: float) -> DataFrame:
         count_total(late + on_time).cast("long").alias("n_rows"),
         F.try_divide(F.sum(late), n_rows).alias("late_share"),
         F.try_divide(F.sum(score * (late + on_time)), n_rows).alias("mean_probability"),
-        F.try_divide(F.sum(late * F.col("outranked")), F.sum(late) * F.sum(on_time)).alias("roc_area"),
+        F.try_divide(F.sum(late * F.col("outranked")), n_comparisons).alias("roc_area"),
         mean_squared_error(score).alias("mean_squared_error"),
         mean_squared_error(F.lit(base_rate)).alias("baseline_mean_squared_error"),
     )

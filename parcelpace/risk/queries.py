@@ -38,17 +38,32 @@ def delay_model_fit(spark: SparkSession, source: str) -> DataFrame:
     return evaluation.risk_table(DelayModel.load(spark, folder), cells)
 
 
-def delay_model_holdout(spark: SparkSession, source: str, cutoff: datetime = HOLDOUT_FROM) -> DataFrame:
+def delay_model_holdout(
+    spark: SparkSession, source: str, cutoff: datetime = HOLDOUT_FROM
+) -> DataFrame:
     """Predicted risk beside observed lateness on later orders that the model has not seen."""
     exports = Exports.open(spark, source)
     return evaluation.evaluate_holdout(exports, cutoff, work_folder(spark))["holdout_risks"]
 
 
+def delay_model_accuracy(
+    spark: SparkSession, source: str, cutoff: datetime = HOLDOUT_FROM
+) -> DataFrame:
+    """ROC area and squared error on later orders, beside the error of a constant guess."""
+    exports = Exports.open(spark, source)
+    return evaluation.evaluate_holdout(exports, cutoff, work_folder(spark))["holdout_accuracy"]
+
+
 def fact_deliveries_scored(spark: SparkSession, source: str) -> DataFrame:
     """The fact as the warehouse stores it, with each delivered order's delay probability."""
     return scoring.scored_fact(Exports.open(spark, source), Scratch(spark))
 
 
 def forward_delay_risk(spark: SparkSession, source: str) -> DataFrame:
-    """A delay probability for every order, above all the open ones that the fact leaves unscored."""
+    """A delay probability for every order, also the open ones that the fact leaves unscored."""
     return scoring.forward_risk(Exports.open(spark, source), Scratch(spark))
+
+
+def open_order_risk(spark: SparkSession, source: str) -> DataFrame:
+    """Per route, how many of the deliveries now under way are expected to arrive late."""
+    return scoring.open_risk_by_route(Exports.open(spark, source), Scratch(spark))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelpace.functions.populations import has_delivered_status, is_recorded
+from parcelpace.functions.labels import route
+from parcelpace.functions.populations import has_delivered_status, is_open, is_recorded
 from parcelpace.operators.joins import skew_join
 from parcelpace.plans.star.fact import candidate_facts
 from parcelpace.risk.features import FEATURES, LABEL, count_cells, observations
@@ -55,3 +56,20 @@ def forward_risk(exports: Exports, scratch: Scratch) -> DataFrame:
     columns = ["order_id", "seller_id", "order_status", *FEATURES, LABEL]
     rows = observations(exports).select(*columns, PURCHASED)
     return fit_and_score(rows, scratch)[1].select(*columns, PROBABILITY)
+
+
+def open_risk_by_route(exports: Exports, scratch: Scratch) -> DataFrame:
+    """Open deliveries per route, and the sum and the mean of their delay probabilities."""
+    rows = observations(exports).withColumn("open", is_open())
+    cells = scratch.materialize(count_cells(rows, "open"))
+    n_open, expected_late = F.sum("n_seen"), F.sum(F.col("n_seen") * F.col(PROBABILITY))
+    return (
+        DelayModel.fit(cells)
+        .score(cells.where("open"))
+        .groupBy(route().alias("route"))
+        .agg(
+            n_open.alias("n_open"),
+            expected_late.alias("expected_late"),
+            (expected_late / n_open).alias("avg_delay_probability"),
+        )
+    )

@@ -1,5 +1,6 @@
 """Column names and types of the raw exports and of the warehouse tables."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -34,6 +35,10 @@ MONTH = "purchase_month"
 PROBABILITY = "predicted_delay_probability"
 
 
+class SchemaMismatch(ValueError):
+    """A file, a batch of rows or a stored table does not have the declared columns."""
+
+
 def schema_of(columns: dict[str, DataType], required: tuple[str, ...] = ()) -> StructType:
     """A schema in which only the ``required`` columns refuse nulls."""
     return StructType(
@@ -41,6 +46,12 @@ def schema_of(columns: dict[str, DataType], required: tuple[str, ...] = ()) -> S
     )
 
 
+def require_columns(where: str, found: Collection[str], needed: Collection[str]) -> None:
+    """Raise ``SchemaMismatch`` unless all needed columns were found."""
+    if missing := sorted(set(needed) - set(found)):
+        raise SchemaMismatch(f"{where} lacks the columns {missing}")
+
+
 def extended(schema: StructType, **columns: DataType) -> StructType:
     """A copy of ``schema`` with further nullable columns at its end."""
     return StructType([*schema.fields, *schema_of(columns).fields])

@@ -80,9 +80,9 @@ def _name_in(uri: str) -> Column:
 def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_archive_folder``, for archives kept as rows of a Parquet table."""
     table = spark.read.schema("archive_name string, content binary").parquet(path)
-    modified_at = F.unix_micros("_metadata.file_modification_time")
+    modified_at = F.unix_micros("_metadata.file_modification_time").alias("modified_at")
     # Unpacking costs far more than moving zipped bytes, so a few big files are worth spreading.
-    return table.select("archive_name", modified_at.alias("modified_at"), "content").hint("rebalance")
+    return table.select("archive_name", modified_at, "content").hint("rebalance")
 
 
 def unpack(

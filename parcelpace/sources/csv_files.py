@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelpace.functions.parsing import quoted, read_as
-from parcelpace.schemas import TEXT
+from parcelpace.schemas import TEXT, require_columns
 from parcelpace.sources.inference import infer_schema
 
 DIALECT = {
@@ -20,10 +20,6 @@ DIALECT = {
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-class HeaderMismatch(ValueError):
-    """A CSV header lacks a declared column."""
-
-
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -43,10 +39,9 @@ def read_csv(
     text = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
     if schema is None:
         schema = infer_schema(text)
-    missing = [name for name in schema.names if name not in text.columns]
-    if set(missing) - set(optional):
-        raise HeaderMismatch(f"the header of {path} lacks {sorted(set(missing) - set(optional))}")
-    text = text.withColumns({name: F.lit(None).cast(TEXT) for name in missing})
+    require_columns(path, [*text.columns, *optional], schema.names)
+    absent = [name for name in schema.names if name not in text.columns]
+    text = text.withColumns({name: F.lit(None).cast(TEXT) for name in absent})
     return read_as(text.select(*map(quoted, schema.names)), schema)
 
 

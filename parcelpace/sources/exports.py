@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from parcelpace import schemas
-from parcelpace.schemas import EXPORTS, Export
+from parcelpace.schemas import EXPORTS, Export, require_columns
 from parcelpace.sources.csv_files import read_csv
 from parcelpace.storage.paths import SharedPath
 
@@ -44,19 +43,24 @@ class Exports:
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Exports:
+    def open(cls, spark: SparkSession, folder: str, check_columns: bool = False) -> Exports:
         """The exports in a folder, each as ``<table>.parquet`` or else under its CSV name.
 
-        Either may be one file or a folder of files.
+        Either may be one file or a folder of files. CSV headers are always checked. A column that
+        a Parquet table lacks reads as null, unless ``check_columns`` has it refused.
         """
 
         def read(export: Export) -> DataFrame:
-            if table_path(spark, folder, export.table).exists():
-                return read_table(spark, folder, export.table, export.schema)
+            table = table_path(spark, folder, export.table)
+            if table.exists():
+                if check_columns:
+                    found = [*spark.read.parquet(str(table)).columns, *export.optional]
+                    require_columns(str(table), found, export.schema.names)
+                return spark.read.schema(export.schema).parquet(str(table))
             csv_path = SharedPath(spark, folder) / export.file_name
             if csv_path.exists():
                 return read_csv(spark, str(csv_path), export.schema, export.optional)
-            raise MissingExport(f"{folder} has neither {export.table}.parquet nor {export.file_name}")
+            raise MissingExport(f"{folder} has neither {table.name} nor {csv_path.name}")
 
         return cls(read)
 
@@ -80,11 +84,7 @@ def table_path(spark: SparkSession, folder: str, table: str) -> SharedPath:
     return SharedPath(spark, folder) / f"{table}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: str, schema: StructType) -> DataFrame:
-    """A Parquet table of a source folder, under a declared schema."""
-    return spark.read.schema(schema).parquet(str(table_path(spark, folder, table)))
-
-
 def read_changes(spark: SparkSession, folder: str, export: Export) -> DataFrame:
     """The later loads of an export: whole rows, each with its ``load_seq``."""
-    return read_table(spark, folder, CHANGE_TABLES[export], export.change_schema)
+    path = table_path(spark, folder, CHANGE_TABLES[export])
+    return spark.read.schema(export.change_schema).parquet(str(path))

@@ -7,9 +7,10 @@ from itertools import chain, islice
 from typing import Any, Protocol
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parcelpace.functions.amounts import count_total
 
@@ -58,23 +59,22 @@ def export_in_batches(
         yield pa.record_batch({"n_rows": [n_rows]})
 
     spread = rows if writers is None else rows.repartition(writers)
-    return spread.mapInArrow(export, "n_rows long").agg(count_total(F.col("n_rows"))).first()[0]
+    return spread.mapInArrow(export, "n_rows long").agg(count_total("n_rows")).first()[0]
 
 
 class ParquetBatchWriter:
     """A writer that saves one file per partition, with one row group per batch.
 
     The file gets its name only once it is complete, so a task that runs twice leaves one copy.
+    Each export needs a new folder.
     """
 
     def __init__(self, folder_uri: str, schema: pa.Schema, partition: int):
-        from pyarrow import fs, parquet
-
-        self._fs, folder = fs.FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
+        self._fs, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
         self._schema = schema
         self._draft = f"{folder}/.draft-{uuid.uuid4().hex}"
         self._final = f"{folder}/part-{partition:06d}.parquet"
-        self._file = parquet.ParquetWriter(self._draft, schema, filesystem=self._fs)
+        self._file = pq.ParquetWriter(self._draft, schema, filesystem=self._fs)
 
     def __enter__(self) -> "ParquetBatchWriter":
         return self

@@ -142,11 +142,8 @@ class KeyedTable:
 
     def _overlay(self, settled: DataFrame, changes: DataFrame, *before_ties: str) -> DataFrame:
         """Only changed keys are compared. If they are few, the settled rows are never shuffled."""
-        settled = self._keyed_only(settled)
+        # Stating that keys are present, as the semi-join implies, lets both joins share a shuffle.
+        settled = settled.where(all_present(*self._key))
         contested = having_key_in(settled, changes, self._key).unionByName(changes)
         untouched = lacking_key_in(settled, changes, self._key)
         return untouched.unionByName(self._latest(contested, *before_ties)).select(*settled.columns)
-
-    def _keyed_only(self, rows: DataFrame) -> DataFrame:
-        """Stating what is already true lets both joins of an overlay share one shuffle."""
-        return rows.where(all_present(*self._key))

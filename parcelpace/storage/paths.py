@@ -20,7 +20,13 @@ class SharedPath:
         return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self}/{name}")
+        return self._beside(f"{self}/{name}")
+
+    def _beside(self, path: str) -> SharedPath:
+        """Another path on the same file system, which need not be looked up again."""
+        other = SharedPath(self.spark, path)
+        other._fs = self._fs
+        return other
 
     @cached_property
     def _path(self):
@@ -38,7 +44,7 @@ class SharedPath:
     @property
     def parent(self) -> SharedPath:
         """The folder that holds this path."""
-        return SharedPath(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+        return self._beside(self._fs.makeQualified(self._path).getParent().toString())
 
     def uri(self) -> str:
         """The absolute path with its scheme."""
@@ -59,7 +65,7 @@ class SharedPath:
     def glob(self, pattern: str) -> list[SharedPath]:
         """The paths below this folder that match a pattern, in name order."""
         found = self._fs.globStatus((self / pattern)._path) or []
-        return [SharedPath(self.spark, path) for path in sorted(s.getPath().toString() for s in found)]
+        return list(map(self._beside, sorted(status.getPath().toString() for status in found)))
 
     def make_folder(self) -> None:
         """Create this folder and its parents where absent."""
@@ -96,6 +102,7 @@ class OwnFolder(SharedPath):
 
     def __init__(self, parent: SharedPath, prefix: str):
         super().__init__(parent.spark, parent / f"{prefix}-{uuid.uuid4().hex}")
+        self._fs = parent._fs
         self.make_folder()
 
     def remove(self) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from parcelpace.operators.reshaping import no_rows
+from parcelpace.schemas import SchemaMismatch
 from parcelpace.session import run_together
 from parcelpace.storage.paths import OwnFolder, SharedPath
 
@@ -21,10 +22,6 @@ _PENDING = "pending.json"
 _APPLIED = "applied.json"
 
 
-class SchemaMismatch(ValueError):
-    """Rows, or an already stored table, do not have the declared columns."""
-
-
 class Table:
     """The table ``name`` in ``folder``. Partition values are integers."""
 
@@ -42,8 +39,9 @@ class Table:
         self.schema = schema
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
-        self.path = SharedPath(spark, folder) / name
-        self._meta = SharedPath(spark, folder) / "_meta" / name
+        root = SharedPath(spark, folder)
+        self.path = root / name
+        self._meta = root / "_meta" / name
 
     def create(self) -> None:
         """Create the empty table if absent. An existing table must have the same columns."""
@@ -175,9 +173,9 @@ class Table:
         """Put the columns in table order. Parquet enforces no NOT NULL, so the write does."""
         self._require_columns(rows.schema)
 
-        def checked(field: StructField) -> Column:
+        def checked(field: StructField) -> Column | str:
             if field.nullable:
-                return F.col(field.name)
+                return field.name
             refusal = F.raise_error(F.lit(f"{self.name}.{field.name} must not be null"))
             return F.coalesce(field.name, refusal).alias(field.name)
 

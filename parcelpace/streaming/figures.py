@@ -22,7 +22,7 @@ from parcelpace.warehouse.tables import as_first_load
 
 
 class MonthlyDelayTrend(StreamJob):
-    """The delay rate per purchase month. A new version of an order withdraws the old one's share."""
+    """The delay rate per purchase month. An order's new version withdraws the old one's share."""
 
     name = "monthly_delay_trend"
 
@@ -30,10 +30,9 @@ class MonthlyDelayTrend(StreamJob):
         super().__init__(spark, folder)
         self._exports = exports
         self._orders = order_versions(spark, folder, f"{self.name}_orders")
-        rate = percent(F.col("n_delayed"), F.col("n_orders"))
-        self._figures = RunningTotals(
-            spark, folder, self.name, {MONTH: INT}, ["n_orders", "n_delayed"], {"delay_rate_pct": rate}
-        )
+        sums = ["n_orders", "n_delayed"]
+        rate = {"delay_rate_pct": percent(F.col("n_delayed"), F.col("n_orders"))}
+        self._figures = RunningTotals(spark, folder, self.name, {MONTH: INT}, sums, rate)
 
     def seed(self) -> None:
         self._orders.merge(as_first_load(self._exports.orders))
@@ -74,11 +73,12 @@ class ReviewScoreTrend(StreamJob):
         self._scores = KeyedTable(
             spark, folder, f"{self.name}_reviews", scores, REVIEWS.key, "review_score"
         )
-        mean = {"avg_review_score": F.col("points") / F.col("n_reviews")}
-        self._figures = RunningTotals(spark, folder, self.name, group, ["n_reviews", "points"], mean)
+        sums = ["n_reviews", "points"]
+        mean = {"avg_review_score": F.try_divide("points", "n_reviews")}
+        self._figures = RunningTotals(spark, folder, self.name, group, sums, mean)
 
     def seed(self) -> None:
-        self._outcomes.overwrite(order_outcomes(self._exports.orders))
+        self._outcomes.overwrite(order_outcomes(self._exports.orders).drop("days_late"))
         self._scores.create()
         self._figures.create()
 
@@ -103,10 +103,9 @@ class LoadQualityLog(StreamJob):
         super().__init__(spark, folder)
         ids = schema_of({LOAD_SEQ: LONG, "order_id": TEXT})
         self._seen = Table(spark, folder, f"{self.name}_ids", ids)
+        sums = ["n_rows", "n_distinct", "n_invalid"]
         passed = {"passed": F.col("n_rows") == F.col("n_distinct")}
-        self._verdicts = RunningTotals(
-            spark, folder, self.name, {LOAD_SEQ: LONG}, ["n_rows", "n_distinct", "n_invalid"], passed
-        )
+        self._verdicts = RunningTotals(spark, folder, self.name, {LOAD_SEQ: LONG}, sums, passed)
 
     def seed(self) -> None:
         self._seen.create()
@@ -119,13 +118,14 @@ class LoadQualityLog(StreamJob):
         # Parquet statistics skip the ids of all other loads. A union, unlike a join, matches nulls.
         earlier = self._seen.read().where(F.col(LOAD_SEQ).between(first, last))
         both = rows_per_order(batch, LOAD_SEQ).unionByName(earlier, allowMissingColumns=True)
+        is_new = ~F.bool_or(F.isnull("n_rows"))
         with Scratch(self.spark) as scratch:
             ids = scratch.materialize(
                 both.groupBy(LOAD_SEQ, "order_id")
                 .agg(
                     F.sum("n_rows").alias("n_rows"),
                     F.sum("n_invalid").alias("n_invalid"),
-                    F.min(F.isnotnull("n_rows")).cast(LONG).alias("n_distinct"),
+                    is_new.cast(LONG).alias("n_distinct"),
                 )
                 .where(all_present("n_rows"))
             )

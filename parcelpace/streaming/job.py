@@ -33,8 +33,9 @@ def arriving_files(
     if file_format == "parquet":
         return reader.schema(schema).parquet(path)
     if file_format == "csv":
-        text = reader.schema(schema_of(dict.fromkeys(schema.names, TEXT)))
-        return read_as(text.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path), schema)
+        reader = reader.options(**DIALECT, multiLine=True, enforceSchema=False)
+        text = reader.schema(schema_of(dict.fromkeys(schema.names, TEXT))).csv(path)
+        return read_as(text, schema)
     raise ValueError(f"unknown file format {file_format!r}")
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelpace.plans.star.dimensions import CUSTOMER_DIMENSION
-from parcelpace.schemas import CUSTOMERS, FACT, ORDERS, REVIEWS
+from parcelpace.plans.star.dimensions import CUSTOMER_DIMENSION, SELLER_DIMENSION, Dimension
+from parcelpace.schemas import FACT, ORDERS, REVIEWS
 from parcelpace.sources.exports import CHANGE_TABLES, Exports, table_path
 from parcelpace.storage.scratch import work_folder
 from parcelpace.streaming.alerts import LateDeliveryAlerts
@@ -24,11 +24,20 @@ def incremental_refresh(spark: SparkSession, source: str) -> DataFrame:
     return _run(job, source).select(*FACT.names)
 
 
+def _refreshed(spark: SparkSession, source: str, dimension: Dimension) -> DataFrame:
+    warehouse = Warehouse(spark, work_folder(spark))
+    job = DimensionRefresh(Exports.open(spark, source), warehouse, dimension)
+    return _run(job, source, CHANGE_TABLES[dimension.export])
+
+
 def stream_customer_upsert(spark: SparkSession, source: str) -> DataFrame:
     """The stored customer dimension, kept current by a stream of late changes."""
-    warehouse = Warehouse(spark, work_folder(spark))
-    job = DimensionRefresh(Exports.open(spark, source), warehouse, CUSTOMER_DIMENSION)
-    return _run(job, source, CHANGE_TABLES[CUSTOMERS])
+    return _refreshed(spark, source, CUSTOMER_DIMENSION)
+
+
+def stream_seller_upsert(spark: SparkSession, source: str) -> DataFrame:
+    """The stored seller dimension, kept current by a stream of late changes."""
+    return _refreshed(spark, source, SELLER_DIMENSION)
 
 
 def stream_load_quality(spark: SparkSession, source: str) -> DataFrame:

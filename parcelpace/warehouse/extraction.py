@@ -49,7 +49,8 @@ class Extraction:
             recent = archives.where(F.col("modified_at") >= oldest)
             archives = lacking_key_in(recent, self._part(_MANIFEST), ARCHIVE_ID)
         unpacked = zipped.unpack(archives, complete_only=True)
-        records = zipped.typed_records(unpacked, schema_of(_ALL_COLUMNS), *ARCHIVE_ID, *MANIFEST_COLUMNS)
+        kept = [*ARCHIVE_ID, *MANIFEST_COLUMNS]
+        records = zipped.typed_records(unpacked, schema_of(_ALL_COLUMNS), *kept)
         part = F.when(F.isnull("status"), F.col("file_name")).otherwise(_MANIFEST)
         batch = self._root / f"batch={uuid.uuid4().hex}"
         records.withColumn("part", part).write.partitionBy("part").parquet(str(batch))
@@ -77,11 +78,11 @@ class Extraction:
 
         return Exports(read)
 
-    def _batches(self) -> list[str]:
-        return [str(marker.parent) for marker in self._root.glob(f"batch=*/{_FINISHED}")]
+    def _batches(self) -> list[SharedPath]:
+        return [marker.parent for marker in self._root.glob(f"batch=*/{_FINISHED}")]
 
     def _part(self, name: str) -> DataFrame:
-        folders = [SharedPath(self._spark, batch) / f"part={name}" for batch in self._batches()]
+        folders = [batch / f"part={name}" for batch in self._batches()]
         paths = [str(folder) for folder in folders if folder.exists()]
         if not paths:
             return no_rows(self._spark, _LANDED)

@@ -22,7 +22,8 @@ class MonthlyTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType):
-        self.table = Table(spark, folder, name, extended(schema, purchase_month=INT), MONTH, SORT_ORDER)
+        stored = extended(schema, purchase_month=INT)
+        self.table = Table(spark, folder, name, stored, partition_by=MONTH, sort_by=SORT_ORDER)
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -32,7 +33,8 @@ class MonthlyTable:
         """Rows purchased from ``start`` until before ``end``; only those months are opened."""
         first, last = timeline.at(start), timeline.at(end)
         in_months = F.col(MONTH).between(timeline.month_of(first), timeline.month_of(last))
-        return self.read().where(in_months & (F.col(PURCHASED) >= first) & (F.col(PURCHASED) < last))
+        in_period = (F.col(PURCHASED) >= first) & (F.col(PURCHASED) < last)
+        return self.read().where(in_months & in_period)
 
     def write_months(self, rows: DataFrame) -> None:
         """Replace the months that occur in ``rows`` and leave the others alone."""
@@ -49,7 +51,8 @@ class MonthlyTable:
         """
         self.table.recover()
         stored, rows = self.read(), _with_month(rows)
-        touched = having_key_in(stored, orders, ["order_id"]).select(MONTH).union(rows.select(MONTH))
+        leaving = having_key_in(stored, orders, ["order_id"])
+        touched = leaving.select(MONTH).union(rows.select(MONTH))
         months = sorted(row[MONTH] for row in touched.distinct().collect())
         if months:
             kept = lacking_key_in(stored.where(F.col(MONTH).isin(months)), orders, ["order_id"])

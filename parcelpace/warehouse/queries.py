@@ -37,8 +37,9 @@ SELLER_CITY_QUESTION = """
     FROM fact_deliveries f
     JOIN dim_sellers s ON s.seller_id = f.seller_id
     LEFT JOIN dim_customers c ON c.customer_id = f.customer_id
+    -- Appending nothing to the key gives this side its own shuffle, so a hot order can be split.
     LEFT JOIN (SELECT DISTINCT order_id FROM dim_reviews WHERE review_score <= 2) low
-        ON low.order_id = f.order_id
+        ON low.order_id || '' = f.order_id
     GROUP BY 1, 2
 """
 
@@ -49,7 +50,8 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 
 def warehouse_load(spark: SparkSession, source: str) -> DataFrame:
     """The hourly job from end to end; one row per table says what was loaded."""
-    return load_report(partial(load_exports, Exports.open(spark, source)), _new_warehouse(spark))
+    exports = Exports.open(spark, source, check_columns=True)
+    return load_report(partial(load_exports, exports), _new_warehouse(spark))
 
 
 def archive_warehouse_load(spark: SparkSession, source: str) -> DataFrame:
@@ -130,7 +132,7 @@ def batched_fact_export(spark: SparkSession, source: str) -> DataFrame:
 
 
 def warehouse_star_sql(spark: SparkSession, source: str) -> DataFrame:
-    """Deliveries, delays, buyers and low ratings per seller city, asked in SQL of all four tables."""
+    """Deliveries, delays, buyers and low ratings per seller city, in SQL over all four tables."""
     warehouse = _new_warehouse(spark)
     load_unchecked(Exports.open(spark, source), warehouse)
     return warehouse.sql(SELLER_CITY_QUESTION)

@@ -12,7 +12,7 @@ from parcelpace.risk.scoring import delivered_only
 from parcelpace.schemas import LOAD_SEQ, ORDERS
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.keyed import KeyedTable
-from parcelpace.storage.paths import SharedPath, run_once
+from parcelpace.storage.paths import run_once
 from parcelpace.storage.scratch import Scratch
 from parcelpace.warehouse.monthly import MonthlyTable
 from parcelpace.warehouse.tables import Warehouse, as_first_load, unscored
@@ -28,7 +28,7 @@ class OrderRefresh:
 
     The versions are kept in a table of their own beside it, because deliveries do not tell which
     load they came from, and an order without a purchase time has none. All exports but the orders
-    are read as they are at the time of a merge.
+    are fixed snapshots: a change to them alone takes a full load.
     """
 
     def __init__(
@@ -38,8 +38,9 @@ class OrderRefresh:
         self._target = target
         self._build = build
         self._spark = target.table.spark
-        self._folder = target.table.path.parent
-        self._versions = order_versions(self._spark, str(self._folder), f"{target.table.name}_orders")
+        folder, name = target.table.path.parent, f"{target.table.name}_orders"
+        self._versions = order_versions(self._spark, str(folder), name)
+        self._seeded = folder / "_meta" / name / "seeded"
 
     @classmethod
     def of_fact(
@@ -66,7 +67,7 @@ class OrderRefresh:
                 rows = self._build(self._exports.replacing({ORDERS: orders}))
                 self._target.overwrite(scratch.materialize(rows))
 
-        run_once(self._seeded_marker(), fill)
+        run_once(self._seeded, fill)
 
     def merge(self, changes: DataFrame) -> list[int]:
         """Apply order versions of any age, and return the months that were rewritten.
@@ -78,6 +79,3 @@ class OrderRefresh:
             orders = scratch.materialize(self._versions.rows_for(changes).drop(LOAD_SEQ))
             rows = scratch.materialize(self._build(narrowed_to(self._exports, orders, scratch)))
             return self._target.replace_orders(orders, rows)
-
-    def _seeded_marker(self) -> SharedPath:
-        return self._folder / "_meta" / self._versions.name / "seeded"

@@ -1,5 +1,7 @@
 WITH converted AS (
-    SELECT seller_id, try_cast(regexp_extract(seller_zip_code_prefix, '^[\t-\r ]*([+-]?[0-9]+)(\.[0-9]+)?[\t-\r ]*$', 1) AS INTEGER)
+    SELECT seller_id,
+           try_cast(regexp_extract(seller_zip_code_prefix,
+               '^[\t-\r ]*([+-]?[0-9]+)(\.[0-9]+)?[\t-\r ]*$', 1) AS INTEGER)
                AS seller_zip_code_prefix,
            seller_city, seller_state, load_seq
     FROM (SELECT *, 0::BIGINT AS load_seq FROM raw_sellers UNION ALL BY NAME FROM seller_updates)

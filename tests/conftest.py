@@ -11,14 +11,21 @@ from pyspark.sql import SparkSession
 from tests import sources
 from tests.faults import Stopped
 
+_QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in a zone with daylight saving, which must not affect any result."""
+    """A local session, tuned for many tiny jobs.
+
+    Its zone has daylight saving, which must not affect any result.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILATION)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/New_York")

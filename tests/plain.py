@@ -1,9 +1,11 @@
 """Slow, obvious Python versions of what the library does, to check it against."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
+import numpy as np
+
 _ASCII_SPACE = " \t\n\v\f\r"
 
 
@@ -42,3 +44,17 @@ def roc_area(scored: Iterable[tuple[float, int, int]]) -> float:
         wins += late * (lower + on_time / 2)
         lower += on_time
     return wins / (lower * sum(late for late, _ in per_score.values()))
+
+
+def ridge_effects(
+    factors: tuple[str, str], rows: Sequence[tuple[str, str, float]], penalty: float
+) -> list[tuple[str, str, int, float]]:
+    """Factor, member, rows and adjusted mean, from a ridge fit with one column per member."""
+    if not rows:
+        return []
+    members = sorted({member for row in rows for member in zip(factors, row)})
+    design = np.array([[m in zip(factors, row) for m in members] for row in rows], float)
+    y = np.array([row[2] for row in rows])
+    normal = design.T @ design + penalty * np.eye(len(members))
+    effects = np.linalg.solve(normal, design.T @ (y - y.mean()))
+    return [(*m, int(n), y.mean() + e) for m, n, e in zip(members, design.sum(axis=0), effects)]

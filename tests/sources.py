@@ -77,7 +77,10 @@ WORKED = {
 }
 
 ODD_TEXT = ["", " ", "a,b", 'say "hi"', "two\nlines", "back\\slash", "é", "é", "～", "😀"]
-ODD_NUMBERS = ["5", "4.7", " 3 ", "+2", "-0.5", "01037", "4,5", "1e3", "", "2147483648", "five", "4\n"]
+ODD_NUMBERS = [
+    *["5", "4.7", " 3 ", "+2", "-0.5", "01037"],
+    *["4,5", "1e3", "", "2147483648", "five", "4\n"],
+]
 ODD_TIMES = [
     "2024-03-10 02:30:00",
     "2024-03-10T02:30:00",
@@ -102,6 +105,8 @@ def awkward_tables(seed: int, n_orders: int = 900) -> dict[str, list[tuple]]:
             return rng.choice(["", f" {prefix}1", f"{prefix.upper()}1"])
         return one_of([f"{prefix}{0 if rng.random() < 0.05 else rng.randrange(pool)}"])
 
+    statuses = ["delivered"] * 14 + ["Delivered", "shipped", "canceled", "unavailable", ""]
+
     def some_order() -> tuple:
         purchase = datetime(2024, rng.choice([1, 3, 3, 6, 7, 11]), 10, rng.randrange(24), 30)
         if rng.random() < 0.01:
@@ -117,7 +122,7 @@ def awkward_tables(seed: int, n_orders: int = 900) -> dict[str, list[tuple]]:
                 *(handover + timedelta(days=days) for days in (1, 2, 2, 4, 9, 40)),
             ]
         )
-        status = one_of(["delivered"] * 14 + ["Delivered", "shipped", "canceled", "unavailable", ""])
+        status = one_of(statuses)
         times = (one_of([time]) for time in (purchase, approval, handover, delivery, estimate))
         return (some_id("o", n_orders), some_id("c", 200), status, *times)
 

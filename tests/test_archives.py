@@ -57,7 +57,7 @@ def opened(source: str) -> dict[str, dict[str, list[list[str]]] | None]:
             result[name] = None
         else:
             result[name] = {
-                file_name: [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+                file_name: list(filter(None, csv.reader(io.StringIO(text, newline=""))))
                 for file_name, text in texts.items()
                 if file_name in archives.FILE_NAMES
             }
@@ -73,9 +73,10 @@ def typed(records: list[list[str]], schema) -> list[tuple]:
 def damaged(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("archives")
     whole = as_members(sources.WORKED)
-    long_reviews = [(f"r{n}", "o9", "4", 'a "b",\r\n\r\nc\\' * 20_000, None, None) for n in range(9)]
+    comment = 'a "b",\r\n\r\nc\\' * 20_000
+    long_reviews = [(f"r{n}", "o9", "4", comment, None, None) for n in range(9)]
     ragged = (
-        "﻿\norder_status,surplus,order_id,order_purchase_timestamp\n"
+        "\ufeff\norder_status,surplus,order_id,order_purchase_timestamp\n"
         'shipped,1,x1,2024-02-30\n\n"two\nlines",2,x2, 2024-03-10T02:30:00 ,more,fields\nshort\n,,,'
     )
     contents = {
@@ -142,7 +143,8 @@ def test_inference_counts_every_value(spark, source):
     for files in filter(None, opened(source).values()):
         for file_name, records in files.items():
             for place, column in enumerate(records[0] if records else []):
-                values[file_name, column] += [r[place] for r in records[1:] if r[place:] and r[place]]
+                fields = (record[place] for record in records[1:] if place < len(record))
+                values[file_name, column] += filter(None, fields)
     expected = []
     for key, texts in values.items():
         counts = {
@@ -157,10 +159,10 @@ def test_inference_counts_every_value(spark, source):
 
 def test_load_equals_a_load_of_the_pooled_complete_archives(spark, source, tmp_path):
     complete = [files for files in opened(source).values() if files and len(files) == len(EXPORTS)]
-    pooled = {
-        export.table: [row for files in complete for row in typed(files[export.file_name], export.schema)]
-        for export in EXPORTS
-    }
+    pooled = defaultdict(list)
+    for files in complete:
+        for export in EXPORTS:
+            pooled[export.table] += typed(files[export.file_name], export.schema)
     loaded = archive_warehouse_load(spark, source)
     assert_matches_sql(loaded, sources.write(tmp_path, pooled), sql_for("warehouse_load"))
 
@@ -181,7 +183,8 @@ class TestExtraction:
         extraction = Extraction(spark, str(inbox.parent / "target"))
         arrived = archives.read_archive_folder(spark, str(inbox))
         n_extracted = extraction.extract(arrived)
-        return n_extracted, sorted(row.order_id for row in extraction.exports(arrived).orders.collect())
+        orders = extraction.exports(arrived).orders.collect()
+        return n_extracted, sorted(row.order_id for row in orders)
 
     def test_only_new_and_replaced_archives_are_unpacked(self, spark, inbox):
         self.send(inbox, "a.zip", "o1", at=2000)

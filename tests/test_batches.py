@@ -30,7 +30,8 @@ def test_batches_are_bounded_and_hold_every_row_once(spark, tmp_path):
     assert export_in_batches(rows, noting_writer(tmp_path), batch_size=10) == 50
     openings = [json.loads(path.read_text()) for path in tmp_path.iterdir()]
     assert [list(map(len, batches)) for batches in openings] == [[10, 10, 5]] * 2
-    assert sorted(i for batches in openings for batch in batches for i in batch) == [*range(50, 100)]
+    received = [number for batches in openings for batch in batches for number in batch]
+    assert sorted(received) == list(range(50, 100))
 
 
 def test_no_rows_open_no_writer(spark, tmp_path):

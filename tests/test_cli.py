@@ -28,7 +28,8 @@ def test_load_then_query_then_dashboard(spark, run, marketplace, tmp_path):
 
     statement = f"SELECT {', '.join(FACT.names)} FROM fact_deliveries"
     assert run("sql", warehouse, statement, "--output", answer) == 0
-    assert_matches_sql(spark.read.parquet(str(answer)), marketplace, sql_for("fact_deliveries_build"))
+    stored = spark.read.parquet(str(answer))
+    assert_matches_sql(stored, marketplace, sql_for("fact_deliveries_build"))
 
     for _ in range(2):
         assert run("dashboard", warehouse, tiles) == 0

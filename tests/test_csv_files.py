@@ -6,8 +6,8 @@ from datetime import datetime
 import pytest
 
 from parcelpace.plans.star.queries import fact_deliveries_build
-from parcelpace.schemas import EXPORTS, ITEMS, ORDERS, SELLERS
-from parcelpace.sources.csv_files import HeaderMismatch, read_csv, write_csv
+from parcelpace.schemas import EXPORTS, ITEMS, ORDERS, SELLERS, SchemaMismatch
+from parcelpace.sources.csv_files import read_csv, write_csv
 from parcelpace.sources.exports import Exports, MissingExport
 from tests import sources
 from tests.comparing import assert_rows
@@ -32,7 +32,7 @@ TRICKY = [
     "blank\n\nline",
     "null",
     "order_id",
-    "﻿mark",
+    "\ufeffmark",
     "nul\0char",
     "long" * 50_000,
 ]
@@ -56,7 +56,8 @@ def test_no_rows_survive_too(spark, tmp_path):
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_columns_are_found_by_name(spark, tmp_path, multi_line):
     path = tmp_path / "items.csv"
-    path.write_bytes(b"price,freight_value,seller_id,product_id,order_id\r\n9,1.5,s,p,007\r\n9,x,s\r\n")
+    header = b"price,freight_value,seller_id,product_id,order_id"
+    path.write_bytes(b"\r\n".join([header, b"9,1.5,s,p,007", b"9,x,s", b""]))
     rows = read_csv(spark, str(path), ITEMS.schema, ITEMS.optional, multi_line)
     assert rows.dtypes == spark.createDataFrame([], ITEMS.schema).dtypes
     assert_rows(rows, [("007", None, "p", "s", 1.5), (None, None, None, "s", None)])
@@ -64,7 +65,7 @@ def test_columns_are_found_by_name(spark, tmp_path, multi_line):
 
 def test_a_missing_column_is_refused(spark, tmp_path):
     (tmp_path / "sellers.csv").write_text("seller_id,seller_city\ns1,east\n")
-    with pytest.raises(HeaderMismatch, match="seller_state"):
+    with pytest.raises(SchemaMismatch, match="seller_state"):
         read_csv(spark, str(tmp_path), SELLERS.schema)
 
 
@@ -76,10 +77,12 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
 
 
 def test_types_are_inferred_from_every_value(spark, tmp_path):
-    lines = ["n,x,t,text.a,blank", *["1,2,2024-01-01,3,"] * 5000, "07,2.5,2024-01-01 10:00:00,three,"]
+    usual, last = ["1,2,2024-01-01,3,"] * 5000, "07,2.5,2024-01-01 10:00:00,three,"
+    lines = ["n,x,t,text.a,blank", *usual, last]
     (tmp_path / "mixed.csv").write_text("\n".join(lines))
     rows = read_csv(spark, str(tmp_path / "mixed.csv"))
-    assert [kind for _, kind in rows.dtypes] == ["int", "double", "timestamp_ntz", "string", "string"]
+    kinds = [kind for _, kind in rows.dtypes]
+    assert kinds == ["int", "double", "timestamp_ntz", "string", "string"]
     assert rows.tail(1) == [(7, 2.5, datetime(2024, 1, 1, 10), "three", None)]
 
 

@@ -3,11 +3,11 @@
 import math
 from collections import defaultdict
 
-import numpy as np
 import pytest
 
 from parcelpace.catalog import named_queries, sql_for
 from parcelpace.plans.exploration.studies import MILESTONES
+from tests import plain
 from tests.comparing import assert_rows, database
 
 QUERIES = named_queries()
@@ -37,7 +37,8 @@ def test_route_quantiles_are_near_their_ranks(spark, source):
     for route, days in fetch(source, "order_deliveries", query):
         lead_times[route].append(days)
     rows = QUERIES["approx_route_lead_time_quantiles"](spark, source).collect()
-    assert_rows([row[:2] for row in rows], [(route, len(days)) for route, days in lead_times.items()])
+    sizes = [(route, len(days)) for route, days in lead_times.items()]
+    assert_rows([row[:2] for row in rows], sizes)
     for route, _, *estimates in rows:
         assert estimates == sorted(estimates)
         for estimate, fraction in zip(estimates, (0.5, 0.9, 0.99)):
@@ -56,7 +57,8 @@ def test_freight_thresholds_are_near_and_the_count_is_exact(spark, source):
 
 def test_buyer_estimates_are_within_five_percent(spark, source):
     query = """
-        SELECT customer_state, purchase_month, count(DISTINCT buyer), count(DISTINCT buyer) FILTER (late)
+        SELECT customer_state, purchase_month,
+               count(DISTINCT buyer), count(DISTINCT buyer) FILTER (late)
         FROM t WHERE judged AND buyer IS NOT NULL GROUP BY customer_state, ROLLUP (purchase_month)
     """
     exact = {row[:2]: row[2:] for row in fetch(source, "located_orders", query)}
@@ -68,23 +70,20 @@ def test_buyer_estimates_are_within_five_percent(spark, source):
 
 
 def test_seller_and_region_effects_equal_a_dense_fit(spark, source):
-    query = "SELECT seller_id, customer_state, lead_s / 86400 FROM t WHERE judged AND seller_id NOT NULL"
+    query = """
+        SELECT seller_id, customer_state, lead_s / 86400 FROM t WHERE judged AND seller_id NOT NULL
+    """
     observed = fetch(source, "order_deliveries", query)
-    members = sorted({("seller", s) for s, _, _ in observed} | {("customer_state", c) for _, c, _ in observed})
-    design = np.zeros((len(observed), len(members)))
-    for row, (seller, state, _) in enumerate(observed):
-        design[row, [members.index(("seller", seller)), members.index(("customer_state", state))]] = 1
-    y = np.array([days for *_, days in observed])
-    mean = y.mean() if observed else 0
-    effects = np.linalg.solve(design.T @ design + 10 * np.eye(len(members)), design.T @ (y - mean))
-    expected = [(*m, int(n), mean + e) for m, n, e in zip(members, design.sum(axis=0), effects)]
+    expected = plain.ridge_effects(("seller", "customer_state"), observed, penalty=10)
     assert_rows(QUERIES["seller_region_effects"](spark, source), expected, tolerance=1e-7)
 
 
 def test_lifecycle_sample_holds_whole_numbered_timelines(spark, source):
     times = ", ".join(MILESTONES.values())
     eligible = defaultdict(set)
-    query = f"SELECT order_id, {times} FROM t WHERE judged AND seller_s NOT NULL AND customer_id NOT NULL"
+    query = f"""
+        SELECT order_id, {times} FROM t WHERE judged AND seller_s NOT NULL AND customer_id NOT NULL
+    """
     for order_id, *timeline in fetch(source, "timed_orders", query):
         eligible[order_id].add(tuple(timeline))
 

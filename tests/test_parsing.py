@@ -47,10 +47,11 @@ def test_times_are_real_and_ignore_the_session_zone(spark):
     assert converted(spark, readable_time, expected) == list(expected.values())
 
 
+TIME_SHAPED = r"[0-2][0-9]{3}-[01][0-9]-[0-3][0-9]([ T][0-2][0-9](:[0-6][0-9]){2})?"
 NEARLY_READABLE = st.one_of(
     st.sampled_from(sources.ODD_NUMBERS + sources.ODD_TIMES),
     st.text(" \t\n+-.,0123456789e", max_size=13),
-    st.from_regex(r"[0-2][0-9]{3}-[01][0-9]-[0-3][0-9]([ T][0-2][0-9](:[0-6][0-9]){2})?", fullmatch=True),
+    st.from_regex(TIME_SHAPED, fullmatch=True),
 )
 
 

@@ -1,7 +1,7 @@
 """The delay model: its calibration, its power on unseen orders, and its corner cases."""
 
 import os
-from collections import Counter
+from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 
@@ -41,7 +41,8 @@ def squared_error(scored: list[tuple[float, int, int]], guess: float | None = No
 
 def cell_counts(source: str, condition: str) -> list[tuple]:
     query = f"""
-        SELECT seller_state, customer_state, coalesce(purchase_hour, 12), count(*), count(*) FILTER (late)
+        SELECT seller_state, customer_state, coalesce(purchase_hour, 12),
+               count(*), count(*) FILTER (late)
         FROM ({sql_for("order_deliveries")}) WHERE late IS NOT NULL AND {condition} GROUP BY ALL
     """
     with database(source) as connection:
@@ -81,8 +82,28 @@ def test_the_model_holds_up_on_later_orders(spark, tmp_path, size):
 
 
 def test_without_earlier_orders_every_held_out_score_is_zero(spark, worked):
-    risks = queries.delay_model_holdout(spark, worked, cutoff=datetime(2020, 1, 1))
+    cutoff = datetime(2020, 1, 1)
+    risks = queries.delay_model_holdout(spark, worked, cutoff)
     assert {row[PROBABILITY] for row in risks.collect()} == {0.0}
+    assert_rows(queries.delay_model_accuracy(spark, worked, cutoff), [(5, 0.4, 0.0, 0.5, 0.4, 0.4)])
+
+
+def test_open_risk_adds_up_the_scores_of_open_deliveries(spark, awkward):
+    forward = queries.forward_delay_risk(spark, awkward).select(*FEATURES, PROBABILITY)
+    score_of = {row[:3]: row[3] for row in forward.collect()}
+    query = f"""
+        SELECT route, seller_state, customer_state, purchase_hour
+        FROM ({sql_for("order_deliveries")})
+        WHERE recorded AND order_delivered_customer_date IS NULL
+          AND coalesce(order_status, '') NOT IN ('delivered', 'canceled', 'unavailable')
+    """
+    per_route = defaultdict(list)
+    with database(awkward) as connection:
+        for route, *cell in connection.sql(query).fetchall():
+            per_route[route].append(score_of[tuple(cell)])
+    expected = [(route, len(p), sum(p), sum(p) / len(p)) for route, p in per_route.items()]
+    assert expected
+    assert_rows(queries.open_order_risk(spark, awkward), expected)
 
 
 def test_the_fact_hides_the_scores_that_the_forward_view_shows(spark, awkward):
@@ -91,9 +112,9 @@ def test_the_fact_hides_the_scores_that_the_forward_view_shows(spark, awkward):
     forward = queries.forward_delay_risk(spark, awkward)
     assert_rows(forward.drop(PROBABILITY), fact.select(*forward.columns[:-1]).collect())
 
-    per_cell = Counter(row[:3] for row in forward.select(*FEATURES, PROBABILITY).distinct().collect())
-    assert set(per_cell.values()) == {1}
-    score_of = {row[:3]: row[3] for row in forward.select(*FEATURES, PROBABILITY).collect()}
+    cell_scores = forward.select(*FEATURES, PROBABILITY).distinct().collect()
+    score_of = {row[:3]: row[3] for row in cell_scores}
+    assert len(score_of) == len(cell_scores)
     for row in fact.collect():
         score = pytest.approx(score_of[tuple(row[name] for name in FEATURES)], rel=1e-6)
         assert row[PROBABILITY] == (score if row.order_status == "delivered" else None)
@@ -102,7 +123,7 @@ def test_the_fact_hides_the_scores_that_the_forward_view_shows(spark, awkward):
 def test_without_labels_every_fact_row_scores_zero(spark, tmp_path):
     undelivered = [(*row[:6], None, row[7]) for row in sources.WORKED["raw_orders"]]
     source = sources.write(tmp_path, sources.WORKED | {"raw_orders": undelivered})
-    assert [row[PROBABILITY] for row in queries.fact_deliveries_scored(spark, source).collect()] == [0] * 7
+    assert_rows(queries.fact_deliveries_scored(spark, source).select(PROBABILITY), [(0.0,)] * 7)
     assert queries.delay_model_fit(spark, source).collect() == []
 
 
@@ -123,12 +144,14 @@ def test_any_number_of_states_works_even_with_few_labels(spark):
     assert on_time < late
 
 
-@pytest.mark.parametrize("label", [0, None], ids=["trained", "untrained"])
-def test_a_loaded_model_gives_the_same_scores(spark, tmp_path, label):
-    rows = [("😀", "", 9, label), ("A", '"', 20, label if label is None else 1), ("A", "", 9, label)]
+@pytest.mark.parametrize("labels", [(0, 1, 0), (None,) * 3], ids=["trained", "untrained"])
+def test_a_loaded_model_gives_the_same_scores(spark, tmp_path, labels):
+    cells = [("😀", "", 9), ("A", '"', 20), ("A", "", 9)]
+    rows = [(*cell, label) for cell, label in zip(cells, labels)]
     model = fit(spark, rows)
     model.save(spark, str(tmp_path))
     probes = [*rows, ("new", "", 3)]
-    assert scores(spark, DelayModel.load(spark, str(tmp_path)), probes) == scores(spark, model, probes)
+    loaded = DelayModel.load(spark, str(tmp_path))
+    assert scores(spark, loaded, probes) == scores(spark, model, probes)
     with pytest.raises(FileExistsError):
         model.save(spark, str(tmp_path))

@@ -7,12 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from parcelpace.schemas import INT, TEXT, schema_of
+from parcelpace.schemas import INT, TEXT, SchemaMismatch, schema_of
 from parcelpace.storage import keyed
 from parcelpace.storage.keyed import KeyedTable
 from parcelpace.storage.paths import SharedPath
 from parcelpace.storage.scratch import Scratch
-from parcelpace.storage.table import SchemaMismatch, Table, write_results
+from parcelpace.storage.table import Table, write_results
 from tests.comparing import assert_rows
 from tests.faults import Stopped, data_files
 
@@ -35,7 +35,8 @@ class TestScratch:
     def test_lives_in_the_checkpoint_folder_and_cleans_up(self, spark):
         with Scratch(spark) as scratch:
             assert scratch.materialize(spark.range(3)).count() == 3
-            root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+            root = configured or spark.sparkContext.getCheckpointDir()
             assert str(scratch.folder).startswith(root)
         assert not scratch.folder.exists()
 
@@ -64,7 +65,12 @@ class TestTable:
 
     @pytest.mark.parametrize(
         "columns",
-        [["key", "part"], ["key", "value AS other", "part"], ["*", "1 AS more"], ["key", "0 AS value", "part"]],
+        [
+            ["key", "part"],
+            ["key", "value AS other", "part"],
+            ["*", "1 AS more"],
+            ["key", "0 AS value", "part"],
+        ],
     )
     def test_other_columns_are_refused(self, table, frame, columns):
         with pytest.raises(SchemaMismatch):
@@ -136,7 +142,8 @@ class TestKeyedTable:
         keys, values = [*"abcdefgh", None], ["x", "y", None]
         rows = [(rng.choice(keys), rng.choice(values), rng.randrange(3)) for _ in range(40)]
         batches = [rows[:10], rows[10:25], rows[:10], [], rows[25:]]
-        for write, batch in zip(itertools.cycle([table.upsert, table.upsert, table.merge]), batches):
+        writes = itertools.cycle([table.upsert, table.upsert, table.merge])
+        for write, batch in zip(writes, batches):
             write(frame(*batch))
         ranked = sorted(rows, key=lambda row: (row[2], row[1] or ""))
         latest = {row[0]: row for row in ranked if row[0] is not None}
@@ -149,7 +156,9 @@ class TestKeyedTable:
         table.upsert(frame(("key0", "new", 1)))
         assert files.items() < data_files(tmp_path).items()
 
-    def test_a_merge_leaves_no_superseded_row_in_storage(self, spark, table, frame, tmp_path, monkeypatch):
+    def test_a_merge_leaves_no_superseded_row_in_storage(
+        self, spark, table, frame, tmp_path, monkeypatch
+    ):
         monkeypatch.setattr(keyed, "COMPACT_AT_SHARE", 100.0)
         table.merge(frame(("a", "first", 0), ("b", "first", 0)))
         table.upsert(frame(("a", "second", 1)))
@@ -169,7 +178,9 @@ class TestKeyedTable:
         assert_rows(table.revisions(changes), expected)
 
     @pytest.mark.parametrize("method", ["_replace", "_overwrite_with_nothing"])
-    def test_a_stopped_merge_stays_readable_and_repeatable(self, table, frame, stop_at, monkeypatch, method):
+    def test_a_stopped_merge_stays_readable_and_repeatable(
+        self, table, frame, stop_at, monkeypatch, method
+    ):
         monkeypatch.setattr(keyed, "COMPACT_AT_SHARE", 100.0)
         table.merge(frame(("a", "old", 0), ("b", "old", 0)))
         table.upsert(frame(("a", "z", 0)))

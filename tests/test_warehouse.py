@@ -1,9 +1,11 @@
 """Loading the warehouse, querying it, and merging corrected orders into it."""
 
 import logging
+import re
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,7 +13,7 @@ from parcelpace.catalog import sql_for
 from parcelpace.plans.quality import gate
 from parcelpace.plans.star.fact import build_fact
 from parcelpace.risk.scoring import train
-from parcelpace.schemas import FACT, ORDERS, SELLERS
+from parcelpace.schemas import FACT, ORDERS, SELLERS, SchemaMismatch
 from parcelpace.sources.exports import Exports, MissingExport
 from parcelpace.storage.keyed import KeyedTable
 from parcelpace.storage.table import Table
@@ -50,16 +52,22 @@ def assert_same_tables(actual: Warehouse, expected: Warehouse) -> None:
 class TestGate:
     @pytest.mark.parametrize(
         "ids, passed",
-        [([], True), ([None], True), ([None, None], False), (["a", "a"], False), (["a", "A", "a "], True)],
+        [
+            ([], True),
+            ([None], True),
+            ([None, None], False),
+            (["a", "a"], False),
+            (["a", "A", "a "], True),
+        ],
     )
     def test_ids_must_be_unique(self, spark, ids, passed):
         orders = spark.createDataFrame([(i, *[None] * 7) for i in ids], ORDERS.schema)
-        assert gate.check(orders).passed is passed
+        assert gate.assess(orders).first().passed is passed
 
     def test_impossible_orders_only_warn(self, spark, worked, caplog):
         with caplog.at_level(logging.WARNING, "parcelpace"):
             assert gate.enforce(Exports.open(spark, worked).orders) == (7, 7, 1, True)
-        assert caplog.messages == ["1 orders were delivered before their purchase"]
+        assert caplog.messages == ["orders delivered before their purchase: 1"]
 
     def test_a_failure_writes_nothing(self, spark, tmp_path, warehouse):
         exports = exports_with(spark, tmp_path, raw_orders=WORKED["raw_orders"] * 2)
@@ -73,6 +81,11 @@ class TestGate:
             load_exports(Exports.open(spark, str(tmp_path)), warehouse)
         assert not Path(warehouse.folder).exists()
 
+    def test_a_missing_column_is_refused(self, spark, tmp_path):
+        pq.write_table(pa.table({"seller_id": ["s1"]}), tmp_path / "raw_sellers.parquet")
+        with pytest.raises(SchemaMismatch, match="seller_state"):
+            Exports.open(spark, str(tmp_path), check_columns=True)[SELLERS]
+
     def test_a_second_quarantine_replaces_the_first(self, spark, worked, tmp_path):
         orders = Exports.open(spark, worked).orders
         clean, rejected = gate.quarantine(orders, str(tmp_path))
@@ -86,7 +99,7 @@ class TestLoad:
         unscored_rows = loaded.fact.read().where("predicted_delay_probability IS NULL")
         assert_rows(unscored_rows.select("order_id"), [("o4",), ("o5",)])
 
-    def test_a_retry_after_a_stop_equals_one_clean_run(self, spark, worked, warehouse, loaded, stop_at):
+    def test_a_retry_equals_one_clean_run(self, spark, worked, warehouse, loaded, stop_at):
         stop_at(MonthlyTable, "overwrite")
         with pytest.raises(Stopped):
             load_exports(Exports.open(spark, worked), warehouse)
@@ -96,10 +109,11 @@ class TestLoad:
 
     def test_a_later_export_replaces_keys_and_months(self, spark, worked, tmp_path, warehouse):
         load_unchecked(Exports.open(spark, worked), warehouse)
-        moved = [("s1", "200", "centre", "AA")]
-        later = exports_with(spark, tmp_path, raw_orders=WORKED["raw_orders"][2:], raw_sellers=moved)
+        february, moved = WORKED["raw_orders"][2:], [("s1", "200", "centre", "AA")]
+        later = exports_with(spark, tmp_path, raw_orders=february, raw_sellers=moved)
         load_unchecked(later, warehouse)
-        assert_rows(warehouse.read().dim_sellers, [("s1", 200, "centre", "AA"), ("s2", 300, "west", "CC")])
+        sellers = [("s1", 200, "centre", "AA"), ("s2", 300, "west", "CC")]
+        assert_rows(warehouse.read().dim_sellers, sellers)
         assert warehouse.fact.table.partitions() == {202402}
 
     def test_reloading_an_export_undoes_no_change(self, spark, worked, warehouse):
@@ -117,7 +131,7 @@ class TestLayout:
         months = list(Path(str(warehouse.fact.table.path)).glob("purchase_month=*"))
         assert max(len(data_files(month)) for month in months) > 1
         for month in months:
-            files = [pq.ParquetFile(month / name).read(SORT_ORDER) for name in sorted(data_files(month))]
+            files = [pq.ParquetFile(month / name).read() for name in sorted(data_files(month))]
             keys = [tuple(row[name] for name in SORT_ORDER) for f in files for row in f.to_pylist()]
             assert keys == sorted(keys)
             assert {f"purchase_month={key[2]:%Y%m}" for key in keys} == {month.name}
@@ -126,7 +140,8 @@ class TestLayout:
         period = loaded.fact.purchased_between(datetime(2024, 2, 1), datetime(2024, 2, 6, 23))
         assert_rows(period.select("order_id"), [("o3",), ("o4",)])
         period.explain("formatted")
-        assert "(purchase_month" in capsys.readouterr().out.partition("PartitionFilters")[2].splitlines()[0]
+        plan = capsys.readouterr().out
+        assert re.search(r"PartitionFilters: .*purchase_month#\d+ >= 202402", plan)
 
 
 class TestSql:
@@ -137,7 +152,10 @@ class TestSql:
 
     def test_queries_take_parameters_and_change_nothing(self, loaded):
         files = data_files(Path(loaded.folder))
-        query = "SELECT count(*) FROM fact_deliveries JOIN dim_sellers USING (seller_id) WHERE seller_city = :city"
+        query = """
+            SELECT count(*) FROM fact_deliveries JOIN dim_sellers USING (seller_id)
+            WHERE seller_city = :city
+        """
         assert [loaded.sql(query, city=city).first()[0] for city in ("east", "west")] == [3, 2]
         assert data_files(Path(loaded.folder)) == files
 
@@ -190,10 +208,12 @@ class TestOrderRefresh:
         assert_matches_sql(stored, source, sql_for("incremental_refresh"))
 
     def test_only_touched_months_are_rewritten(self, spark, source, changes, warehouse):
-        refresh, folder = self.refresh(spark, source, warehouse), Path(str(warehouse.fact.table.path))
+        refresh = self.refresh(spark, source, warehouse)
+        folder = Path(str(warehouse.fact.table.path))
         before = data_files(folder)
         assert refresh.merge(changes) == [202402, 202403, 202405]
-        untouched = {Path(name).parent.name for name, _ in before.items() & data_files(folder).items()}
+        kept_files = before.items() & data_files(folder).items()
+        untouched = {Path(name).parent.name for name, _ in kept_files}
         assert untouched == {"purchase_month=202401", "purchase_month=202404"}
         assert warehouse.fact.table.partitions() == {202401, 202402, 202404, 202405}
         self.assert_current(warehouse, source)
@@ -201,7 +221,9 @@ class TestOrderRefresh:
     @pytest.mark.parametrize(
         "owner, method", [(KeyedTable, "upsert"), (MonthlyTable, "replace_orders")]
     )
-    def test_a_stopped_merge_can_be_repeated(self, spark, source, changes, warehouse, stop_at, owner, method):
+    def test_a_stopped_merge_can_be_repeated(
+        self, spark, source, changes, warehouse, stop_at, owner, method
+    ):
         refresh = self.refresh(spark, source, warehouse)
         stop_at(owner, method, after=True)
         with pytest.raises(Stopped):

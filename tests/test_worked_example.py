@@ -51,12 +51,13 @@ def test_the_carrier_is_blamed_for_the_late_order(spark, worked):
 
 def test_a_seller_needs_more_than_fifty_timed_orders_to_be_ranked(spark, tmp_path):
     volumes = {"fifty": 50, "one_more": 51, "tied": 51, "unlisted": 60}
+    listed = volumes.keys() - {"unlisted"}
     times = "01-01T00 01-01T00 01-03T00 - -"
     sold = [(f"{seller}{n}", seller) for seller, volume in volumes.items() for n in range(volume)]
     tables = {
         "raw_orders": [sources.order(order_id, None, None, times) for order_id, _ in sold],
         "raw_order_items": [(order_id, 1, None, seller, None) for order_id, seller in sold] * 2,
-        "raw_sellers": [(seller, None, None, None) for seller in volumes if seller != "unlisted"] * 2,
+        "raw_sellers": [(seller, None, None, None) for seller in listed] * 2,
     }
     exports = Exports.open(spark, sources.write(tmp_path, tables))
     ranking = bottlenecks(deliveries(exports), exports.sellers)
