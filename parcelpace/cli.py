@@ -44,7 +44,7 @@ _ARGUMENTS: dict[str, dict] = {
     "arrivals": {"help": "folder in which new files arrive"},
     "target": {"help": "folder of the job's tables and its checkpoint"},
     "output": {"help": "folder for the results"},
-    "model": {"help": "folder of a saved delay model"},
+    "model": {"help": "folder of a saved delay model; the fact defaults to that of its last load"},
     "database": {"help": "name of the catalog database"},
     "statement": {"help": "a Spark SQL query over the four warehouse tables"},
     "name": {"help": "name of a query, as 'list' shows it"},

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions import timeline
 from parcelpace.functions.amounts import percent
-from parcelpace.functions.populations import FAILED_STATUSES, has_both_phases, is_open, is_recorded
+from parcelpace.functions.populations import (
+    FAILED_STATUSES,
+    all_present,
+    has_both_phases,
+    is_open,
+    is_recorded,
+)
 from parcelpace.operators.reshaping import report_lines
 from parcelpace.schemas import APPROVED, ESTIMATED, HANDED_OVER, MONTH, PURCHASED
 
@@ -39,6 +45,24 @@ def monthly_breakdown(rows: DataFrame) -> DataFrame:
     )
 
 
+def hourly_handover(rows: DataFrame) -> DataFrame:
+    """Per hour of purchase, the wait for the carrier and the share handed over by the next day."""
+    return (
+        rows.where(is_recorded() & all_present(HANDED_OVER))
+        .groupBy("order_id", timeline.purchase_hour().alias("purchase_hour"))
+        .agg(
+            F.max(timeline.seconds_between(PURCHASED, HANDED_OVER)).alias("seconds"),
+            F.max(timeline.calendar_days_between(PURCHASED, HANDED_OVER)).alias("days"),
+        )
+        .groupBy("purchase_hour")
+        .agg(
+            F.count("*").alias("n_orders"),
+            timeline.in_days(F.avg("seconds")).alias("avg_wait_days"),
+            percent(F.count_if(F.col("days") <= 1), F.count("*")).alias("by_next_day_pct"),
+        )
+    )
+
+
 def _late_orders_with_blame(rows: DataFrame) -> DataFrame:
     orders = _phases_per_order(rows)
     # Comparing the gap between the phases with its mean is the same test in whole seconds.

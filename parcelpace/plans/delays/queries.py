@@ -22,6 +22,11 @@ def monthly_delay_trend(spark: SparkSession, source: str) -> DataFrame:
     return rates.delay_rates(Exports.open(spark, source).orders, MONTH)
 
 
+def delay_trend_year_on_year(spark: SparkSession, source: str) -> DataFrame:
+    """Each month's delay rate beside the trailing year's and that of the same month a year ago."""
+    return rates.year_on_year(monthly_delay_trend(spark, source))
+
+
 def hourly_delay_rate(spark: SparkSession, source: str) -> DataFrame:
     """The delay rate per hour of purchase, which reveals missed cut-off times."""
     return rates.delay_rates(Exports.open(spark, source).orders, "purchase_hour")
@@ -75,6 +80,11 @@ def monthly_phase_breakdown(spark: SparkSession, source: str) -> DataFrame:
     return phases.monthly_breakdown(Exports.open(spark, source).orders)
 
 
+def hourly_handover_wait(spark: SparkSession, source: str) -> DataFrame:
+    """How long orders wait for the carrier by hour of purchase, to place the daily cut-off."""
+    return phases.hourly_handover(Exports.open(spark, source).orders)
+
+
 def delay_accountability(spark: SparkSession, source: str) -> DataFrame:
     """Each late order, assigned to the seller or the carrier by whose phase overran more."""
     return phases.accountability(Exports.open(spark, source).orders)

@@ -148,3 +148,23 @@ def estimate_padding(rows: DataFrame, by: str, target_pct: int = ON_TIME_TARGET_
             F.min("enough").alias("padding_days"),
         )
     )
+
+
+def year_on_year(monthly_rates: DataFrame) -> DataFrame:
+    """Each month's delay rate beside that of the twelve months to date and of a year earlier.
+
+    A seasonal spike recurs a year later and leaves the trailing rate flat; a decline raises both.
+    """
+    # The windows hold one row per month.
+    calendar = Window.orderBy(F.floor(F.col(MONTH) / 100) * 12 + F.col(MONTH) % 100)
+
+    def rate_over(first: int, last: int) -> Column:
+        months = calendar.rangeBetween(first, last)
+        return percent(F.sum("n_delayed").over(months), F.sum("n_orders").over(months))
+
+    return monthly_rates.select(
+        MONTH,
+        *RATE_COLUMNS,
+        rate_over(-11, 0).alias("trailing_year_rate_pct"),
+        rate_over(-12, -12).alias("year_earlier_rate_pct"),
+    )

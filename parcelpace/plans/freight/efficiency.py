@@ -13,6 +13,8 @@ from parcelpace.storage.scratch import materialize
 
 HIGH_QUANTILE = 0.75
 PRICE_TIERS = 10
+GRID_FREIGHT_STEP = 10
+GRID_DAYS_STEP = 2
 
 _MEASURES = ("freight_value", "lead_time_days")
 
@@ -54,6 +56,22 @@ def count_expensive_and_slow(rows: DataFrame, rank_error: float = 0.0001) -> Dat
     )
 
 
+def scatter_grid(
+    rows: DataFrame, freight_step: int = GRID_FREIGHT_STEP, days_step: int = GRID_DAYS_STEP
+) -> DataFrame:
+    """Deliveries and late ones per cell of freight and lead time; a cell is named by its low ends.
+
+    It draws the scatter plot of all deliveries from a table that does not grow with them.
+    """
+    freight_from = F.floor(F.col("freight_value") / freight_step) * freight_step
+    days_from = F.floor(F.col("lead_time_days") / days_step) * days_step
+    return (
+        _charged(rows)
+        .groupBy(freight_from.alias("freight_from"), days_from.alias("lead_days_from"))
+        .agg(F.count("*").alias("n_deliveries"), F.count_if(timeline.is_late()).alias("n_delayed"))
+    )
+
+
 def route_overpayment(rows: DataFrame) -> DataFrame:
     """Per route, mean freight and delay rate; ``overpaid`` if both exceed those of all routes."""
     routes = (

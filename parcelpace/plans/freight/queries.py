@@ -17,6 +17,11 @@ def approx_freight_efficiency(spark: SparkSession, source: str) -> DataFrame:
     return efficiency.count_expensive_and_slow(deliveries(Exports.open(spark, source)))
 
 
+def freight_lead_time_grid(spark: SparkSession, source: str) -> DataFrame:
+    """The scatter plot of freight against lead time as counts per cell, drawable at any volume."""
+    return efficiency.scatter_grid(deliveries(Exports.open(spark, source)))
+
+
 def route_freight_overpayment(spark: SparkSession, source: str) -> DataFrame:
     """Routes on which above-average freight is paid for above-average lateness."""
     return efficiency.route_overpayment(routed_deliveries(Exports.open(spark, source)))

@@ -27,8 +27,10 @@ N_TREES = 20
 MAX_DEPTH = 5
 SEED = 42
 
+# The file that is written last when a model is saved.
+DESCRIPTION_FILE = "model.json"
+
 _MIN_BINS = 32
-_DESCRIPTION = "model.json"
 
 
 @dataclass(frozen=True)
@@ -91,13 +93,13 @@ class DelayModel:
             forest_folder = f"forest-{uuid.uuid4().hex}"
             self.forest.save(str(root / forest_folder))
         description = {"states": self.encoding.states, "forest": forest_folder}
-        (root / _DESCRIPTION).write_once(json.dumps(description))
+        (root / DESCRIPTION_FILE).write_once(json.dumps(description))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DelayModel:
         """A model that ``save`` has stored."""
         root = SharedPath(spark, folder)
-        description = json.loads((root / _DESCRIPTION).read_text())
+        description = json.loads((root / DESCRIPTION_FILE).read_text())
         forest = description["forest"] and RandomForestRegressionModel.load(
             str(root / description["forest"])
         )
@@ -106,7 +108,7 @@ class DelayModel:
 
 def is_saved(spark: SparkSession, folder: str) -> bool:
     """Whether the folder holds a whole model."""
-    return (SharedPath(spark, folder) / _DESCRIPTION).exists()
+    return (SharedPath(spark, folder) / DESCRIPTION_FILE).exists()
 
 
 def _with_vector(rows: DataFrame, encoding: StateEncoding) -> DataFrame:

@@ -56,7 +56,7 @@ def delay_model_accuracy(
 
 def fact_deliveries_scored(spark: SparkSession, source: str) -> DataFrame:
     """The fact as the warehouse stores it, with each delivered order's delay probability."""
-    return scoring.scored_fact(Exports.open(spark, source), Scratch(spark))
+    return scoring.scored_fact(Exports.open(spark, source), Scratch(spark)).rows
 
 
 def forward_delay_risk(spark: SparkSession, source: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Fitting the delay model on a set of exports and scoring their deliveries."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,21 @@ from parcelpace.sources.exports import Exports
 from parcelpace.storage.scratch import Scratch
 
 
+class Scored(NamedTuple):
+    """Rows with their delay probability, and the model that gave it."""
+
+    rows: DataFrame
+    model: DelayModel
+
+
 def train(exports: Exports) -> DelayModel:
     """A model fitted on every labelled delivery of the exports."""
     with Scratch(exports.orders.sparkSession) as scratch:
         return DelayModel.fit(scratch.materialize(count_cells(observations(exports))))
 
 
-def fit_and_score(rows: DataFrame, scratch: Scratch) -> tuple[DelayModel, DataFrame]:
-    """Fit on all of ``rows``; return the model and the recorded rows with their probability.
+def fit_and_score(rows: DataFrame, scratch: Scratch) -> Scored:
+    """Fit on all of ``rows``, and score the recorded ones.
 
     The forest runs once per cell, and each row looks its cell up.
     """
@@ -30,7 +39,7 @@ def fit_and_score(rows: DataFrame, scratch: Scratch) -> tuple[DelayModel, DataFr
     model = DelayModel.fit(cells)
     scores = model.score(cells.select(*FEATURES))
     scored = skew_join(rows.where(is_recorded()), scores, FEATURES, "left")
-    return model, scored.select(*rows.columns, PROBABILITY)
+    return Scored(scored.select(*rows.columns, PROBABILITY), model)
 
 
 def delivered_only(scored: DataFrame, model: DelayModel) -> DataFrame:
@@ -40,13 +49,13 @@ def delivered_only(scored: DataFrame, model: DelayModel) -> DataFrame:
     return scored.withColumn(PROBABILITY, kept.cast("float"))
 
 
-def scored_deliveries(rows: DataFrame, scratch: Scratch) -> DataFrame:
+def scored_deliveries(rows: DataFrame, scratch: Scratch) -> Scored:
     """The recorded ones of ``rows``, scored for the warehouse by a model fitted on all of them."""
-    model, scored = fit_and_score(rows, scratch)
-    return delivered_only(scored, model)
+    scored, model = fit_and_score(rows, scratch)
+    return Scored(delivered_only(scored, model), model)
 
 
-def scored_fact(exports: Exports, scratch: Scratch) -> DataFrame:
+def scored_fact(exports: Exports, scratch: Scratch) -> Scored:
     """The 21-column fact. The model is refitted on every call."""
     return scored_deliveries(candidate_facts(exports), scratch)
 
@@ -55,7 +64,7 @@ def forward_risk(exports: Exports, scratch: Scratch) -> DataFrame:
     """The delay probability of every order and seller, open orders included."""
     columns = ["order_id", "seller_id", "order_status", *FEATURES, LABEL]
     rows = observations(exports).select(*columns, PURCHASED)
-    return fit_and_score(rows, scratch)[1].select(*columns, PROBABILITY)
+    return fit_and_score(rows, scratch).rows.select(*columns, PROBABILITY)
 
 
 def open_risk_by_route(exports: Exports, scratch: Scratch) -> DataFrame:

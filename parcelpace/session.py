@@ -9,15 +9,19 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SESSION_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Noting the Python line of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a stream batch has more generated classes than the default of 100 would keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def start_session(app_name: str) -> SparkSession:
     """The session for command-line runs. Master, memory and partitions come from the cluster."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

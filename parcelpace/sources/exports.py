@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace import schemas
 from parcelpace.schemas import EXPORTS, Export, require_columns
+from parcelpace.session import run_together
 from parcelpace.sources.csv_files import read_csv
 from parcelpace.storage.paths import SharedPath
 
@@ -75,8 +77,8 @@ class Exports:
 
     def require_all(self) -> None:
         """Open all seven now, so that a missing one stops a job before it has written anything."""
-        for export in EXPORTS:
-            self[export]
+        others = (partial(self.__getitem__, export) for export in EXPORTS)
+        run_together(self.orders.sparkSession, others)
 
 
 def table_path(spark: SparkSession, folder: str, table: str) -> SharedPath:

@@ -61,6 +61,10 @@ class KeyedTable:
         """Create the empty table if absent."""
         self._table.create()
 
+    def is_unused(self) -> bool:
+        """Whether the table has never been given a row."""
+        return not self._table.partitions() and not self._table.is_being_rewritten()
+
     def read(self) -> DataFrame:
         """The latest row of every key."""
         settled, recent = self._segments()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -64,8 +64,15 @@ class SharedPath:
 
     def glob(self, pattern: str) -> list[SharedPath]:
         """The paths below this folder that match a pattern, in name order."""
-        found = self._fs.globStatus((self / pattern)._path) or []
-        return list(map(self._beside, sorted(status.getPath().toString() for status in found)))
+        return [self._beside(status.getPath().toString()) for status in self._matches(pattern)]
+
+    def last(self, pattern: str) -> SharedPath | None:
+        """The last of the paths that ``glob`` would give, without fetching the others."""
+        found = self._matches(pattern)
+        return self._beside(found[-1].getPath().toString()) if len(found) else None
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus((self / pattern)._path) or []
 
     def make_folder(self) -> None:
         """Create this folder and its parents where absent."""

@@ -41,11 +41,11 @@ class Table:
         self.sort_by = tuple(sort_by)
         root = SharedPath(spark, folder)
         self.path = root / name
-        self._meta = root / "_meta" / name
+        self.meta = root / "_meta" / name
 
     def create(self) -> None:
         """Create the empty table if absent. An existing table must have the same columns."""
-        declaration = self._meta / "schema.json"
+        declaration = self.meta / "schema.json"
         if declaration.exists():
             self._require_columns(StructType.fromJson(json.loads(declaration.read_text())))
         else:
@@ -68,6 +68,10 @@ class Table:
         folders = self.path.glob(f"{self.partition_by}=*")
         return {int(folder.name.partition("=")[2]) for folder in folders}
 
+    def is_being_rewritten(self) -> bool:
+        """Whether a rewrite has begun and not finished."""
+        return self._pending_journal() is not None
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Earlier files stay as they are."""
         rows = self._conform(rows)
@@ -95,7 +99,7 @@ class Table:
         """
         rows = self._conform(rows)
         self.recover()
-        journal = OwnFolder(self._meta, "journal")
+        journal = OwnFolder(self.meta, "journal")
         try:
             rows.write.parquet(str(journal / "rows"))
         except BaseException:
@@ -117,8 +121,8 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(str(path))
 
     def _pending_journal(self) -> SharedPath | None:
-        markers = self._meta.glob(f"journal-*/{_PENDING}")
-        return markers[0].parent if markers else None
+        marker = self.meta.last(f"journal-*/{_PENDING}")
+        return marker and marker.parent
 
     def _open_journal(self, journal: SharedPath) -> tuple[DataFrame, list[int] | None]:
         return self._scan(journal / "rows"), json.loads((journal / _PENDING).read_text())
@@ -132,13 +136,18 @@ class Table:
         if self.partition_by is None:
             self._writer(rows).mode("overwrite").parquet(str(self.path))
             return
-        emptied = self.partitions() if scope is None else self.partitions() & set(scope)
-        if emptied:
-            emptied -= {row[0] for row in rows.select(self.partition_by).distinct().collect()}
+        in_scope = self.partitions() if scope is None else self.partitions() & set(scope)
+        old_files = {value: self._last_file(value) for value in sorted(in_scope)}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(str(self.path))
-        for value in sorted(emptied):
-            self._overwrite_with_nothing(value)
+        # Every write names its files anew, so a partition that keeps an old one has had no rows.
+        for value, old_file in old_files.items():
+            if self._last_file(value) == old_file:
+                self._overwrite_with_nothing(value)
+
+    def _last_file(self, value: int) -> str | None:
+        file = self.path.last(f"{self.partition_by}={value}/*.parquet")
+        return file and file.name
 
     def _overwrite_with_nothing(self, value: int) -> None:
         """A dynamic overwrite skips partitions without rows, so these are named one by one."""

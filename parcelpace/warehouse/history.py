@@ -1,11 +1,36 @@
-"""The order history: every exported version of every order, exactly as it arrived."""
+"""What the warehouse keeps for audits: all versions of all orders, and the model of every load."""
 
 from pyspark.sql import SparkSession
 
+from parcelpace.risk.model import DESCRIPTION_FILE, DelayModel
 from parcelpace.schemas import ORDERS
+from parcelpace.storage.paths import SharedPath
 from parcelpace.storage.table import Table
 
 
 def order_history(spark: SparkSession, folder: str) -> Table:
     """The append-only table ``order_history``. Nothing in it is filtered or merged."""
     return Table(spark, folder, "order_history", ORDERS.change_schema)
+
+
+class ModelHistory:
+    """The folder ``delay_models``, with one numbered model per full load."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._root = SharedPath(spark, folder) / "delay_models"
+
+    def add(self, model: DelayModel) -> None:
+        """Save a model under the next number."""
+        last = self._last_folder()
+        number = int(last.name) + 1 if last else 1
+        model.save(self._spark, str(self._root / f"{number:08d}"))
+
+    def latest(self) -> DelayModel | None:
+        """The model that scored the last full load, if there was one."""
+        last = self._last_folder()
+        return last and DelayModel.load(self._spark, str(last))
+
+    def _last_folder(self) -> SharedPath | None:
+        description = self._root.last(f"*/{DESCRIPTION_FILE}")
+        return description and description.parent

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from parcelpace.operators.reshaping import one_row
 from parcelpace.plans.quality import gate
 from parcelpace.plans.star.fact import build_fact
 from parcelpace.risk.scoring import scored_fact
+from parcelpace.session import run_together
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.scratch import Scratch
 from parcelpace.warehouse.extraction import Extraction
+from parcelpace.warehouse.refresh import with_merged_changes
 from parcelpace.warehouse.tables import Star, Warehouse, unscored
 
 log = logging.getLogger(__name__)
@@ -22,12 +25,19 @@ def load_exports(exports: Exports, warehouse: Warehouse) -> None:
     """Load all seven exports, refitting the delay model.
 
     A missing export or a failed gate raises before anything is written. Dimensions are replaced by
-    key and the fact as a whole, so a repeated or retried load ends with the same tables.
+    key and the fact as a whole, so a repeated or retried load ends with the same tables. Changes
+    that were merged in earlier outrank the exports and stay.
     """
     exports.require_all()
     gate.enforce(exports.orders)
+    warehouse.store(exports, partial(_load_scored_fact, exports, warehouse))
+
+
+def _load_scored_fact(exports: Exports, warehouse: Warehouse) -> None:
     with Scratch(warehouse.spark) as scratch:
-        warehouse.store(exports, lambda: scored_fact(exports, scratch))
+        rows, model = scored_fact(with_merged_changes(exports, warehouse.fact), scratch)
+        writes = [partial(warehouse.fact.overwrite, rows), partial(warehouse.models.add, model)]
+        run_together(warehouse.spark, writes)
 
 
 def load_archives(archives: DataFrame, warehouse: Warehouse) -> None:
@@ -39,8 +49,8 @@ def load_archives(archives: DataFrame, warehouse: Warehouse) -> None:
 
 def load_unchecked(exports: Exports, warehouse: Warehouse) -> None:
     """Load the exports as they are, with no gate and no model, for ad-hoc analysis."""
-    with Scratch(warehouse.spark) as scratch:
-        warehouse.store(exports, lambda: unscored(scratch.materialize(build_fact(exports))))
+    rows = unscored(build_fact(with_merged_changes(exports, warehouse.fact)))
+    warehouse.store(exports, partial(warehouse.fact.overwrite, rows))
 
 
 def load_report(load: Callable[[Warehouse], None], warehouse: Warehouse) -> DataFrame:

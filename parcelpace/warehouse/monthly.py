@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from parcelpace.functions import timeline
 from parcelpace.functions.amounts import total
+from parcelpace.functions.populations import is_recorded
 from parcelpace.operators.joins import having_key_in, lacking_key_in
 from parcelpace.schemas import INT, MONTH, PURCHASED, extended
 from parcelpace.storage.table import Table
@@ -24,6 +25,11 @@ class MonthlyTable:
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType):
         stored = extended(schema, purchase_month=INT)
         self.table = Table(spark, folder, name, stored, partition_by=MONTH, sort_by=SORT_ORDER)
+        self._loaded = self.table.meta / "loaded"
+
+    def is_loaded(self) -> bool:
+        """Whether ``overwrite`` has ever run to its end."""
+        return self._loaded.exists()
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -43,20 +49,22 @@ class MonthlyTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table; months that they lack disappear."""
         self.table.overwrite(_with_month(rows))
+        if not self.is_loaded():
+            self._loaded.write_once()
 
     def replace_orders(self, orders: DataFrame, rows: DataFrame) -> list[int]:
-        """Swap the stored rows of ``orders`` for ``rows``, and return the months rewritten.
+        """Swap the stored rows of ``orders`` for their new ``rows``; return the months rewritten.
 
         These are the months that an order leaves or enters. One that ends up empty disappears.
         """
         self.table.recover()
-        stored, rows = self.read(), _with_month(rows)
-        leaving = having_key_in(stored, orders, ["order_id"])
-        touched = leaving.select(MONTH).union(rows.select(MONTH))
-        months = sorted(row[MONTH] for row in touched.distinct().collect())
+        stored = self.read()
+        left = having_key_in(stored, orders, ["order_id"]).select(MONTH)
+        entered = _with_month(orders.where(is_recorded())).select(MONTH)
+        months = sorted(row[MONTH] for row in left.union(entered).distinct().collect())
         if months:
             kept = lacking_key_in(stored.where(F.col(MONTH).isin(months)), orders, ["order_id"])
-            self.table.rewrite(kept.unionByName(rows), months)
+            self.table.rewrite(kept.unionByName(_with_month(rows)), months)
         return months
 
 

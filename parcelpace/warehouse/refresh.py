@@ -6,16 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelpace.operators.joins import lacking_key_in
+from parcelpace.operators.latest import greatest_per_key
 from parcelpace.plans.star.fact import build_fact, narrowed_to
 from parcelpace.risk.model import DelayModel
 from parcelpace.risk.scoring import delivered_only
 from parcelpace.schemas import LOAD_SEQ, ORDERS
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.keyed import KeyedTable
-from parcelpace.storage.paths import run_once
 from parcelpace.storage.scratch import Scratch
 from parcelpace.warehouse.monthly import MonthlyTable
-from parcelpace.warehouse.tables import Warehouse, as_first_load, unscored
+from parcelpace.warehouse.tables import Warehouse, unscored
 
 
 def order_versions(spark: SparkSession, folder: str, name: str) -> KeyedTable:
@@ -23,12 +24,30 @@ def order_versions(spark: SparkSession, folder: str, name: str) -> KeyedTable:
     return KeyedTable(spark, folder, name, ORDERS.change_schema, ORDERS.key, LOAD_SEQ)
 
 
+def _merged_changes(target: MonthlyTable) -> KeyedTable:
+    """The latest change to each order, kept beside the deliveries built from it.
+
+    Deliveries do not tell which load they came from, and an order without a purchase time has none.
+    Any change outranks the export, so orders that have never changed need no row here.
+    """
+    table = target.table
+    return order_versions(table.spark, str(table.path.parent), f"{table.name}_changes")
+
+
+def with_merged_changes(exports: Exports, target: MonthlyTable) -> Exports:
+    """The exports, with the order changes that ``target`` has taken in laid over their orders."""
+    changes = _merged_changes(target)
+    if changes.is_unused():
+        return exports
+    changed = changes.read().drop(LOAD_SEQ)
+    unchanged = lacking_key_in(exports.orders, changed, ORDERS.key)
+    return exports.replacing({ORDERS: unchanged.unionByName(changed)})
+
+
 class OrderRefresh:
     """Keeps a monthly table equal to ``build`` over the latest version of every order.
 
-    The versions are kept in a table of their own beside it, because deliveries do not tell which
-    load they came from, and an order without a purchase time has none. All exports but the orders
-    are fixed snapshots: a change to them alone takes a full load.
+    All exports but the orders are fixed snapshots: a change to them alone takes a full load.
     """
 
     def __init__(
@@ -37,19 +56,18 @@ class OrderRefresh:
         self._exports = exports
         self._target = target
         self._build = build
-        self._spark = target.table.spark
-        folder, name = target.table.path.parent, f"{target.table.name}_orders"
-        self._versions = order_versions(self._spark, str(folder), name)
-        self._seeded = folder / "_meta" / name / "seeded"
+        self._changes = _merged_changes(target)
 
     @classmethod
     def of_fact(
         cls, exports: Exports, warehouse: Warehouse, model: DelayModel | None = None
     ) -> OrderRefresh:
-        """The refresh of a warehouse's fact. Without a model the delay probability stays null.
+        """The refresh of a warehouse's fact, scored by default with the model of its last load.
 
         The model is never refitted here, since each month would end up scored by another one.
+        Without any model the delay probability stays null.
         """
+        model = model or warehouse.models.latest()
 
         def build(current: Exports) -> DataFrame:
             fact = build_fact(current)
@@ -58,24 +76,19 @@ class OrderRefresh:
         return cls(exports, warehouse.fact, build)
 
     def seed(self) -> None:
-        """Build the table from the exported orders, unless an earlier run has done so."""
-
-        def fill() -> None:
-            self._versions.merge(as_first_load(self._exports.orders))
-            orders = self._versions.read().drop(LOAD_SEQ)
-            with Scratch(self._spark) as scratch:
-                rows = self._build(self._exports.replacing({ORDERS: orders}))
-                self._target.overwrite(scratch.materialize(rows))
-
-        run_once(self._seeded, fill)
+        """Build the table from the exported orders, unless it has been loaded before."""
+        if not self._target.is_loaded():
+            orders = greatest_per_key(self._exports.orders, ORDERS.key)
+            current = with_merged_changes(self._exports.replacing({ORDERS: orders}), self._target)
+            self._target.overwrite(self._build(current))
 
     def merge(self, changes: DataFrame) -> list[int]:
         """Apply order versions of any age, and return the months that were rewritten.
 
         Only the changed orders are rebuilt. Repeating a merge, finished or not, is harmless.
         """
-        self._versions.upsert(changes)
-        with Scratch(self._spark) as scratch:
-            orders = scratch.materialize(self._versions.rows_for(changes).drop(LOAD_SEQ))
-            rows = scratch.materialize(self._build(narrowed_to(self._exports, orders, scratch)))
+        self._changes.upsert(changes)
+        with Scratch(changes.sparkSession) as scratch:
+            orders = scratch.materialize(self._changes.rows_for(changes).drop(LOAD_SEQ))
+            rows = self._build(narrowed_to(self._exports, orders, scratch))
             return self._target.replace_orders(orders, rows)

@@ -16,6 +16,7 @@ from parcelpace.sources.exports import Exports
 from parcelpace.storage.keyed import KeyedTable
 from parcelpace.storage.paths import SharedPath
 from parcelpace.storage.table import Table
+from parcelpace.warehouse.history import ModelHistory
 from parcelpace.warehouse.monthly import MonthlyTable
 
 
@@ -73,20 +74,18 @@ class Warehouse:
         self.folder = folder
         self.dimensions = {d.name: DimensionTable(spark, folder, d) for d in DIMENSIONS}
         self.fact = MonthlyTable(spark, folder, "fact_deliveries", SCORED_FACT)
+        self.models = ModelHistory(spark, folder)
 
     def create(self) -> None:
         """Create the four typed tables where absent. Doing it again changes nothing."""
         for stored in (*self.dimensions.values(), self.fact):
             stored.table.create()
 
-    def store(self, exports: Exports, build_fact: Callable[[], DataFrame]) -> None:
-        """Load the dimensions and replace the fact, all at the same time.
-
-        Sorting reads the fact twice, so ``build_fact`` should return rows that are cheap to reread.
-        """
+    def store(self, exports: Exports, load_fact: Callable[[], None]) -> None:
+        """Load the three dimensions while ``load_fact`` runs."""
         self.create()
         loads = [partial(d.load, exports[d.dimension.export]) for d in self.dimensions.values()]
-        run_together(self.spark, [*loads, lambda: self.fact.overwrite(build_fact())])
+        run_together(self.spark, [*loads, load_fact])
 
     def read(self) -> Star:
         """Open all four tables. Their files are listed now, so later reads see the same state."""

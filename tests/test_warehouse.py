@@ -13,7 +13,7 @@ from parcelpace.catalog import sql_for
 from parcelpace.plans.quality import gate
 from parcelpace.plans.star.fact import build_fact
 from parcelpace.risk.scoring import train
-from parcelpace.schemas import FACT, ORDERS, SELLERS, SchemaMismatch
+from parcelpace.schemas import FACT, ORDERS, PROBABILITY, SELLERS, SchemaMismatch
 from parcelpace.sources.exports import Exports, MissingExport
 from parcelpace.storage.keyed import KeyedTable
 from parcelpace.storage.table import Table
@@ -247,3 +247,19 @@ class TestOrderRefresh:
         self.refresh(spark, source, warehouse, train(Exports.open(spark, source))).merge(changes)
         scored = warehouse.fact.read().where("predicted_delay_probability BETWEEN 0 AND 1")
         assert {row.order_id for row in scored.collect()} == {"o1", "o2", "o6", "o8"}
+
+    def test_merges_follow_a_full_load_and_outlast_the_next(self, spark, source, changes, warehouse):
+        exports, folder = Exports.open(spark, source), Path(str(warehouse.fact.table.path))
+        load_exports(exports, warehouse)
+        loaded_files = data_files(folder)
+        refresh = self.refresh(spark, source, warehouse)
+        assert data_files(folder) == loaded_files
+
+        refresh.merge(changes)
+        for _ in range(2):
+            self.assert_current(warehouse, source)
+            delivered = warehouse.fact.read().where("order_status = 'delivered'")
+            rescored = warehouse.models.latest().score(delivered.drop(PROBABILITY))
+            expected = rescored.select(*delivered.columns).collect()
+            assert_rows(delivered, expected, tolerance=1e-6)
+            load_exports(exports, warehouse)
