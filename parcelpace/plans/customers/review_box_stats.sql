@@ -1,4 +1,6 @@
-WITH scores AS (FROM {review_scores_by_status}), boxes AS (
+WITH scores AS (
+    FROM {review_scores_by_status}
+), boxes AS (
     SELECT delivery_status,
            quantile_cont(review_score::DOUBLE, 0.25) AS q1,
            quantile_cont(review_score::DOUBLE, 0.5) AS median,

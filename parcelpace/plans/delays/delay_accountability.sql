@@ -1,6 +1,6 @@
 WITH phases AS (
-    SELECT order_id, max(breach_s) AS breach_s, max(seller_s) AS seller_s,
-          max(carrier_s) AS carrier_s
+    SELECT order_id,
+           max(breach_s) AS breach_s, max(seller_s) AS seller_s, max(carrier_s) AS carrier_s
     FROM {timed_orders} WHERE judged AND seller_s IS NOT NULL GROUP BY 1
 ), on_time AS (
     SELECT count(*) AS n, sum(seller_s) AS seller_sum, sum(carrier_s) AS carrier_sum

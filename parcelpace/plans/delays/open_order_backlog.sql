@@ -4,7 +4,7 @@ SELECT customer_state,
             ELSE 'awaiting_approval' END AS stage,
        count(DISTINCT order_id) AS n_orders,
        count(DISTINCT order_id) FILTER (order_estimated_delivery_date < TIMESTAMP '2025-01-01')
-             AS n_overdue,
+           AS n_overdue,
        min(order_purchase_timestamp) AS oldest_purchase
 FROM {located_orders}
 WHERE recorded

@@ -1,7 +1,7 @@
 SELECT order_id,
        load_seq AS first_load_seq,
-       date_diff('second', order_estimated_delivery_date,
-             order_delivered_customer_date) / 86400 AS days_late
+       date_diff('second', order_estimated_delivery_date, order_delivered_customer_date) / 86400
+           AS days_late
 FROM order_updates u
 WHERE order_id IS NOT NULL
   AND order_delivered_customer_date > order_estimated_delivery_date

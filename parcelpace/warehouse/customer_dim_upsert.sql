@@ -4,8 +4,8 @@ WITH converted AS (
                '^[\t-\r ]*([+-]?[0-9]+)(\.[0-9]+)?[\t-\r ]*$', 1) AS INTEGER)
                AS customer_zip_code_prefix,
            customer_city, customer_state, load_seq
-    FROM (SELECT *, 0::BIGINT AS load_seq FROM raw_customers UNION ALL BY NAME
-          FROM customer_updates)
+    FROM (SELECT *, 0::BIGINT AS load_seq FROM raw_customers
+          UNION ALL BY NAME FROM customer_updates)
     WHERE customer_id IS NOT NULL
 )
 SELECT * FROM converted

@@ -1,6 +1,6 @@
 WITH sizes AS (
-    SELECT 'dim_customers' AS table_name, count(*) AS n_rows, NULL::BIGINT AS n_delayed,
-          NULL::DOUBLE AS freight_total
+    SELECT 'dim_customers' AS table_name, count(*) AS n_rows,
+           NULL::BIGINT AS n_delayed, NULL::DOUBLE AS freight_total
     FROM {dim_customers_load}
     UNION ALL SELECT 'dim_sellers', count(*), NULL, NULL FROM {dim_sellers_load}
     UNION ALL SELECT 'dim_reviews', count(*), NULL, NULL FROM {dim_reviews_load}

@@ -248,7 +248,7 @@ class TestOrderRefresh:
         scored = warehouse.fact.read().where("predicted_delay_probability BETWEEN 0 AND 1")
         assert {row.order_id for row in scored.collect()} == {"o1", "o2", "o6", "o8"}
 
-    def test_merges_follow_a_full_load_and_outlast_the_next(self, spark, source, changes, warehouse):
+    def test_merges_follow_a_load_and_outlast_the_next(self, spark, source, changes, warehouse):
         exports, folder = Exports.open(spark, source), Path(str(warehouse.fact.table.path))
         load_exports(exports, warehouse)
         loaded_files = data_files(folder)
