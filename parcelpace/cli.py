@@ -19,9 +19,10 @@ from parcelpace.reports.exploration import run_studies
 from parcelpace.risk import evaluation, scoring
 from parcelpace.risk.model import DelayModel
 from parcelpace.schemas import SchemaMismatch
-from parcelpace.session import start_session
+from parcelpace.session import size_shuffles, start_session
 from parcelpace.sources.archives import open_archives
 from parcelpace.sources.exports import Exports, MissingExport
+from parcelpace.storage.paths import SharedPath
 from parcelpace.streaming.alerts import LateDeliveryAlerts
 from parcelpace.streaming.figures import LoadQualityLog, MonthlyDelayTrend, ReviewScoreTrend
 from parcelpace.streaming.job import StreamJob
@@ -35,6 +36,7 @@ from parcelpace.warehouse.tables import Warehouse
 log = logging.getLogger("parcelpace")
 
 _ROWS_SHOWN = 50
+_DATA_ARGUMENTS = ("source", "archives", "warehouse", "changes")
 _STREAM_JOBS = ("fact", "customers", "sellers", "quality", "trend", "reviews", "alerts", "scores")
 _ARGUMENTS: dict[str, dict] = {
     "source": {"help": "folder with the seven exports, as Parquet tables or CSV files"},
@@ -51,6 +53,7 @@ _ARGUMENTS: dict[str, dict] = {
     "dimension": {"choices": [dimension.name for dimension in DIMENSIONS]},
     "job": {"choices": _STREAM_JOBS},
     "cutoff": {"type": datetime.fromisoformat, "help": "first purchase time that is held out"},
+    "sound_only": {"action": "store_true", "help": "quarantine orders delivered before purchase"},
     "every": {"help": "keep running at an interval such as '1 hour'; else catch up and stop"},
     "file_format": {"choices": ["parquet", "csv"], "help": "format of the arriving files"},
     "files_per_batch": {"type": int, "help": "most files to take into one batch"},
@@ -68,17 +71,19 @@ def quarantine(spark: SparkSession, source: str, output: str) -> None:
     log.info("%d orders are in quarantine", rejected.count())
 
 
-def load(spark: SparkSession, source: str, warehouse: str) -> None:
+def load(spark: SparkSession, source: str, warehouse: str, sound_only: bool = False) -> None:
     """Check the exports, then load the dimensions and the scored fact."""
     tables = Warehouse(spark, warehouse)
-    load_exports(_exports(spark, source), tables)
+    load_exports(_exports(spark, source), tables, quarantine=sound_only)
     tables.summary().show()
 
 
-def load_zipped(spark: SparkSession, archives: str, warehouse: str) -> None:
+def load_zipped(
+    spark: SparkSession, archives: str, warehouse: str, sound_only: bool = False
+) -> None:
     """Extract new archives, then check and load the pooled exports."""
     tables = Warehouse(spark, warehouse)
-    load_archives(open_archives(spark, archives), tables)
+    load_archives(open_archives(spark, archives), tables, quarantine=sound_only)
     tables.summary().show()
 
 
@@ -136,7 +141,7 @@ def train(spark: SparkSession, source: str, model: str) -> None:
 
 
 def evaluate(spark: SparkSession, source: str, cutoff: datetime, output: str) -> None:
-    """Fit the delay model on earlier orders and judge it on later ones."""
+    """Fit the delay model on earlier orders and test it on later ones."""
     results = evaluation.evaluate_holdout(_exports(spark, source), cutoff, output)
     results["holdout_accuracy"].show()
 
@@ -234,8 +239,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"there is no query named {arguments['name']}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = start_session(f"parcelpace {command.__name__}")
+    paths = [SharedPath(spark, arguments[name]) for name in _DATA_ARGUMENTS if name in arguments]
+    size_shuffles(spark, max(path.size() for path in paths))
     try:
-        command(start_session(f"parcelpace {command.__name__}"), **arguments)
+        command(spark, **arguments)
     except (gate.QualityGateFailed, MissingExport, SchemaMismatch) as refusal:
         log.error("%s", refusal)
         return 1

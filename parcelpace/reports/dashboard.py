@@ -1,5 +1,9 @@
 """The eleven tiles of the operations dashboard, refreshed from the warehouse in one job."""
 
+from collections import ChainMap
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from parcelpace.plans.customers import reviews
@@ -30,18 +34,13 @@ HEADLINES = {
 
 _RATE_DIMENSIONS = (MONTH, "purchase_hour", "customer_state", "seller_state", "route")
 
+Tiles = dict[str, DataFrame]
 
-def build_tiles(star: Star) -> dict[str, DataFrame]:
-    """Every tile in full. The six that show delay rates share one pass over the fact."""
-    fact = star.fact_deliveries
+
+def _rate_tiles(star: Star) -> Tiles:
+    """The six tiles that show delay rates share one pass over the fact."""
     groupings = {"overall": [], **{name: [name] for name in _RATE_DIMENSIONS}}
-    shared, freight = run_together(
-        fact.sparkSession,
-        [
-            lambda: materialize(rates.performance_by_each(fact, groupings)),
-            lambda: efficiency.flag_expensive_and_slow(fact),
-        ],
-    )
+    shared = materialize(rates.performance_by_each(star.fact_deliveries, groupings))
 
     def rates_by(grouping: str, columns: list[str] = rates.RATE_COLUMNS) -> DataFrame:
         return shared.where(shared.grouping == grouping).select(*groupings[grouping], *columns)
@@ -49,16 +48,25 @@ def build_tiles(star: Star) -> dict[str, DataFrame]:
     return {
         "overall_delay_rate": rates.headline(rates_by("overall")),
         "monthly_delay_trend": rates_by(MONTH),
-        "review_score_by_delay": reviews.score_by_delay(fact, star.dim_reviews),
-        "monthly_phase_breakdown": phases.monthly_breakdown(fact),
         "customer_state_performance": rates_by("customer_state", rates.PERFORMANCE_COLUMNS),
         "seller_state_performance": rates_by("seller_state", rates.PERFORMANCE_COLUMNS),
         "worst_routes": rates.worst_routes(rates_by("route")),
         "hourly_delay_rate": rates_by("purchase_hour"),
+    }
+
+
+def _freight_tiles(star: Star) -> Tiles:
+    return {"freight_efficiency": efficiency.flag_expensive_and_slow(star.fact_deliveries)}
+
+
+def _operations_tiles(star: Star) -> Tiles:
+    fact = star.fact_deliveries
+    return {
+        "review_score_by_delay": reviews.score_by_delay(fact, star.dim_reviews),
+        "monthly_phase_breakdown": phases.monthly_breakdown(fact),
         "top_bottleneck_sellers": metrics.bottlenecks(
             fact, star.dim_sellers, metrics.ACTIONABLE_SELLERS
         ),
-        "freight_efficiency": freight,
         "delivery_failures": phases.failures(fact),
     }
 
@@ -68,5 +76,11 @@ def refresh_dashboard(warehouse: Warehouse, folder: str) -> DataFrame:
 
     The warehouse is opened once, so all tiles describe the same state of it.
     """
-    stored = write_results(warehouse.spark, folder, build_tiles(warehouse.read()))
-    return headlines(stored, "tile", HEADLINES)
+    star = warehouse.read()
+
+    def store(build: Callable[[Star], Tiles]) -> Tiles:
+        return write_results(warehouse.spark, folder, build(star))
+
+    groups = (_rate_tiles, _freight_tiles, _operations_tiles)
+    stored = run_together(warehouse.spark, (partial(store, build) for build in groups))
+    return headlines(ChainMap(*stored), "tile", HEADLINES)

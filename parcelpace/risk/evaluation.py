@@ -50,7 +50,7 @@ def accuracy(risks: DataFrame, base_rate: float) -> DataFrame:
 
 
 def evaluate_holdout(exports: Exports, cutoff: datetime, folder: str) -> dict[str, DataFrame]:
-    """Fit on orders purchased before ``cutoff`` and judge the model on the rest.
+    """Fit on orders purchased before ``cutoff`` and test the model on the rest.
 
     Stores and returns ``holdout_risks`` and ``holdout_accuracy``. The baseline always predicts the
     training rows' late share. Held-out rows shape neither the forest nor the encoding.

@@ -18,12 +18,29 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+INPUT_BYTES_PER_PARTITION = 64 << 20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def start_session(app_name: str) -> SparkSession:
-    """The session for command-line runs. Master, memory and partitions come from the cluster."""
+    """The session for command-line runs. Master and memory come from the cluster."""
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give shuffles enough partitions for the input, unless the session has chosen a number.
+
+    Adaptive execution merges partitions that turn out small but never adds any, so Spark's default
+    of 200 would leave each task a two-hundredth of the data, however much that is.
+    """
+    if not any(spark.conf.get(name, None) for name in (_PARTITIONS, _INITIAL_PARTITIONS)):
+        wanted = max(input_bytes // INPUT_BYTES_PER_PARTITION, int(spark.conf.get(_PARTITIONS)))
+        spark.conf.set(_INITIAL_PARTITIONS, min(wanted, MAX_SHUFFLE_PARTITIONS))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that one's last tasks do not leave the cluster idle.
 

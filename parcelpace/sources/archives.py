@@ -10,6 +10,7 @@ import io
 import logging
 import zipfile
 from collections.abc import Iterator, Sequence
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,9 @@ FILE_NAMES = tuple(export.file_name for export in EXPORTS)
 ARCHIVE_ID = ["archive_name", "modified_at"]
 MANIFEST_COLUMNS = ["file_name", "status", "n_records"]
 
+# Which archives hand over their records: all, those that hold every file, or none.
+RecordsOf = Literal["all", "complete", "none"]
+
 _CHUNK_CHARACTERS = 1 << 20
 _PROBLEMS_LOGGED = 20
 _UNPACKED = (
@@ -86,12 +90,9 @@ def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def unpack(
-    archives: DataFrame, file_names: Sequence[str] = FILE_NAMES, complete_only: bool = False
+    archives: DataFrame, file_names: Sequence[str] = FILE_NAMES, records_of: RecordsOf = "all"
 ) -> DataFrame:
-    """Per archive and file, chunks of ``records`` and one manifest row, which has a ``status``.
-
-    With ``complete_only``, an archive that lacks one of the files gives manifest rows alone.
-    """
+    """Per archive and file, chunks of ``records`` and one manifest row, which has a ``status``."""
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(2**31 - 1)
@@ -99,7 +100,7 @@ def unpack(
         for batch in batches:
             for name, modified_at, content in zip(*batch.columns):
                 archive = {"archive_name": name.as_py(), "modified_at": modified_at.as_py()}
-                for row, row_size in _unpack_one(content.as_py(), file_names, complete_only):
+                for row, row_size in _unpack_one(content.as_py(), file_names, records_of):
                     pending.append(archive | row)
                     size += row_size
                     if size >= _CHUNK_CHARACTERS:
@@ -111,12 +112,12 @@ def unpack(
 
 
 def _unpack_one(
-    content: bytes, file_names: Sequence[str], complete_only: bool
+    content: bytes, file_names: Sequence[str], records_of: RecordsOf
 ) -> Iterator[tuple[dict, int]]:
     """The rows of one archive, each with its rough size in characters."""
     archive = _open_verified(content)
     held = set(archive.namelist()) if archive else set()
-    with_records = not complete_only or held.issuperset(file_names)
+    with_records = records_of == "all" or (records_of == "complete" and held.issuperset(file_names))
     for file_name in file_names:
         if file_name not in held:
             yield {"file_name": file_name, "status": MISSING if archive else UNREADABLE}, 100
@@ -124,11 +125,10 @@ def _unpack_one(
         with io.TextIOWrapper(archive.open(file_name), "utf-8-sig", "replace", newline="") as text:
             records = filter(None, csv.reader(text))
             member = {"file_name": file_name, "header": next(records, [])}
-            n_records = 0
+            n_records = 0 if with_records else sum(1 for _ in records)
             for chunk, size in _chunks(records):
                 n_records += len(chunk)
-                if with_records:
-                    yield member | {"records": chunk}, size
+                yield member | {"records": chunk}, size
         yield member | {"status": PRESENT, "n_records": n_records}, 100
 
 

@@ -48,7 +48,7 @@ class Extraction:
             # The filter lets the scan skip older files without reading their content.
             recent = archives.where(F.col("modified_at") >= oldest)
             archives = lacking_key_in(recent, self._part(_MANIFEST), ARCHIVE_ID)
-        unpacked = zipped.unpack(archives, complete_only=True)
+        unpacked = zipped.unpack(archives, records_of="complete")
         kept = [*ARCHIVE_ID, *MANIFEST_COLUMNS]
         records = zipped.typed_records(unpacked, schema_of(_ALL_COLUMNS), *kept)
         part = F.when(F.isnull("status"), F.col("file_name")).otherwise(_MANIFEST)

@@ -11,6 +11,7 @@ from parcelpace.operators.reshaping import one_row
 from parcelpace.plans.quality import gate
 from parcelpace.plans.star.fact import build_fact
 from parcelpace.risk.scoring import scored_fact
+from parcelpace.schemas import ORDERS
 from parcelpace.session import run_together
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.scratch import Scratch
@@ -21,15 +22,21 @@ from parcelpace.warehouse.tables import Star, Warehouse, unscored
 log = logging.getLogger(__name__)
 
 
-def load_exports(exports: Exports, warehouse: Warehouse) -> None:
+def load_exports(exports: Exports, warehouse: Warehouse, quarantine: bool = False) -> None:
     """Load all seven exports, refitting the delay model.
 
     A missing export or a failed gate raises before anything is written. Dimensions are replaced by
     key and the fact as a whole, so a repeated or retried load ends with the same tables. Changes
     that were merged in earlier outrank the exports and stay.
+
+    Exported orders that were delivered before their purchase are loaded with a warning, or with
+    ``quarantine`` set aside in the table ``quarantined_orders``.
     """
     exports.require_all()
     gate.enforce(exports.orders)
+    if quarantine:
+        clean, _ = gate.quarantine(exports.orders, warehouse.folder)
+        exports = exports.replacing({ORDERS: clean})
     warehouse.store(exports, partial(_load_scored_fact, exports, warehouse))
 
 
@@ -40,11 +47,11 @@ def _load_scored_fact(exports: Exports, warehouse: Warehouse) -> None:
         run_together(warehouse.spark, writes)
 
 
-def load_archives(archives: DataFrame, warehouse: Warehouse) -> None:
+def load_archives(archives: DataFrame, warehouse: Warehouse, quarantine: bool = False) -> None:
     """Extract the archives that are new, then load the pooled files of all complete ones."""
     extraction = Extraction(warehouse.spark, warehouse.folder)
     extraction.extract(archives)
-    load_exports(extraction.exports(archives), warehouse)
+    load_exports(extraction.exports(archives), warehouse, quarantine)
 
 
 def load_unchecked(exports: Exports, warehouse: Warehouse) -> None:

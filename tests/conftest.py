@@ -89,8 +89,9 @@ def worked(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """Random tables that are dense with nulls, repeats, ties and odd text."""
-    return sources.write(tmp_path_factory.mktemp("awkward"), sources.awkward_tables(seed=7))
+    """Random tables, of several files each, that are dense with nulls, repeats and odd text."""
+    tables = sources.awkward_tables(seed=7)
+    return sources.write_split(tmp_path_factory.mktemp("awkward"), tables, n_files=3)
 
 
 @pytest.fixture(scope="session")

@@ -32,6 +32,15 @@ def write(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     return str(folder)
 
 
+def write_split(folder: Path, tables: Mapping[str, Sequence[tuple]], n_files: int) -> str:
+    """Like ``write``, with each table dealt over several files that different tasks will read."""
+    for name, schema in SCHEMAS.items():
+        for part in range(n_files):
+            path = folder / f"{name}.parquet" / f"{part}.parquet"
+            write_rows(path, schema, tables.get(name, [])[part::n_files])
+    return str(folder)
+
+
 def read_rows(source: str, table: str) -> list[tuple]:
     """A source table as tuples."""
     return [tuple(row.values()) for row in pq.read_table(f"{source}/{table}.parquet").to_pylist()]

@@ -22,6 +22,15 @@ def test_a_failed_gate_or_missing_export_is_a_failed_run(run, worked, awkward, t
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_load_can_set_impossible_orders_aside(spark, run, worked, tmp_path):
+    assert run("load", worked, tmp_path, "--sound-only") == 0
+    loaded, rejected = (
+        {row.order_id for row in spark.read.parquet(str(tmp_path / table)).collect()}
+        for table in ("fact_deliveries", "quarantined_orders")
+    )
+    assert (loaded, rejected) == ({"o1", "o2", "o3", "o4", "o5"}, {"o6"})
+
+
 def test_load_then_query_then_dashboard(spark, run, marketplace, tmp_path):
     warehouse, tiles, answer = tmp_path / "warehouse", tmp_path / "tiles", tmp_path / "answer"
     assert run("load", marketplace, warehouse) == 0

@@ -10,6 +10,7 @@ from parcelpace.operators.joins import look_up
 from parcelpace.plans.delays import rates
 from parcelpace.plans.star.fact import routed_deliveries
 from parcelpace.schemas import INT, TEXT, schema_of
+from parcelpace.session import MAX_SHUFFLE_PARTITIONS, size_shuffles
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.keyed import KeyedTable
 
@@ -85,3 +86,15 @@ def test_few_recent_changes_do_not_shuffle_the_settled_rows(spark, tmp_path, pla
     table.merge(spark.createDataFrame([("a", 0), ("b", 0)], schema))
     table.upsert(spark.createDataFrame([("a", 1)], schema))
     assert "SortMergeJoin" not in plan_of(table.read())
+
+
+@pytest.mark.parametrize(
+    "input_bytes, expected", [(0, 200), (2**40, 16_384), (100 * 2**40, MAX_SHUFFLE_PARTITIONS)]
+)
+def test_shuffles_are_sized_by_the_input_unless_a_number_was_chosen(spark, input_bytes, expected):
+    session, by_key = spark.newSession(), "SELECT /*+ REPARTITION(id) */ id FROM range(9)"
+    size_shuffles(session, input_bytes)
+    assert ", 8)" in session.sql(f"EXPLAIN {by_key}").first().plan
+    session.conf.unset("spark.sql.shuffle.partitions")
+    size_shuffles(session, input_bytes)
+    assert f", {expected})" in session.sql(f"EXPLAIN {by_key}").first().plan
