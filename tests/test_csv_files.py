@@ -4,6 +4,7 @@ import csv
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelpace.plans.star.queries import fact_deliveries_build
 from parcelpace.schemas import EXPORTS, ITEMS, ORDERS, SELLERS, SchemaMismatch
@@ -48,6 +49,23 @@ def test_orders_survive_a_trip_through_csv(spark, tmp_path, rows_per_file):
     assert_rows(read_csv(spark, folder, ORDERS.schema), expected)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_a_large_file_is_split_unless_a_field_holds_a_line_break(
+    spark, tmp_path, monkeypatch, settings_for_test, line_breaks, line_end
+):
+    monkeypatch.setattr("parcelpace.sources.csv_files.LARGE_FILE_BYTES", 1000)
+    settings_for_test({"spark.sql.files.maxPartitionBytes": "64k"})
+    texts = [text for text in TRICKY if line_breaks or not {"\r", "\n"} & set(text)]
+    rows = [(text, str(number), text, "") for number in range(3) for text in texts]
+    with open(tmp_path / "sellers.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([SELLERS.schema.names, *rows])
+    read = read_csv(spark, str(tmp_path), SELLERS.schema)
+    assert_rows(read, [[text.replace(line_end, "\n") or None for text in row] for row in rows])
+    n_tasks = read.select(F.spark_partition_id()).distinct().count()
+    assert (n_tasks == 1) is line_breaks
+
+
 def test_no_rows_survive_too(spark, tmp_path):
     write_csv(spark.createDataFrame([], ORDERS.schema), str(tmp_path / "orders"))
     assert read_csv(spark, str(tmp_path / "orders"), ORDERS.schema).collect() == []
