@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.plans.customers import buyers, reviews
-from parcelpace.plans.star.dimensions import REVIEW_DIMENSION
+from parcelpace.plans.star.dimensions import review_scores
 from parcelpace.plans.star.fact import deliveries
 from parcelpace.sources.exports import Exports
 
@@ -11,25 +11,25 @@ from parcelpace.sources.exports import Exports
 def review_score_by_delay(spark: SparkSession, source: str) -> DataFrame:
     """How far a late delivery lowers the mean review score."""
     exports = Exports.open(spark, source)
-    return reviews.score_by_delay(exports.orders, REVIEW_DIMENSION.build(exports.reviews))
+    return reviews.score_by_delay(exports.orders, review_scores(exports.reviews))
 
 
 def review_score_by_days_late(spark: SparkSession, source: str) -> DataFrame:
     """How the mean review score falls with each further day of delay."""
     exports = Exports.open(spark, source)
-    return reviews.score_by_days_late(exports.orders, REVIEW_DIMENSION.build(exports.reviews))
+    return reviews.score_by_days_late(exports.orders, review_scores(exports.reviews))
 
 
 def review_scores_by_status(spark: SparkSession, source: str) -> DataFrame:
     """Every review score beside whether its delivery was late, per order and seller."""
     exports = Exports.open(spark, source)
-    return reviews.scores_by_status(deliveries(exports), REVIEW_DIMENSION.build(exports.reviews))
+    return reviews.scores_by_status(deliveries(exports), review_scores(exports.reviews))
 
 
 def review_box_stats(spark: SparkSession, source: str) -> DataFrame:
     """Box-plot statistics of review scores for late and for on-time deliveries."""
     exports = Exports.open(spark, source)
-    return reviews.score_box_stats(deliveries(exports), REVIEW_DIMENSION.build(exports.reviews))
+    return reviews.score_box_stats(deliveries(exports), review_scores(exports.reviews))
 
 
 def retention_after_delay(spark: SparkSession, source: str) -> DataFrame:

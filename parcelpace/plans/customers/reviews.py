@@ -1,4 +1,4 @@
-"""Review scores against lateness. ``reviews`` is the review dimension."""
+"""Review scores against lateness. ``reviews`` has one row per review, like its dimension."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.plans.sellers import metrics
-from parcelpace.plans.star.dimensions import REVIEW_DIMENSION
+from parcelpace.plans.star.dimensions import review_scores
 from parcelpace.plans.star.fact import deliveries
 from parcelpace.sources.exports import Exports
 
@@ -29,8 +29,7 @@ def top_bottleneck_sellers(spark: SparkSession, source: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """One line per seller with volume, failures, lateness, processing time and review score."""
     exports = Exports.open(spark, source)
-    reviews = REVIEW_DIMENSION.build(exports.reviews)
-    return metrics.scorecard(deliveries(exports), exports.sellers, reviews)
+    return metrics.scorecard(deliveries(exports), exports.sellers, review_scores(exports.reviews))
 
 
 def seller_delay_concentration(spark: SparkSession, source: str) -> DataFrame:

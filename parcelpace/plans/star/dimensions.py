@@ -3,11 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelpace import schemas
 from parcelpace.functions.parsing import read_as
-from parcelpace.operators.latest import greatest_per_key
+from parcelpace.functions.populations import all_present
 from parcelpace.schemas import Export
 
 
@@ -33,11 +34,6 @@ class Dimension:
         """Turn text into the dimension's types. A bad value becomes null and keeps its row."""
         return read_as(raw, self.schema)
 
-    def build(self, raw: DataFrame) -> DataFrame:
-        """The dimension of a single export, without storing it."""
-        rows = self.convert(raw).select(*self.schema.names)
-        return greatest_per_key(rows, self.key, self.tie_break)
-
 
 CUSTOMER_DIMENSION = Dimension(
     "dim_customers",
@@ -58,3 +54,9 @@ REVIEW_DIMENSION = Dimension(
     tie_break=("review_score", "review_creation_date", "review_answer_timestamp"),
 )
 DIMENSIONS = (CUSTOMER_DIMENSION, SELLER_DIMENSION, REVIEW_DIMENSION)
+
+
+def review_scores(raw: DataFrame) -> DataFrame:
+    """The review dimension's key and score, straight from an export, without reading its times."""
+    reviews = REVIEW_DIMENSION.convert(raw).where(all_present(*REVIEW_DIMENSION.key))
+    return reviews.groupBy(*REVIEW_DIMENSION.key).agg(F.max("review_score").alias("review_score"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from parcelpace.plans.customers import reviews
 from parcelpace.plans.exploration import studies
 from parcelpace.plans.sellers import metrics
-from parcelpace.plans.star.dimensions import REVIEW_DIMENSION
+from parcelpace.plans.star.dimensions import review_scores
 from parcelpace.plans.star.fact import deliveries
 from parcelpace.reports.headlines import headlines
 from parcelpace.schemas import ORDER_TIMES
@@ -44,8 +44,6 @@ def run_studies(exports: Exports, folder: str) -> DataFrame:
             "delivery_duration_density": studies.duration_density(durations),
             "phase_means": studies.phase_means(orders),
             "seller_bottlenecks": metrics.bottlenecks(pairs, exports.sellers),
-            "review_box_stats": reviews.score_box_stats(
-                pairs, REVIEW_DIMENSION.build(exports.reviews)
-            ),
+            "review_box_stats": reviews.score_box_stats(pairs, review_scores(exports.reviews)),
         }
         return headlines(write_results(spark, folder, results), "section", HEADLINES)

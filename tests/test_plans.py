@@ -64,6 +64,11 @@ def test_a_metric_reads_only_the_rows_and_columns_it_needs(spark, worked, plan_o
     assert "TakeOrderedAndProject" in plan
 
 
+def test_review_analyses_read_neither_comments_nor_times(spark, worked, plan_of):
+    plan = plan_of(QUERIES["review_score_by_delay"](spark, worked), "formatted")
+    assert "ReadSchema: struct<review_id:string,order_id:string,review_score:string>" in plan
+
+
 def test_counting_orders_once_reuses_the_shuffle_of_their_join(
     spark, worked, settings_for_test, plan_of
 ):

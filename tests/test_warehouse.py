@@ -12,12 +12,15 @@ import pytest
 from parcelpace.catalog import sql_for
 from parcelpace.plans.quality import gate
 from parcelpace.plans.star.fact import build_fact
+from parcelpace.risk.features import StateEncoding
+from parcelpace.risk.model import DelayModel
 from parcelpace.risk.scoring import train
 from parcelpace.schemas import FACT, ORDERS, PROBABILITY, SELLERS, SchemaMismatch
 from parcelpace.sources.exports import Exports, MissingExport
 from parcelpace.storage.keyed import KeyedTable
+from parcelpace.storage.paths import SharedPath
 from parcelpace.storage.table import Table
-from parcelpace.warehouse.history import order_history
+from parcelpace.warehouse.history import ModelHistory, order_history
 from parcelpace.warehouse.load import load_exports, load_unchecked
 from parcelpace.warehouse.monthly import SORT_ORDER, MonthlyTable
 from parcelpace.warehouse.refresh import OrderRefresh
@@ -176,6 +179,20 @@ def test_history_keeps_every_version(spark, tmp_path):
     assert_rows(order_history(spark, str(tmp_path)).read(), versions * 2)
 
 
+def test_a_half_saved_model_is_passed_over_and_its_number_used_again(spark, tmp_path, stop_at):
+    history = ModelHistory(spark, str(tmp_path))
+    first, second = (DelayModel(StateEncoding({"seller_state": [s]}), None) for s in ("AA", "BB"))
+    assert history.latest() is None
+    history.add(first)
+    stop_at(SharedPath, "rename")
+    with pytest.raises(Stopped):
+        history.add(second)
+    assert history.latest() == first
+    history.add(second)
+    assert history.latest() == second
+    assert len(list((tmp_path / "delay_models").iterdir())) == 2
+
+
 class TestOrderRefresh:
     ORDERS = [
         *WORKED["raw_orders"],
