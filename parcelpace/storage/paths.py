@@ -46,10 +46,14 @@ class SharedPath:
         """The folder that holds this path."""
         return self._beside(self._fs.makeQualified(self._path).getParent().toString())
 
-    def uri(self) -> str:
-        """The absolute path with its scheme."""
+    def absolute(self) -> str:
+        """The whole path with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The same with special characters escaped, for libraries other than Spark."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether a file or folder lies at this path."""
         return self._fs.exists(self._path)

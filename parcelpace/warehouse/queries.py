@@ -125,10 +125,10 @@ def fact_month_rebuild(spark: SparkSession, source: str) -> DataFrame:
 def batched_fact_export(spark: SparkSession, source: str) -> DataFrame:
     """The fact as a batch writer received it, read back from the files that the writer saved."""
     fact = build_fact(Exports.open(spark, source))
-    folder = Scratch(spark).folder.uri()
-    open_writer = partial(ParquetBatchWriter, folder, to_arrow_schema(fact.schema))
+    folder = Scratch(spark).folder
+    open_writer = partial(ParquetBatchWriter, folder.uri(), to_arrow_schema(fact.schema))
     export_in_batches(fact, open_writer, writers=spark.sparkContext.defaultParallelism)
-    return spark.read.schema(fact.schema).parquet(folder)
+    return spark.read.schema(fact.schema).parquet(str(folder))
 
 
 def warehouse_star_sql(spark: SparkSession, source: str) -> DataFrame:

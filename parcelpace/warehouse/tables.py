@@ -126,7 +126,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema.toDDL()}) "
             f"USING parquet {layout} LOCATION :path",
-            {"name": name, "path": path.uri()},
+            {"name": name, "path": path.absolute()},
         )
         self.spark.catalog.refreshTable(name)
         return name
