@@ -1,24 +1,27 @@
-"""Zipped CSV exports, unpacked in parallel across archives.
+"""Zipped CSV exports, read in parallel.
 
-Spark cannot open a zip, so a small task-side step splits members into chunks of text records.
-Matching columns by header, typing and counting all happen in Spark. A bad archive never stops a
-job: it shows up in the manifest.
+Spark cannot open a zip, and a zip cannot be split. So one task per archive does the least it can:
+it inflates the members and cuts them into blocks of whole records. The blocks are spread over the
+cluster, so that even a single huge archive is parsed, typed and stored by many tasks. A bad archive
+never stops a job: it shows up in the manifest.
 """
 
 import csv
 import io
 import logging
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice, tee
 from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from parcelpace.functions.parsing import read_as
-from parcelpace.schemas import EXPORTS, Export
+from parcelpace.schemas import EXPORTS, LONG, TEXT, Export, extended, schema_of
 from parcelpace.sources.exports import table_path
 from parcelpace.sources.inference import profile_types
 from parcelpace.storage.scratch import materialize
@@ -29,29 +32,20 @@ PRESENT, MISSING, UNREADABLE = "present", "missing", "unreadable"
 FILE_NAMES = tuple(export.file_name for export in EXPORTS)
 
 # An archive that is sent again under its old name counts as a new one.
-ARCHIVE_ID = ["archive_name", "modified_at"]
-MANIFEST_COLUMNS = ["file_name", "status", "n_records"]
+ARCHIVE_COLUMNS = {"archive_name": TEXT, "modified_at": LONG}
+ARCHIVE_ID = list(ARCHIVE_COLUMNS)
+MANIFEST = schema_of({**ARCHIVE_COLUMNS, "file_name": TEXT, "status": TEXT, "n_records": LONG})
 
 # Which archives hand over their records: all, those that hold every file, or none.
 RecordsOf = Literal["all", "complete", "none"]
 
-_CHUNK_CHARACTERS = 1 << 20
+# Spark reads stored blocks some thousands at a time, so they have to stay small.
+RECORDS_PER_BLOCK = 100
+
+_BATCH_BYTES = 1 << 22
+_LONGEST_FIELD = 2**31 - 1
 _PROBLEMS_LOGGED = 20
-_UNPACKED = (
-    "archive_name string, modified_at long, file_name string, status string, n_records long, "
-    "header array<string>, records array<array<string>>"
-)
-_UNPACKED_IN_ARROW = pa.schema(
-    {
-        "archive_name": pa.string(),
-        "modified_at": pa.int64(),
-        "file_name": pa.string(),
-        "status": pa.string(),
-        "n_records": pa.int64(),
-        "header": pa.list_(pa.string()),
-        "records": pa.list_(pa.list_(pa.string())),
-    }
-)
+_UNPACKED = extended(MANIFEST, header=ArrayType(TEXT), block=TEXT)
 
 
 def open_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,44 +86,43 @@ def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
 def unpack(
     archives: DataFrame, file_names: Sequence[str] = FILE_NAMES, records_of: RecordsOf = "all"
 ) -> DataFrame:
-    """Per archive and file, chunks of ``records`` and one manifest row, which has a ``status``."""
+    """Per archive and file, each ``block`` of records and one manifest row with a ``status``."""
+    layout = to_arrow_schema(_UNPACKED)
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(2**31 - 1)
-        pending, size = [], 0
+        csv.field_size_limit(_LONGEST_FIELD)
         for batch in batches:
+            pending, size = [], 0
             for name, modified_at, content in zip(*batch.columns):
                 archive = {"archive_name": name.as_py(), "modified_at": modified_at.as_py()}
-                for row, row_size in _unpack_one(content.as_py(), file_names, records_of):
+                for row in _unpack_one(content.as_py(), file_names, records_of):
                     pending.append(archive | row)
-                    size += row_size
-                    if size >= _CHUNK_CHARACTERS:
-                        yield pa.RecordBatch.from_pylist(pending, _UNPACKED_IN_ARROW)
+                    size += len(row.get("block", ""))
+                    if size >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(pending, layout)
                         pending, size = [], 0
-        yield pa.RecordBatch.from_pylist(pending, _UNPACKED_IN_ARROW)
+            yield pa.RecordBatch.from_pylist(pending, layout)
 
-    return archives.select(*ARCHIVE_ID, "content").mapInArrow(unpack_batches, _UNPACKED)
+    unpacked = archives.select(*ARCHIVE_ID, "content").mapInArrow(unpack_batches, _UNPACKED)
+    return unpacked if records_of == "none" else unpacked.hint("rebalance")
 
 
-def _unpack_one(
-    content: bytes, file_names: Sequence[str], records_of: RecordsOf
-) -> Iterator[tuple[dict, int]]:
-    """The rows of one archive, each with its rough size in characters."""
+def _unpack_one(content: bytes, file_names: Sequence[str], records_of: RecordsOf) -> Iterator[dict]:
     archive = _open_verified(content)
     held = set(archive.namelist()) if archive else set()
     with_records = records_of == "all" or (records_of == "complete" and held.issuperset(file_names))
     for file_name in file_names:
         if file_name not in held:
-            yield {"file_name": file_name, "status": MISSING if archive else UNREADABLE}, 100
+            yield {"file_name": file_name, "status": MISSING if archive else UNREADABLE}
             continue
-        with io.TextIOWrapper(archive.open(file_name), "utf-8-sig", "replace", newline="") as text:
-            records = filter(None, csv.reader(text))
-            member = {"file_name": file_name, "header": next(records, [])}
-            n_records = 0 if with_records else sum(1 for _ in records)
-            for chunk, size in _chunks(records):
-                n_records += len(chunk)
-                yield member | {"records": chunk}, size
-        yield member | {"status": PRESENT, "n_records": n_records}, 100
+        with io.TextIOWrapper(archive.open(file_name), "utf-8-sig", "replace", newline="") as lines:
+            member = {"file_name": file_name, "header": next(_records(lines), [])}
+            n_records = 0
+            for block, n_in_block in _blocks(lines):
+                n_records += n_in_block
+                if with_records:
+                    yield member | {"block": block}
+        yield member | {"status": PRESENT, "n_records": n_records}
 
 
 def _open_verified(content: bytes) -> zipfile.ZipFile | None:
@@ -138,7 +131,7 @@ def _open_verified(content: bytes) -> zipfile.ZipFile | None:
         archive = zipfile.ZipFile(io.BytesIO(content))
         for file_name in set(archive.namelist()).intersection(FILE_NAMES):
             with archive.open(file_name) as member:
-                while member.read(_CHUNK_CHARACTERS):
+                while member.read(_BATCH_BYTES):
                     pass
     except MemoryError:
         raise
@@ -148,21 +141,38 @@ def _open_verified(content: bytes) -> zipfile.ZipFile | None:
     return archive
 
 
-def _chunks(records: Iterator[list[str]]) -> Iterator[tuple[list[list[str]], int]]:
-    chunk, size = [], 0
-    for record in records:
-        chunk.append(record)
-        size += len(record) + len("".join(record))
-        if size >= _CHUNK_CHARACTERS:
-            yield chunk, size
-            chunk, size = [], 0
-    if chunk:
-        yield chunk, size
+def _records(lines: Iterable[str]) -> Iterator[list[str]]:
+    """The fields of each record. A blank line is no record."""
+    return filter(None, csv.reader(lines))
+
+
+def _blocks(lines: Iterable[str]) -> Iterator[tuple[str, int]]:
+    """The text, cut only where a record ends, with the number of records in each piece."""
+    lines, uncut = tee(lines)
+    reader, n_cut = csv.reader(lines), 0
+    while n_records := sum(1 for _ in islice(filter(None, reader), RECORDS_PER_BLOCK)):
+        yield "".join(islice(uncut, reader.line_num - n_cut)), n_records
+        n_cut = reader.line_num
+
+
+def _with_records(unpacked: DataFrame) -> DataFrame:
+    """Replace each ``block`` by its ``records``, a list of lists of fields."""
+    kind = pa.list_(pa.list_(pa.string()))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(_LONGEST_FIELD)
+        for batch in batches:
+            blocks = (io.StringIO(block.as_py() or "", newline="") for block in batch["block"])
+            records = pa.concat_arrays([pa.array([list(_records(b))], kind) for b in blocks])
+            yield batch.drop_columns("block").append_column("records", records)
+
+    schema = extended(unpacked.drop("block").schema, records=ArrayType(ArrayType(TEXT)))
+    return unpacked.mapInArrow(parse, schema)
 
 
 def manifest(unpacked: DataFrame) -> DataFrame:
     """One row per archive and file: its status and, if present, its number of records."""
-    return unpacked.where(F.col("status").isNotNull()).select("archive_name", *MANIFEST_COLUMNS)
+    return unpacked.where(F.col("status").isNotNull()).select(*MANIFEST.names)
 
 
 def report_problems(manifest_rows: DataFrame) -> int:
@@ -182,15 +192,13 @@ def report_problems(manifest_rows: DataFrame) -> int:
     return n_problems
 
 
-def typed_records(unpacked: DataFrame, schema: StructType, *keep: str) -> DataFrame:
-    """One row per record, with the columns of ``schema`` found by header name and converted.
-
-    A manifest row stays as one row of nulls.
-    """
+def typed_records(unpacked: DataFrame, file_name: str, schema: StructType, *keep: str) -> DataFrame:
+    """One row per record of a file, with the columns of ``schema`` found by name and converted."""
     places = F.array(*(F.array_position("header", name) - 1 for name in schema.names))
-    records = unpacked.select(*keep, places.cast("array<int>").alias("places"), "records").select(
-        *keep, "places", F.explode_outer("records").alias("record")
+    blocks = unpacked.where((F.col("file_name") == file_name) & F.isnull("status")).select(
+        *keep, places.cast("array<int>").alias("places"), "block"
     )
+    records = _with_records(blocks).withColumn("record", F.explode("records"))
     fields = (_field(F.col("places")[place]).alias(name) for place, name in enumerate(schema.names))
     return read_as(records.select(*keep, *fields), schema)
 
@@ -207,14 +215,14 @@ def scan(archives: DataFrame, export: Export, schema: StructType | None = None)
     """
     unpacked = materialize(unpack(archives, [export.file_name]))
     report_problems(manifest(unpacked))
-    chunks = unpacked.where(F.col("status").isNull())
-    return typed_records(chunks, schema or export.schema, "archive_name")
+    return typed_records(unpacked, export.file_name, schema or export.schema, "archive_name")
 
 
 def column_types(unpacked: DataFrame) -> DataFrame:
     """The inferred type of every column found in a header, with the counts behind it."""
     cells = (
-        unpacked.select("file_name", "header", F.explode_outer("records").alias("record"))
+        _with_records(unpacked.select("file_name", "header", "block"))
+        .withColumn("record", F.explode_outer("records"))
         .select("file_name", "record", F.posexplode("header").alias("place", "column_name"))
         .select("file_name", "column_name", _field(F.col("place")).alias("value"))
     )

@@ -9,7 +9,7 @@ from parcelpace.sources import archives
 def archive_manifest_check(spark: SparkSession, source: str) -> DataFrame:
     """Which of the seven required files each archive holds, and with how many records."""
     counted = archives.unpack(archives.open_archives(spark, source), records_of="none")
-    return archives.manifest(counted)
+    return archives.manifest(counted).drop("modified_at")
 
 
 def zip_csv_order_scan(spark: SparkSession, source: str) -> DataFrame:

@@ -41,10 +41,10 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self.folder.remove()
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` now and return them as a stored table, which cuts their lineage."""
         path = str(self.folder / uuid.uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

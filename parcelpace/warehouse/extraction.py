@@ -4,35 +4,27 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelpace.operators.joins import lacking_key_in
 from parcelpace.operators.reshaping import no_rows
-from parcelpace.schemas import EXPORTS, LONG, TEXT, Export, schema_of
+from parcelpace.schemas import EXPORTS, Export, extended
 from parcelpace.sources import archives as zipped
-from parcelpace.sources.archives import ARCHIVE_ID, MANIFEST_COLUMNS
+from parcelpace.sources.archives import ARCHIVE_COLUMNS, ARCHIVE_ID, MANIFEST
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.paths import SharedPath
+from parcelpace.storage.scratch import Scratch
+from parcelpace.storage.table import write_results
 
-_MANIFEST = "manifest"
+_MANIFEST_TABLE = "manifest"
 _FINISHED = "_FINISHED"
 
-# One layout holds the records of all seven files, so that a single pass can write them all.
-_ALL_COLUMNS = {field.name: field.dataType for export in EXPORTS for field in export.schema}
-_LANDED = schema_of(
-    {
-        "archive_name": TEXT,
-        "modified_at": LONG,
-        "file_name": TEXT,
-        "status": TEXT,
-        "n_records": LONG,
-        **_ALL_COLUMNS,
-        "part": TEXT,
-    }
-)
-
 
 class Extraction:
-    """The folder ``extracted`` of a target. Each run adds a batch, which counts once finished."""
+    """The folder ``extracted`` of a target.
+
+    Each run adds a batch with a manifest and one table per export, which counts once finished.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -40,27 +32,19 @@ class Extraction:
 
     def extract(self, archives: DataFrame) -> int:
         """Unpack the archives that no finished batch holds, and return how many those were."""
-        pending = lacking_key_in(archives.select(*ARCHIVE_ID), self._part(_MANIFEST), ARCHIVE_ID)
+        known = self._read(_MANIFEST_TABLE, MANIFEST)
+        pending = lacking_key_in(archives.select(*ARCHIVE_ID), known, ARCHIVE_ID)
         n_pending, oldest = pending.agg(F.count("*"), F.min("modified_at")).first()
-        if not n_pending:
-            return 0
-        if self._batches():
+        if n_pending:
             # The filter lets the scan skip older files without reading their content.
             recent = archives.where(F.col("modified_at") >= oldest)
-            archives = lacking_key_in(recent, self._part(_MANIFEST), ARCHIVE_ID)
-        unpacked = zipped.unpack(archives, records_of="complete")
-        kept = [*ARCHIVE_ID, *MANIFEST_COLUMNS]
-        records = zipped.typed_records(unpacked, schema_of(_ALL_COLUMNS), *kept)
-        part = F.when(F.isnull("status"), F.col("file_name")).otherwise(_MANIFEST)
-        batch = self._root / f"batch={uuid.uuid4().hex}"
-        records.withColumn("part", part).write.partitionBy("part").parquet(str(batch))
-        (batch / _FINISHED).write_once()
+            self._add_batch(lacking_key_in(recent, known, ARCHIVE_ID))
         return n_pending
 
     def manifest(self, archives: DataFrame) -> DataFrame:
         """The status of the seven files in each of the given, already extracted archives."""
-        current = self._part(_MANIFEST).join(archives.select(*ARCHIVE_ID), ARCHIVE_ID, "left_semi")
-        return zipped.manifest(current)
+        known = self._read(_MANIFEST_TABLE, MANIFEST)
+        return known.join(archives.select(*ARCHIVE_ID), ARCHIVE_ID, "left_semi")
 
     def exports(self, archives: DataFrame) -> Exports:
         """The pooled records of the complete ones among ``archives``; the others are reported.
@@ -68,22 +52,31 @@ class Extraction:
         Archives that were extracted earlier but have since been withdrawn or replaced are left out.
         """
         zipped.report_problems(self.manifest(archives))
-        withdrawn = lacking_key_in(self._part(_MANIFEST), archives, ARCHIVE_ID)
+        withdrawn = lacking_key_in(self._read(_MANIFEST_TABLE, MANIFEST), archives, ARCHIVE_ID)
         none_withdrawn = withdrawn.isEmpty()
 
         def read(export: Export) -> DataFrame:
-            records = self._part(export.file_name)
+            records = self._read(export.table, extended(export.schema, **ARCHIVE_COLUMNS))
             current = records if none_withdrawn else lacking_key_in(records, withdrawn, ARCHIVE_ID)
             return current.select(*export.schema.names)
 
         return Exports(read)
 
-    def _batches(self) -> list[SharedPath]:
-        return [marker.parent for marker in self._root.glob(f"batch=*/{_FINISHED}")]
+    def _add_batch(self, archives: DataFrame) -> None:
+        batch = self._root / f"batch-{uuid.uuid4().hex}"
+        with Scratch(self._spark) as scratch:
+            unpacked = zipped.unpack(archives, records_of="complete")
+            stored = scratch.materialize(unpacked, "file_name")
+            tables = {
+                e.table: zipped.typed_records(stored, e.file_name, e.schema, *ARCHIVE_ID)
+                for e in EXPORTS
+            }
+            tables[_MANIFEST_TABLE] = zipped.manifest(stored)
+            write_results(self._spark, str(batch), tables)
+        (batch / _FINISHED).write_once()
 
-    def _part(self, name: str) -> DataFrame:
-        folders = [batch / f"part={name}" for batch in self._batches()]
-        paths = [str(folder) for folder in folders if folder.exists()]
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        paths = [str(marker.parent / table) for marker in self._root.glob(f"batch-*/{_FINISHED}")]
         if not paths:
-            return no_rows(self._spark, _LANDED)
-        return self._spark.read.schema(_LANDED).parquet(*paths)
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*paths)

@@ -9,6 +9,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelpace.catalog import sql_for
 from parcelpace.schemas import DOUBLE, EXPORTS, INT, ORDERS, REVIEWS, TEXT, TIME, TYPED_REVIEWS
@@ -130,6 +131,22 @@ def test_scans_return_every_record(spark, source, query, export, schema):
     assert_rows(query(spark, source), expected)
 
 
+def test_one_large_archive_is_parsed_by_several_tasks(spark, tmp_path, settings_for_test):
+    settings_for_test({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    comments = ['5" pipe', 'a "b",\r\n\r\nc', "\n", None]
+    n_reviews = 4 * archives.RECORDS_PER_BLOCK + 1
+    reviews = [(f"r{n}", "o1", None, comments[n % 4], None, None) for n in range(n_reviews)]
+    text = as_members({"raw_order_reviews": reviews})[REVIEWS.file_name]
+    unquoted = text.replace('"5"" pipe"', '5" pipe')
+    (tmp_path / "large.zip").write_bytes(zipped({REVIEWS.file_name: unquoted}))
+
+    rows = queries.zip_csv_review_scan(spark, str(tmp_path))
+    assert_rows(rows.drop("archive_name"), reviews)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    listed = queries.archive_manifest_check(spark, str(tmp_path)).where("status = 'present'")
+    assert listed.first().n_records == n_reviews
+
+
 def test_scans_report_bad_archives(spark, damaged, caplog):
     with caplog.at_level(logging.WARNING, "parcelpace"):
         queries.zip_csv_review_scan(spark, damaged)
