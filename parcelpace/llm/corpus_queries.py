@@ -1,11 +1,17 @@
 """The corpus operators with production settings, on the tables of one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelpace.llm.decontamination import find_contamination
+from parcelpace.llm.html_extraction import extract_main_text
+from parcelpace.llm.license_scan import CORE_PHRASES, scan_licenses
 from parcelpace.llm.line_dedup import remove_repeated_lines
+from parcelpace.llm.lm_scoring import score_documents
 from parcelpace.llm.near_dedup import MinHash, near_duplicates
+from parcelpace.llm.packing import pack_documents
 from parcelpace.llm.quality_rules import judge_documents
+from parcelpace.llm.secret_scan import CORE_RULES, scan_secrets
 from parcelpace.llm.substring_dedup import remove_repeated_passages
 
 
@@ -21,12 +27,54 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed")
 
 
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, the text of its article."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log probability under models that a seventh of the corpus never trained."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_documents(read_table(spark, folder, "documents"), held_out)
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, which ones, and the largest overlap."""
+    documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    judged = find_contamination(documents, benchmark)
+    return judged.select("doc_id", "contaminated", "item_ids", "overlap")
+
+
 def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its group of near copies at 85% similarity of three-word shingles."""
     grouped = near_duplicates(read_table(spark, folder, "documents"), MinHash(3, 85))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, where the three core phrases stand, and the labels of all licenses found."""
+    core = F.filter("spans", lambda span: span["template"] < len(CORE_PHRASES))
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
+
+    return scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(core).cast("long").alias("n_base"),
+        F.array_min(core["start"]).alias("first_word"),
+        F.array_max(core["start"]).alias("last_word"),
+        labels(core).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max("spans.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document, a checksum of its ids and its place in a sequence of 2,048."""
+    return pack_documents(read_table(spark, folder, "documents"), capacity=2048).drop("ids")
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its quality measures and whether it and its source pass the rules."""
     return judge_documents(read_table(spark, folder, "documents"), host="source").select(
@@ -44,6 +92,25 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the counts and a digest of the core rules' secrets, and all secrets' places."""
+    kinds = [rule.kind for rule in CORE_RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    return scan_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its text without lines that are 80% similar to an earlier line."""
     cleaned = remove_repeated_lines(read_table(spark, folder, "documents"), percent=80)
