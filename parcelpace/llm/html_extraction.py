@@ -18,14 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpace.llm.frames import stored
-from parcelpace.llm.html_tree import Page, parse_page
+from parcelpace.llm.html_tree import PROSE, Page, parse_page
 from parcelpace.llm.words import chunks
 
 ATTENUATION = 0.9
 
 _FEATURES = "host string, path long, is_layout boolean, feature long, n_pages long, n_chars long"
 _EXTRACTED = "page_id long, url string, text string, n_chars long"
-_PROSE = set("p h1 h2 h3 h4 h5 h6 li dd dt pre blockquote figcaption td th tr tbody".split())
 _TITLES = ("h1", "h2")
 _LEAST_WEIGHT = 0.2
 _MAX_LINK_SHARE = 0.8
@@ -185,9 +184,9 @@ def main_text(page: Page, site: Site, min_importance: float) -> str:
     kept = [index in (root, title) for index in range(len(elements))]
     for index in range(root + 1, len(elements)):
         element = elements[index]
-        is_branch = element.styled or element.tag not in _PROSE
+        is_branch = element.styled or element.tag not in PROSE
         unimportant = importance[index] < min_importance and element.tag not in _TITLES
-        is_menu = links[index] > _MAX_LINK_SHARE * chars[index] and element.tag not in _PROSE
+        is_menu = links[index] > _MAX_LINK_SHARE * chars[index] and element.tag not in PROSE
         noisy = is_branch and (unimportant or is_menu) and 2 * chars[index] < chars[root]
         kept[index] |= kept[element.parent] and not noisy
     return " ".join(block.text for block in blocks if kept[block.element])
@@ -228,7 +227,7 @@ def _article(page: Page, weights: list[float]) -> tuple[int, int | None]:
         # Prose counts for the container that it stands in, and by half for the next one.
         containers, scores = [0] * len(elements), [0.0] * len(elements)
         for index, element in enumerate(elements):
-            inner = element.tag in _PROSE - {"td"} or element.tag in ("ul", "ol", "dl")
+            inner = element.tag in PROSE - {"td"} or element.tag in ("ul", "ol", "dl")
             container = containers[index] = containers[element.parent] if inner else index
             scores[container] += weights[index]
             if container:

@@ -25,6 +25,7 @@ _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var".split()
 )
+PROSE = set("p h1 h2 h3 h4 h5 h6 li dd dt pre blockquote figcaption td th tr tbody".split())
 _IMPLIED = {"html", "head", "body"}
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "option": {"option"}}
 _CLOSES |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
@@ -44,7 +45,10 @@ _FURNITURE_NAMES = set(
 
 @dataclass(slots=True)
 class Element:
-    """A block element. ``path`` hashes the tags and style names from the root down to it."""
+    """A block element. ``path`` hashes the tags and style names from the root down to it.
+
+    Sibling containers of one style differ by their position; sibling paragraphs share a path.
+    """
 
     tag: str
     parent: int
@@ -107,7 +111,7 @@ class _Reader:
         self.page = Page()
         # Open tags, each with the block element that its text belongs to and whether that shows.
         self._stack = [("body", 0, True)]
-        self._open = Counter()
+        self._open, self._siblings = Counter(), Counter()
         self._parts, self._link_chars = [], 0
 
     def text(self, text: str) -> None:
@@ -145,7 +149,9 @@ class _Reader:
         names, furniture = _style(tag, attributes)
         is_header = tag == "header" or "header" in names.split()
         furniture |= is_header and not (self._open["article"] or self._open["main"])
-        path = xxhash.xxh64_intdigest(f"{tag} {names}".encode(), elements[parent].path)
+        self._siblings[parent, tag, names] += tag not in PROSE
+        step = f"{tag} {names} {self._siblings[parent, tag, names]}"
+        path = xxhash.xxh64_intdigest(step.encode(), elements[parent].path)
         elements.append(Element(tag, parent, path, bool(names), furniture))
         self._push(tag, len(elements) - 1, shown)
 
