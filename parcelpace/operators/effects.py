@@ -2,34 +2,24 @@
 
 The model is ``y = mean + a[many] + b[few]``, and it minimises the squared errors plus ``penalty``
 times the squared effects. Given the ``b``, every ``a`` has a closed form. Substituting it leaves
-one linear system with an unknown per member of ``few``, however many members ``many`` has.
+one linear system with an unknown per member of ``few``, however many members ``many`` has. It is
+solved by conjugate gradients: the vectors have that size, and each step is one pass over the data.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelpace.operators.joins import skew_join
 from parcelpace.storage.scratch import Scratch, materialize
 
-# Up to this many unknowns the system (at most 2 MB) is solved directly, beyond it by iteration.
-MAX_DIRECT_UNKNOWNS = 500
 TOLERANCE = 1e-12
-MAX_ITERATIONS = 1_000
 
 
-def two_way_effects(
-    rows: DataFrame,
-    many: str,
-    few: str,
-    y: str,
-    penalty: float,
-    max_direct_unknowns: int = MAX_DIRECT_UNKNOWNS,
-) -> DataFrame:
+def two_way_effects(rows: DataFrame, many: str, few: str, y: str, penalty: float) -> DataFrame:
     """One row per member of either category: ``factor``, ``member``, ``n`` and ``adjusted``.
 
     ``adjusted`` is the overall mean plus the member's effect. Neither category may be null.
@@ -39,11 +29,9 @@ def two_way_effects(
             F.count("*").alias("n"), F.sum(F.col(y).cast("double")).alias("sum")
         )
     )
-    overall = cells.agg(F.try_divide(F.sum("sum"), F.sum("n")), F.count_distinct("few"))
-    mean, n_unknowns = overall.first()
+    mean = cells.agg(F.try_divide(F.sum("sum"), F.sum("n"))).first()[0]
     cells = cells.withColumn("excess", F.col("sum") - F.col("n") * (mean or 0.0))
-    solve = _solve_directly if n_unknowns <= max_direct_unknowns else _solve_iteratively
-    fitted = skew_join(cells, solve(cells, penalty), "few")
+    fitted = skew_join(cells, _effects_of_few(cells, penalty), "few")
 
     residual = F.sum(F.col("excess") - F.col("n") * F.col("effect"))
     effects = {many: ("many", residual / (F.sum("n") + penalty)), few: ("few", F.max("effect"))}
@@ -56,83 +44,64 @@ def two_way_effects(
     return first.unionByName(second)
 
 
-def _totals(cells: DataFrame, member: str, penalty: float) -> DataFrame:
-    return cells.groupBy(member).agg(
-        (F.sum("n") + penalty).alias("weight"), F.sum("excess").alias("excess")
-    )
+def _effects_of_few(cells: DataFrame, penalty: float) -> DataFrame:
+    spark = cells.sparkSession
+    totals = cells.groupBy("few").agg(F.sum("n") + penalty, F.sum("excess")).toArrow()
+    members, weights, excess = totals[0], totals[1].to_numpy(), totals[2].to_numpy()
+    places = spark.createDataFrame(pa.table({"few": members, "place": np.arange(len(members))}))
+    with Scratch(spark) as scratch:
+        # Each list has at most one cell per unknown.
+        listed = scratch.materialize(
+            skew_join(cells, places, "few")
+            .groupBy("many")
+            .agg(F.collect_list(F.struct("place", "n")).alias("cells"), F.sum("excess").alias("excess"))
+            .drop("many")
+        )
+        effects = _conjugate_gradients(
+            lambda vector: weights * vector - _absorbed(listed, penalty, len(members), vector),
+            excess - _absorbed(listed, penalty, len(members)),
+            weights,
+        )
+    return spark.createDataFrame(pa.table({"few": members, "effect": effects}))
 
 
-def _solve_directly(cells: DataFrame, penalty: float) -> DataFrame:
-    """Tasks add up the system's matrix from their members of ``many``, in one pass."""
-    totals = sorted(_totals(cells, "few", penalty).collect())
-    members, size = [row.few for row in totals], len(totals)
+def _absorbed(
+    listed: DataFrame, penalty: float, size: int, effects: np.ndarray | None = None
+) -> np.ndarray:
+    """Per unknown, what the members of ``many`` explain of these effects, or else of the excess."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size, size + 1))
+        sums = np.zeros(size)
         for batch in batches:
-            listed = batch["cells"].flatten()
+            place, n = (column.to_numpy() for column in batch["cells"].flatten().flatten())
             owner = batch["cells"].value_parent_indices().to_numpy()
-            place = pc.index_in(listed.field("few"), pa.array(members)).to_numpy()
-            counts = np.zeros((batch.num_rows, size))
-            counts[owner, place] = listed.field("n").to_numpy()
-            shares = counts / (counts.sum(axis=1, keepdims=True) + penalty)
-            sums += shares.T @ np.column_stack([counts, batch["excess"].to_numpy()])
-        filled = np.flatnonzero(sums)
-        yield pa.record_batch({"entry": filled, "value": sums.ravel()[filled]})
-
-    # Each list has at most one cell per unknown.
-    listed = cells.groupBy("many").agg(
-        F.collect_list(F.struct("few", "n")).alias("cells"), F.sum("excess").alias("excess")
-    )
-    entries = listed.drop("many").mapInArrow(partial_sums, "entry long, value double")
-    absorbed = np.zeros((size, size + 1))
-    for entry, value in entries.groupBy("entry").agg(F.sum("value")).collect():
-        absorbed.flat[entry] = value
-
-    matrix = np.diag([row.weight for row in totals]) - absorbed[:, :size]
-    effects = np.linalg.solve(matrix, np.array([row.excess for row in totals]) - absorbed[:, size])
-    solution = pa.table({"few": pa.array(members, pa.string()), "effect": effects})
-    return cells.sparkSession.createDataFrame(solution)
-
-
-def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner; every vector stays a table."""
-
-    def absorbed(per_many: DataFrame) -> DataFrame:
-        shares = per_many.select("many", (F.col("excess") / F.col("weight")).alias("share"))
-        products = skew_join(cells, shares, "many").groupBy("few")
-        return products.agg(F.sum(F.col("n") * F.col("share")).alias("absorbed"))
-
-    def norm(vectors: DataFrame) -> float:
-        return vectors.agg(F.sum(F.col("residual") ** 2 / F.col("weight"))).first()[0]
-
-    residual, direction, weight = F.col("residual"), F.col("direction"), F.col("weight")
-    state = materialize(
-        _totals(cells, "few", penalty)
-        .join(absorbed(_totals(cells, "many", penalty)), "few")
-        .withColumns({"residual": F.col("excess") - F.col("absorbed"), "effect": F.lit(0.0)})
-        .select("few", "weight", "effect", "residual", (residual / weight).alias("direction"))
-    )
-    error = initial_error = norm(state)
-    with Scratch(cells.sparkSession) as scratch:
-        for _ in range(MAX_ITERATIONS):
-            if error <= TOLERANCE**2 * initial_error:
-                return materialize(state.select("few", "effect"))
-            probed = skew_join(cells, state.select("few", "direction"), "few")
-            probed = probed.withColumn("excess", F.col("n") * direction)
-            state = scratch.materialize(
-                state.join(absorbed(_totals(probed, "many", penalty)), "few")
-                .withColumn("image", weight * direction - F.col("absorbed"))
-                .drop("absorbed")
-            )
-            step = error / state.agg(F.sum(direction * F.col("image"))).first()[0]
-            state = state.withColumns(
-                {
-                    "effect": F.col("effect") + step * direction,
-                    "residual": residual - step * F.col("image"),
-                }
-            )
-            previous_error, error = error, norm(state)
-            momentum = error / previous_error
-            state = state.withColumn("direction", residual / weight + momentum * direction)
-    raise ArithmeticError(f"the effects did not converge in {MAX_ITERATIONS} iterations")
+            totals = batch["excess"] if effects is None else np.bincount(owner, n * effects[place])
+            shares = np.asarray(totals) / (np.bincount(owner, n) + penalty)
+            sums += np.bincount(place, n * shares[owner], size)
+        yield pa.record_batch({"place": np.arange(size), "value": sums})
+
+    parts = listed.mapInArrow(partial_sums, "place long, value double")
+    sums, vector = parts.groupBy("place").sum("value").toArrow(), np.zeros(size)
+    vector[sums[0].to_numpy()] = sums[1].to_numpy()
+    return vector
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system, preconditioned by the given diagonal.
+
+    The directions are kept conjugate explicitly, so it takes at most one step per unknown.
+    """
+    solution, residual, earlier = np.zeros_like(target), target.copy(), []
+    small_enough = TOLERANCE**2 * (target @ (target / diagonal))
+    while len(earlier) < len(target) and residual @ (residual / diagonal) > small_enough:
+        direction = residual / diagonal
+        for old, image in earlier:
+            direction -= old * (direction @ image) / (old @ image)
+        image = multiply(direction)
+        step = (direction @ residual) / (direction @ image)
+        solution += step * direction
+        residual -= step * image
+        earlier.append((direction, image))
+    return solution

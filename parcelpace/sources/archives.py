@@ -24,11 +24,13 @@ from parcelpace.functions.parsing import read_as
 from parcelpace.schemas import EXPORTS, LONG, TEXT, Export, extended, schema_of
 from parcelpace.sources.exports import table_path
 from parcelpace.sources.inference import profile_types
-from parcelpace.storage.scratch import materialize
+from parcelpace.storage.scratch import materialize, work_folder
+from parcelpace.storage.table import write_results
 
 log = logging.getLogger(__name__)
 
 PRESENT, MISSING, UNREADABLE = "present", "missing", "unreadable"
+PROBLEMS = "archive_problems"
 FILE_NAMES = tuple(export.file_name for export in EXPORTS)
 
 # An archive that is sent again under its old name counts as a new one.
@@ -44,7 +46,6 @@ RECORDS_PER_BLOCK = 100
 
 _BATCH_BYTES = 1 << 22
 _LONGEST_FIELD = 2**31 - 1
-_PROBLEMS_LOGGED = 20
 _UNPACKED = extended(MANIFEST, header=ArrayType(TEXT), block=TEXT)
 
 
@@ -175,21 +176,21 @@ def manifest(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("status").isNotNull()).select(*MANIFEST.names)
 
 
-def report_problems(manifest_rows: DataFrame) -> int:
-    """Warn about archives that are unreadable or lack a file, and return how many there are."""
+def report_problems(manifest_rows: DataFrame, folder: str) -> DataFrame:
+    """Store every archive that is unreadable or lacks a file in the table ``archive_problems``.
+
+    A row has ``archive_name``, ``status`` and ``file_names``. The table replaces that of an earlier
+    run in ``folder``, and a warning gives its path and size.
+    """
     problems = (
         manifest_rows.where(F.col("status") != PRESENT)
         .groupBy("archive_name", "status")
         .agg(F.sort_array(F.collect_set("file_name")).alias("file_names"))
     )
-    examples = problems.orderBy("archive_name").take(_PROBLEMS_LOGGED)
-    n_problems = len(examples) if len(examples) < _PROBLEMS_LOGGED else problems.count()
-    for name, status, file_names in examples:
-        problem = "is unreadable" if status == UNREADABLE else f"lacks {', '.join(file_names)}"
-        log.warning("archive %s %s", name, problem)
-    if n_problems > len(examples):
-        log.warning("%d more archives have problems; see the manifest", n_problems - len(examples))
-    return n_problems
+    stored = write_results(problems.sparkSession, folder, {PROBLEMS: problems})[PROBLEMS]
+    if n_problems := stored.count():
+        log.warning("%d archives are unreadable or lack a file: %s/%s", n_problems, folder, PROBLEMS)
+    return stored
 
 
 def typed_records(unpacked: DataFrame, file_name: str, schema: StructType, *keep: str) -> DataFrame:
@@ -208,13 +209,19 @@ def _field(place: Column) -> Column:
     return F.nullif(F.get("record", place), F.lit(""))
 
 
-def scan(archives: DataFrame, export: Export, schema: StructType | None = None) -> DataFrame:
+def scan(
+    archives: DataFrame,
+    export: Export,
+    schema: StructType | None = None,
+    report_folder: str | None = None,
+) -> DataFrame:
     """The typed records of one export in all archives, with ``archive_name``.
 
-    The archives are unpacked at once, and those that yield no such file are reported.
+    The archives are unpacked at once, and those that yield no such file are reported in
+    ``report_folder``, by default a folder that lasts as long as the application.
     """
     unpacked = materialize(unpack(archives, [export.file_name]))
-    report_problems(manifest(unpacked))
+    report_problems(manifest(unpacked), report_folder or work_folder(archives.sparkSession))
     return typed_records(unpacked, export.file_name, schema or export.schema, "archive_name")
 
 

@@ -19,16 +19,13 @@ DIALECT = {
 }
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# A file above this size is worth the extra pass that finds out whether it can be split.
-LARGE_FILE_BYTES = 128 << 20
-
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
     optional: Collection[str] = (),
-    multi_line: bool | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a file, or a folder of files with the same header, into typed rows.
 
@@ -37,11 +34,9 @@ def read_csv(
     types are inferred from all values. Empty fields and unreadable values are null. In a file whose
     lines end in CRLF, Spark reads a quoted CRLF as LF.
 
-    Spark can spread a file over several tasks only if no field holds a line break. Unless
-    ``multi_line`` says whether one may, large files are searched for them first.
+    Quoted fields may hold line breaks, so each file is read by one task. A caller who knows that
+    every record is one line passes ``multi_line=False``, which lets Spark split large files.
     """
-    if multi_line is None:
-        multi_line = not _has_large_file(spark, path) or _has_quoted_line_break(spark, path)
     text = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
     if schema is None:
         schema = infer_schema(text)
@@ -51,17 +46,6 @@ def read_csv(
     return read_as(text.select(*map(quoted, schema.names)), schema)
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    return not sizes.where(F.col("length") > LARGE_FILE_BYTES).isEmpty()
-
-
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """A field that runs over several lines leaves an odd number of quotes on its first and last."""
-    n_quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
-
-
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> None:
     """Write a new folder that ``read_csv`` reads back unchanged, except that ``''`` turns null.
 

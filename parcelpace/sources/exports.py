@@ -45,11 +45,18 @@ class Exports:
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, check_columns: bool = False) -> Exports:
+    def open(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        check_columns: bool = False,
+        single_line: bool = False,
+    ) -> Exports:
         """The exports in a folder, each as ``<table>.parquet`` or else under its CSV name.
 
         Either may be one file or a folder of files. CSV headers are always checked. A column that
         a Parquet table lacks reads as null, unless ``check_columns`` has it refused.
+        ``single_line`` promises that no CSV field holds a line break, so that files can be split.
         """
 
         def read(export: Export) -> DataFrame:
@@ -61,7 +68,8 @@ class Exports:
                 return spark.read.schema(export.schema).parquet(str(table))
             csv_path = SharedPath(spark, folder) / export.file_name
             if csv_path.exists():
-                return read_csv(spark, str(csv_path), export.schema, export.optional)
+                path, optional = str(csv_path), export.optional
+                return read_csv(spark, path, export.schema, optional, multi_line=not single_line)
             raise MissingExport(f"{folder} has neither {table.name} nor {csv_path.name}")
 
         return cls(read)

@@ -51,7 +51,7 @@ class Extraction:
 
         Archives that were extracted earlier but have since been withdrawn or replaced are left out.
         """
-        zipped.report_problems(self.manifest(archives))
+        zipped.report_problems(self.manifest(archives), str(self._root))
         withdrawn = lacking_key_in(self._read(_MANIFEST_TABLE, MANIFEST), archives, ARCHIVE_ID)
         none_withdrawn = withdrawn.isEmpty()
 

@@ -147,12 +147,31 @@ def test_one_large_archive_is_parsed_by_several_tasks(spark, tmp_path, settings_
     assert listed.first().n_records == n_reviews
 
 
+def reported(spark, caplog):
+    """The table that the latest warning about archives points to."""
+    message = [message for message in caplog.messages if "archive_problems" in message][-1]
+    return spark.read.parquet(message.partition(": ")[2])
+
+
 def test_scans_report_bad_archives(spark, damaged, caplog):
     with caplog.at_level(logging.WARNING, "parcelpace"):
         queries.zip_csv_review_scan(spark, damaged)
-    assert "archive flipped.zip is unreadable" in caplog.messages
-    assert "archive incomplete.zip lacks order_reviews.csv" in caplog.messages
-    assert len(caplog.messages) == 5
+    problems = {name: rest for name, *rest in reported(spark, caplog).collect()}
+    assert problems["flipped.zip"] == ["unreadable", ["order_reviews.csv"]]
+    assert problems["incomplete.zip"] == ["missing", ["order_reviews.csv"]]
+    assert len(problems) == 5
+
+
+@pytest.mark.parametrize(
+    "job", [queries.zip_csv_order_scan, queries.zip_csv_review_scan, archive_warehouse_load]
+)
+def test_every_bad_archive_is_reported(spark, tmp_path, caplog, job):
+    names = [f"{number}.zip" for number in range(30)]
+    for name in names:
+        (tmp_path / name).write_bytes(b"no archive")
+    with caplog.at_level(logging.WARNING, "parcelpace"):
+        job(spark, str(tmp_path))
+    assert_rows(reported(spark, caplog).select("archive_name"), [(name,) for name in names])
 
 
 def test_inference_counts_every_value(spark, source):

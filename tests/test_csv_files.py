@@ -50,20 +50,28 @@ def test_orders_survive_a_trip_through_csv(spark, tmp_path, rows_per_file):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("line_breaks", [False, True])
-def test_a_large_file_is_split_unless_a_field_holds_a_line_break(
-    spark, tmp_path, monkeypatch, settings_for_test, line_breaks, line_end
+@pytest.mark.parametrize("single_line", [False, True])
+def test_a_file_is_split_only_if_its_records_are_declared_single_lines(
+    spark, tmp_path, settings_for_test, single_line, line_end
 ):
-    monkeypatch.setattr("parcelpace.sources.csv_files.LARGE_FILE_BYTES", 1000)
     settings_for_test({"spark.sql.files.maxPartitionBytes": "64k"})
-    texts = [text for text in TRICKY if line_breaks or not {"\r", "\n"} & set(text)]
+    texts = [text for text in TRICKY if not single_line or not {"\r", "\n"} & set(text)]
     rows = [(text, str(number), text, "") for number in range(3) for text in texts]
     with open(tmp_path / "sellers.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator=line_end).writerows([SELLERS.schema.names, *rows])
-    read = read_csv(spark, str(tmp_path), SELLERS.schema)
+    read = Exports.open(spark, str(tmp_path), single_line=single_line).sellers
     assert_rows(read, [[text.replace(line_end, "\n") or None for text in row] for row in rows])
     n_tasks = read.select(F.spark_partition_id()).distinct().count()
-    assert (n_tasks == 1) is line_breaks
+    assert (n_tasks > 1) is single_line
+
+
+@pytest.mark.parametrize("copies", [1, 5000])
+def test_rows_do_not_depend_on_the_size_of_a_file(spark, tmp_path, settings_for_test, copies):
+    settings_for_test({"spark.sql.files.maxPartitionBytes": "16k"})
+    records = 's1,5" a,"line one\nline two",7" b\n   \n' * copies
+    (tmp_path / "sellers.csv").write_text(",".join(SELLERS.schema.names) + "\n" + records)
+    expected = [("s1", '5" a', "line one\nline two", '7" b'), ("   ", None, None, None)]
+    assert_rows(Exports.open(spark, str(tmp_path)).sellers, expected * copies)
 
 
 def test_no_rows_survive_too(spark, tmp_path):
