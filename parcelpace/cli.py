@@ -31,13 +31,14 @@ from parcelpace.streaming.warehouse import DimensionRefresh, FactRefresh
 from parcelpace.warehouse.history import order_history
 from parcelpace.warehouse.load import load_archives, load_exports
 from parcelpace.warehouse.refresh import OrderRefresh
-from parcelpace.warehouse.tables import Warehouse
+from parcelpace.warehouse.tables import NotAQuery, Warehouse
 
 log = logging.getLogger("parcelpace")
 
 _ROWS_SHOWN = 50
 _DATA_ARGUMENTS = ("source", "archives", "warehouse", "changes")
 _STREAM_JOBS = ("fact", "customers", "sellers", "quality", "trend", "reviews", "alerts", "scores")
+_FLAGS = {"start": "--from", "end": "--to"}
 _ARGUMENTS: dict[str, dict] = {
     "source": {"help": "folder with the seven exports, as Parquet tables or CSV files"},
     "archives": {"help": "folder of zipped CSV exports"},
@@ -54,36 +55,46 @@ _ARGUMENTS: dict[str, dict] = {
     "job": {"choices": _STREAM_JOBS},
     "cutoff": {"type": datetime.fromisoformat, "help": "first purchase time that is held out"},
     "sound_only": {"action": "store_true", "help": "quarantine orders delivered before purchase"},
+    "load_seq": {"type": int, "help": "last load of changes that the exports include"},
+    "start": {"type": datetime.fromisoformat, "help": "first purchase time that counts"},
+    "end": {"type": datetime.fromisoformat, "help": "first purchase time that no longer counts"},
+    "single_line": {"action": "store_true", "help": "split CSV files: no field has a line break"},
     "every": {"help": "keep running at an interval such as '1 hour'; else catch up and stop"},
     "file_format": {"choices": ["parquet", "csv"], "help": "format of the arriving files"},
     "files_per_batch": {"type": int, "help": "most files to take into one batch"},
 }
 
 
-def check(spark: SparkSession, source: str) -> None:
+def check(spark: SparkSession, exports: Exports) -> None:
     """Run the quality gate on the orders; fail if an order id repeats."""
-    log.info("passed: %s", gate.enforce(_exports(spark, source).orders))
+    log.info("passed: %s", gate.enforce(exports.orders))
 
 
-def quarantine(spark: SparkSession, source: str, output: str) -> None:
+def quarantine(spark: SparkSession, exports: Exports, output: str) -> None:
     """Sort the orders into a clean and a quarantined table."""
-    _, rejected = gate.quarantine(_exports(spark, source).orders, output)
+    _, rejected = gate.quarantine(exports.orders, output)
     log.info("%d orders are in quarantine", rejected.count())
 
 
-def load(spark: SparkSession, source: str, warehouse: str, sound_only: bool = False) -> None:
+def load(
+    spark: SparkSession,
+    exports: Exports,
+    warehouse: str,
+    sound_only: bool = False,
+    load_seq: int = 0,
+) -> None:
     """Check the exports, then load the dimensions and the scored fact."""
     tables = Warehouse(spark, warehouse)
-    load_exports(_exports(spark, source), tables, quarantine=sound_only)
+    load_exports(exports, tables, sound_only, load_seq)
     tables.summary().show()
 
 
 def load_zipped(
-    spark: SparkSession, archives: str, warehouse: str, sound_only: bool = False
+    spark: SparkSession, archives: str, warehouse: str, sound_only: bool = False, load_seq: int = 0
 ) -> None:
     """Extract new archives, then check and load the pooled exports."""
     tables = Warehouse(spark, warehouse)
-    load_archives(open_archives(spark, archives), tables, quarantine=sound_only)
+    load_archives(open_archives(spark, archives), tables, sound_only, load_seq)
     tables.summary().show()
 
 
@@ -94,10 +105,9 @@ def merge_dimension(spark: SparkSession, dimension: str, changes: str, warehouse
 
 
 def merge_orders(
-    spark: SparkSession, source: str, changes: str, warehouse: str, model: str | None = None
+    spark: SparkSession, exports: Exports, changes: str, warehouse: str, model: str | None = None
 ) -> None:
     """Merge new and corrected orders into the fact, rewriting only the months they touch."""
-    exports = _exports(spark, source)
     refresh = OrderRefresh.of_fact(exports, Warehouse(spark, warehouse), _saved(spark, model))
     refresh.seed()
     log.info("rewrote months %s", refresh.merge(spark.read.parquet(changes)))
@@ -111,7 +121,7 @@ def append_history(spark: SparkSession, changes: str, warehouse: str) -> None:
 def stream(
     spark: SparkSession,
     job: str,
-    source: str,
+    exports: Exports,
     arrivals: str,
     target: str,
     every: str | None = None,
@@ -120,7 +130,7 @@ def stream(
     files_per_batch: int | None = None,
 ) -> None:
     """Keep a table current as files arrive, resuming where the last run stopped."""
-    exports, warehouse = _exports(spark, source), Warehouse(spark, target)
+    warehouse = Warehouse(spark, target)
     jobs: dict[str, Callable[[], StreamJob]] = {
         "fact": lambda: FactRefresh(exports, warehouse, _saved(spark, model)),
         "customers": lambda: DimensionRefresh(exports, warehouse, CUSTOMER_DIMENSION),
@@ -135,25 +145,31 @@ def stream(
     jobs[job]().start(arrivals, every, **reading).awaitTermination()
 
 
-def train(spark: SparkSession, source: str, model: str) -> None:
+def train(spark: SparkSession, exports: Exports, model: str) -> None:
     """Fit the delay model and save it to a new folder."""
-    scoring.train(_exports(spark, source)).save(spark, model)
+    scoring.train(exports).save(spark, model)
 
 
-def evaluate(spark: SparkSession, source: str, cutoff: datetime, output: str) -> None:
+def evaluate(spark: SparkSession, exports: Exports, cutoff: datetime, output: str) -> None:
     """Fit the delay model on earlier orders and test it on later ones."""
-    results = evaluation.evaluate_holdout(_exports(spark, source), cutoff, output)
+    results = evaluation.evaluate_holdout(exports, cutoff, output)
     results["holdout_accuracy"].show()
 
 
-def dashboard(spark: SparkSession, warehouse: str, output: str) -> None:
-    """Refresh the tables behind all dashboard tiles."""
-    _present(refresh_dashboard(Warehouse(spark, warehouse), output))
+def dashboard(
+    spark: SparkSession,
+    warehouse: str,
+    output: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> None:
+    """Refresh the tables behind all dashboard tiles, for a period or for all time."""
+    _present(refresh_dashboard(Warehouse(spark, warehouse), output, start, end))
 
 
-def explore(spark: SparkSession, source: str, output: str) -> None:
+def explore(spark: SparkSession, exports: Exports, output: str) -> None:
     """Run the exploratory studies and store the tables behind their charts."""
-    _present(run_studies(_exports(spark, source), output))
+    _present(run_studies(exports, output))
 
 
 def sql(spark: SparkSession, warehouse: str, statement: str, output: str | None = None) -> None:
@@ -171,10 +187,6 @@ def query(spark: SparkSession, name: str, source: str, output: str | None = None
     _present(named_queries()[name](spark, source), output)
 
 
-def _exports(spark: SparkSession, source: str) -> Exports:
-    return Exports.open(spark, source, check_columns=True)
-
-
 def _saved(spark: SparkSession, folder: str | None) -> DelayModel | None:
     return None if folder is None else DelayModel.load(spark, folder)
 
@@ -217,12 +229,15 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
-            details = _ARGUMENTS[parameter.name]
-            if parameter.default is parameter.empty:
-                sub.add_argument(parameter.name, **details)
+            name, default = parameter.name, parameter.default
+            if name == "exports":
+                sub.add_argument("source", **_ARGUMENTS["source"])
+                sub.add_argument("--single-line", **_ARGUMENTS["single_line"])
+            elif default is parameter.empty:
+                sub.add_argument(name, **_ARGUMENTS[name])
             else:
-                flag = "--" + parameter.name.replace("_", "-")
-                sub.add_argument(flag, default=parameter.default, **details)
+                flag = _FLAGS.get(name, "--" + name.replace("_", "-"))
+                sub.add_argument(flag, dest=name, default=default, **_ARGUMENTS[name])
     return parser
 
 
@@ -242,9 +257,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = start_session(f"parcelpace {command.__name__}")
     paths = [SharedPath(spark, arguments[name]) for name in _DATA_ARGUMENTS if name in arguments]
     size_shuffles(spark, max(path.size() for path in paths))
+    if "single_line" in arguments:
+        source, single_line = arguments.pop("source"), arguments.pop("single_line")
+        arguments["exports"] = Exports.open(spark, source, True, single_line)
     try:
         command(spark, **arguments)
-    except (gate.QualityGateFailed, MissingExport, SchemaMismatch) as refusal:
+    except (gate.QualityGateFailed, MissingExport, NotAQuery, SchemaMismatch) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

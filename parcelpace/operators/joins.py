@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions.populations import all_present
 
-_SPLIT_DESPITE_SHUFFLE = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -23,12 +21,9 @@ def skew_join(
     Spark declines to split in two cases, and both are common here. One is a right side that was
     just grouped by the key, because it then has no shuffle of its own to read in pieces; appending
     nothing to the key gives it one. The other is a later step that relies on the join's
-    partitioning; the session is told to split anyway, unless its owner has decided otherwise.
+    partitioning; ``session.SESSION_SETTINGS`` has Spark split such a join anyway.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    conf = left.sparkSession.conf
-    if conf.get(_SPLIT_DESPITE_SHUFFLE, None) is None:
-        conf.set(_SPLIT_DESPITE_SHUFFLE, "true")
     right = right.where(all_present(*keys)).withColumn(keys[0], F.concat(keys[0], F.lit("")))
     return left.join(right, keys, how)
 

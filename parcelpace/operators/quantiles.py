@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelpace.operators.ranking import with_running_totals
+from parcelpace.storage.scratch import Scratch
 
 
 def exact_quantiles(rows: DataFrame, columns: Sequence[str], fraction: float) -> dict[str, float]:
@@ -22,11 +23,12 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], fraction: float) ->
         .groupBy("measure", "value")
         .agg(F.count("*").alias("n"))
     )
-    ranked = with_running_totals(counts, ["value"], ["n"], by=["measure"])
     position = fraction * (F.col("n_total") - 1)
     low, high = (
         F.max(F.when(F.col("n_before") <= rank, F.col("value")))
         for rank in (F.floor(position), F.ceil(position))
     )
     quantile = low + (high - low) * F.max(position - F.floor(position))
-    return dict(ranked.groupBy("measure").agg(quantile).collect())
+    with Scratch(rows.sparkSession) as scratch:
+        ranked = with_running_totals(counts, ["value"], ["n"], ["measure"], scratch)
+        return dict(ranked.groupBy("measure").agg(quantile).collect())

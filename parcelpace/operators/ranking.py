@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from parcelpace.storage.scratch import materialize
+from parcelpace.storage.scratch import Scratch
 
 
 def top_k(rows: DataFrame, metric: str, key: str, k: int) -> DataFrame:
@@ -21,16 +21,20 @@ def top_k(rows: DataFrame, metric: str, key: str, k: int) -> DataFrame:
 
 
 def with_running_totals(
-    rows: DataFrame, order: Sequence[Column | str], amounts: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    amounts: Sequence[str],
+    by: Sequence[str] = (),
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """For each amount, add ``<amount>_before`` (the sum over earlier rows) and ``<amount>_total``.
 
     ``order`` must be unique within each ``by`` group. A plain window would sort a whole group in
     one task. Here the rows are cut into ranges; each range is summed up on its own and shifted by
     the totals of the ranges before it. The ranges are stored because their bounds come from a
-    sample and must be the same for both steps.
+    sample and must be the same for both steps; they last as long as ``scratch``, if one is given.
     """
-    ranged = materialize(
+    ranged = (scratch or Scratch(rows.sparkSession)).materialize(
         rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
     ranges_in_group = Window.partitionBy(*by)

@@ -20,7 +20,11 @@ _MEASURES = ("freight_value", "lead_time_days")
 
 
 def _charged(rows: DataFrame) -> DataFrame:
-    """Judged deliveries with known freight. The fact's 32-bit measures regain full precision."""
+    """Judged deliveries with known freight.
+
+    The fact stores 32-bit measures. Lead times are recomputed from the timestamps, and freight is
+    rounded back to cents, which is exact for amounts below 131,072.
+    """
     return rows.where(is_judged() & all_present("freight_value")).withColumns(
         {
             "freight_value": cents("freight_value") / 100,
@@ -34,10 +38,16 @@ def _above_both(thresholds: dict[str, float]) -> Column:
     return freight & lead_time
 
 
-def flag_expensive_and_slow(rows: DataFrame, quantile: float = HIGH_QUANTILE) -> DataFrame:
-    """Each delivery, flagged if its freight and its lead time both exceed their exact quantile."""
+def flag_expensive_and_slow(
+    rows: DataFrame, quantile: float = HIGH_QUANTILE, is_stored: bool = False
+) -> DataFrame:
+    """Each delivery, flagged if its freight and its lead time both exceed their exact quantile.
+
+    The rows are read twice, so they are written down first unless they are a stored table.
+    """
     seller_id = or_unknown("seller_id", UNKNOWN_SELLER).alias("seller_id")
-    points = materialize(_charged(rows).select("order_id", seller_id, *_MEASURES))
+    points = _charged(rows).select("order_id", seller_id, *_MEASURES)
+    points = points if is_stored else materialize(points)
     thresholds = exact_quantiles(points, _MEASURES, quantile)
     return points.withColumn("expensive_and_slow", _above_both(thresholds))
 

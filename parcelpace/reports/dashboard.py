@@ -2,6 +2,7 @@
 
 from collections import ChainMap
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from parcelpace.plans.sellers import metrics
 from parcelpace.reports.headlines import headlines
 from parcelpace.schemas import MONTH
 from parcelpace.session import run_together
-from parcelpace.storage.scratch import materialize
+from parcelpace.storage.scratch import Scratch
 from parcelpace.storage.table import write_results
 from parcelpace.warehouse.tables import Star, Warehouse
 
@@ -36,11 +37,13 @@ _RATE_DIMENSIONS = (MONTH, "purchase_hour", "customer_state", "seller_state", "r
 
 Tiles = dict[str, DataFrame]
 
+DIMENSIONS_READ = ("dim_sellers", "dim_reviews")
 
-def _rate_tiles(star: Star) -> Tiles:
+
+def _rate_tiles(star: Star, scratch: Scratch) -> Tiles:
     """The six tiles that show delay rates share one pass over the fact."""
     groupings = {"overall": [], **{name: [name] for name in _RATE_DIMENSIONS}}
-    shared = materialize(rates.performance_by_each(star.fact_deliveries, groupings))
+    shared = scratch.materialize(rates.performance_by_each(star.fact_deliveries, groupings))
 
     def rates_by(grouping: str, columns: list[str] = rates.RATE_COLUMNS) -> DataFrame:
         return shared.where(shared.grouping == grouping).select(*groupings[grouping], *columns)
@@ -56,7 +59,8 @@ def _rate_tiles(star: Star) -> Tiles:
 
 
 def _freight_tiles(star: Star) -> Tiles:
-    return {"freight_efficiency": efficiency.flag_expensive_and_slow(star.fact_deliveries)}
+    flagged = efficiency.flag_expensive_and_slow(star.fact_deliveries, is_stored=True)
+    return {"freight_efficiency": flagged}
 
 
 def _operations_tiles(star: Star) -> Tiles:
@@ -71,16 +75,20 @@ def _operations_tiles(star: Star) -> Tiles:
     }
 
 
-def refresh_dashboard(warehouse: Warehouse, folder: str) -> DataFrame:
+def refresh_dashboard(
+    warehouse: Warehouse, folder: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
     """Store each tile as a table in ``folder``, replacing earlier ones; return their headlines.
 
-    The warehouse is opened once, so all tiles describe the same state of it.
+    The tiles cover the orders purchased from ``start`` until before ``end``, by default all, and
+    only those months are read. The warehouse is opened once, so all tiles describe one state of it.
     """
-    star = warehouse.read()
+    star = warehouse.read(start, end)
 
     def store(build: Callable[[Star], Tiles]) -> Tiles:
         return write_results(warehouse.spark, folder, build(star))
 
-    groups = (_rate_tiles, _freight_tiles, _operations_tiles)
-    stored = run_together(warehouse.spark, (partial(store, build) for build in groups))
+    with Scratch(warehouse.spark) as scratch:
+        groups = (partial(_rate_tiles, scratch=scratch), _freight_tiles, _operations_tiles)
+        stored = run_together(warehouse.spark, (partial(store, build) for build in groups))
     return headlines(ChainMap(*stored), "tile", HEADLINES)

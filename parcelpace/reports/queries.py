@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelpace.reports.dashboard import refresh_dashboard
+from parcelpace.reports.dashboard import DIMENSIONS_READ, refresh_dashboard
 from parcelpace.reports.exploration import run_studies
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.scratch import work_folder
@@ -13,7 +13,7 @@ from parcelpace.warehouse.tables import Warehouse
 def dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
     """All eleven dashboard tiles, refreshed from a warehouse that is loaded for the purpose."""
     warehouse = Warehouse(spark, work_folder(spark))
-    load_unchecked(Exports.open(spark, source), warehouse)
+    load_unchecked(Exports.open(spark, source), warehouse, DIMENSIONS_READ)
     return refresh_dashboard(warehouse, work_folder(spark))
 
 

@@ -1,24 +1,23 @@
 """Tables that hold the latest row of each key and absorb changes in any order."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelpace.functions.populations import all_present
-from parcelpace.operators.joins import having_key_in, lacking_key_in
+from parcelpace.operators.joins import having_key_in
 from parcelpace.operators.latest import greatest_per_key, ranked_row
 from parcelpace.schemas import INT, extended
-from parcelpace.storage.paths import SharedPath
 from parcelpace.storage.table import Table
 
-_SEGMENT = "segment"
-_SETTLED, _RECENT = 0, 1
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 8
 
-# Appended changes are folded in once they amount to this share of the settled bytes, so the cost
-# of rewriting the table is spread over changes of a proportional size.
-COMPACT_AT_SHARE = 0.25
+# The number of buckets of tables that are created from now on; a table keeps its own.
+BUCKETS_SETTING = "spark.parcelpace.buckets"
 
 
 class KeyedTable:
@@ -27,8 +26,8 @@ class KeyedTable:
     Since the winner depends only on which rows were ever offered, replaying a batch or applying an
     old one late is harmless. Rows with a null in the key are ignored.
 
-    The table has two partitions: settled rows, unique by key, and recent changes, which ``read``
-    lays over them.
+    The rows are partitioned by a hash bucket of their key, and a merge rewrites only the buckets
+    that it touches. The files never hold a superseded row.
     """
 
     def __init__(
@@ -46,37 +45,27 @@ class KeyedTable:
         self._key = list(key)
         self._version = version
         self._tie_break = list(tie_break)
-        self._table = Table(spark, folder, name, extended(schema, segment=INT), _SEGMENT)
-
-    @property
-    def settled_path(self) -> SharedPath:
-        """The plain Parquet folder with one row per key, as of the last merge."""
-        return self._table.path / f"{_SEGMENT}={_SETTLED}"
-
-    @property
-    def _recent_path(self) -> SharedPath:
-        return self._table.path / f"{_SEGMENT}={_RECENT}"
+        self.files = Table(spark, folder, name, extended(schema, **{BUCKET: INT}), BUCKET)
 
     def create(self) -> None:
         """Create the empty table if absent."""
-        self._table.create()
+        self.files.create()
 
     def is_unused(self) -> bool:
-        """Whether the table has never been given a row."""
-        return not self._table.partitions() and not self._table.is_being_rewritten()
+        """Whether the table holds no row."""
+        return not self.files.partitions() and not self.files.is_being_rewritten()
 
     def read(self) -> DataFrame:
         """The latest row of every key."""
-        settled, recent = self._segments()
-        return self._overlay(settled, recent) if self._recent_path.exists() else settled
+        return self.files.read().drop(BUCKET)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The latest row of each key that occurs in ``keys``."""
-        return self._latest(having_key_in(self._all_rows(), keys, self._key))
+        """The latest row of each key that occurs in ``keys``; only their buckets are opened."""
+        return having_key_in(self._rows_in(self._buckets_of(keys)), keys, self._key)
 
     def revisions(self, changes: DataFrame) -> DataFrame:
         """What ``changes`` would do: rows that enter (``sign`` 1) and rows that leave (-1)."""
-        stored = having_key_in(self._all_rows(), changes, self._key)
+        stored = self.rows_for(changes)
         both = stored.withColumn("stored", F.lit(True)).unionByName(
             self._keyed(changes).withColumn("stored", F.lit(False))
         )
@@ -96,58 +85,45 @@ class KeyedTable:
             .select(*self._key, *(F.col("row")[name].alias(name) for name in others), "sign")
         )
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Take in changes at a cost that follows their size, not the table's."""
-        self._table.recover()
-        if not self._table.partitions():
-            self.merge(changes)
-            return
-        self._table.append(self._latest(self._keyed(changes)).withColumn(_SEGMENT, F.lit(_RECENT)))
-        if self._recent_path.size() > COMPACT_AT_SHARE * self.settled_path.size():
-            self.compact()
-
     def merge(self, changes: DataFrame, replace_equal_versions: bool = False) -> None:
-        """Take in changes and leave no superseded row in storage.
+        """Take in changes, at the cost of rewriting the buckets that they fall into.
 
         With ``replace_equal_versions`` an offered row also beats a stored row of the same version,
         as a fresh export of a table should beat the previous one.
         """
-        self._table.recover()
+        self.files.recover()
         changes = self._keyed(changes)
-        if not self._table.partitions():
-            self._table.overwrite(self._latest(changes).withColumn(_SEGMENT, F.lit(_SETTLED)))
-            return
-        settled, recent = (rows.withColumn("favoured", F.lit(False)) for rows in self._segments())
-        changes = changes.withColumn("favoured", F.lit(replace_equal_versions))
-        self._settle(self._overlay(settled, recent.unionByName(changes), "favoured"))
-
-    def compact(self) -> None:
-        """Fold recent changes into the settled rows."""
-        self._table.recover()
-        if self._recent_path.exists():
-            self._settle(self.read())
-
-    def _settle(self, rows: DataFrame) -> None:
-        self._table.rewrite(rows.select(*self.schema.names, F.lit(_SETTLED).alias(_SEGMENT)))
+        if not self.files.partitions():
+            self.files.overwrite(self._latest(changes))
+        elif buckets := self._buckets_of(changes):
+            stored = self._rows_in(buckets).withColumn("favoured", F.lit(False))
+            offered = changes.withColumn("favoured", F.lit(replace_equal_versions))
+            self.files.rewrite(self._latest(stored.unionByName(offered), "favoured"), buckets)
+
+    def discard(self, condition: Column) -> None:
+        """Remove the rows for which a condition holds."""
+        self.files.recover()
+        if buckets := self._buckets_of(self.read().where(condition)):
+            kept = self._rows_in(buckets).where(~F.coalesce(condition, F.lit(False)))
+            self.files.rewrite(kept.withColumn(BUCKET, self._bucket), buckets)
+
+    @cached_property
+    def _bucket(self) -> Column:
+        recorded = self.files.meta / "buckets"
+        if not recorded.exists():
+            recorded.write_once(self.files.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return F.pmod(F.xxhash64(*self._key), F.lit(int(recorded.read_text()))).cast(INT)
+
+    def _buckets_of(self, rows: DataFrame) -> list[int]:
+        buckets = rows.where(all_present(*self._key)).select(self._bucket).distinct()
+        return sorted(bucket for (bucket,) in buckets.collect())
+
+    def _rows_in(self, buckets: list[int]) -> DataFrame:
+        return self.files.read().where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         return rows.where(all_present(*self._key)).select(*self.schema.names)
 
-    def _all_rows(self) -> DataFrame:
-        return self._table.read().drop(_SEGMENT)
-
-    def _segments(self) -> tuple[DataFrame, DataFrame]:
-        rows = self._table.read()
-        settled, recent = (rows.where(F.col(_SEGMENT) == value) for value in (_SETTLED, _RECENT))
-        return settled.drop(_SEGMENT), recent.drop(_SEGMENT)
-
     def _latest(self, rows: DataFrame, *before_ties: str) -> DataFrame:
-        return greatest_per_key(rows, self._key, [self._version, *before_ties, *self._tie_break])
-
-    def _overlay(self, settled: DataFrame, changes: DataFrame, *before_ties: str) -> DataFrame:
-        """Only changed keys are compared. If they are few, the settled rows are never shuffled."""
-        # Stating that keys are present, as the semi-join implies, lets both joins share a shuffle.
-        settled = settled.where(all_present(*self._key))
-        contested = having_key_in(settled, changes, self._key).unionByName(changes)
-        untouched = lacking_key_in(settled, changes, self._key)
-        return untouched.unionByName(self._latest(contested, *before_ties)).select(*settled.columns)
+        winners = greatest_per_key(rows, self._key, [self._version, *before_ties, *self._tie_break])
+        return winners.select(*self.schema.names, self._bucket.alias(BUCKET))

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -109,12 +109,21 @@ class SharedPath:
 
 
 class OwnFolder(SharedPath):
-    """A new, uniquely named folder. It is the only kind of path that the library deletes."""
-
-    def __init__(self, parent: SharedPath, prefix: str):
-        super().__init__(parent.spark, parent / f"{prefix}-{uuid.uuid4().hex}")
-        self._fs = parent._fs
-        self.make_folder()
+    """A folder that this run has made. It is the only kind of path that the library deletes."""
+
+    @classmethod
+    def within(cls, parent: SharedPath, prefix: str) -> OwnFolder:
+        """A new, empty folder with a unique name."""
+        folder = cls(parent.spark, parent / f"{prefix}-{uuid.uuid4().hex}")
+        folder._fs = parent._fs
+        folder.make_folder()
+        return folder
+
+    @classmethod
+    def written(cls, path: SharedPath, rows: DataFrame) -> OwnFolder:
+        """A working table at a fixed place, which Spark's writer makes anew for these rows."""
+        rows.write.mode("overwrite").parquet(str(path))
+        return cls(path.spark, path)
 
     def remove(self) -> None:
         """Delete the folder with all that was written to it."""

@@ -32,7 +32,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self.folder = OwnFolder(_checkpoint_root(spark), "parcelpace")
+        self.folder = OwnFolder.within(_checkpoint_root(spark), "parcelpace")
         self.folder.remove_at_exit()
 
     def __enter__(self) -> Scratch:

@@ -17,9 +17,10 @@ from parcelpace.operators.reshaping import no_rows
 from parcelpace.schemas import SchemaMismatch
 from parcelpace.session import run_together
 from parcelpace.storage.paths import OwnFolder, SharedPath
+from parcelpace.storage.scratch import Scratch
 
-_PENDING = "pending.json"
-_APPLIED = "applied.json"
+_PENDING = "_pending.json"
+_APPLIED = "_applied.json"
 
 
 class Table:
@@ -42,6 +43,7 @@ class Table:
         root = SharedPath(spark, folder)
         self.path = root / name
         self.meta = root / "_meta" / name
+        self._journal = self.meta / "journal"
 
     def create(self) -> None:
         """Create the empty table if absent. An existing table must have the same columns."""
@@ -54,10 +56,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. A rewrite that was stopped halfway is read as if it had finished."""
-        journal = self._pending_journal()
-        if journal is None:
+        if not self.is_being_rewritten():
             return self._scan(self.path)
-        staged, partitions = self._open_journal(journal)
+        staged, partitions = self._open_journal()
         if partitions is None:
             return staged
         untouched = self._scan(self.path).where(~F.col(self.partition_by).isin(partitions))
@@ -70,7 +71,7 @@ class Table:
 
     def is_being_rewritten(self) -> bool:
         """Whether a rewrite has begun and not finished."""
-        return self._pending_journal() is not None
+        return (self._journal / _PENDING).exists()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Earlier files stay as they are."""
@@ -95,41 +96,38 @@ class Table:
 
         An overwrite that stops halfway would lose the only copy of the old rows. So the new rows
         are first written to a journal; from then on readers see them, and the next write finishes
-        the overwrite if this one does not.
+        the overwrite if this one does not. A table has one journal, so the next rewrite also
+        replaces whatever a stopped one has left there.
         """
         rows = self._conform(rows)
-        self.recover()
-        journal = OwnFolder(self.meta, "journal")
-        try:
-            rows.write.parquet(str(journal / "rows"))
-        except BaseException:
-            journal.remove()
-            raise
+        if self.is_being_rewritten():
+            # The rows may read from the journal that is about to be replaced.
+            with Scratch(self.spark) as scratch:
+                rows = scratch.materialize(rows)
+                self.recover()
+                return self.rewrite(rows, partitions)
+        self.create()
+        journal = OwnFolder.written(self._journal, rows)
         scope = None if partitions is None else sorted(partitions)
         (journal / _PENDING).write_once(json.dumps(scope))
-        self._apply(journal)
+        self._apply_journal()
         journal.remove()
 
     def recover(self) -> None:
         """Create the table if absent, and finish a rewrite that an earlier run left open."""
         self.create()
-        journal = self._pending_journal()
-        if journal is not None:
-            self._apply(journal)
+        if self.is_being_rewritten():
+            self._apply_journal()
 
     def _scan(self, path: SharedPath) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(str(path))
 
-    def _pending_journal(self) -> SharedPath | None:
-        marker = self.meta.last(f"journal-*/{_PENDING}")
-        return marker and marker.parent
-
-    def _open_journal(self, journal: SharedPath) -> tuple[DataFrame, list[int] | None]:
-        return self._scan(journal / "rows"), json.loads((journal / _PENDING).read_text())
+    def _open_journal(self) -> tuple[DataFrame, list[int] | None]:
+        return self._scan(self._journal), json.loads((self._journal / _PENDING).read_text())
 
-    def _apply(self, journal: SharedPath) -> None:
-        self._replace(*self._open_journal(journal))
-        (journal / _PENDING).rename(_APPLIED)
+    def _apply_journal(self) -> None:
+        self._replace(*self._open_journal())
+        (self._journal / _PENDING).rename(_APPLIED)
 
     def _replace(self, rows: DataFrame, scope: Collection[int] | None) -> None:
         """Overwrite so that every partition in ``scope`` (``None``: all) holds only ``rows``."""
@@ -167,6 +165,9 @@ class Table:
             # Ranges over the whole sort key spread a partition of any size over many tasks.
             order = [*partitioning, *self.sort_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif partitioning:
+            # Few files per partition, and yet a large one is split over tasks.
+            rows = rows.hint("rebalance", *partitioning)
         return rows.write.partitionBy(*partitioning)
 
     def _require_columns(self, offered: StructType) -> None:

@@ -47,7 +47,7 @@ class LateDeliveryAlerts(StreamJob):
             timeline.in_days(timeline.breach_seconds()).alias("days_late"),
         )
         known = having_key_in(self._known.read(), late, ORDERS.key)
-        self._alerts.upsert(lacking_key_in(late, known, ORDERS.key))
+        self._alerts.merge(lacking_key_in(late, known, ORDERS.key))
 
     def result(self) -> DataFrame:
         return self._alerts.read()

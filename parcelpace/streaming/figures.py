@@ -18,7 +18,7 @@ from parcelpace.storage.table import Table
 from parcelpace.streaming.job import StreamJob
 from parcelpace.streaming.totals import SEED_BATCH, RunningTotals
 from parcelpace.warehouse.refresh import order_versions
-from parcelpace.warehouse.tables import as_first_load
+from parcelpace.warehouse.tables import as_load
 
 
 class MonthlyDelayTrend(StreamJob):
@@ -35,12 +35,12 @@ class MonthlyDelayTrend(StreamJob):
         self._figures = RunningTotals(spark, folder, self.name, {MONTH: INT}, sums, rate)
 
     def seed(self) -> None:
-        self._orders.merge(as_first_load(self._exports.orders))
+        self._orders.merge(as_load(self._exports.orders))
         self._add(self._orders.read().withColumn("sign", F.lit(1)), SEED_BATCH)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._add(self._orders.revisions(batch), batch_id)
-        self._orders.upsert(batch)
+        self._orders.merge(batch)
 
     def result(self) -> DataFrame:
         return self._figures.read()
@@ -88,7 +88,7 @@ class ReviewScoreTrend(StreamJob):
         sign = F.col("sign").cast(LONG)
         amounts = {"n_reviews": sign, "points": sign * F.col("review_score")}
         self._figures.add(difference.withColumns(amounts), batch_id)
-        self._scores.upsert(scored)
+        self._scores.merge(scored)
 
     def result(self) -> DataFrame:
         return self._figures.read().drop("points")

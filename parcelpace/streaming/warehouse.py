@@ -31,7 +31,7 @@ class FactRefresh(StreamJob):
 
 
 class DimensionRefresh(StreamJob):
-    """Merges late changes into a dimension, at a cost that follows the size of each batch."""
+    """Merges late changes into a dimension, rewriting only the buckets that a batch touches."""
 
     def __init__(self, exports: Exports, warehouse: Warehouse, dimension: Dimension):
         super().__init__(warehouse.spark, warehouse.folder)
@@ -44,7 +44,7 @@ class DimensionRefresh(StreamJob):
         self._table.load(self._exports[self._table.dimension.export])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch)
+        self._table.merge(batch)
 
     def result(self) -> DataFrame:
         return self._table.read()

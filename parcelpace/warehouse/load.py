@@ -1,7 +1,7 @@
 """The full load: check the exports, then store the dimensions and the scored fact."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,24 +16,30 @@ from parcelpace.session import run_together
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.scratch import Scratch
 from parcelpace.warehouse.extraction import Extraction
-from parcelpace.warehouse.refresh import with_merged_changes
+from parcelpace.warehouse.refresh import supersede_changes, with_merged_changes
 from parcelpace.warehouse.tables import Star, Warehouse, unscored
 
 log = logging.getLogger(__name__)
 
 
-def load_exports(exports: Exports, warehouse: Warehouse, quarantine: bool = False) -> None:
+def load_exports(
+    exports: Exports, warehouse: Warehouse, quarantine: bool = False, load_seq: int = 0
+) -> None:
     """Load all seven exports, refitting the delay model.
 
     A missing export or a failed gate raises before anything is written. Dimensions are replaced by
-    key and the fact as a whole, so a repeated or retried load ends with the same tables. Changes
-    that were merged in earlier outrank the exports and stay.
+    key and the fact as a whole, so a repeated or retried load ends with the same tables.
 
-    Exported orders that were delivered before their purchase are loaded with a warning, or with
-    ``quarantine`` set aside in the table ``quarantined_orders``.
+    ``load_seq`` is the last load of changes that the exports include. They supersede the changes
+    up to it, and later ones stay. An export is never taken for older than the one before it.
+
+    Orders that were delivered before their purchase, exported or merged in, are loaded with a
+    warning, or with ``quarantine`` set aside in the table ``quarantined_orders``.
     """
     exports.require_all()
     gate.enforce(exports.orders)
+    supersede_changes(warehouse.fact, load_seq)
+    exports = with_merged_changes(exports, warehouse.fact)
     if quarantine:
         clean, _ = gate.quarantine(exports.orders, warehouse.folder)
         exports = exports.replacing({ORDERS: clean})
@@ -42,22 +48,26 @@ def load_exports(exports: Exports, warehouse: Warehouse, quarantine: bool = Fals
 
 def _load_scored_fact(exports: Exports, warehouse: Warehouse) -> None:
     with Scratch(warehouse.spark) as scratch:
-        rows, model = scored_fact(with_merged_changes(exports, warehouse.fact), scratch)
+        rows, model = scored_fact(exports, scratch)
         writes = [partial(warehouse.fact.overwrite, rows), partial(warehouse.models.add, model)]
         run_together(warehouse.spark, writes)
 
 
-def load_archives(archives: DataFrame, warehouse: Warehouse, quarantine: bool = False) -> None:
+def load_archives(
+    archives: DataFrame, warehouse: Warehouse, quarantine: bool = False, load_seq: int = 0
+) -> None:
     """Extract the archives that are new, then load the pooled files of all complete ones."""
     extraction = Extraction(warehouse.spark, warehouse.folder)
     extraction.extract(archives)
-    load_exports(extraction.exports(archives), warehouse, quarantine)
+    load_exports(extraction.exports(archives), warehouse, quarantine, load_seq)
 
 
-def load_unchecked(exports: Exports, warehouse: Warehouse) -> None:
-    """Load the exports as they are, with no gate and no model, for ad-hoc analysis."""
+def load_unchecked(
+    exports: Exports, warehouse: Warehouse, dimensions: Collection[str] | None = None
+) -> None:
+    """Load the fact and some or all dimensions with no gate and no model, for ad-hoc analysis."""
     rows = unscored(build_fact(with_merged_changes(exports, warehouse.fact)))
-    warehouse.store(exports, partial(warehouse.fact.overwrite, rows))
+    warehouse.store(exports, partial(warehouse.fact.overwrite, rows), dimensions)
 
 
 def load_report(load: Callable[[Warehouse], None], warehouse: Warehouse) -> DataFrame:

@@ -15,6 +15,8 @@ from parcelpace.storage.table import Table
 
 SORT_ORDER = ("customer_state", "seller_state", PURCHASED, "order_id", "seller_id")
 
+_EXPORT_MARKER = "export-load-"
+
 
 class MonthlyTable:
     """A table of deliveries that is always written in whole months.
@@ -31,16 +33,32 @@ class MonthlyTable:
         """Whether ``overwrite`` has ever run to its end."""
         return self._loaded.exists()
 
+    def export_load(self) -> int:
+        """The last load of changes that an export has been said to include; 0 at first."""
+        marker = self.table.meta.last(f"{_EXPORT_MARKER}*")
+        return int(marker.name.removeprefix(_EXPORT_MARKER)) if marker else 0
+
+    def advance_export_load(self, load_seq: int) -> int:
+        """Note that exports now include the changes up to a load, and return the highest so far."""
+        known = self.export_load()
+        if load_seq > known:
+            (self.table.meta / f"{_EXPORT_MARKER}{load_seq:019d}").write_once()
+        return max(load_seq, known)
+
     def read(self) -> DataFrame:
         """All stored rows."""
         return self.table.read()
 
-    def purchased_between(self, start: datetime, end: datetime) -> DataFrame:
+    def purchased_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """Rows purchased from ``start`` until before ``end``; only those months are opened."""
-        first, last = timeline.at(start), timeline.at(end)
-        in_months = F.col(MONTH).between(timeline.month_of(first), timeline.month_of(last))
-        in_period = (F.col(PURCHASED) >= first) & (F.col(PURCHASED) < last)
-        return self.read().where(in_months & in_period)
+        rows, month, purchased = self.read(), F.col(MONTH), F.col(PURCHASED)
+        if start is not None:
+            first = timeline.at(start)
+            rows = rows.where((month >= timeline.month_of(first)) & (purchased >= first))
+        if end is not None:
+            last = timeline.at(end)
+            rows = rows.where((month <= timeline.month_of(last)) & (purchased < last))
+        return rows
 
     def write_months(self, rows: DataFrame) -> None:
         """Replace the months that occur in ``rows`` and leave the others alone."""

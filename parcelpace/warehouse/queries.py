@@ -17,9 +17,10 @@ from parcelpace.plans.star.dimensions import (
     Dimension,
 )
 from parcelpace.plans.star.fact import build_fact
-from parcelpace.schemas import LOAD_SEQ, MONTH, ORDERS
+from parcelpace.schemas import ITEMS, LOAD_SEQ, MONTH, ORDERS
+from parcelpace.session import INPUT_BYTES_PER_PARTITION
 from parcelpace.sources.archives import open_archives
-from parcelpace.sources.exports import Exports, read_changes
+from parcelpace.sources.exports import Exports, read_changes, table_path
 from parcelpace.storage.batches import ParquetBatchWriter, export_in_batches
 from parcelpace.storage.scratch import Scratch, materialize, work_folder
 from parcelpace.warehouse.load import load_archives, load_exports, load_report, load_unchecked
@@ -127,7 +128,8 @@ def batched_fact_export(spark: SparkSession, source: str) -> DataFrame:
     fact = build_fact(Exports.open(spark, source))
     folder = Scratch(spark).folder
     open_writer = partial(ParquetBatchWriter, folder.uri(), to_arrow_schema(fact.schema))
-    export_in_batches(fact, open_writer, writers=spark.sparkContext.defaultParallelism)
+    by_size = table_path(spark, source, ITEMS.table).size() // INPUT_BYTES_PER_PARTITION
+    export_in_batches(fact, open_writer, writers=max(by_size, spark.sparkContext.defaultParallelism))
     return spark.read.schema(fact.schema).parquet(str(folder))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelpace.operators.joins import lacking_key_in
 from parcelpace.operators.latest import greatest_per_key
@@ -28,12 +29,18 @@ def _merged_changes(target: MonthlyTable) -> KeyedTable:
     """The latest change to each order, kept beside the deliveries built from it.
 
     Deliveries do not tell which load they came from, and an order without a purchase time has none.
-    Any change outranks the export, so orders that have never changed need no row here.
+    Only changes that the export does not include yet have a row here, and they outrank it.
     """
     table = target.table
     return order_versions(table.spark, str(table.path.parent), f"{table.name}_changes")
 
 
+def supersede_changes(target: MonthlyTable, load_seq: int) -> None:
+    """Forget the order changes up to a load, and ignore them from now on: the export has them."""
+    if included := target.advance_export_load(load_seq):
+        _merged_changes(target).discard(F.col(LOAD_SEQ) <= included)
+
+
 def with_merged_changes(exports: Exports, target: MonthlyTable) -> Exports:
     """The exports, with the order changes that ``target`` has taken in laid over their orders."""
     changes = _merged_changes(target)
@@ -87,7 +94,9 @@ class OrderRefresh:
 
         Only the changed orders are rebuilt. Repeating a merge, finished or not, is harmless.
         """
-        self._changes.upsert(changes)
+        if included := self._target.export_load():
+            changes = changes.where(F.col(LOAD_SEQ) > included)
+        self._changes.merge(changes)
         with Scratch(changes.sparkSession) as scratch:
             orders = scratch.materialize(self._changes.rows_for(changes).drop(LOAD_SEQ))
             rows = self._build(narrowed_to(self._exports, orders, scratch))

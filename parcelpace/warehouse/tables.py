@@ -1,24 +1,33 @@
 """The warehouse: three dimensions and the delivery fact, as tables in one folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelpace.functions.amounts import total
 from parcelpace.operators.reshaping import stacked
 from parcelpace.plans.star.dimensions import DIMENSIONS, Dimension
-from parcelpace.schemas import LOAD_SEQ, LONG, MONTH, PROBABILITY, SCORED_FACT, extended
+from parcelpace.schemas import LOAD_SEQ, LONG, PROBABILITY, SCORED_FACT, extended
 from parcelpace.session import run_together
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.keyed import KeyedTable
-from parcelpace.storage.paths import SharedPath
 from parcelpace.storage.table import Table
 from parcelpace.warehouse.history import ModelHistory
 from parcelpace.warehouse.monthly import MonthlyTable
 
+# A catalog table with this option follows its folder, whichever buckets come to exist there.
+_WITH_ALL_BUCKETS = "OPTIONS (recursiveFileLookup = true)"
+
+
+class NotAQuery(ValueError):
+    """A statement would do more than read, or is not valid SQL."""
+
 
 class Star(NamedTuple):
     """The four tables as they were when they were opened."""
@@ -29,9 +38,9 @@ class Star(NamedTuple):
     fact_deliveries: DataFrame
 
 
-def as_first_load(raw: DataFrame) -> DataFrame:
-    """Rows of a full export, which counts as load 0; changes are numbered from 1."""
-    return raw.withColumn(LOAD_SEQ, F.lit(0).cast(LONG))
+def as_load(raw: DataFrame, load_seq: int = 0) -> DataFrame:
+    """Rows of a full export that includes the changes up to a load; these are numbered from 1."""
+    return raw.withColumn(LOAD_SEQ, F.lit(load_seq).cast(LONG))
 
 
 def unscored(fact: DataFrame) -> DataFrame:
@@ -53,18 +62,15 @@ class DimensionTable:
         """The latest row of every key, with its ``load_seq``."""
         return self.table.read()
 
-    def load(self, raw: DataFrame) -> None:
-        """Load a full export. Its rows replace those of earlier exports, but not later changes."""
-        self.table.merge(self.dimension.convert(as_first_load(raw)), replace_equal_versions=True)
+    def load(self, raw: DataFrame, load_seq: int = 0) -> None:
+        """Load a full export. Its rows replace those up to ``load_seq``, but not later changes."""
+        rows = self.dimension.convert(as_load(raw, load_seq))
+        self.table.merge(rows, replace_equal_versions=True)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply numbered changes in any order, and drop superseded rows from storage."""
         self.table.merge(self.dimension.convert(changes))
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Like ``merge``, for frequent small batches: superseded rows are dropped now and then."""
-        self.table.upsert(self.dimension.convert(changes))
-
 
 class Warehouse:
     """The tables in ``folder``. Nothing is read or written until a method asks for it."""
@@ -81,16 +87,26 @@ class Warehouse:
         for stored in (*self.dimensions.values(), self.fact):
             stored.table.create()
 
-    def store(self, exports: Exports, load_fact: Callable[[], None]) -> None:
-        """Load the three dimensions while ``load_fact`` runs."""
+    def store(
+        self,
+        exports: Exports,
+        load_fact: Callable[[], None],
+        dimensions: Collection[str] | None = None,
+    ) -> None:
+        """Load the named dimensions, by default all three, while ``load_fact`` runs."""
         self.create()
-        loads = [partial(d.load, exports[d.dimension.export]) for d in self.dimensions.values()]
+        chosen = [self.dimensions[name] for name in dimensions or self.dimensions]
+        load_seq = self.fact.export_load()
+        loads = [partial(d.load, exports[d.dimension.export], load_seq) for d in chosen]
         run_together(self.spark, [*loads, load_fact])
 
-    def read(self) -> Star:
-        """Open all four tables. Their files are listed now, so later reads see the same state."""
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> Star:
+        """Open all four tables, the fact for the purchases from ``start`` until before ``end``.
+
+        Their files are listed now, so later reads see the same state.
+        """
         dimensions = {name: d.read().drop(LOAD_SEQ) for name, d in self.dimensions.items()}
-        return Star(**dimensions, fact_deliveries=self.fact.read())
+        return Star(**dimensions, fact_deliveries=self.fact.purchased_between(start, end))
 
     def declare(self) -> None:
         """Make the tables known to this session's SQL under their names."""
@@ -99,34 +115,32 @@ class Warehouse:
             rows.createOrReplaceTempView(name)
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
-        """Run a query over the current tables; ``:name`` markers take the given parameters."""
+        """Run a query over the current tables; ``:name`` markers take the given parameters.
+
+        Anything but a query is refused before it runs: only a query can stand in a FROM clause.
+        """
         self.declare()
-        return self.spark.sql(query, parameters)
+        try:
+            return self.spark.sql(f"SELECT * FROM (\n{query.strip().rstrip(';')}\n)", parameters)
+        except ParseException as error:
+            raise NotAQuery(f"only queries may run on the warehouse: {error}") from error
 
     def register(self, database: str) -> None:
-        """Enter the tables in the catalog, for BI tools. Repeat it after loads to add new months.
-
-        Such tools read plain files, so recent changes to the dimensions are folded in first.
-        """
-        self.create()
+        """Enter the tables in the catalog, for BI tools. Repeat it after loads to add new months."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         for stored in self.dimensions.values():
-            stored.table.compact()
-            stored.table.settled_path.make_folder()
-            self._register(database, stored.table, stored.table.settled_path)
+            self._register(database, stored.table.files, stored.table.schema, _WITH_ALL_BUCKETS)
         fact = self.fact.table
-        fact.recover()
-        name = self._register(database, fact, fact.path, f"PARTITIONED BY ({MONTH})")
+        name = self._register(database, fact, fact.schema, f"PARTITIONED BY ({fact.partition_by})")
         self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
 
-    def _register(
-        self, database: str, table: Table | KeyedTable, path: SharedPath, layout: str = ""
-    ) -> str:
+    def _register(self, database: str, table: Table, schema: StructType, layout: str) -> str:
+        table.recover()
         name = f"{database}.{table.name}"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema.toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) "
             f"USING parquet {layout} LOCATION :path",
-            {"name": name, "path": path.absolute()},
+            {"name": name, "path": table.path.absolute()},
         )
         self.spark.catalog.refreshTable(name)
         return name

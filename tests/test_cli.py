@@ -23,7 +23,7 @@ def test_a_failed_gate_or_missing_export_is_a_failed_run(run, worked, awkward, t
 
 
 def test_a_load_can_set_impossible_orders_aside(spark, run, worked, tmp_path):
-    assert run("load", worked, tmp_path, "--sound-only") == 0
+    assert run("load", worked, tmp_path, "--sound-only", "--load-seq", 4, "--single-line") == 0
     loaded, rejected = (
         {row.order_id for row in spark.read.parquet(str(tmp_path / table)).collect()}
         for table in ("fact_deliveries", "quarantined_orders")
@@ -40,8 +40,12 @@ def test_load_then_query_then_dashboard(spark, run, marketplace, tmp_path):
     stored = spark.read.parquet(str(answer))
     assert_matches_sql(stored, marketplace, sql_for("fact_deliveries_build"))
 
-    for _ in range(2):
-        assert run("dashboard", warehouse, tiles) == 0
+    assert run("sql", warehouse, "DROP VIEW dim_sellers") == 1
+
+    assert run("dashboard", warehouse, tiles, "--from", "2024-03-01", "--to", "2024-05-01") == 0
+    trend = spark.read.parquet(str(tiles / "monthly_delay_trend"))
+    assert {row.purchase_month for row in trend.collect()} == {202403, 202404}
+    assert run("dashboard", warehouse, tiles) == 0
     assert {path.name for path in tiles.iterdir()} == set(dashboard.HEADLINES)
     for tile in tiles.iterdir():
         assert_matches_sql(spark.read.parquet(str(tile)), marketplace, sql_for(tile.name))

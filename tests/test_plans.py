@@ -84,13 +84,20 @@ def test_the_cube_copies_orders_only_after_their_last_shuffle(spark, worked, pla
     assert "Exchange hashpartitioning(order_id" not in above_copies
 
 
-def test_few_recent_changes_do_not_shuffle_the_settled_rows(spark, tmp_path, plan_of, monkeypatch):
-    monkeypatch.setattr("parcelpace.storage.keyed.COMPACT_AT_SHARE", 100.0)
+def test_looking_up_a_key_opens_only_its_bucket(spark, tmp_path, plan_of):
     schema = schema_of({"key": TEXT, "version": INT})
     table = KeyedTable(spark, str(tmp_path), "k", schema, ["key"], "version")
-    table.merge(spark.createDataFrame([("a", 0), ("b", 0)], schema))
-    table.upsert(spark.createDataFrame([("a", 1)], schema))
-    assert "SortMergeJoin" not in plan_of(table.read())
+    table.merge(spark.createDataFrame([(key, 0) for key in "abcdefgh"], schema))
+    plan = plan_of(table.rows_for(spark.createDataFrame([("a", 1)], schema)), "formatted")
+    assert re.search(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", plan)
+
+
+def test_building_a_plan_changes_no_setting(spark, worked):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    before = session.conf.getAll
+    QUERIES["fact_deliveries_build"](session, worked)
+    assert session.conf.getAll == before
 
 
 @pytest.mark.parametrize(

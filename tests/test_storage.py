@@ -1,15 +1,14 @@
 """Scratch space, tables and keyed tables, also when a write is stopped halfway."""
 
-import itertools
 import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelpace.schemas import INT, TEXT, SchemaMismatch, schema_of
-from parcelpace.storage import keyed
-from parcelpace.storage.keyed import KeyedTable
+from parcelpace.storage.keyed import BUCKETS_SETTING, KeyedTable
 from parcelpace.storage.paths import SharedPath
 from parcelpace.storage.scratch import Scratch
 from parcelpace.storage.table import Table, write_results
@@ -99,6 +98,7 @@ class TestTable:
             (Table, "_replace", False, True),
             (Table, "_overwrite_with_nothing", False, True),
             (Table, "_replace", True, True),
+            (Table, "_apply_journal", True, True),
         ],
     )
     def test_a_stopped_rewrite_shows_all_or_nothing(
@@ -117,6 +117,7 @@ class TestTable:
 
         move_a_to_partition_2()
         assert_rows(spark.read.parquet(str(table.path)), moved)
+        assert table.meta.glob("journal*") == []
 
     def test_a_finished_rewrite_leaves_no_journal(self, table, tmp_path):
         table.rewrite(table.read().where("part = 1"))
@@ -135,33 +136,42 @@ class TestKeyedTable:
     def table(self, spark, tmp_path) -> KeyedTable:
         return KeyedTable(spark, str(tmp_path), "k", schema_of(COLUMNS), ["key"], "part")
 
-    @pytest.mark.parametrize("compact_at", [0.0, 100.0])
-    def test_order_grouping_and_replays_do_not_matter(self, table, frame, monkeypatch, compact_at):
-        monkeypatch.setattr(keyed, "COMPACT_AT_SHARE", compact_at)
-        rng = random.Random(compact_at)
+    @pytest.mark.parametrize("n_buckets", [1, 5])
+    def test_order_grouping_and_replays_do_not_matter(
+        self, table, frame, settings_for_test, n_buckets
+    ):
+        settings_for_test({BUCKETS_SETTING: str(n_buckets)})
+        rng = random.Random(n_buckets)
         keys, values = [*"abcdefgh", None], ["x", "y", None]
         rows = [(rng.choice(keys), rng.choice(values), rng.randrange(3)) for _ in range(40)]
         batches = [rows[:10], rows[10:25], rows[:10], [], rows[25:]]
-        writes = itertools.cycle([table.upsert, table.upsert, table.merge])
-        for write, batch in zip(writes, batches):
-            write(frame(*batch))
+        for batch in batches:
+            table.merge(frame(*batch))
         ranked = sorted(rows, key=lambda row: (row[2], row[1] or ""))
         latest = {row[0]: row for row in ranked if row[0] is not None}
         assert_rows(table.read(), latest.values())
         assert_rows(table.rows_for(frame(("a", None, 0), ("z", None, 0))), [latest["a"]])
 
-    def test_an_upsert_leaves_the_settled_rows_alone(self, table, frame, tmp_path):
-        table.merge(frame(*((f"key{n * 7919}", f"value{n * 104729}", 0) for n in range(2000))))
-        files = data_files(tmp_path)
-        table.upsert(frame(("key0", "new", 1)))
-        assert files.items() < data_files(tmp_path).items()
-
-    def test_a_merge_leaves_no_superseded_row_in_storage(
-        self, spark, table, frame, tmp_path, monkeypatch
+    def test_a_merge_leaves_the_files_of_other_buckets_alone(
+        self, spark, table, frame, tmp_path, settings_for_test
     ):
-        monkeypatch.setattr(keyed, "COMPACT_AT_SHARE", 100.0)
+        table.merge(frame(*((f"key{n}", "old", 0) for n in range(200))))
+        files = data_files(tmp_path)
+        settings_for_test({BUCKETS_SETTING: "3"})
+        reopened = KeyedTable(spark, str(tmp_path), "k", table.schema, ["key"], "part")
+        reopened.merge(frame(("key0", "new", 1)))
+        changed = {Path(name).parent for name, _ in files.items() ^ data_files(tmp_path).items()}
+        assert len(changed) == 1 and len(table.files.partitions()) == 8
+        assert_rows(table.read().where("key = 'key0'"), [("key0", "new", 1)])
+
+    def test_discarding_removes_only_the_rows_named(self, table, frame):
+        table.merge(frame(("a", "x", 1), ("b", None, 2), ("c", "y", 3)))
+        table.discard(F.col("value") == "x")
+        assert_rows(table.read(), [("b", None, 2), ("c", "y", 3)])
+
+    def test_a_merge_leaves_no_superseded_row_in_storage(self, spark, table, frame, tmp_path):
         table.merge(frame(("a", "first", 0), ("b", "first", 0)))
-        table.upsert(frame(("a", "second", 1)))
+        table.merge(frame(("a", "second", 1)))
         table.merge(frame(("a", "third", 2)))
         everything = spark.read.parquet(*(str(tmp_path / name) for name in data_files(tmp_path)))
         assert_rows(everything.select(*COLUMNS), [("a", "third", 2), ("b", "first", 0)])
@@ -177,17 +187,14 @@ class TestKeyedTable:
         expected = [("a", "old", 1, -1), ("a", "newer", 3, 1), ("d", None, 0, 1)]
         assert_rows(table.revisions(changes), expected)
 
-    @pytest.mark.parametrize("method", ["_replace", "_overwrite_with_nothing"])
-    def test_a_stopped_merge_stays_readable_and_repeatable(
-        self, table, frame, stop_at, monkeypatch, method
-    ):
-        monkeypatch.setattr(keyed, "COMPACT_AT_SHARE", 100.0)
-        table.merge(frame(("a", "old", 0), ("b", "old", 0)))
-        table.upsert(frame(("a", "z", 0)))
+    @pytest.mark.parametrize("after", [False, True])
+    def test_a_stopped_merge_stays_readable_and_repeatable(self, table, frame, stop_at, after):
+        table.merge(frame(("a", "z", 0), ("b", "old", 0)))
         expected = [("a", "new", 0), ("b", "old", 0)]
-        stop_at(Table, method)
+        stop_at(Table, "_replace", after=after)
         with pytest.raises(Stopped):
             table.merge(frame(("a", "new", 0)), replace_equal_versions=True)
         assert_rows(table.read(), expected)
         table.merge(frame(("a", "new", 0)), replace_equal_versions=True)
         assert_rows(table.read(), expected)
+        assert table.files.meta.glob("journal*") == []

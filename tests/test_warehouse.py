@@ -11,7 +11,9 @@ import pytest
 
 from parcelpace.catalog import sql_for
 from parcelpace.plans.quality import gate
+from parcelpace.plans.star.dimensions import SELLER_DIMENSION
 from parcelpace.plans.star.fact import build_fact
+from parcelpace.reports.dashboard import refresh_dashboard
 from parcelpace.risk.features import StateEncoding
 from parcelpace.risk.model import DelayModel
 from parcelpace.risk.scoring import train
@@ -19,12 +21,14 @@ from parcelpace.schemas import FACT, ORDERS, PROBABILITY, SELLERS, SchemaMismatc
 from parcelpace.sources.exports import Exports, MissingExport
 from parcelpace.storage.keyed import KeyedTable
 from parcelpace.storage.paths import SharedPath
+from parcelpace.storage.scratch import Scratch
 from parcelpace.storage.table import Table
+from parcelpace.streaming.warehouse import DimensionRefresh
 from parcelpace.warehouse.history import ModelHistory, order_history
 from parcelpace.warehouse.load import load_exports, load_unchecked
 from parcelpace.warehouse.monthly import SORT_ORDER, MonthlyTable
 from parcelpace.warehouse.refresh import OrderRefresh
-from parcelpace.warehouse.tables import Warehouse, unscored
+from parcelpace.warehouse.tables import NotAQuery, Warehouse, unscored
 from tests import sources
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.faults import Stopped, data_files
@@ -162,6 +166,39 @@ class TestSql:
         assert [loaded.sql(query, city=city).first()[0] for city in ("east", "west")] == [3, 2]
         assert data_files(Path(loaded.folder)) == files
 
+    @pytest.mark.parametrize(
+        "statement",
+        [
+            "INSERT INTO fact_deliveries SELECT * FROM fact_deliveries",
+            "INSERT OVERWRITE dim_sellers SELECT * FROM dim_sellers",
+            "WITH f AS (SELECT * FROM fact_deliveries) INSERT INTO fact_deliveries SELECT * FROM f",
+            "FROM fact_deliveries INSERT INTO fact_deliveries SELECT *",
+            "CREATE TABLE copy AS SELECT * FROM fact_deliveries",
+            "DROP VIEW dim_sellers",
+        ],
+    )
+    def test_anything_but_a_query_is_refused(self, loaded, statement):
+        files = data_files(Path(loaded.folder))
+        with pytest.raises(NotAQuery):
+            loaded.sql(statement)
+        assert data_files(Path(loaded.folder)) == files
+
+    def test_a_query_keeps_its_order(self, loaded):
+        query = "WITH s AS (SELECT seller_id FROM dim_sellers) SELECT * FROM s ORDER BY 1 DESC;"
+        assert [row.seller_id for row in loaded.sql(query).collect()] == ["s2", "s1"]
+
+    def test_a_streamed_change_reaches_the_files_and_the_catalog(self, spark, worked, warehouse):
+        job = DimensionRefresh(Exports.open(spark, worked), warehouse, SELLER_DIMENSION)
+        job.seed()
+        warehouse.register("streamed")
+        changes = [("s1", "1", "moved", "ZZ", 1), ("s9", "9", "new", "ZZ", 1)]
+        job.apply(spark.createDataFrame(changes, SELLERS.change_schema), 0)
+        spark.catalog.refreshTable("streamed.dim_sellers")
+        files = spark.read.parquet(f"{warehouse.folder}/dim_sellers")
+        for rows in (files, spark.table("streamed.dim_sellers")):
+            expected = [("s1", "moved"), ("s2", "west"), ("s9", "new")]
+            assert_rows(rows.select("seller_id", "seller_city"), expected)
+
     def test_catalog_tables_follow_the_stored_ones(self, spark, worked, warehouse):
         warehouse.register("operations")
         assert spark.table("operations.fact_deliveries").count() == 0
@@ -171,6 +208,15 @@ class TestSql:
             assert_rows(spark.table(f"operations.{name}").select(*rows.columns), rows.collect())
 
 
+def test_a_dashboard_covers_its_period_and_leaves_no_scratch_tables(spark, loaded, tmp_path):
+    checkpoints = Scratch(spark).folder.parent
+    before = {path.name for path in checkpoints.glob("*")}
+    refresh_dashboard(loaded, str(tmp_path), start=datetime(2024, 2, 1))
+    assert {path.name for path in checkpoints.glob("*")} == before
+    trend = spark.read.parquet(str(tmp_path / "monthly_delay_trend"))
+    assert_rows(trend, [(202402, 2, 0, 0.0)])
+
+
 def test_history_keeps_every_version(spark, tmp_path):
     versions = [(*WORKED["raw_orders"][0], 1)] * 2 + [(None,) * 8 + (2,)]
     for _ in range(2):
@@ -236,7 +282,7 @@ class TestOrderRefresh:
         self.assert_current(warehouse, source)
 
     @pytest.mark.parametrize(
-        "owner, method", [(KeyedTable, "upsert"), (MonthlyTable, "replace_orders")]
+        "owner, method", [(KeyedTable, "merge"), (MonthlyTable, "replace_orders")]
     )
     def test_a_stopped_merge_can_be_repeated(
         self, spark, source, changes, warehouse, stop_at, owner, method
@@ -249,9 +295,8 @@ class TestOrderRefresh:
         self.assert_current(warehouse, source)
 
     def test_a_stop_before_an_emptied_month_is_gone_doubles_no_order(
-        self, spark, source, changes, warehouse, stop_at, monkeypatch
+        self, spark, source, changes, warehouse, stop_at
     ):
-        monkeypatch.setattr("parcelpace.storage.keyed.COMPACT_AT_SHARE", 100.0)
         refresh = self.refresh(spark, source, warehouse)
         stop_at(Table, "_overwrite_with_nothing")
         with pytest.raises(Stopped):
@@ -265,6 +310,28 @@ class TestOrderRefresh:
         scored = warehouse.fact.read().where("predicted_delay_probability BETWEEN 0 AND 1")
         assert {row.order_id for row in scored.collect()} == {"o1", "o2", "o6", "o8"}
 
+    def test_a_later_export_supersedes_the_changes_that_it_includes(
+        self, spark, source, warehouse, tmp_path
+    ):
+        def merge(*changes: tuple) -> list[int]:
+            rows = spark.createDataFrame(changes, ORDERS.change_schema)
+            return self.refresh(spark, source, warehouse).merge(rows)
+
+        stale = (*order("o2", "c1", "shipped", "06-01T00 - - - 06-09T00"), 2)
+        newer = (*order("o1", "c1", "canceled", "01-05T00 - - - -"), 3)
+        impossible = (*order("o4", "c1", "delivered", "02-05T00 - - 02-01T00 -"), 3)
+        merge(stale, newer, impossible)
+        moved = [("s1", "1", "old", "ZZ", 2), ("s2", "2", "new", "ZZ", 3)]
+        sellers = warehouse.dimensions["dim_sellers"]
+        sellers.merge(spark.createDataFrame(moved, SELLERS.change_schema))
+
+        load_exports(exports_with(spark, tmp_path / "later"), warehouse, quarantine=True, load_seq=2)
+        assert merge(stale) == []
+        statuses = dict(warehouse.fact.read().select("order_id", "order_status").collect())
+        assert (statuses["o1"], statuses["o2"], "o4" in statuses) == ("canceled", "delivered", False)
+        assert warehouse.fact.table.partitions() == {202401, 202402}
+        assert_rows(sellers.read().select("seller_id", "seller_city"), [("s1", "east"), ("s2", "new")])
+
     def test_merges_follow_a_load_and_outlast_the_next(self, spark, source, changes, warehouse):
         exports, folder = Exports.open(spark, source), Path(str(warehouse.fact.table.path))
         load_exports(exports, warehouse)
