@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -161,12 +162,10 @@ def score_documents(
             .groupBy("row")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
         )
-        model = context.broadcast(
-            train_model(encoded.where(~F.col("held_out")).select("ids"), end_id, settings)
-        )
+        model = train_model(encoded.where(~F.col("held_out")).select("ids"), end_id, settings)
         scores = stored(
             encoded.select("row", "ids").mapInArrow(
-                lambda rows: _score(rows, model.value), "row long, n_subwords long, score double"
+                lambda rows: _score(rows, model), "row long, n_subwords long, score double"
             ),
             scratch,
         )
@@ -188,7 +187,7 @@ def score_documents(
 
 def train_model(texts: DataFrame, end_id: int, settings: ModelSettings) -> LanguageModel:
     """Fit the model to a column ``ids`` of 16-bit subword ids, each text closed by ``end_id``."""
-    context, n_symbols = texts.sparkSession.sparkContext, settings.n_symbols
+    n_symbols = settings.n_symbols
     id_counts = _dense(_summed(texts, _count_ids), end_id + 1) + 0.1
     symbol_of = np.minimum(np.argsort(np.argsort(-id_counts, kind="stable")), n_symbols - 1)
     symbol_of = symbol_of.astype(np.int32)
@@ -218,10 +217,9 @@ def train_model(texts: DataFrame, end_id: int, settings: ModelSettings) -> Langu
         ),
     )
     for number in range(settings.passes):
-        shared = context.broadcast(replace(model, log_symbol_in_class=np.empty(0)))
-        copies = texts.mapInArrow(
-            lambda rows: _train_copy(rows, shared.value, number), "key long, n double"
-        )
+        network = replace(model, log_symbol_in_class=np.empty(0))
+        train = partial(_train_copy, model=network, number=number)
+        copies = texts.mapInArrow(train, "key long, n double")
         size = len(attention.flatten(model.weights))
         sums = _dense(copies.groupBy("key").agg(F.sum("n").alias("n")), size + 1)
         if sums[-1]:
