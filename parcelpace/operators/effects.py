@@ -51,10 +51,11 @@ def _effects_of_few(cells: DataFrame, penalty: float) -> DataFrame:
     places = spark.createDataFrame(pa.table({"few": members, "place": np.arange(len(members))}))
     with Scratch(spark) as scratch:
         # Each list has at most one cell per unknown.
+        own_cells = F.collect_list(F.struct("place", "n")).alias("cells")
         listed = scratch.materialize(
             skew_join(cells, places, "few")
             .groupBy("many")
-            .agg(F.collect_list(F.struct("place", "n")).alias("cells"), F.sum("excess").alias("excess"))
+            .agg(own_cells, F.sum("excess").alias("excess"))
             .drop("many")
         )
         effects = _conjugate_gradients(

@@ -189,7 +189,7 @@ def report_problems(manifest_rows: DataFrame, folder: str) -> DataFrame:
     )
     stored = write_results(problems.sparkSession, folder, {PROBLEMS: problems})[PROBLEMS]
     if n_problems := stored.count():
-        log.warning("%d archives are unreadable or lack a file: %s/%s", n_problems, folder, PROBLEMS)
+        log.warning("%d archives are unreadable or incomplete: %s/%s", n_problems, folder, PROBLEMS)
     return stored
 
 

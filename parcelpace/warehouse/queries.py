@@ -129,7 +129,8 @@ def batched_fact_export(spark: SparkSession, source: str) -> DataFrame:
     folder = Scratch(spark).folder
     open_writer = partial(ParquetBatchWriter, folder.uri(), to_arrow_schema(fact.schema))
     by_size = table_path(spark, source, ITEMS.table).size() // INPUT_BYTES_PER_PARTITION
-    export_in_batches(fact, open_writer, writers=max(by_size, spark.sparkContext.defaultParallelism))
+    writers = max(by_size, spark.sparkContext.defaultParallelism)
+    export_in_batches(fact, open_writer, writers=writers)
     return spark.read.schema(fact.schema).parquet(str(folder))
 
 

@@ -126,7 +126,7 @@ class Warehouse:
             raise NotAQuery(f"only queries may run on the warehouse: {error}") from error
 
     def register(self, database: str) -> None:
-        """Enter the tables in the catalog, for BI tools. Repeat it after loads to add new months."""
+        """Enter the tables in the catalog, for BI tools. Repeat it to add new months."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
         for stored in self.dimensions.values():
             self._register(database, stored.table.files, stored.table.schema, _WITH_ALL_BUCKETS)

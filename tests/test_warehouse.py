@@ -325,12 +325,15 @@ class TestOrderRefresh:
         sellers = warehouse.dimensions["dim_sellers"]
         sellers.merge(spark.createDataFrame(moved, SELLERS.change_schema))
 
-        load_exports(exports_with(spark, tmp_path / "later"), warehouse, quarantine=True, load_seq=2)
+        later = exports_with(spark, tmp_path / "later")
+        load_exports(later, warehouse, quarantine=True, load_seq=2)
         assert merge(stale) == []
         statuses = dict(warehouse.fact.read().select("order_id", "order_status").collect())
-        assert (statuses["o1"], statuses["o2"], "o4" in statuses) == ("canceled", "delivered", False)
+        assert (statuses["o1"], statuses["o2"]) == ("canceled", "delivered")
+        assert "o4" not in statuses
         assert warehouse.fact.table.partitions() == {202401, 202402}
-        assert_rows(sellers.read().select("seller_id", "seller_city"), [("s1", "east"), ("s2", "new")])
+        cities = sellers.read().select("seller_id", "seller_city")
+        assert_rows(cities, [("s1", "east"), ("s2", "new")])
 
     def test_merges_follow_a_load_and_outlast_the_next(self, spark, source, changes, warehouse):
         exports, folder = Exports.open(spark, source), Path(str(warehouse.fact.table.path))
