@@ -125,7 +125,7 @@ def gradients(
 def descend(
     weights: Weights, batches: Iterable[tuple[np.ndarray, ...]], rate: float
 ) -> tuple[np.ndarray, int]:
-    """Take one Adam step per batch of inputs, targets and mask; return the weights and the steps."""
+    """Take one Adam step per batch of inputs, targets and mask; return weights and steps."""
     vector, step = flatten(weights), 0
     current = shaped_like(vector, weights)
     mean, square = np.zeros_like(vector), np.zeros_like(vector)

@@ -4,7 +4,7 @@ The model predicts subword ids. A softmax over the whole vocabulary would cost f
 attention itself, so the output is factored: the network predicts the next id's frequency class
 from its context window, and counts over all training documents give the id within the class, given
 the previous one. Each task trains a copy of the network on its own documents, and the copies are
-averaged after each pass. Windows overlap, and each scores only the tokens that are new in it.
+averaged after each phase. Windows overlap, and each scores only the tokens that are new in it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain, cycle, islice
 
 import numpy as np
 import pandas as pd
@@ -45,8 +46,7 @@ _ENCODED = (
     "rare_words array<long>, ids binary"
 )
 _ID = "<u2"
-_WINDOWS_PER_BATCH = 64
-_WINDOWS_PER_STEP = 32
+_WINDOWS_PER_BATCH = 256
 _BACKOFF_TOKENS = 4.0
 
 
@@ -54,19 +54,18 @@ _BACKOFF_TOKENS = 4.0
 class ModelSettings:
     """The size of the model and how long it trains.
 
-    Counts cover every token of every training document. In each of the ``passes``, the gradient
-    steps take ``window_share`` of the windows of every training document, rounded at random, and a
-    task with few windows goes over them until it has made ``min_steps``.
+    Counts and gradient steps both cover every token of every training document. The windows are
+    dealt over ``phases``, after each of which the tasks' weights are averaged. A task with few
+    windows goes over them again until it has made ``min_steps``.
     """
 
-    context: int = 32
-    stride: int = 24
-    width: int = 16
+    context: int = 20
+    stride: int = 16
+    width: int = 12
     n_symbols: int = 2048
-    n_classes: int = 48
-    passes: int = 2
-    window_share: float = 1 / 32
-    min_steps: int = 150
+    n_classes: int = 32
+    phases: int = 2
+    min_steps: int = 60
     learning_rate: float = 0.01
     seed: int = 0
 
@@ -150,12 +149,8 @@ def score_documents(
         n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         is_frequent = F.col("n") > n_words // max_broadcast_words
         shared = context.broadcast((definition, counts.where(is_frequent).toArrow()))
-        encoded = stored(
-            texts.mapInArrow(lambda rows: _encode(rows, *shared.value, end_id), _ENCODED).withColumn(
-                "row", F.monotonically_increasing_id()
-            ),
-            scratch,
-        )
+        encoded = texts.mapInArrow(lambda rows: _encode(rows, *shared.value, end_id), _ENCODED)
+        encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), scratch)
         rare = (
             encoded.select("row", F.explode("rare_words").alias("key"))
             .join(counts.where(~is_frequent), "key")
@@ -172,12 +167,13 @@ def score_documents(
         n_train = n_words + n_ends
         denominator = n_train + n_distinct + bool(n_ends) + 1
         logs = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0)) + math.log10(n_ends + 1)
+        n_known = F.col("n_known") + F.coalesce("n_rare", F.lit(0)) + min(n_ends, 1)
         return stored(
             encoded.join(scores, "row")
             .join(rare, "row", "left")
             .select(
                 *("doc_id", "held_out", "n_tokens"),
-                (F.col("n_known") + F.coalesce("n_rare", F.lit(0)) + min(n_ends, 1)).alias("n_known"),
+                n_known.alias("n_known"),
                 F.lit(n_train).cast("long").alias("train_tokens"),
                 (logs - F.col("n_tokens") * math.log10(denominator)).alias("base_score"),
                 *("score", "n_subwords"),
@@ -216,7 +212,7 @@ def train_model(texts: DataFrame, end_id: int, settings: ModelSettings) -> Langu
             settings.seed,
         ),
     )
-    for number in range(settings.passes):
+    for number in range(settings.phases):
         network = replace(model, log_symbol_in_class=np.empty(0))
         train = partial(_train_copy, model=network, number=number)
         copies = texts.mapInArrow(train, "key long, n double")
@@ -295,30 +291,34 @@ def _encode(
 def _train_copy(
     batches: Iterator[pa.RecordBatch], model: LanguageModel, number: int
 ) -> Iterator[pa.RecordBatch]:
-    """The task's weights times its number of windows, and last that number."""
+    """The task's weights after one phase times its number of steps, and last that number."""
     settings = model.settings
     random = np.random.default_rng([settings.seed, number])
-    drawn = []
-    for chunk in chunks(batches, "ids"):
+
+    def steps(chunk: pa.RecordBatch) -> list[tuple[np.ndarray, ...]]:
         windows, counted, _ = model.windows(*unpack(chunk["ids"], _ID))
-        every = round(1 / settings.window_share)
-        chosen = slice(random.integers(min(every, len(windows))), None, every)
-        drawn.append((windows[chosen].copy(), counted[chosen].copy()))
-    if not drawn:
-        return
-    windows, counted = (np.concatenate(parts) for parts in zip(*drawn))
-    n_steps = max(settings.min_steps, -(-len(windows) // _WINDOWS_PER_STEP))
-    order = np.resize(random.permutation(len(windows)), (n_steps, _WINDOWS_PER_STEP))
-    steps = (
-        (windows[rows, :-1], model.class_of[windows[rows, -settings.stride :]], counted[rows])
-        for rows in order
-    )
-    vector, _ = attention.descend(model.weights, steps, settings.learning_rate / (1 + number))
-    yield _nonzero(np.append(vector, 1.0) * len(windows))
+        own = random.permutation(np.arange(number, len(windows), settings.phases))
+        targets = model.class_of[windows[:, -settings.stride :]]
+        parts = (own[i : i + _WINDOWS_PER_BATCH] for i in range(0, len(own), _WINDOWS_PER_BATCH))
+        return [(windows[rows, :-1], targets[rows], counted[rows]) for rows in parts]
+
+    def all_steps() -> Iterator[tuple[np.ndarray, ...]]:
+        first = []
+        for step in chain.from_iterable(map(steps, chunks(batches, "ids"))):
+            if len(first) < settings.min_steps:
+                first.append(step)
+            yield step
+        yield from islice(cycle(first), settings.min_steps - len(first))
+
+    rate = settings.learning_rate / (1 + number)
+    vector, n_steps = attention.descend(model.weights, all_steps(), rate)
+    yield _nonzero(np.append(vector, 1.0) * n_steps)
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "ids"):
         ids, offsets = unpack(chunk["ids"], _ID)
         scores = model.log10_probabilities(ids, offsets)
-        yield pa.record_batch({"row": chunk["row"], "n_subwords": np.diff(offsets), "score": scores})
+        yield pa.record_batch(
+            {"row": chunk["row"], "n_subwords": np.diff(offsets), "score": scores}
+        )

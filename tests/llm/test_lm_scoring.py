@@ -13,7 +13,7 @@ from parcelpace.llm.corpus_queries import lm_scoring
 from parcelpace.llm.lm_scoring import ModelSettings, score_documents, train_model
 from tests.llm.corpora import frame, prose, with_odd_rows, words_of
 
-SMALL = ModelSettings(context=8, stride=4, n_symbols=8, n_classes=8, window_share=1, min_steps=600)
+SMALL = ModelSettings(context=8, stride=4, n_symbols=8, n_classes=8, min_steps=600)
 
 
 @pytest.fixture
