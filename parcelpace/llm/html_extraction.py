@@ -55,9 +55,8 @@ def extract_main_text(
         F.coalesce("html", F.lit("")).alias("html"),
     )
     entry = F.struct("path", "presentation", "content", "n_layouts")
-    sites = stored(
-        site_style_trees(pages, min_support).groupBy("host").agg(F.collect_list(entry).alias("site"))
-    )
+    trees = site_style_trees(pages, min_support)
+    sites = stored(trees.groupBy("host").agg(F.collect_list(entry).alias("site")))
     return pages.join(sites, "host", "left").mapInArrow(
         lambda rows: _extract(rows, min_importance), _EXTRACTED
     )
@@ -145,7 +144,8 @@ def _extract(batches: Iterator[pa.RecordBatch], min_importance: float) -> Iterat
             if host not in sites:
                 nodes = map(dict.values, chunk["site"][row].as_py() or ())
                 sites[host] = {path % 2**64: tuple(node) for path, *node in nodes}
-            texts.append(main_text(parse_page(chunk["html"][row].as_py()), sites[host], min_importance))
+            page = parse_page(chunk["html"][row].as_py())
+            texts.append(main_text(page, sites[host], min_importance))
         yield pa.record_batch(
             {
                 "page_id": chunk["page_id"],

@@ -143,7 +143,8 @@ class _Reader:
         self.end_block()
         elements = self.page.elements
         if tag not in _WITHIN_PARAGRAPH:
-            while (current := elements[self._stack[-1][1]].tag) == "p" or current in _CLOSES.get(tag, ()):
+            ended = {"p", *_CLOSES.get(tag, ())}
+            while (current := elements[self._stack[-1][1]].tag) in ended:
                 self.close(current)
         _, parent, shown = self._stack[-1]
         names, furniture = _style(tag, attributes)

@@ -119,16 +119,16 @@ def scan_licenses(
     """Per input row: ``doc_id``, ``n_words`` and the ``spans`` that match a template, in order.
 
     Words are runs of anything but ASCII punctuation and white space, with A-Z in lower case. A span
-    has word positions ``start`` and ``end`` (exclusive), the ``label`` and index of its ``template``
-    and a ``score``, the share of the template's words that it holds in order. An inexact copy may
-    gain or lose up to ``max_shift`` words at a time. Overlapping spans are all reported.
+    has word positions ``start`` and ``end`` (exclusive), the ``label`` and index of its
+    ``template`` and a ``score``, the share of the template's words that it holds in order. An
+    inexact copy may gain or lose up to ``max_shift`` words at a time. Overlaps are all reported.
 
     A null or empty text has no words and no spans. Repeated rows and null ids are scanned like any
     other. Other columns are ignored, texts are scanned whole, and an empty table gives no rows.
     """
     words = _split(pa.array([template.text for template in templates], pa.string()))
     if len(words) > MAX_TEMPLATE_WORDS or (words.counts < GRAM_WORDS).any():
-        raise ValueError(f"templates need {GRAM_WORDS} words each, {MAX_TEMPLATE_WORDS} at most in all")
+        raise ValueError(f"templates need {GRAM_WORDS} words each, {MAX_TEMPLATE_WORDS} at most")
     texts = keyed_texts(documents)
     hits = (
         texts.mapInArrow(_document_grams, "doc_id long, version long, grams array<long>")
@@ -180,7 +180,9 @@ def _merged_diagonals(hits: DataFrame, max_shift: int) -> DataFrame:
     """Per document, the bands of neighbouring diagonals that have enough votes."""
     pair = [*ROW_KEY, "template", "exact", "min_votes"]
     diagonals = hits.groupBy(*pair, (F.col("position") - F.col("place")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("position").alias("first"), F.max("position").alias("last")
+        F.count("*").alias("votes"),
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
     )
     in_order = Window.partitionBy(*pair).orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(in_order)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelpace.llm.frames import keyed_texts, stored
@@ -124,7 +124,7 @@ def reduce_by_dominance(counts: np.ndarray) -> tuple[list[tuple[list[int], int]]
 
 
 def _dominating_set(length: int, counts: np.ndarray) -> list[int] | None:
-    """The set with this piece that is at least as good as every other feasible one, if it is small."""
+    """A set of up to three, with this piece, that is as good as every other feasible one."""
     room = len(counts) - 1 - length
     available = counts[: room + 1] - (np.arange(room + 1) == length)
     others = np.repeat(np.arange(room + 1), np.minimum(available, 3))
@@ -135,7 +135,8 @@ def _dominating_set(length: int, counts: np.ndarray) -> list[int] | None:
         return [length, largest]
     if len(others) > 2 and others[:3].sum() <= room:
         return None
-    partners = np.minimum(np.searchsorted(others, room - others, "right"), np.arange(len(others))) - 1
+    n_fitting = np.searchsorted(others, room - others, "right")
+    partners = np.minimum(n_fitting, np.arange(len(others))) - 1
     if (others + others[partners])[partners >= 0].max(initial=0) <= largest:
         return [length, largest]
     if partners[-1] >= 0:
@@ -164,7 +165,7 @@ def _best_fit(counts: np.ndarray, first_sequence: int) -> list[Placement]:
     return placements
 
 
-def _plan_table(spark, placements: list[Placement]) -> DataFrame:
+def _plan_table(spark: SparkSession, placements: list[Placement]) -> DataFrame:
     """The placements, each with the rank of the first piece of its length that it takes."""
     taken, rows = Counter(), []
     for placement in placements:
@@ -176,7 +177,7 @@ def _plan_table(spark, placements: list[Placement]) -> DataFrame:
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, in lanes so that a common length spans many tasks."""
+    """Number the pieces of each length from 0, in lanes that spread a common one over tasks."""
     n_lanes = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = pieces.withColumn("lane", F.pmod(F.xxhash64("row"), F.lit(n_lanes)))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))

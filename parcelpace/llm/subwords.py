@@ -74,7 +74,8 @@ class SubwordEncoder:
         entries = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().astype(np.int64)
         new = np.flatnonzero(entries < 0)
         plain = pc.match_substring_regex(distinct.take(new), r"^\pL+$").to_numpy(False)
-        for chosen, encode in ((new[plain], self._encode_together), (new[~plain], self._encode_each)):
+        ways = (new[plain], self._encode_together), (new[~plain], self._encode_each)
+        for chosen, encode in ways:
             words = distinct.take(chosen)
             ids, lengths = encode(words.to_pylist())
             entries[chosen] = len(self._words) + np.arange(len(chosen))
@@ -100,4 +101,5 @@ class SubwordEncoder:
                 texts[i : i + _WORDS_PER_CALL], add_special_tokens=False
             )
         ]
-        return np.fromiter(chain.from_iterable(lists), "<u4"), np.fromiter(map(len, lists), np.int64)
+        lengths = np.fromiter(map(len, lists), np.int64)
+        return np.fromiter(chain.from_iterable(lists), "<u4"), lengths

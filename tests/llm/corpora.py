@@ -26,7 +26,7 @@ ODD_TEXTS = [
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
     """Invented words, with the skewed frequencies of real text."""
-    rng = random.Random(seed)
+    rng = random.Random(str(seed))
     return " ".join(f"w{int(vocabulary ** rng.random())}" for _ in range(n_words))
 
 
@@ -52,7 +52,7 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str = DOCUMENT) -> Dat
 
 def same_rows(actual, expected) -> bool:
     """Whether two collections hold the same rows, as often each."""
-    return sorted(repr(tuple(row)) for row in actual) == sorted(repr(tuple(row)) for row in expected)
+    return sorted(map(repr, map(tuple, actual))) == sorted(map(repr, map(tuple, expected)))
 
 
 def words_of(text: str | None, fold: bool = False) -> list[str]:

@@ -25,11 +25,11 @@ MENU = "<ul><li><a href='/?a>b'>Home</a><li><a href=/x>About us</a></ul>"
         ("<title>no</title><p>yes</p></div></b><p hidden>no</p><p class='cut", "yes"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<nav>{MENU}</nav><article><h1>T</h1><p>{BODY}</article><footer>f</footer>", f"T {BODY}"),
-        (f"<article><p>{BODY}<div class='ad-slot'>buy</div><form>q</form>end</article>", f"{BODY} end"),
+        (f"<article><p>{BODY}<div class='ad-slot'>buy</div><form>q</form>end", f"{BODY} end"),
         (f"<article><header><h1>T</h1></header>{BODY}</article><header>site</header>", f"T {BODY}"),
-        (f"<div><h1>T</h1><p>short</div><div id=comments><article>{BODY}</article></div>", "T short"),
+        (f"<div><h1>T</h1><p>short</div><div id=comments><article>{BODY}", "T short"),
         (f"<form><div class=has-sidebar><h1>T</h1><p>{BODY}</div></form>", f"T {BODY}"),
-        (f"<div>{MENU}</div><h1>T</h1><div><p>{BODY}<ul><li>x<li>y</ul></div><div>z</div>", f"T {BODY} x y"),
+        (f"{MENU}<h1>T</h1><div><p>{BODY}<ul><li>x<li>y</ul></div><div>z</div>", f"T {BODY} x y"),
         (f"<table><tr><td>{MENU}<td><p>{BODY}<p>more<td>side</table>", f"{BODY} more"),
     ],
     ids=lambda value: value[:20],

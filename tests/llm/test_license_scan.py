@@ -8,7 +8,11 @@ from parcelpace.llm.corpus_queries import license_scan
 from parcelpace.llm.license_scan import TEMPLATES, Template, scan_licenses
 from tests.llm.corpora import DOCUMENT, frame, prose, runs, same_rows, with_odd_rows
 
-PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def core_places(doc_id: int | None, text: str | None, *_) -> tuple:
@@ -21,23 +25,25 @@ def core_places(doc_id: int | None, text: str | None, *_) -> tuple:
         if " ".join(run) == phrase
     ]
     starts, labels = [start for start, _ in found], ",".join(sorted({label for _, label in found}))
-    return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(found), first, last, labels
 
 
 def test_the_query_counts_every_place_of_the_core_phrases(spark, tmp_path, corpus_rows):
     texts = ["under the MIT", "cc by nc CC-BY-NC\ncc_by_nc", "under the mit x the mit license"]
-    texts += ["cc by", "nc", "Apache License, Version 20", "écc by nc", f"{prose(0, 90_000)} cc by nc"]
+    texts += ["cc by", "nc", "Apache License, Version 20", "écc by nc"]
+    texts += [f"{prose(0, 90_000)} cc by nc"]
     rows = with_odd_rows([*texts, *(text for _, text, _ in corpus_rows)])
     spark.createDataFrame(rows, DOCUMENT).write.parquet(str(tmp_path / "documents.parquet"))
     scanned = license_scan(spark, str(tmp_path)).collect()
     assert same_rows([row[:6] for row in scanned], [core_places(*row) for row in rows])
-    assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) for row in scanned)
+    assert all(set(r.base_labels.split(",")) <= {"", *r.labels.split(",")} for r in scanned)
     assert {row.score for row in scanned} == {0.0, 1.0}
 
 
 def test_an_edited_notice_is_found_over_neighbouring_diagonals(spark):
     notice = next(t.text for t in TEMPLATES if t.label == "bsd")
-    changed = notice.replace("binary forms", "binary or other forms").replace("the following", "these")
+    changed = notice.replace("binary", "binary or other").replace("the following", "these")
     rows = [(1, f"one two {changed}", None), (2, " ".join(notice.split()[:9]), None)]
     spans = {row.doc_id: row.spans for row in scan_licenses(frame(spark, rows)).collect()}
     assert [(s.start, s.end, s.label, round(s.score, 2)) for s in spans[1]] == [(2, 24, "bsd", 0.9)]

@@ -76,7 +76,8 @@ def test_a_plan_stays_small_for_billions_of_pieces():
 
 
 def test_sequences_give_back_the_ids_of_every_row(spark):
-    rows = with_odd_rows(["a " * 63, "a " * 64, prose(0, 20_000), *(prose(n, n) for n in range(50))])
+    texts = ["a " * 63, "a " * 64, prose(0, 20_000), *(prose(n, n) for n in range(50))]
+    rows = with_odd_rows(texts)
     tokenizer = Tokenizer.from_str(read_tokenizer())
     expected = []
     for doc_id, text, _ in rows:

@@ -49,11 +49,21 @@ def test_each_stage_removes_its_own_cases(spark, folder):
     assert {row.doc_id for row in pieces} == {0, 2, 4, 7} and len(pieces) > 4
 
 
-@pytest.mark.parametrize("name, n_rows", [("quality_rules", 5), ("line_dedup", 14), ("minhash_dedup", 13), ("benchmark_decontamination", 14)])
-def test_each_filter_takes_odd_rows(spark, folder, name, n_rows):
-    docs = frame(spark, with_odd_rows([prose(0, 60), prose(1, 60)]))
-    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder).collect()
-    assert len([row for row in kept if name != "quality_rules" or row.text not in ODD_TEXTS]) == n_rows
+@pytest.mark.parametrize(
+    "stage, n_left",
+    [
+        (corpus_pipeline.apply_quality_rules, 5),
+        (corpus_pipeline.drop_repeated_lines, 14),
+        (corpus_pipeline.drop_near_duplicates, 13),
+        (corpus_pipeline.drop_contaminated, 14),
+    ],
+)
+def test_each_filter_takes_odd_rows(spark, folder, stage, n_left):
+    rows = with_odd_rows([prose(0, 60), prose(1, 60)])
+    kept = stage(spark, frame(spark, rows), folder).collect()
+    if stage is corpus_pipeline.apply_quality_rules:
+        kept = [row for row in kept if row.text not in ODD_TEXTS[-2:]]
+    assert len(rows) == 14 and len(kept) == n_left
 
 
 def test_an_empty_table_passes_through(spark, folder):

@@ -41,7 +41,8 @@ def test_a_bad_host_is_blocked_but_a_small_unlucky_one_is_not(spark):
         for n in range(size)
     ]
     judged = judge_documents(frame(spark, rows)).groupBy("source")
-    hosts = {r[0]: r[1:] for r in judged.agg(F.count_if("kept"), F.max("host_failure_rate")).collect()}
+    totals = judged.agg(F.count_if("kept"), F.max("host_failure_rate")).collect()
+    hosts = {row[0]: row[1:] for row in totals}
     assert {host: kept for host, (kept, _) in hosts.items()} == {
         host: 0 if host == "farm" else size - failures for host, (size, failures) in sizes.items()
     }

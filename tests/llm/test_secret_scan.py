@@ -22,12 +22,13 @@ TEXTS = [
     "en ghp_" + "a1Z" * 12 + " https://user:hunter22@example.com",
     prose(0, 90_000) + " passwd=" + "z" * 12,
 ]
+ASSIGNMENT = r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Z0-9+/_.=-]+)"
 CORE = [
-    ("assign", r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)", 2, 12),
+    ("assign", ASSIGNMENT, 2, 12),
     ("access", "AKIA[A-Z0-9]+", 0, 18),
     ("hex", "[0-9a-f]+", 0, 16),
 ]
-PATTERNS = ["abc", "a(bc|cb)+a", "(?i)ab?c[ab]a", "(abc)?b", "ab*cab|ccc", r"\bab(?!c)a.cc", "[^a]bca{2}"]
+PATTERNS = r"abc a(bc|cb)+a (?i)ab?c[ab]a (abc)?b ab*cab|ccc \bab(?!c)a.cc [^a]bca{2}".split()
 
 
 def spans_of(text: str | None, rules) -> list[tuple]:
@@ -62,7 +63,8 @@ def test_only_rules_without_mandatory_trigrams_scan_everything():
 def test_the_index_loses_no_match(spark, whole_index):
     rows = with_odd_rows(TEXTS)
     documents = frame(spark, rows)
-    scanned = scan_secrets(documents, index=build_index(documents) if whole_index else None).collect()
+    index = build_index(documents) if whole_index else None
+    scanned = scan_secrets(documents, index=index).collect()
     actual = [(row.doc_id, [tuple(span) for span in row.spans]) for row in scanned]
     assert same_rows(actual, [(doc_id, spans_of(text, RULES)) for doc_id, text, _ in rows])
     first = next(row.redacted for row in scanned if row.doc_id == 0)
