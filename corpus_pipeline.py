@@ -5,6 +5,8 @@ were given, whatever their names. Repeated rows share the fate of their first, e
 near-duplicate stage keeps only one of them. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,10 @@ from parcelpace.llm.decontamination import find_contamination
 from parcelpace.llm.frames import stored
 from parcelpace.llm.line_dedup import remove_repeated_lines
 from parcelpace.llm.near_dedup import MinHash, near_duplicates
-from parcelpace.llm.packing import pack_documents
+from parcelpace.llm.packing import assemble_sequences, pack_documents
 from parcelpace.llm.quality_rules import judge_documents
+from parcelpace.session import size_shuffles, start_session
+from parcelpace.storage.paths import SharedPath
 
 _OWN_COLUMNS = ("doc_id", "text", "source", "n_chars")
 
@@ -90,3 +94,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write the packed sequences to a new folder."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token sequences")
+    arguments = parser.parse_args()
+    spark = start_session("parcelpace corpus")
+    size_shuffles(spark, (SharedPath(spark, arguments.corpus) / "documents.parquet").size())
+    assemble_sequences(run(spark, arguments.corpus)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
