@@ -4,7 +4,8 @@ Each shingle is hashed once and falls into one bin of the signature; empty bins
 ones by optimal densification (Shrivastava, 2017). Documents that agree on a band share a bucket.
 A bucket's members are compared with a centre, not with each other, and links are confirmed on the
 full shingle sets. A bucket that still spans several components gets further centres until every
-link in it is accounted for.
+link in it is accounted for. A parity map of each set rules out most of these further edges before
+any set is moved: two maps cannot differ in more bits than the sets differ in shingles.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,9 @@ from parcelpace.llm.frames import ROW_KEY, attach, keyed_texts, stored
 from parcelpace.llm.words import Words, chunks, list_array, mix, offsets_of, window_hashes
 from parcelpace.storage.scratch import Scratch
 
-_MORE_CENTRES = 8
+_MORE_CENTRES = 64
+_PARITY_WORDS = 16
+_SETS = "node long, shingles array<long>, parity array<long>"
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ def near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> Data
         )
         roots = _link(nodes, texts, settings, scratch)
         rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+        names = stored(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), scratch)
         classes = rooted.join(names, "root").select("fingerprint", "component_id")
         component = F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id"))
         results = stored(
@@ -127,12 +130,23 @@ def _sketch(batches: Iterator[pa.RecordBatch], settings: MinHash) -> Iterator[pa
         )
 
 
+def _parity_map(shingles: np.ndarray) -> np.ndarray:
+    n_bits = 64 * _PARITY_WORDS
+    counts = np.bincount((shingles % np.uint64(n_bits)).view(np.int64), minlength=n_bits)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         sets = list(shingle_sets(chunk["text"], width))
         offsets = offsets_of(np.array([len(own) for own in sets]))
-        shingles = list_array(np.concatenate(sets).view(np.int64), offsets)
-        yield pa.record_batch({"node": chunk["node"], "shingles": shingles})
+        yield pa.record_batch(
+            {
+                "node": chunk["node"],
+                "shingles": list_array(np.concatenate(sets).view(np.int64), offsets),
+                "parity": pa.array(map(_parity_map, sets), pa.list_(pa.int64())),
+            }
+        )
 
 
 def _link(nodes: DataFrame, texts: DataFrame, settings: MinHash, scratch: Scratch) -> DataFrame:
@@ -143,17 +157,14 @@ def _link(nodes: DataFrame, texts: DataFrame, settings: MinHash, scratch: Scratc
         .agg(F.min("node").alias("least"), F.max("node").alias("largest"))
         .where(F.col("least") < F.col("largest"))
     )
-    members = stored(
-        members.join(shared.drop("least"), "bucket").withColumn("root", F.col("node")), scratch
-    )
+    members = stored(members.join(stored(shared.drop("least"), scratch), "bucket"), scratch)
     sets = stored(
         texts.join(nodes.join(members, "node", "left_semi").select(*ROW_KEY, "node"), ROW_KEY)
         .dropDuplicates(["node"])
-        .mapInArrow(
-            lambda rows: _full_sets(rows, settings.shingle_words), "node long, shingles array<long>"
-        ),
+        .mapInArrow(lambda rows: _full_sets(rows, settings.shingle_words), _SETS),
         scratch,
     )
+    members = members.withColumn("root", F.col("node"))
     roots = nodes.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("root"))
     n_centres = 1
     while not members.isEmpty():
@@ -172,13 +183,20 @@ def _link(nodes: DataFrame, texts: DataFrame, settings: MinHash, scratch: Scratc
 
 def _confirmed(centres: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The star edges between different components whose full sets are similar enough."""
+    maps, sets = sets.select("node", "parity"), sets.select("node", "shingles")
     sizes = F.col("centre.n_shingles"), F.col("member.n_shingles")
     ends = F.col("centre.node"), F.col("member.node")
+    differing = sum(
+        F.bit_count(F.col("centre.parity")[n].bitwiseXOR(F.col("member.parity")[n]))
+        for n in range(_PARITY_WORDS)
+    )
     edges = (
-        centres.alias("centre")
-        .join(members.alias("member"), "bucket")
+        centres.join(maps, "node")
+        .alias("centre")
+        .join(members.join(maps, "node").alias("member"), "bucket")
         .where(F.col("centre.root") != F.col("member.root"))
         .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+        .where((100 + percent) * differing <= (100 - percent) * sum(sizes))
         .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .distinct()
     )
@@ -207,4 +225,4 @@ def _in_divided_buckets(members: DataFrame, roots: DataFrame, scratch: Scratch)
         .agg(F.count("*").alias("n"), F.max(F.struct("count", "root"))["root"].alias("largest"))
         .where(F.col("n") > 1)
     )
-    return stored(members.join(divided.drop("n"), "bucket"), scratch)
+    return stored(members.join(stored(divided.drop("n"), scratch), "bucket"), scratch)
