@@ -38,7 +38,9 @@ from parcelpace.storage.scratch import Scratch
 
 _PREFIX_WORDS = (1, 2, 4, 8, 16)
 _SUFFIXES = "doc_id long, version long, start int, n_windows int, lead int, head long"
-_PASSAGES = "doc_id long, version long, start int, n_windows int, prefixes array<long>, words binary"
+_PASSAGES = (
+    "doc_id long, version long, start int, n_windows int, prefixes array<long>, words binary"
+)
 _REPEATS = "doc_id long, version long, start int, end int"
 _CLEANED = (
     "doc_id long, text string, n_words long, n_removed long, "
@@ -49,7 +51,7 @@ _CLEANED = (
 def remove_repeated_passages(
     documents: DataFrame, window: int = 50, group_suffixes: int = 100_000
 ) -> DataFrame:
-    """Per input row: ``doc_id``, the kept words as ``text``, ``n_words``, ``n_removed``, ``removed``.
+    """Per input row: ``doc_id``, the kept ``text``, ``n_words``, ``n_removed`` and ``removed``.
 
     A word goes if it lies in a run of ``window`` words that also occurs in a document with a
     smaller id. ``removed`` lists the maximal such stretches as word positions, end exclusive; kept
@@ -71,7 +73,7 @@ def remove_repeated_passages(
             .sortWithinPartitions("prefix")
             .mapInArrow(lambda rows: _subtree_repeats(rows, window, group_suffixes), _REPEATS)
         )
-        oversized = _single_node_repeats(grouped.where(F.col("prefix").isNull()), window)
+        oversized = _single_node_repeats(grouped.where(F.col("prefix").isNull()), window, scratch)
         repeats = stored(
             in_subtrees.union(oversized)
             .groupBy(*ROW_KEY)
@@ -93,9 +95,10 @@ def _shared_passages(
         suffixes.groupBy("head")
         .agg((F.min("doc_id") < F.max("doc_id")).alias("branches"))
         .where("branches")
+        .select("head")
     )
     wanted = stored(
-        suffixes.join(branching, "head", "left_semi")
+        suffixes.join(stored(branching, scratch), "head", "left_semi")
         .groupBy(*ROW_KEY)
         .agg(F.collect_set(F.struct("start", "n_windows", "lead")).alias("wanted")),
         scratch,
@@ -219,7 +222,7 @@ def _subtree_repeats(
         owners = load["doc_id"].to_numpy()[rows[order]]
         first_owner = np.minimum.reduceat(owners, nodes)
         later = np.sort(order[owners > np.repeat(first_owner, np.diff(nodes, append=len(order)))])
-        runs = np.flatnonzero(np.diff(starts[later], prepend=-2) + np.diff(rows[later], prepend=0) > 1)
+        runs = np.flatnonzero(np.diff(starts[later] + rows[later], prepend=-2) > 1)
         row = rows[later[runs]]
         begin = load["start"].to_numpy()[row] + starts[later[runs]] - offsets[row]
         end = begin + np.diff(runs, append=len(later)) + window - 1
@@ -233,8 +236,8 @@ def _subtree_repeats(
         )
 
 
-def _single_node_repeats(passages: DataFrame, window: int) -> DataFrame:
-    """With the whole window as prefix a subtree is one node, whose leaves need not meet in a task."""
+def _single_node_repeats(passages: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """With the whole window as prefix a subtree is one node, whose leaves need never meet."""
     shift = F.col("shift")
     leaves = passages.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1)))
     leaves = leaves.select(
@@ -242,7 +245,7 @@ def _single_node_repeats(passages: DataFrame, window: int) -> DataFrame:
         (F.col("start") + shift).alias("start"),
         F.unhex(F.md5(F.substring("words", 8 * shift + 1, 8 * window))).alias("node"),
     )
-    firsts = leaves.groupBy("node").agg(F.min("doc_id").alias("first_owner"))
+    firsts = stored(leaves.groupBy("node").agg(F.min("doc_id").alias("first_owner")), scratch)
     return (
         leaves.join(firsts, "node")
         .where(F.col("doc_id") > F.col("first_owner"))
