@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,8 @@ def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Write ``rows`` to shared storage, free the shuffle files behind them and read them back.
 
-    The table lasts as long as ``scratch``, or without one as long as the application.
+    The table lasts as long as ``scratch``, or without one as long as the application. Storing an
+    aggregate before joining it back also lets adaptive execution split a hot key of that join.
     """
     settings = rows.sparkSession.conf
     earlier = settings.get(_FREE_SHUFFLE_FILES, None)
@@ -61,7 +63,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def spaced(text: Column, characters: str = "\t\n\x0b\x0c\r") -> Column:
+    """The text with a space for each of the characters, by default all other ASCII white space."""
+    return reduce(lambda own, other: F.replace(own, F.lit(other), F.lit(" ")), characters, text)
+
+
 def word_array(text: Column) -> Column:
     """The runs of characters between ASCII white space, in order."""
     # Splitting at one plain character bypasses the regular expression engine.
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    return F.array_remove(F.split(spaced(text), " "), "")

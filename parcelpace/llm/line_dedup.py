@@ -1,24 +1,24 @@
 """Removing lines that repeat an earlier line, by an exact set-similarity join.
 
 A line is the set of its words. Words are ordered by rarity, so two similar lines must share one of
-their first few words: the join is on those prefixes, and length, position and bitmap filters
+their first few words: the join is on those prefixes, and length, position and parity filters
 discard pairs before Jaccard similarity is verified on the words themselves. No filter can lose a
 match. Only built-in Spark expressions run on the executors.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelpace.llm.frames import ROW_KEY, attach, keyed_texts, let, stored, word_array
+from parcelpace.llm.frames import ROW_KEY, attach, keyed_texts, let, spaced, stored, word_array
 from parcelpace.storage.scratch import Scratch
 
 # A line's place is its document and a slot: the upper half of the version, then the line number.
 _PLACE = ["doc_id", "slot"]
 _LINE_BITS = (1 << 32) - 1
 _SKETCH = ["size", "low_bits", "high_bits"]
-_CROWD = 8
+_CROWD, _LEADERS = 32, 8
 
 
 def remove_repeated_lines(
@@ -41,11 +41,13 @@ def remove_repeated_lines(
         raise ValueError("percent must be between 1 and 100")
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull())
     with Scratch(documents.sparkSession) as scratch:
-        sets, copies = _distinct_sets(texts, percent, rarity_bits, scratch)
-        followers = _verified(_pairs_with_leaders(sets, percent), texts, percent, scratch)
-        sets = stored(
-            sets.join(followers.withColumn("settled", F.lit(True)), _PLACE, "left"), scratch
-        )
+        lines = stored(_sketches(texts, percent, rarity_bits), scratch).where(F.col("size") > 0)
+        copies = _copies(lines, scratch)
+        can_differ = 100 * F.col("size") >= percent * (F.col("size") + 1)
+        sets = lines.where(can_differ).drop("fingerprint").join(copies, _PLACE, "left_anti")
+        sets = stored(sets, scratch)
+        followers = _verified(_pairs_with_leaders(sets, percent, scratch), texts, percent, scratch)
+        sets = sets.join(followers.withColumn("settled", F.lit(True)), _PLACE, "left")
         pairs = [stored(_prefix_pairs(sets, percent, n, waves), scratch) for n in range(waves)]
         matches = _verified(reduce(DataFrame.union, pairs), texts, percent, scratch)
         removed = stored(
@@ -86,12 +88,12 @@ def _without_lines(numbers: Column) -> Column:
     return let(F.split("text", "\n"), remaining)
 
 
-def _rarity_levels(texts: DataFrame, bits: int) -> bytes:
-    """For each bucket of word hashes, a level from 0 to 127 that rises with its count."""
+def _rarity_levels(texts: DataFrame, bits: int) -> Column:
+    """A constant array with a level for each bucket of word hashes, rising with its count."""
     bucket = F.xxhash64("word").bitwiseAND((1 << bits) - 1)
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
     slices = (
-        texts.select(F.explode(word_array(F.col("text"))).alias("word"))
+        texts.select(F.explode(F.split(spaced(F.col("text")), " ")).alias("word"))
         .groupBy(bucket.alias("bucket"))
         .count()
         .groupBy(F.shiftright("bucket", 10))
@@ -101,58 +103,61 @@ def _rarity_levels(texts: DataFrame, bits: int) -> bytes:
     for row in slices.collect():
         for entry in row.entries:
             levels[entry >> 7] = entry & 127
-    return bytes(levels)
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<tinyint>")
+
+
+def _with_tokens(lines: DataFrame, tokens: Column) -> DataFrame:
+    """Compute ``tokens`` in a step of its own; inside a later lambda it would not be compiled."""
+    computed = lines.select(*_PLACE, tokens.alias("tokens"))
+    return computed.select(*_PLACE, F.explode(F.array("tokens")).alias("tokens"))
 
 
-def _distinct_sets(
-    texts: DataFrame, percent: int, rarity_bits: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The first line of each set that could match another set, and the places of later copies."""
-    levels = F.lit(_rarity_levels(texts, rarity_bits))
+def _sketches(texts: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
+    """Per line: a fingerprint of its set, the size, the parity map and its rarest tokens."""
+    levels = _rarity_levels(texts, rarity_bits)
 
     def rank(hashed: Column) -> Column:
-        bucket = hashed.bitwiseAND((1 << rarity_bits) - 1).cast("int")
-        level = F.ascii(F.substring(levels, bucket + 1, 1).cast("string")).cast("long")
+        level = levels[hashed.bitwiseAND((1 << rarity_bits) - 1).cast("int")].cast("long")
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    def sketch(tokens: Column) -> Column:
-        return F.struct(
-            F.xxhash64(tokens).alias("fingerprint"),
-            F.size(tokens).alias("size"),
-            _parity_bits(tokens, lambda token: F.bitwise_not(token)).alias("low_bits"),
-            _parity_bits(tokens, lambda token: token).alias("high_bits"),
-            F.slice(tokens, 1, _prefix_length(F.size(tokens), percent, 100)).alias("prefix"),
-        )
-
-    hashes = F.array_distinct(F.transform(word_array(F.col("line")), lambda w: F.xxhash64(w)))
-    lines = texts.select(
-        "doc_id", _first_slot().alias("first"), F.posexplode(F.split("text", "\n")).alias("n", "line")
-    ).select(
-        "doc_id",
-        (F.col("first") + F.col("n")).alias("slot"),
-        F.inline(F.array(let(F.sort_array(F.transform(hashes, rank)), sketch))),
+    split = F.posexplode(F.split(spaced(F.col("text"), "\t\x0b\x0c\r"), "\n")).alias("n", "line")
+    lines = texts.select("doc_id", _first_slot().alias("first"), split)
+    lines = lines.withColumn("slot", F.col("first") + F.col("n"))
+    lines = _with_tokens(lines, F.split("line", " "))
+    hashes = F.array_distinct(F.transform("tokens", lambda word: F.xxhash64(word)))
+    lines = _with_tokens(lines, F.array_remove(hashes, F.xxhash64(F.lit(""))))
+    lines = _with_tokens(lines, F.sort_array(F.transform("tokens", rank)))
+    tokens = F.col("tokens")
+    return lines.select(
+        *_PLACE,
+        F.xxhash64(tokens).alias("fingerprint"),
+        F.size(tokens).alias("size"),
+        _parity_bits(tokens, half=0).alias("low_bits"),
+        _parity_bits(tokens, half=1).alias("high_bits"),
+        F.slice(tokens, 1, _prefix_length(F.size(tokens), percent, 100)).alias("prefix"),
     )
-    identity = ["fingerprint", *_SKETCH]
-    with Scratch(texts.sparkSession) as brief:
-        lines = stored(lines, brief).where(F.col("size") > 0)
-        firsts = stored(
-            lines.groupBy(*identity)
-            .agg(F.min(F.struct(*_PLACE, "prefix")).alias("first"))
-            .select("first.*", *_SKETCH),
-            scratch,
-        )
-        copies = stored(lines.select(*_PLACE).join(firsts, _PLACE, "left_anti"), scratch)
-    return firsts.where(100 * F.col("size") >= percent * (F.col("size") + 1)), copies
 
 
-def _parity_bits(tokens: Column, half) -> Column:
-    """Half of a 128-bit map in which every token flips one bit."""
+def _copies(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The places of lines whose very set has occurred earlier."""
+    identity = ["fingerprint", "low_bits"]
+    repeated = lines.groupBy(*identity).count().where(F.col("count") > 1).drop("count")
+    places = lines.select(*identity, F.struct(*_PLACE).alias("place"))
+    places = stored(places.join(stored(repeated, scratch), identity, "left_semi"), scratch)
+    firsts = stored(places.groupBy(*identity).agg(F.min("place").alias("first")), scratch)
+    later = places.join(firsts, identity).where(F.col("place") > F.col("first"))
+    return stored(later.select("place.*"), scratch)
 
-    def flip(bits: Column, token: Column) -> Column:
-        chosen = F.shiftright(half(token), 6).bitwiseAND(1)
-        return bits.bitwiseXOR(F.call_function("shiftleft", chosen, token.bitwiseAND(63).cast("int")))
 
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+def _parity_bits(tokens: Column, half: int) -> Column:
+    """Half of a 128-bit map in which every token flips one bit."""
+    bits = [*(1 << n for n in range(63)), -(1 << 63)]
+    flips = F.lit([0] * 64 + bits if half else bits + [0] * 64).cast("array<long>")
+    return F.aggregate(
+        tokens,
+        F.lit(0).cast("long"),
+        lambda parity, token: parity.bitwiseXOR(flips[token.bitwiseAND(127).cast("int")]),
+    )
 
 
 def _prefix_length(size: Column, shared: int, of: int) -> Column:
@@ -161,7 +166,7 @@ def _prefix_length(size: Column, shared: int, of: int) -> Column:
 
 
 def _may_match(percent: int) -> Column:
-    """The length and bitmap filters for sides ``a`` and ``b``; differing bits need differing words."""
+    """The length and parity filters for sides ``a`` and ``b``; a bit differs only if words do."""
     a, b = F.col("a.size").cast("long"), F.col("b.size").cast("long")
     differing = F.bit_count(F.col("a.low_bits").bitwiseXOR(F.col("b.low_bits"))) + F.bit_count(
         F.col("a.high_bits").bitwiseXOR(F.col("b.high_bits"))
@@ -180,26 +185,36 @@ def _ordered_pair() -> list[Column]:
     return [F.least(a, b).alias("earlier"), F.greatest(a, b).alias("later")]
 
 
-def _pairs_with_leaders(sets: DataFrame, percent: int) -> DataFrame:
-    """Each line in a crowd of look-alikes, paired with the crowd's first line.
+def _pairs_with_leaders(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Each line in or near a crowd of look-alikes, paired with the crowd's first few lines.
 
-    One earlier match settles a line, so trying the leader first spares a large group of near
-    copies the comparison of all its pairs.
+    One earlier match settles a line, so trying the leaders first spares a large group of near
+    copies the comparison of all its pairs. A crowd shares a size class and the end of a prefix. Its
+    leaders are listed under their whole prefix and the next classes, where outliers find them too.
     """
-    ends = F.slice("prefix", F.greatest(F.size("prefix") - 1, F.lit(1)), 2)
-    members = sets.select(*_PLACE, *_SKETCH, F.explode(ends).alias("token")).withColumn(
-        "crowd", F.xxhash64("token", F.floor(F.log(1.25, "size")))
-    )
-    leaders = (
-        members.groupBy("crowd")
-        .agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE, *_SKETCH)).alias("first"))
-        .where(F.col("n") >= _CROWD)
-        .select("crowd", "first.*")
-    )
+
+    def listed(rows: DataFrame, tokens: Column, shifts: list[int]) -> DataFrame:
+        size_class = F.floor(F.log(1.25, "size"))
+        keys = F.array(*(F.xxhash64("token", size_class + shift) for shift in shifts))
+        by_token = rows.select(*_PLACE, *_SKETCH, F.explode(tokens).alias("token"))
+        return by_token.select(*_PLACE, *_SKETCH, F.explode(keys).alias("crowd"))
+
+    def first_few(rows: DataFrame) -> DataFrame:
+        turn = F.row_number().over(Window.partitionBy("crowd").orderBy(*_PLACE))
+        return stored(rows.withColumn("turn", turn).where(F.col("turn") <= _LEADERS), scratch)
+
+    def within(crowds: DataFrame) -> DataFrame:
+        return members.join(stored(crowds.select("crowd"), scratch), "crowd", "left_semi")
+
+    members = listed(sets, F.slice("prefix", F.greatest(F.size("prefix") - 1, F.lit(1)), 2), [0])
+    founders = first_few(within(members.groupBy("crowd").count().where(F.col("count") >= _CROWD)))
+    founders = sets.join(founders, _PLACE, "left_semi")
+    leaders = first_few(listed(founders, F.col("prefix"), [-1, 0, 1]))
     return (
-        members.alias("a")
+        within(leaders.where(F.col("turn") == 1))
+        .alias("a")
         .join(leaders.alias("b"), "crowd")
-        .where(_may_match(percent) & (_place("a") != _place("b")))
+        .where(_may_match(percent) & (_place("b") < _place("a")))
         .select(*_ordered_pair())
     )
 
@@ -207,23 +222,27 @@ def _pairs_with_leaders(sets: DataFrame, percent: int) -> DataFrame:
 def _prefix_pairs(sets: DataFrame, percent: int, wave: int, waves: int) -> DataFrame:
     """Pairs that share a prefix token of this wave and pass all filters, but for settled pairs."""
 
-    def entries(rows: DataFrame, prefix: Column) -> DataFrame:
-        return rows.select(*_PLACE, *_SKETCH, F.posexplode(prefix).alias("position", "token")).where(
-            F.pmod("token", F.lit(waves)) == wave
-        )
+    def entries(rows: DataFrame, prefix: Column, *more: str) -> DataFrame:
+        exploded = F.posexplode(prefix).alias("position", "token")
+        listed = rows.select(*_PLACE, *_SKETCH, *more, exploded)
+        return listed.where(F.pmod("token", F.lit(waves)) == wave)
 
+    # The smaller set of a pair must share more of its tokens, so a shorter prefix is indexed. A
+    # settled line does not probe, and is indexed in full for the sake of later lines of any size.
+    short = F.slice("prefix", 1, _prefix_length(F.col("size"), 2 * percent, 100 + percent))
+    index = entries(sets, F.when(F.col("settled"), F.col("prefix")).otherwise(short), "settled")
+    probes = entries(sets.where(F.col("settled").isNull()), F.col("prefix"))
     a, b = F.col("a.size").cast("long"), F.col("b.size").cast("long")
     reachable = F.least(a - F.col("a.position"), b - F.col("b.position"))
-    passes = _may_match(percent) & ((100 + percent) * reachable >= percent * (a + b))
-    unsettled = sets.where(F.col("settled").isNull())
-    probes = entries(unsettled, F.col("prefix")).alias("a")
-    # The smaller set of a pair must share more of its tokens, so a shorter prefix is indexed.
-    short = F.slice("prefix", 1, _prefix_length(F.col("size"), 2 * percent, 100 + percent))
-    smaller = (b < a) | ((b == a) & (_place("b") < _place("a")))
-    among = probes.join(entries(unsettled, short).alias("b"), "token").where(passes & smaller)
-    settled = entries(sets.where("settled"), F.col("prefix")).alias("b")
-    across = probes.join(settled, "token").where(passes & (_place("b") < _place("a")))
-    return among.select(*_ordered_pair()).union(across.select(*_ordered_pair())).distinct()
+    is_earlier = _place("b") < _place("a")
+    its_turn = F.when(F.col("settled").isNull() & (a != b), b < a).otherwise(is_earlier)
+    return (
+        probes.alias("a")
+        .join(index.alias("b"), "token")
+        .where(_may_match(percent) & ((100 + percent) * reachable >= percent * (a + b)) & its_turn)
+        .select(*_ordered_pair())
+        .distinct()
+    )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
