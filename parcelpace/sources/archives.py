@@ -24,6 +24,7 @@ from parcelpace.functions.parsing import read_as
 from parcelpace.schemas import EXPORTS, LONG, TEXT, Export, extended, schema_of
 from parcelpace.sources.exports import table_path
 from parcelpace.sources.inference import profile_types
+from parcelpace.storage.paths import SharedPath
 from parcelpace.storage.scratch import materialize, work_folder
 from parcelpace.storage.table import write_results
 
@@ -180,19 +181,30 @@ def report_problems(manifest_rows: DataFrame, folder: str) -> DataFrame:
     """Store every archive that is unreadable or lacks a file in the table ``archive_problems``.
 
     A row has ``archive_name``, ``status`` and ``file_names``. The table replaces that of an earlier
-    run in ``folder``, and a warning gives its path and size.
+    run in ``folder`` unless that has the same rows, and a warning gives its path and size.
     """
     problems = (
         manifest_rows.where(F.col("status") != PRESENT)
         .groupBy("archive_name", "status")
         .agg(F.sort_array(F.collect_set("file_name")).alias("file_names"))
     )
-    stored = write_results(problems.sparkSession, folder, {PROBLEMS: problems})[PROBLEMS]
+    spark = problems.sparkSession
+    stored = _stored_if_equal(problems, SharedPath(spark, folder) / PROBLEMS)
+    if stored is None:
+        stored = write_results(spark, folder, {PROBLEMS: problems})[PROBLEMS]
     if n_problems := stored.count():
         log.warning("%d archives are unreadable or incomplete: %s/%s", n_problems, folder, PROBLEMS)
     return stored
 
 
+def _stored_if_equal(rows: DataFrame, table: SharedPath) -> DataFrame | None:
+    """The stored table, if it was written to the end and holds exactly these rows."""
+    if not (table / "_SUCCESS").exists():
+        return None
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(str(table))
+    return stored if stored.exceptAll(rows).union(rows.exceptAll(stored)).isEmpty() else None
+
+
 def typed_records(unpacked: DataFrame, file_name: str, schema: StructType, *keep: str) -> DataFrame:
     """One row per record of a file, with the columns of ``schema`` found by name and converted."""
     places = F.array(*(F.array_position("header", name) - 1 for name in schema.names))

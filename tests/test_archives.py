@@ -234,6 +234,18 @@ class TestExtraction:
         self.send(inbox, "a.zip", "o3", at=3000)
         assert self.run(spark, inbox) == (1, ["o2", "o3"])
 
+    def test_the_problem_report_follows_the_folder(self, spark, inbox):
+        report = str(inbox.parent / "target" / "extracted" / archives.PROBLEMS)
+        self.send(inbox, "a.zip", "o1", at=1000)
+        self.run(spark, inbox)
+        # A broken archive, made up for the test.
+        (inbox / "b.zip").write_bytes(b"not a zip")
+        self.run(spark, inbox)
+        assert [row.archive_name[-5:] for row in spark.read.parquet(report).collect()] == ["b.zip"]
+        self.send(inbox, "b.zip", "o2", at=2000)
+        assert self.run(spark, inbox) == (1, ["o1", "o2"])
+        assert spark.read.parquet(report).isEmpty()
+
     def test_a_stopped_extraction_is_redone_without_doubling(self, spark, inbox, stop_at):
         self.send(inbox, "a.zip", "o1", at=1000)
         stop_at(SharedPath, "write_once")
