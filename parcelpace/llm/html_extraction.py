@@ -8,7 +8,6 @@ markup itself declares as menus, adverts, comments and the like have no importan
 serves hosts with too few pages to show a template.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +19,12 @@ from pyspark.sql import functions as F
 from parcelpace.llm.frames import stored
 from parcelpace.llm.html_tree import PROSE, Page, parse_page
 from parcelpace.llm.words import chunks
+from parcelpace.storage.scratch import Scratch
 
 ATTENUATION = 0.9
 
-_FEATURES = "host string, path long, is_layout boolean, feature long, n_pages long, n_chars long"
+_PAGE_KEY = ["host", "version"]
+_FEATURES = "host string, version long, path long, is_layout boolean, feature long, n_chars long"
 _EXTRACTED = "page_id long, url string, text string, n_chars long"
 _TITLES = ("h1", "h2")
 _LEAST_WEIGHT = 0.2
@@ -34,15 +35,13 @@ Site = dict[int, tuple[float, float, int]]
 _UNSEEN = (1.0, 1.0, 1)
 
 
-def extract_main_text(
-    pages: DataFrame, min_importance: float = 0.3, min_support: float = 0.02
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_importance: float = 0.3) -> DataFrame:
     """Per input row: ``page_id``, ``url``, the main ``text`` of its ``html``, and ``n_chars``.
 
     Blocks are joined in page order by one space, with references decoded and white space made
-    single. A node is part of its host's template only if ``min_support`` of the host's pages, and
-    at least two, have it; others count as fully important. Paragraphs and headings of the article
-    stay even if other pages repeat them, and so does an article that the host serves many times.
+    single. Every node that two or more pages of a host share is weighed, however large the host;
+    others count as fully important. Paragraphs and headings of the article stay even if other
+    pages repeat them, and so does an article that the host serves many times.
 
     A null or empty page gives an empty text. A page whose url is null or has no host is judged by
     its markup alone. Repeated rows and null ids are extracted like any other. Other columns are
@@ -53,11 +52,19 @@ def extract_main_text(
         "url",
         host_of(F.col("url")).alias("host"),
         F.coalesce("html", F.lit("")).alias("html"),
-    )
-    entry = F.struct("path", "presentation", "content", "n_layouts")
-    trees = site_style_trees(pages, min_support)
-    sites = stored(trees.groupBy("host").agg(F.collect_list(entry).alias("site")))
-    return pages.join(sites, "host", "left").mapInArrow(
+    ).withColumn("version", F.xxhash64("html"))
+    with Scratch(pages.sparkSession) as scratch:
+        hosted = pages.where(F.col("host").isNotNull()).select(*_PAGE_KEY, "html")
+        features = stored(hosted.mapInArrow(_features, _FEATURES), scratch)
+        # A page gets only its own nodes, so no row or task grows with the size of a host's tree.
+        entry = F.struct("path", "presentation", "content", "n_layouts")
+        sites = stored(
+            features.where("is_layout")
+            .join(stored(site_style_trees(features), scratch), ["host", "path"])
+            .groupBy(*_PAGE_KEY)
+            .agg(F.collect_set(entry).alias("site"))
+        )
+    return pages.join(sites, _PAGE_KEY, "left").mapInArrow(
         lambda rows: _extract(rows, min_importance), _EXTRACTED
     )
 
@@ -68,18 +75,15 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def site_style_trees(pages: DataFrame, min_support: float) -> DataFrame:
-    """Per ``host`` and ``path``, the importance of a node's ``presentation`` and ``content``."""
-    features = (
-        pages.where(F.col("host").isNotNull())
-        .select("host", "html")
-        .mapInArrow(_features, _FEATURES)
-        .groupBy("host", "path", "is_layout", "feature")
-        .agg(F.sum("n_pages").alias("n"), F.sum("n_chars").alias("n_chars"))
-    )
+def site_style_trees(features: DataFrame) -> DataFrame:
+    """Per ``host`` and shared ``path``, the importance of its ``presentation`` and ``content``."""
     layouts = F.when(F.col("is_layout"), F.col("n"))
-    nodes = stored(
-        features.groupBy("host", "path")
+    # Entropies are to the base of the number of pages, so they lie between 0 and 1.
+    scale = F.log("n_pages")
+    return (
+        features.groupBy("host", "path", "is_layout", "feature")
+        .agg(F.count("*").alias("n"), F.sum("n_chars").alias("n_chars"))
+        .groupBy("host", "path")
         .agg(
             F.sum(layouts).alias("n_pages"),
             F.count(layouts).alias("n_layouts"),
@@ -87,13 +91,6 @@ def site_style_trees(pages: DataFrame, min_support: float) -> DataFrame:
             F.try_divide(F.sum(F.col("n_chars") * F.log("n")), F.sum("n_chars")).alias("text_logs"),
         )
         .where(F.col("n_pages") > 1)
-    )
-    hosts = nodes.where(F.col("path") == 0).select("host", F.col("n_pages").alias("host_pages"))
-    # Entropies are to the base of the number of pages, so they lie between 0 and 1.
-    scale = F.log("n_pages")
-    return (
-        nodes.join(hosts, "host")
-        .where(F.col("n_pages") >= min_support * F.col("host_pages"))
         .select(
             "host",
             "path",
@@ -105,30 +102,29 @@ def site_style_trees(pages: DataFrame, min_support: float) -> DataFrame:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node, how many pages of a chunk show each layout and each text block there."""
+    """For each node of each page, a row for its layout and one for each distinct text block."""
     for chunk in chunks(batches, "html"):
-        n_pages, n_chars = Counter(), Counter()
-        for host, html in zip(chunk["host"].to_pylist(), chunk["html"].to_pylist()):
+        found = []
+        for row, html in enumerate(chunk["html"].to_pylist()):
             page = parse_page(html)
             children = {element.path: set() for element in page.elements}
             for element in page.elements[1:]:
                 children[page.elements[element.parent].path].add(element.path)
-            n_pages.update((host, path, True, sum(own) % 2**64) for path, own in children.items())
-            blocks = {
-                (host, page.elements[block.element].path, False, _hash(block.text)): len(block.text)
+            found += ((row, path, True, sum(own) % 2**64, 0) for path, own in children.items())
+            found += {
+                (row, page.elements[block.element].path, False, _hash(block.text), len(block.text))
                 for block in page.blocks
             }
-            n_pages.update(blocks.keys())
-            n_chars.update(blocks)
-        hosts, paths, is_layout, features = zip(*n_pages)
+        rows, paths, is_layout, features, n_chars = zip(*found)
+        rows = np.array(rows)
         yield pa.record_batch(
             {
-                "host": pa.array(hosts, pa.string()),
+                "host": chunk["host"].take(rows),
+                "version": chunk["version"].take(rows),
                 "path": np.array(paths, np.uint64).view(np.int64),
                 "is_layout": pa.array(is_layout),
                 "feature": np.array(features, np.uint64).view(np.int64),
-                "n_pages": list(n_pages.values()),
-                "n_chars": [n_chars[key] for key in n_pages],
+                "n_chars": pa.array(n_chars, pa.int64()),
             }
         )
 
@@ -139,13 +135,10 @@ def _hash(text: str) -> int:
 
 def _extract(batches: Iterator[pa.RecordBatch], min_importance: float) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "html"):
-        sites, texts = {}, []
-        for row, host in enumerate(chunk["host"].to_pylist()):
-            if host not in sites:
-                nodes = map(dict.values, chunk["site"][row].as_py() or ())
-                sites[host] = {path % 2**64: tuple(node) for path, *node in nodes}
-            page = parse_page(chunk["html"][row].as_py())
-            texts.append(main_text(page, sites[host], min_importance))
+        texts = []
+        for html, nodes in zip(chunk["html"].to_pylist(), chunk["site"].to_pylist()):
+            site = {path % 2**64: tuple(node) for path, *node in map(dict.values, nodes or ())}
+            texts.append(main_text(parse_page(html), site, min_importance))
         yield pa.record_batch(
             {
                 "page_id": chunk["page_id"],

@@ -55,6 +55,20 @@ def test_what_a_site_repeats_goes_although_its_markup_gives_no_hint(spark):
     assert all(row.n_chars == len(row.text) for row in extracted)
 
 
+@pytest.mark.parametrize("n_section_pages", [2, 12])
+def test_the_template_of_a_small_section_of_a_large_host_goes(
+    spark, settings_for_test, n_section_pages
+):
+    settings_for_test({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    template = f"<div class=k1><p>{prose(-1, 120)}</div>"
+    stories = [prose(n, 50) for n in range(n_section_pages + 600)]
+    pages = [f"{template}<div class=k2><p>{story}</div>" for story in stories[:n_section_pages]]
+    pages += [f"<main><p>{story}</main>" for story in stories[n_section_pages:]]
+    rows = [(n, f"https://shop.example/{n}", html) for n, html in enumerate(pages)]
+    extracted = extract_main_text(frame(spark, rows, PAGE)).select("page_id", "text")
+    assert dict(extracted.collect()) == dict(enumerate(stories))
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(frame(spark, [], PAGE)).collect() == []
 
