@@ -29,6 +29,8 @@ _EXTRACTED = "page_id long, url string, text string, n_chars long"
 _TITLES = ("h1", "h2")
 _LEAST_WEIGHT = 0.2
 _MAX_LINK_SHARE = 0.8
+_LABEL_CHARS = 40
+_PARAGRAPHS = PROSE - {"td", "th", "tr", "tbody"}
 
 # Per path: presentation importance, content importance and the number of layouts.
 Site = dict[int, tuple[float, float, int]]
@@ -150,7 +152,7 @@ def _extract(batches: Iterator[pa.RecordBatch], min_importance: float) -> Iterat
 
 
 def main_text(page: Page, site: Site, min_importance: float) -> str:
-    """The text of the page's most important branch, less the unimportant branches inside it."""
+    """The main branch less the unimportant ones inside it, and the important ones outside."""
     elements = page.elements
     furniture = _furniture(page)
     blocks = [block for block in page.blocks if not furniture[block.element]]
@@ -162,6 +164,7 @@ def main_text(page: Page, site: Site, min_importance: float) -> str:
         content[block.element] += len(block.text) * own
         weights[block.element] += (len(block.text) - block.link_chars) * max(own, _LEAST_WEIGHT)
     root, title = _article(page, weights)
+    loose_chars, loose_links = list(chars), list(links)
 
     importance = [0.0] * len(elements)
     for index in range(len(elements) - 1, 0, -1):
@@ -174,17 +177,44 @@ def main_text(page: Page, site: Site, min_importance: float) -> str:
             links[parent] += links[index]
             content[parent] += chars[index] * importance[index]
 
+    paragraphs = [own and element.tag in _PARAGRAPHS for own, element in zip(chars, elements)]
+    paragraphs = _branch_sums(page, paragraphs)
+    # What wraps the main branch is judged by its loose text alone.
+    wrappers = _ancestors(page, root)
+    for index in wrappers:
+        importance[index] = site.get(elements[index].path, _UNSEEN)[1]
+        chars[index], links[index], paragraphs[index] = loose_chars[index], loose_links[index], 0
+
+    inside = [index == root for index in range(len(elements))]
     kept = [index in (root, title) for index in range(len(elements))]
-    for index in range(root + 1, len(elements)):
-        element = elements[index]
+    is_menu = [own > _MAX_LINK_SHARE * total for own, total in zip(links, chars)]
+    for index, element in enumerate(elements):
+        parent, important = element.parent, importance[index] >= min_importance
         is_branch = element.styled or element.tag not in PROSE
-        unimportant = importance[index] < min_importance and element.tag not in _TITLES
-        is_menu = links[index] > _MAX_LINK_SHARE * chars[index] and element.tag not in PROSE
-        noisy = is_branch and (unimportant or is_menu) and 2 * chars[index] < chars[root]
-        kept[index] |= kept[element.parent] and not noisy
+        if index and inside[parent]:
+            inside[index] = True
+            unimportant = not important and element.tag not in _TITLES
+            noisy = unimportant or (is_menu[index] and element.tag not in PROSE)
+            noisy = noisy and is_branch and 2 * chars[index] < chars[root]
+            kept[index] |= kept[parent] and not noisy
+        else:
+            # Where no other page has the node, only the markup can tell a label from running text.
+            is_text = element.path in site or paragraphs[index] or chars[index] > _LABEL_CHARS
+            passes = important and bool(is_text) and not is_menu[index]
+            if is_branch or parent in wrappers:
+                kept[index] |= passes
+            else:
+                kept[index] |= kept[parent] or (passes and not is_menu[parent])
     return " ".join(block.text for block in blocks if kept[block.element])
 
 
+def _ancestors(page: Page, index: int) -> set[int]:
+    found = set()
+    while (index := page.elements[index].parent) >= 0:
+        found.add(index)
+    return found
+
+
 def _branch_sums(page: Page, own: list[float]) -> list[float]:
     sums = list(own)
     for index in range(len(sums) - 1, 0, -1):

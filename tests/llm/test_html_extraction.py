@@ -69,6 +69,36 @@ def test_the_template_of_a_small_section_of_a_large_host_goes(
     assert dict(extracted.collect()) == dict(enumerate(stories))
 
 
+SPLIT_LAYOUTS = [
+    "<div><p>{}</div><div><p>{}</div>",
+    "<div>{}</div><div>{}</div>",
+    "<article><p>{}</article><article><p>{}</article>",
+    "<div><div><p>{}</div></div><div><div><p>{}</div></div>",
+    "<div><article><p>{}</article>{}</div>",
+]
+
+
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+@pytest.mark.parametrize("lengths", [(60, 40), (40, 60)])
+def test_an_article_in_two_branches_stays_whole(layout, lengths):
+    parts = [prose(n, n) for n in lengths]
+    page = parse_page(MENU + layout.format(*parts))
+    assert main_text(page, {}, min_importance=0.3) == " ".join(parts)
+
+
+def test_important_branches_beside_the_article_stay_and_repeated_ones_go(spark):
+    template = f"<div class=k1><p>{prose(-1, 120)}</div>"
+    layouts = [template + layout + template for layout in SPLIT_LAYOUTS]
+    layouts += [f"<div><p>{{}}</div><div>{template}<div><p>{{}}</div></div>"]
+    rows, expected = [], {}
+    for n in range(6 * len(layouts)):
+        host, parts = n % len(layouts), (prose(n, 60), prose(n + 100, 2 if n % 4 else 40))
+        rows.append((n, f"https://site{host}.example/{n}", layouts[host].format(*parts)))
+        expected[n] = " ".join(parts)
+    extracted = extract_main_text(frame(spark, rows, PAGE)).select("page_id", "text")
+    assert dict(extracted.collect()) == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(frame(spark, [], PAGE)).collect() == []
 
