@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelpace.llm.byte_bpe import Vocabulary, decode_documents, encode_documents
 from parcelpace.llm.decontamination import find_contamination
 from parcelpace.llm.html_extraction import extract_main_text
+from parcelpace.llm.lexical_search import rank_documents
 from parcelpace.llm.license_scan import CORE_PHRASES, scan_licenses
 from parcelpace.llm.line_dedup import remove_repeated_lines
 from parcelpace.llm.lm_scoring import score_documents
@@ -14,6 +16,34 @@ from parcelpace.llm.quality_rules import judge_documents
 from parcelpace.llm.secret_scan import CORE_RULES, scan_secrets
 from parcelpace.llm.substring_dedup import remove_repeated_passages
 
+# What ``lexical_search`` returns, for DuckDB.
+BEST_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL
+), lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY ALL
+), totals AS (SELECT count(*) AS n_documents, sum(n) AS n_terms FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, totals GROUP BY term, n_documents
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(weight * (1000000000 * tf
+        // (1000 * tf + 8 * (25 + 75 * n * n_documents // n_terms))))::BIGINT AS score
+    FROM terms JOIN weights USING (term) JOIN postings USING (term)
+    JOIN lengths USING (doc_id), totals
+    WHERE is_item GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``folder``."""
@@ -116,3 +146,21 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = remove_repeated_lines(read_table(spark, folder, "documents"), percent=80)
     n_removed = F.size("removed_lines").cast("long").alias("n_removed")
     return cleaned.select("doc_id", n_removed, "removed_lines", "text")
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its number of byte-level tokens, and digests of the ids and their decoding."""
+    vocabulary = Vocabulary.read()
+    encoded = encode_documents(read_table(spark, folder, "documents"), vocabulary)
+    return decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Per benchmark item, the ten documents that match it best by BM25."""
+    documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return rank_documents(documents, benchmark, k=10)
