@@ -2,28 +2,30 @@
 
 Spark cannot open a zip, and a zip cannot be split. So one task per archive does the least it can:
 it inflates the members and cuts them into blocks of whole records. The blocks are spread over the
-cluster, so that even a single huge archive is parsed, typed and stored by many tasks. A bad archive
-never stops a job: it shows up in the manifest.
+cluster, where built-in expressions split and type their fields, so even a single huge archive is
+parsed by many tasks. A bad archive never stops a job: it shows up in the manifest.
 """
 
+import codecs
 import csv
 import io
 import logging
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, tee
-from typing import Literal
+from collections.abc import Iterator, Sequence
+from itertools import islice
+from typing import IO, Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType, TimestampType
 
 from parcelpace.functions.parsing import read_as
 from parcelpace.schemas import EXPORTS, LONG, TEXT, Export, extended, schema_of
 from parcelpace.sources.exports import table_path
 from parcelpace.sources.inference import profile_types
+from parcelpace.sources.records import fields_of, records_in
 from parcelpace.storage.paths import SharedPath
 from parcelpace.storage.scratch import materialize, work_folder
 from parcelpace.storage.table import write_results
@@ -39,6 +41,12 @@ ARCHIVE_COLUMNS = {"archive_name": TEXT, "modified_at": LONG}
 ARCHIVE_ID = list(ARCHIVE_COLUMNS)
 MANIFEST = schema_of({**ARCHIVE_COLUMNS, "file_name": TEXT, "status": TEXT, "n_records": LONG})
 
+# Archives as the rows of a table, and as Spark lists and reads loose files.
+ARCHIVE_TABLE = schema_of({"archive_name": TEXT, "content": BinaryType()})
+ZIP_FILES = schema_of(
+    {"path": TEXT, "modificationTime": TimestampType(), "length": LONG, "content": BinaryType()}
+)
+
 # Which archives hand over their records: all, those that hold every file, or none.
 RecordsOf = Literal["all", "complete", "none"]
 
@@ -47,12 +55,17 @@ RECORDS_PER_BLOCK = 100
 
 _BATCH_BYTES = 1 << 22
 _LONGEST_FIELD = 2**31 - 1
-_UNPACKED = extended(MANIFEST, header=ArrayType(TEXT), block=TEXT)
+_UNPACKED = extended(MANIFEST, header=ArrayType(TEXT), block=ArrayType(TEXT))
+
+
+def archive_table(spark: SparkSession, folder: str) -> SharedPath:
+    """Where a folder may keep its archives as the rows of a table."""
+    return table_path(spark, folder, "source_archives")
 
 
 def open_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The archives of a folder: its ``source_archives`` table if it has one, else its zip files."""
-    table = table_path(spark, folder, "source_archives")
+    table = archive_table(spark, folder)
     if table.exists():
         return read_archive_table(spark, str(table))
     return read_archive_folder(spark, folder)
@@ -60,26 +73,36 @@ def open_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.zip`` files of a folder: ``archive_name``, ``modified_at`` and ``content``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
-    filled = files.select(
-        _name_in("_metadata.file_path"),
+    filled = _zip_files(spark, folder).select(
+        name_in("_metadata.file_path"),
         F.unix_micros("modificationTime").alias("modified_at"),
         "content",
     )
-    # Spark lists files of no bytes but does not scan them, and they must still be reported.
+    return filled.unionByName(empty_archives(spark, folder).withColumn("modified_at", F.lit(0)))
+
+
+def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The zip files of no bytes, which Spark lists but does not scan."""
+    files = _zip_files(spark, folder)
     listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.select(_name_in("uri")).join(filled, "archive_name", "left_anti")
-    return filled.unionByName(empty.withColumns({"modified_at": F.lit(0), "content": F.lit(b"")}))
+    filled = files.select(name_in("_metadata.file_path"))
+    empty = listed.select(name_in("uri")).join(filled, "archive_name", "left_anti")
+    return empty.withColumn("content", F.lit(b""))
 
 
-def _name_in(uri: str) -> Column:
+def _zip_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+
+
+def name_in(uri: str) -> Column:
+    """The ``archive_name`` at the end of a file's address."""
     encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
     return F.url_decode(encoded).alias("archive_name")
 
 
 def read_archive_table(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_archive_folder``, for archives kept as rows of a Parquet table."""
-    table = spark.read.schema("archive_name string, content binary").parquet(path)
+    table = spark.read.schema(ARCHIVE_TABLE).parquet(path)
     modified_at = F.unix_micros("_metadata.file_modification_time").alias("modified_at")
     # Unpacking costs far more than moving zipped bytes, so a few big files are worth spreading.
     return table.select("archive_name", modified_at, "content").hint("rebalance")
@@ -99,7 +122,7 @@ def unpack(
                 archive = {"archive_name": name.as_py(), "modified_at": modified_at.as_py()}
                 for row in _unpack_one(content.as_py(), file_names, records_of):
                     pending.append(archive | row)
-                    size += len(row.get("block", ""))
+                    size += sum(map(len, row.get("block", ())))
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(pending, layout)
                         pending, size = [], 0
@@ -117,11 +140,12 @@ def _unpack_one(content: bytes, file_names: Sequence[str], records_of: RecordsOf
         if file_name not in held:
             yield {"file_name": file_name, "status": MISSING if archive else UNREADABLE}
             continue
-        with io.TextIOWrapper(archive.open(file_name), "utf-8-sig", "replace", newline="") as lines:
-            member = {"file_name": file_name, "header": next(_records(lines), [])}
+        with archive.open(file_name) as text:
+            records = (record.decode(errors="replace") for record in records_in(_line_runs(text)))
+            member = {"file_name": file_name, "header": next(csv.reader(islice(records, 1)), [])}
             n_records = 0
-            for block, n_in_block in _blocks(lines):
-                n_records += n_in_block
+            while block := list(islice(records, RECORDS_PER_BLOCK)):
+                n_records += len(block)
                 if with_records:
                     yield member | {"block": block}
         yield member | {"status": PRESENT, "n_records": n_records}
@@ -143,33 +167,12 @@ def _open_verified(content: bytes) -> zipfile.ZipFile | None:
     return archive
 
 
-def _records(lines: Iterable[str]) -> Iterator[list[str]]:
-    """The fields of each record. A blank line is no record."""
-    return filter(None, csv.reader(lines))
-
-
-def _blocks(lines: Iterable[str]) -> Iterator[tuple[str, int]]:
-    """The text, cut only where a record ends, with the number of records in each piece."""
-    lines, uncut = tee(lines)
-    reader, n_cut = csv.reader(lines), 0
-    while n_records := sum(1 for _ in islice(filter(None, reader), RECORDS_PER_BLOCK)):
-        yield "".join(islice(uncut, reader.line_num - n_cut)), n_records
-        n_cut = reader.line_num
-
-
-def _with_records(unpacked: DataFrame) -> DataFrame:
-    """Replace each ``block`` by its ``records``, a list of lists of fields."""
-    kind = pa.list_(pa.list_(pa.string()))
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(_LONGEST_FIELD)
-        for batch in batches:
-            blocks = (io.StringIO(block.as_py() or "", newline="") for block in batch["block"])
-            records = pa.concat_arrays([pa.array([list(_records(b))], kind) for b in blocks])
-            yield batch.drop_columns("block").append_column("records", records)
-
-    schema = extended(unpacked.drop("block").schema, records=ArrayType(ArrayType(TEXT)))
-    return unpacked.mapInArrow(parse, schema)
+def _line_runs(text: IO[bytes]) -> Iterator[bytes]:
+    """A member without its byte order mark, in runs of whole lines."""
+    mark = codecs.BOM_UTF8
+    while run := text.read(_BATCH_BYTES):
+        yield run.removeprefix(mark) + text.readline()
+        mark = b""
 
 
 def manifest(unpacked: DataFrame) -> DataFrame:
@@ -211,11 +214,17 @@ def typed_records(unpacked: DataFrame, file_name: str, schema: StructType, *keep
     blocks = unpacked.where((F.col("file_name") == file_name) & F.isnull("status")).select(
         *keep, places.cast("array<int>").alias("places"), "block"
     )
-    records = _with_records(blocks).withColumn("record", F.explode("records"))
+    records = _with_fields(blocks.withColumn("record", F.explode("block")))
     fields = (_field(F.col("places")[place]).alias(name) for place, name in enumerate(schema.names))
     return read_as(records.select(*keep, *fields), schema)
 
 
+def _with_fields(records: DataFrame) -> DataFrame:
+    """Split each ``record`` in a step of its own, so that no filter on a field repeats it."""
+    split = records.drop("block").withColumn("record", fields_of(F.col("record")))
+    return split.withColumn("record", F.explode_outer(F.array("record")))
+
+
 def _field(place: Column) -> Column:
     """A record's text at a zero-based place; null if it is empty or the record has none there."""
     return F.nullif(F.get("record", place), F.lit(""))
@@ -240,8 +249,7 @@ def scan(
 def column_types(unpacked: DataFrame) -> DataFrame:
     """The inferred type of every column found in a header, with the counts behind it."""
     cells = (
-        _with_records(unpacked.select("file_name", "header", "block"))
-        .withColumn("record", F.explode_outer("records"))
+        _with_fields(unpacked.withColumn("record", F.explode_outer("block")))
         .select("file_name", "record", F.posexplode("header").alias("place", "column_name"))
         .select("file_name", "column_name", _field(F.col("place")).alias("value"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from parcelpace.functions.parsing import quoted, read_as
 from parcelpace.schemas import TEXT, require_columns
+from parcelpace.sources.byte_ranges import read_records
 from parcelpace.sources.inference import infer_schema
 
 DIALECT = {
@@ -34,23 +35,39 @@ def read_csv(
     types are inferred from all values. Empty fields and unreadable values are null. In a file whose
     lines end in CRLF, Spark reads a quoted CRLF as LF.
 
-    Quoted fields may hold line breaks, so each file is read by one task. A caller who knows that
-    every record is one line passes ``multi_line=False``, which lets Spark split large files.
+    Quoted fields may hold line breaks, and a large file is still read by many tasks. That takes a
+    scan for quotes right now. A caller who knows that every record is one line saves it with
+    ``multi_line=False``.
     """
     text = spark.read.options(**DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+    require_columns(path, [*text.columns, *optional], schema.names if schema else ())
+    if multi_line:
+        text = _fields(read_records(spark, path), text.columns, path)
     if schema is None:
         schema = infer_schema(text)
-    require_columns(path, [*text.columns, *optional], schema.names)
     absent = [name for name in schema.names if name not in text.columns]
     text = text.withColumns({name: F.lit(None).cast(TEXT) for name in absent})
     return read_as(text.select(*map(quoted, schema.names)), schema)
 
 
-def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> None:
-    """Write a new folder that ``read_csv`` reads back unchanged, except that ``''`` turns null.
+def _fields(records: DataFrame, header: list[str], path: str) -> DataFrame:
+    """The text columns of all records but each file's first, which must be the header."""
+    record = F.col("record")
+    without_crs = F.replace(F.left(record, F.length(record) - 1), F.lit("\r\n"), F.lit("\n"))
+    line = F.when(record.endswith("\r"), without_crs).otherwise(record)
+    # The parser would drop a byte order mark at the start of any record, so a field goes first.
+    layout = ", ".join(f"f{place} string" for place in range(len(header) + 1))
+    parsed = F.from_csv(F.concat(F.lit(","), line), layout, DIALECT)
+    fields = [F.col("fields")[f"f{place + 1}"] for place in range(len(header))]
+    conforms = F.array(*map(F.lower, fields)) == F.array(*(F.lower(F.lit(n)) for n in header))
+    refusal = F.raise_error(F.concat(F.lit(f"CSV header does not conform in {path}: "), record))
+    is_data = F.when(~F.col("is_first"), True).when(conforms, False).otherwise(refusal)
+    rows = records.withColumn("fields", parsed).where(is_data)
+    return rows.select(*(field.alias(name) for field, name in zip(fields, header)))
 
-    Bounded files keep that read parallel.
-    """
+
+def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 1_000_000) -> None:
+    """Write a new folder that ``read_csv`` reads back unchanged, but for ``''`` as null."""
     rows.write.options(
         **DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=rows_per_file
     ).csv(folder)

@@ -1,9 +1,8 @@
 """Zipped exports. The archives built here, the damaged ones included, are made up."""
 
-import csv
-import io
 import logging
 import os
+import re
 import zipfile
 from collections import defaultdict
 from pathlib import Path
@@ -12,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelpace.catalog import sql_for
-from parcelpace.schemas import DOUBLE, EXPORTS, INT, ORDERS, REVIEWS, TEXT, TIME, TYPED_REVIEWS
+from parcelpace.schemas import EXPORTS, ORDERS, REVIEWS, TYPED_REVIEWS
 from parcelpace.sources import archives, queries
 from parcelpace.storage.paths import SharedPath
 from parcelpace.warehouse.extraction import Extraction
@@ -20,54 +19,7 @@ from parcelpace.warehouse.queries import archive_warehouse_load
 from tests import plain, sources
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.faults import Stopped, data_files
-
-CONVERT = {TEXT: lambda text: text, INT: plain.to_int, DOUBLE: plain.to_number, TIME: plain.to_time}
-
-
-def zipped(members: dict[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", compression) as archive:
-        for name, content in members.items():
-            archive.writestr(name, content)
-    return buffer.getvalue()
-
-
-def as_members(tables: dict[str, list[tuple]], reverse: bool = False) -> dict[str, str]:
-    members = {}
-    for export in EXPORTS:
-        text = io.StringIO()
-        rows = [export.schema.names, *tables.get(export.table, [])]
-        csv.writer(text).writerows(row[:: -1 if reverse else 1] for row in rows)
-        members[export.file_name] = text.getvalue()
-    return members
-
-
-def opened(source: str) -> dict[str, dict[str, list[list[str]]] | None]:
-    """Each archive's files as lists of records, header first; None if it cannot be read."""
-    if Path(source, "source_archives.parquet").exists():
-        contents = dict(sources.read_rows(source, "source_archives"))
-    else:
-        contents = {path.name: path.read_bytes() for path in Path(source).glob("*.zip")}
-    csv.field_size_limit(2**31 - 1)
-    result = {}
-    for name, content in contents.items():
-        try:
-            archive = zipfile.ZipFile(io.BytesIO(content))
-            texts = {n: archive.read(n).decode("utf-8-sig") for n in archive.namelist()}
-        except zipfile.BadZipFile:
-            result[name] = None
-        else:
-            result[name] = {
-                file_name: list(filter(None, csv.reader(io.StringIO(text, newline=""))))
-                for file_name, text in texts.items()
-                if file_name in archives.FILE_NAMES
-            }
-    return result
-
-
-def typed(records: list[list[str]], schema) -> list[tuple]:
-    by_name = (dict(zip(records[0], record)) for record in records[1:])
-    return [tuple(CONVERT[f.dataType](row.get(f.name) or None) for f in schema) for row in by_name]
+from tests.zips import as_members, opened, typed, zipped
 
 
 @pytest.fixture(scope="module")
@@ -131,7 +83,7 @@ def test_scans_return_every_record(spark, source, query, export, schema):
     assert_rows(query(spark, source), expected)
 
 
-def test_one_large_archive_is_parsed_by_several_tasks(spark, tmp_path, settings_for_test):
+def test_one_large_archive_is_parsed_by_several_tasks(spark, tmp_path, settings_for_test, capsys):
     settings_for_test({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     comments = ['5" pipe', 'a "b",\r\n\r\nc', "\n", None]
     n_reviews = 4 * archives.RECORDS_PER_BLOCK + 1
@@ -143,6 +95,8 @@ def test_one_large_archive_is_parsed_by_several_tasks(spark, tmp_path, settings_
     rows = queries.zip_csv_review_scan(spark, str(tmp_path))
     assert_rows(rows.drop("archive_name"), reviews)
     assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    rows.explain()
+    assert not re.search("Arrow|Python|Pandas", capsys.readouterr().out)
     listed = queries.archive_manifest_check(spark, str(tmp_path)).where("status = 'present'")
     assert listed.first().n_records == n_reviews
 

@@ -51,7 +51,7 @@ def test_orders_survive_a_trip_through_csv(spark, tmp_path, rows_per_file):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("single_line", [False, True])
-def test_a_file_is_split_only_if_its_records_are_declared_single_lines(
+def test_a_large_file_is_read_by_several_tasks(
     spark, tmp_path, settings_for_test, single_line, line_end
 ):
     settings_for_test({"spark.sql.files.maxPartitionBytes": "64k"})
@@ -61,8 +61,7 @@ def test_a_file_is_split_only_if_its_records_are_declared_single_lines(
         csv.writer(file, lineterminator=line_end).writerows([SELLERS.schema.names, *rows])
     read = Exports.open(spark, str(tmp_path), single_line=single_line).sellers
     assert_rows(read, [[text.replace(line_end, "\n") or None for text in row] for row in rows])
-    n_tasks = read.select(F.spark_partition_id()).distinct().count()
-    assert (n_tasks > 1) is single_line
+    assert read.select(F.spark_partition_id()).distinct().count() > 1
 
 
 @pytest.mark.parametrize("copies", [1, 5000])
