@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions.populations import all_present
 
+# The most values that ``picked_by`` holds on the Spark driver and writes into a filter.
+MAX_PUSHED_VALUES = 1000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -28,7 +31,9 @@ def skew_join(
     return left.join(right, keys, how)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, *columns: str) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str | list[str], *columns: str
+) -> DataFrame:
     """Add ``columns`` from ``table``, null where the key is unlisted.
 
     A key that ``table`` repeats gives each column's greatest value, so rows are never multiplied.
@@ -45,3 +50,15 @@ def having_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Data
 def lacking_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
     return skew_join(rows, other.select(*key).distinct(), key, "left_anti")
+
+
+def picked_by(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The same rows as ``having_key_in``, found without reading all when ``other`` is short.
+
+    A few values become a filter, with which Parquet skips row groups by their statistics and Bloom
+    filters. Many values would hit every row group anyway, and are joined.
+    """
+    values = [value for (value,) in other.select(column).take(MAX_PUSHED_VALUES + 1)]
+    if len(values) > MAX_PUSHED_VALUES:
+        return having_key_in(rows, other, [column])
+    return rows.where(F.col(column).isin(sorted(set(values) - {None})))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelpace.functions.populations import all_present
 
 
-def ranked_row(precedence: Sequence[Column | str], columns: Sequence[str]) -> Column:
+def _ranked_row(precedence: Sequence[Column | str], columns: Sequence[str]) -> Column:
     """A struct of ``columns`` that compares by ``precedence`` first and then by the rest of them.
 
     Nulls compare lowest and text by code point, so only identical rows tie.
@@ -32,7 +32,7 @@ def greatest_per_key(
     winners = (
         rows.where(all_present(*key))
         .groupBy(*key)
-        .agg(F.max(ranked_row(precedence, others)).alias("_winner"))
+        .agg(F.max(_ranked_row(precedence, others)).alias("_winner"))
     )
     return winners.select(
         *(name if name in key else F.col("_winner")[name].alias(name) for name in rows.columns)

@@ -18,6 +18,11 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load or a stream batch has more generated classes than the default of 100 would keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keep stream state on disk, and checkpoint only the keys that a batch has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 INPUT_BYTES_PER_PARTITION = 64 << 20

@@ -1,7 +1,13 @@
-"""Tables that hold the latest row of each key and absorb changes in any order."""
+"""Tables that hold the latest row of each key and absorb changes in any order.
 
-from collections.abc import Sequence
-from functools import cached_property
+Rows are partitioned by the last bits of a hash of their key. The number of bits follows the size of
+the table, so that both the number and the size of the buckets grow with about its square root. A
+merge rewrites only the buckets that it touches, and splits those that have fallen behind on the
+way. No directory is needed: a key lies in the longest ending of its hash that has a folder.
+"""
+
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,25 +15,29 @@ from pyspark.sql.types import StructType
 
 from parcelpace.functions.populations import all_present
 from parcelpace.operators.joins import having_key_in
-from parcelpace.operators.latest import greatest_per_key, ranked_row
+from parcelpace.operators.latest import greatest_per_key
 from parcelpace.schemas import INT, extended
 from parcelpace.storage.table import Table
 
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 8
 
-# The number of buckets of tables that are created from now on; a table keeps its own.
-BUCKETS_SETTING = "spark.parcelpace.buckets"
+# This also bounds the bucket numbers that the Spark driver collects for a batch.
+_MAX_BITS = 16
+_UNSPLIT_ROWS = 2048
+
+
+def bits_for(n_rows: int) -> int:
+    """How many bits of the hash choose the bucket in a table of this size."""
+    n_buckets = math.ceil(n_rows / max(_UNSPLIT_ROWS, 4 * math.sqrt(n_rows)))
+    return min(max(n_buckets - 1, 0).bit_length(), _MAX_BITS)
 
 
 class KeyedTable:
     """One row per key: that with the highest ``version``, then the greatest by ``tie_break``.
 
     Since the winner depends only on which rows were ever offered, replaying a batch or applying an
-    old one late is harmless. Rows with a null in the key are ignored.
-
-    The rows are partitioned by a hash bucket of their key, and a merge rewrites only the buckets
-    that it touches. The files never hold a superseded row.
+    old one late is harmless. Rows with a null in the key are ignored. The files never hold a
+    superseded row.
     """
 
     def __init__(
@@ -61,29 +71,10 @@ class KeyedTable:
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The latest row of each key that occurs in ``keys``; only their buckets are opened."""
-        return having_key_in(self._rows_in(self._buckets_of(keys)), keys, self._key)
-
-    def revisions(self, changes: DataFrame) -> DataFrame:
-        """What ``changes`` would do: rows that enter (``sign`` 1) and rows that leave (-1)."""
-        stored = self.rows_for(changes)
-        both = stored.withColumn("stored", F.lit(True)).unionByName(
-            self._keyed(changes).withColumn("stored", F.lit(False))
-        )
-        others = [name for name in self.schema.names if name not in self._key]
-        row = ranked_row([self._version, *self._tie_break], others)
-        outcome = both.groupBy(*self._key).agg(
-            F.max(row).alias("new"), F.max(F.when(F.col("stored"), row)).alias("old")
-        )
-        signed = F.array(
-            F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")),
-            F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")),
-        )
-        return (
-            outcome.where(~F.col("new").eqNullSafe(F.col("old")))
-            .select(*self._key, F.inline(signed))
-            .where(F.col("row").isNotNull())
-            .select(*self._key, *(F.col("row")[name].alias(name) for name in others), "sign")
-        )
+        if self.files.is_being_rewritten():
+            return having_key_in(self.read(), keys, self._key)
+        buckets = _holding(self._endings(keys), self.files.partitions())
+        return having_key_in(self._rows_in(buckets), keys, self._key)
 
     def merge(self, changes: DataFrame, replace_equal_versions: bool = False) -> None:
         """Take in changes, at the cost of rewriting the buckets that they fall into.
@@ -92,38 +83,52 @@ class KeyedTable:
         as a fresh export of a table should beat the previous one.
         """
         self.files.recover()
-        changes = self._keyed(changes)
-        if not self.files.partitions():
-            self.files.overwrite(self._latest(changes))
-        elif buckets := self._buckets_of(changes):
-            stored = self._rows_in(buckets).withColumn("favoured", F.lit(False))
-            offered = changes.withColumn("favoured", F.lit(replace_equal_versions))
-            self.files.rewrite(self._latest(stored.unionByName(offered), "favoured"), buckets)
+        changes = changes.where(all_present(*self._key)).select(*self.schema.names)
+        existing = self.files.partitions()
+        if not existing:
+            self.files.overwrite(self._latest(changes, bits_for(changes.count())))
+        elif endings := self._endings(changes):
+            touched = _holding(endings, existing)
+            stored = self._rows_in(touched)
+            # Buckets are random samples of the keys, so the touched ones tell the size of all.
+            n_stored = stored.count() * len(existing) // max(len(touched), 1)
+            bits = max(bits_for(max(n_stored, sum(endings.values()))), max(existing).bit_length())
+            both = stored.withColumn("favoured", F.lit(False)).unionByName(
+                changes.withColumn("favoured", F.lit(replace_equal_versions))
+            )
+            finer = (n for n in range(1 << bits) if _longest(n, existing) in touched)
+            scope = {*touched, *finer, *(ending % (1 << bits) for ending in endings)}
+            self.files.rewrite(self._latest(both, bits, "favoured"), scope)
 
     def discard(self, condition: Column) -> None:
         """Remove the rows for which a condition holds."""
         self.files.recover()
-        if buckets := self._buckets_of(self.read().where(condition)):
-            kept = self._rows_in(buckets).where(~F.coalesce(condition, F.lit(False)))
-            self.files.rewrite(kept.withColumn(BUCKET, self._bucket), buckets)
-
-    @cached_property
-    def _bucket(self) -> Column:
-        recorded = self.files.meta / "buckets"
-        if not recorded.exists():
-            recorded.write_once(self.files.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        return F.pmod(F.xxhash64(*self._key), F.lit(int(recorded.read_text()))).cast(INT)
+        affected = self.files.read().where(condition).select(BUCKET).distinct()
+        if buckets := [bucket for (bucket,) in affected.collect()]:
+            kept = self.files.read_partitions(buckets).where(~F.coalesce(condition, F.lit(False)))
+            self.files.rewrite(kept, buckets)
 
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        buckets = rows.where(all_present(*self._key)).select(self._bucket).distinct()
-        return sorted(bucket for (bucket,) in buckets.collect())
+    def _ending(self, bits: int) -> Column:
+        return F.pmod(F.xxhash64(*self._key), F.lit(1 << bits)).cast(INT)
 
-    def _rows_in(self, buckets: list[int]) -> DataFrame:
-        return self.files.read().where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+    def _endings(self, rows: DataFrame) -> dict[int, int]:
+        """How many of the rows have each hash ending of the greatest length."""
+        keyed = rows.where(all_present(*self._key))
+        return dict(keyed.groupBy(self._ending(_MAX_BITS)).count().collect())
 
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        return rows.where(all_present(*self._key)).select(*self.schema.names)
+    def _rows_in(self, buckets: set[int]) -> DataFrame:
+        return self.files.read_partitions(buckets).drop(BUCKET)
 
-    def _latest(self, rows: DataFrame, *before_ties: str) -> DataFrame:
+    def _latest(self, rows: DataFrame, bits: int, *before_ties: str) -> DataFrame:
         winners = greatest_per_key(rows, self._key, [self._version, *before_ties, *self._tie_break])
-        return winners.select(*self.schema.names, self._bucket.alias(BUCKET))
+        return winners.select(*self.schema.names, self._ending(bits).alias(BUCKET))
+
+
+def _longest(ending: int, buckets: set[int]) -> int | None:
+    """The bucket that holds the keys with this hash ending, if any does."""
+    shorter = (ending % (1 << bits) for bits in range(ending.bit_length(), -1, -1))
+    return next((bucket for bucket in shorter if bucket in buckets), None)
+
+
+def _holding(endings: Iterable[int], buckets: set[int]) -> set[int]:
+    return {_longest(ending, buckets) for ending in endings} - {None}

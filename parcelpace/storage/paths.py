@@ -104,8 +104,12 @@ class SharedPath:
 
     def rename(self, name: str) -> None:
         """Give this file another name in the same folder."""
-        if not self._fs.rename(self._path, (self.parent / name)._path):
-            raise OSError(f"could not rename {self} to {name}")
+        self.move_to(self.parent / name)
+
+    def move_to(self, target: SharedPath) -> None:
+        """Move this file to a free place on the same file system."""
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
 
 
 class OwnFolder(SharedPath):

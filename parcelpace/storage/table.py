@@ -22,9 +22,22 @@ from parcelpace.storage.scratch import Scratch
 _PENDING = "_pending.json"
 _APPLIED = "_applied.json"
 
+# Parquet's options for a Bloom filter on one column, sized by each row group's number of values.
+_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#{}": True,
+    "parquet.bloom.filter.fpp#{}": 0.0001,
+    "parquet.bloom.filter.candidates.number#{}": 12,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.max.bytes": 8 << 20,
+}
+
 
 class Table:
-    """The table ``name`` in ``folder``. Partition values are integers."""
+    """The table ``name`` in ``folder``. Partition values are integers.
+
+    The column ``looked_up_by`` gets Bloom filters, so that a search for a few of its values opens
+    only the row groups that hold them, whatever the sort order.
+    """
 
     def __init__(
         self,
@@ -34,12 +47,14 @@ class Table:
         schema: StructType,
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
+        looked_up_by: str | None = None,
     ):
         self.spark = spark
         self.name = name
         self.schema = schema
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
+        self._looked_up_by = looked_up_by
         root = SharedPath(spark, folder)
         self.path = root / name
         self.meta = root / "_meta" / name
@@ -55,15 +70,25 @@ class Table:
             declaration.write_once(self.schema.json())
 
     def read(self) -> DataFrame:
-        """All rows. A rewrite that was stopped halfway is read as if it had finished."""
+        """All rows, none if the table is absent. A stopped rewrite is read as if finished."""
         if not self.is_being_rewritten():
-            return self._scan(self.path)
+            return self._scan(self.path) if self.path.exists() else no_rows(self.spark, self.schema)
         staged, partitions = self._open_journal()
         if partitions is None:
             return staged
         untouched = self._scan(self.path).where(~F.col(self.partition_by).isin(partitions))
         return untouched.unionByName(staged)
 
+    def read_partitions(self, values: Collection[int]) -> DataFrame:
+        """The rows of some partitions. The folders of the others are not even listed."""
+        if self.is_being_rewritten():
+            return self.read().where(F.col(self.partition_by).isin(list(values)))
+        present = sorted(self.partitions().intersection(values))
+        if not present:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", str(self.path))
+        return reader.parquet(*(f"{self.path}/{self.partition_by}={value}" for value in present))
+
     def partitions(self) -> set[int]:
         """The partition values that have a folder."""
         folders = self.path.glob(f"{self.partition_by}=*")
@@ -168,7 +193,10 @@ class Table:
         elif partitioning:
             # Few files per partition, and yet a large one is split over tasks.
             rows = rows.hint("rebalance", *partitioning)
-        return rows.write.partitionBy(*partitioning)
+        writer = rows.write.partitionBy(*partitioning)
+        if self._looked_up_by is None:
+            return writer
+        return writer.options(**{o.format(self._looked_up_by): v for o, v in _BLOOM_FILTER.items()})
 
     def _require_columns(self, offered: StructType) -> None:
         def described(schema: StructType) -> list[str]:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files of changes arrive.
 
 An order can be corrected years after its purchase, so no job uses a watermark or drops a late row.
-State lives in tables beside the result, where it can be inspected and survives any executor.
+State lives in Spark's state store or in tables beside the result, and survives any executor.
 """

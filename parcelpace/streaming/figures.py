@@ -6,58 +6,69 @@ from pyspark.sql import functions as F
 from parcelpace.functions import timeline
 from parcelpace.functions.amounts import percent
 from parcelpace.functions.populations import all_present, is_judged
-from parcelpace.operators.joins import skew_join
+from parcelpace.operators.joins import picked_by, skew_join
+from parcelpace.operators.latest import greatest_per_key
 from parcelpace.plans.customers.reviews import order_outcomes
 from parcelpace.plans.quality.gate import rows_per_order
 from parcelpace.plans.star.dimensions import REVIEW_DIMENSION
-from parcelpace.schemas import INT, LOAD_SEQ, LONG, MONTH, REVIEWS, TEXT, schema_of
+from parcelpace.schemas import INT, LOAD_SEQ, LONG, MONTH, ORDERS, REVIEWS, TEXT, schema_of
 from parcelpace.sources.exports import Exports
-from parcelpace.storage.keyed import KeyedTable
 from parcelpace.storage.scratch import Scratch
 from parcelpace.storage.table import Table
-from parcelpace.streaming.job import StreamJob
+from parcelpace.streaming.job import StreamJob, arriving_files
+from parcelpace.streaming.revisions import COUNTED, revisions
 from parcelpace.streaming.totals import SEED_BATCH, RunningTotals
-from parcelpace.warehouse.refresh import order_versions
 from parcelpace.warehouse.tables import as_load
 
 
 class MonthlyDelayTrend(StreamJob):
-    """The delay rate per purchase month. An order's new version withdraws the old one's share."""
+    """The delay rate per purchase month. An order's new version withdraws the old one's share.
+
+    Spark's state store keeps the latest version of every order. The exported orders enter it with
+    the first batch; after that, a batch touches only the state of its own orders.
+    """
 
     name = "monthly_delay_trend"
 
     def __init__(self, spark: SparkSession, folder: str, exports: Exports):
         super().__init__(spark, folder)
         self._exports = exports
-        self._orders = order_versions(spark, folder, f"{self.name}_orders")
+        self._exported = Table(spark, folder, f"{self.name}_export", ORDERS.change_schema)
         sums = ["n_orders", "n_delayed"]
         rate = {"delay_rate_pct": percent(F.col("n_delayed"), F.col("n_orders"))}
         self._figures = RunningTotals(spark, folder, self.name, {MONTH: INT}, sums, rate)
 
     def seed(self) -> None:
-        self._orders.merge(as_load(self._exports.orders))
-        self._add(self._orders.read().withColumn("sign", F.lit(1)), SEED_BATCH)
+        self._exported.overwrite(as_load(greatest_per_key(self._exports.orders, ORDERS.key)))
+        self.apply(_with_share(self._exported.read()).withColumn("sign", F.lit(1)), SEED_BATCH)
+
+    def arrivals(self, path: str, **reading: object) -> DataFrame:
+        """The month and lateness with which orders enter and leave the figures."""
+        exported = arriving_files(self.spark, str(self._exported.path), ORDERS.change_schema)
+        changes = super().arrivals(path, **reading).withColumn(COUNTED, F.lit(False))
+        versions = _with_share(changes.unionByName(exported.withColumn(COUNTED, F.lit(True))))
+        precedence = [LOAD_SEQ, *(name for name in ORDERS.schema.names if name not in ORDERS.key)]
+        return revisions(versions, ORDERS.key, precedence, [MONTH, "is_delayed"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._add(self._orders.revisions(batch), batch_id)
-        self._orders.merge(batch)
+        amounts = {"n_orders": F.col("sign"), "n_delayed": F.col("sign") * F.col("is_delayed")}
+        self._figures.add(batch.where(all_present(MONTH)).withColumns(amounts), batch_id)
 
     def result(self) -> DataFrame:
         return self._figures.read()
 
-    def _add(self, revisions: DataFrame, batch_id: int) -> None:
-        difference = revisions.where(is_judged()).select(
-            timeline.purchase_month().alias(MONTH),
-            F.col("sign").alias("n_orders"),
-            (F.col("sign") * timeline.is_late().cast("int")).alias("n_delayed"),
-        )
-        self._figures.add(difference, batch_id)
+
+def _with_share(orders: DataFrame) -> DataFrame:
+    """Add the month and lateness with which an order counts; both are null if it does not."""
+    share = {MONTH: timeline.purchase_month(), "is_delayed": timeline.is_late().cast(INT)}
+    return orders.withColumns({name: F.when(is_judged(), value) for name, value in share.items()})
 
 
 class ReviewScoreTrend(StreamJob):
     """Mean review scores of late and on-time orders per purchase month, as reviews arrive.
 
-    The orders are fixed. A review that arrives again never counts twice, but may raise its score.
+    A review that arrives again never counts twice, but may raise its score, which Spark's state
+    store keeps. The orders are fixed, and are stored by id so that a batch can pick its own.
     """
 
     name = "review_score_by_delay"
@@ -68,27 +79,26 @@ class ReviewScoreTrend(StreamJob):
         self._exports = exports
         group = {MONTH: INT, "delivery_status": TEXT}
         outcomes = schema_of({"order_id": TEXT, **group})
-        self._outcomes = Table(spark, folder, f"{self.name}_orders", outcomes)
-        scores = schema_of({"order_id": TEXT, "review_id": TEXT, "review_score": INT})
-        self._scores = KeyedTable(
-            spark, folder, f"{self.name}_reviews", scores, REVIEWS.key, "review_score"
-        )
+        self._outcomes = Table(spark, folder, f"{self.name}_orders", outcomes, sort_by=ORDERS.key)
         sums = ["n_reviews", "points"]
         mean = {"avg_review_score": F.try_divide("points", "n_reviews")}
         self._figures = RunningTotals(spark, folder, self.name, group, sums, mean)
 
     def seed(self) -> None:
         self._outcomes.overwrite(order_outcomes(self._exports.orders).drop("days_late"))
-        self._scores.create()
         self._figures.create()
 
+    def arrivals(self, path: str, **reading: object) -> DataFrame:
+        """The scores with which reviews enter and leave the figures."""
+        reviews = REVIEW_DIMENSION.convert(super().arrivals(path, **reading))
+        score = ["review_score"]
+        return revisions(reviews.where(all_present(*score)), REVIEWS.key, score, score)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        scored = REVIEW_DIMENSION.convert(batch).where(all_present("review_score"))
-        difference = skew_join(self._scores.revisions(scored), self._outcomes.read(), "order_id")
+        outcomes = picked_by(self._outcomes.read(), batch, "order_id")
         sign = F.col("sign").cast(LONG)
         amounts = {"n_reviews": sign, "points": sign * F.col("review_score")}
-        self._figures.add(difference.withColumns(amounts), batch_id)
-        self._scores.merge(scored)
+        self._figures.add(skew_join(batch, outcomes, "order_id").withColumns(amounts), batch_id)
 
     def result(self) -> DataFrame:
         return self._figures.read().drop("points")

@@ -22,8 +22,13 @@ def arriving_files(
     schema: StructType,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
-    """The rows of a folder's Parquet or CSV files as a stream. A single file is accepted too."""
+    """The rows of a folder's Parquet or CSV files, or its whole zip files, as a stream.
+
+    A single file is accepted too. An arriving CSV file is read by one task, unless ``single_line``
+    promises that no field holds a line break.
+    """
     location = SharedPath(spark, path)
     if location.exists() and location.is_file():
         path = str(location.parent / f"{{{location.name}}}")
@@ -32,8 +37,10 @@ def arriving_files(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "parquet":
         return reader.schema(schema).parquet(path)
+    if file_format == "zip":
+        return reader.format("binaryFile").schema(schema).load(path, pathGlobFilter="*.zip")
     if file_format == "csv":
-        reader = reader.options(**DIALECT, multiLine=True, enforceSchema=False)
+        reader = reader.options(**DIALECT, multiLine=not single_line, enforceSchema=False)
         text = reader.schema(schema_of(dict.fromkeys(schema.names, TEXT))).csv(path)
         return read_as(text, schema)
     raise ValueError(f"unknown file format {file_format!r}")
@@ -48,6 +55,8 @@ class StreamJob(ABC):
 
     name: str
     arriving_schema: StructType = ORDERS.change_schema
+    # A stored batch is computed once, has a known size, and is planned like any other table.
+    stores_batches = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -57,9 +66,13 @@ class StreamJob(ABC):
     def seed(self) -> None:
         """Create the tables and fill them with what was known before the stream began."""
 
+    def arrivals(self, path: str, **reading: object) -> DataFrame:
+        """The stream whose batches are applied; by default the rows of the arriving files."""
+        return arriving_files(self.spark, path, self.arriving_schema, **reading)
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take one batch of arrived rows into the tables."""
+        """Take one batch of ``arrivals`` into the tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -74,8 +87,8 @@ class StreamJob(ABC):
         run_once(progress / "seeded", self.seed)
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
-            arriving_files(self.spark, path, self.arriving_schema, **reading)
-            .writeStream.foreachBatch(self._apply_stored)
+            self.arrivals(path, **reading)
+            .writeStream.foreachBatch(self._apply_stored if self.stores_batches else self.apply)
             .option("checkpointLocation", str(progress / "checkpoint"))
             .trigger(**trigger)
             .start()
@@ -87,6 +100,5 @@ class StreamJob(ABC):
         return self.result()
 
     def _apply_stored(self, batch: DataFrame, batch_id: int) -> None:
-        """A stored batch is parsed once, has a known size, and is planned like any other table."""
         with Scratch(self.spark) as scratch:
             self.apply(scratch.materialize(batch), batch_id)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelpace.schemas import INT, TEXT, SchemaMismatch, schema_of
-from parcelpace.storage.keyed import BUCKETS_SETTING, KeyedTable
+from parcelpace.storage import keyed
+from parcelpace.storage.keyed import KeyedTable
 from parcelpace.storage.paths import SharedPath
 from parcelpace.storage.scratch import Scratch
 from parcelpace.storage.table import Table, write_results
@@ -136,12 +137,18 @@ class TestKeyedTable:
     def table(self, spark, tmp_path) -> KeyedTable:
         return KeyedTable(spark, str(tmp_path), "k", schema_of(COLUMNS), ["key"], "part")
 
-    @pytest.mark.parametrize("n_buckets", [1, 5])
-    def test_order_grouping_and_replays_do_not_matter(
-        self, table, frame, settings_for_test, n_buckets
-    ):
-        settings_for_test({BUCKETS_SETTING: str(n_buckets)})
-        rng = random.Random(n_buckets)
+    @pytest.fixture
+    def numbered(self, spark):
+        def rows(numbers: range, value: str, version: int):
+            ids = spark.range(numbers.start, numbers.stop, numbers.step)
+            return ids.selectExpr("'key' || id AS key", f"'{value}' AS value", f"{version} AS part")
+
+        return rows
+
+    @pytest.mark.parametrize("bits", [0, 3])
+    def test_order_grouping_and_replays_do_not_matter(self, table, frame, monkeypatch, bits):
+        monkeypatch.setattr(keyed, "bits_for", lambda n_rows: bits)
+        rng = random.Random(bits)
         keys, values = [*"abcdefgh", None], ["x", "y", None]
         rows = [(rng.choice(keys), rng.choice(values), rng.randrange(3)) for _ in range(40)]
         batches = [rows[:10], rows[10:25], rows[:10], [], rows[25:]]
@@ -152,17 +159,44 @@ class TestKeyedTable:
         assert_rows(table.read(), latest.values())
         assert_rows(table.rows_for(frame(("a", None, 0), ("z", None, 0))), [latest["a"]])
 
-    def test_a_merge_leaves_the_files_of_other_buckets_alone(
-        self, spark, table, frame, tmp_path, settings_for_test
-    ):
-        table.merge(frame(*((f"key{n}", "old", 0) for n in range(200))))
+    def test_forty_keys_leave_most_files_of_a_large_table_alone(self, table, numbered, tmp_path):
+        table.merge(numbered(range(300_000), "old", 0))
         files = data_files(tmp_path)
-        settings_for_test({BUCKETS_SETTING: "3"})
-        reopened = KeyedTable(spark, str(tmp_path), "k", table.schema, ["key"], "part")
-        reopened.merge(frame(("key0", "new", 1)))
-        changed = {Path(name).parent for name, _ in files.items() ^ data_files(tmp_path).items()}
-        assert len(changed) == 1 and len(table.files.partitions()) == 8
-        assert_rows(table.read().where("key = 'key0'"), [("key0", "new", 1)])
+        table.merge(numbered(range(0, 4000, 100), "new", 1))
+        assert len(files.items() - data_files(tmp_path).items()) <= 40 < len(files) / 2
+        assert_rows(table.read().groupBy("value").count(), [("new", 40), ("old", 299_960)])
+
+    def test_buckets_split_as_small_batches_grow_the_table(self, table, numbered, monkeypatch):
+        monkeypatch.setattr(keyed, "bits_for", lambda n_rows: (n_rows // 100).bit_length())
+        n_buckets = []
+        for first in range(0, 320, 80):
+            table.merge(numbered(range(first, first + 80), "old", 0))
+            n_buckets.append(len(table.files.partitions()))
+        assert n_buckets == [1, 1, 2, 4] and table.read().count() == 320
+
+    def test_unevenly_split_and_emptied_buckets_lose_and_double_no_key(
+        self, table, numbered, monkeypatch, stop_at
+    ):
+        def merge(numbers: range, bits: int, version: int) -> None:
+            monkeypatch.setattr(keyed, "bits_for", lambda n_rows: bits)
+            expected.update({f"key{n}": (f"key{n}", "v", version) for n in numbers})
+            table.merge(numbered(numbers, "v", version))
+
+        expected = {}
+        merge(range(30), 2, 0)
+        stop_at(Table, "_replace", after=True)
+        with pytest.raises(Stopped):
+            merge(range(1), 5, 1)
+        assert_rows(table.read(), expected.values())
+        table.discard(F.length("key") == 4)
+        expected = {key: row for key, row in expected.items() if len(key) > 4}
+        merge(range(8, 13), 0, 2)
+        merge(range(28, 34), 6, 3)
+        assert_rows(table.read(), expected.values())
+        assert_rows(table.rows_for(numbered(range(20, 21), "", 0)), [expected["key20"]])
+
+    def test_bucket_counts_follow_the_square_root_of_the_size(self):
+        assert [keyed.bits_for(n) for n in (0, 2000, 10**6, 10**8, 10**12)] == [0, 0, 8, 12, 16]
 
     def test_discarding_removes_only_the_rows_named(self, table, frame):
         table.merge(frame(("a", "x", 1), ("b", None, 2), ("c", "y", 3)))
@@ -181,12 +215,6 @@ class TestKeyedTable:
         table.merge(frame(("a", "m", 0), ("a", "k", 0), ("b", "m", 0)), replace_equal_versions=True)
         assert_rows(table.read(), [("a", "m", 0), ("b", "z", 1)])
 
-    def test_revisions_name_the_rows_that_enter_and_leave(self, table, frame):
-        table.merge(frame(("a", "old", 1), ("b", "old", 1), ("c", "old", 1)))
-        changes = frame(("a", "new", 2), ("a", "newer", 3), ("b", "stale", 0), ("d", None, 0))
-        expected = [("a", "old", 1, -1), ("a", "newer", 3, 1), ("d", None, 0, 1)]
-        assert_rows(table.revisions(changes), expected)
-
     @pytest.mark.parametrize("after", [False, True])
     def test_a_stopped_merge_stays_readable_and_repeatable(self, table, frame, stop_at, after):
         table.merge(frame(("a", "z", 0), ("b", "old", 0)))
