@@ -1,12 +1,14 @@
 """The customer, seller and review dimensions: typed, with one row per key."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelpace import schemas
+from parcelpace.functions.labels import UNKNOWN_CUSTOMER, UNKNOWN_SELLER
 from parcelpace.functions.parsing import read_as
 from parcelpace.functions.populations import all_present
 from parcelpace.schemas import Export
@@ -56,6 +58,20 @@ REVIEW_DIMENSION = Dimension(
 DIMENSIONS = (CUSTOMER_DIMENSION, SELLER_DIMENSION, REVIEW_DIMENSION)
 
 
+class Address(NamedTuple):
+    """One end of a route: its dimension, its state column, and the fact's id for a missing one."""
+
+    dimension: Dimension
+    state: str
+    placeholder: str
+
+
+ADDRESSES = (
+    Address(CUSTOMER_DIMENSION, "customer_state", UNKNOWN_CUSTOMER),
+    Address(SELLER_DIMENSION, "seller_state", UNKNOWN_SELLER),
+)
+
+
 def review_scores(raw: DataFrame) -> DataFrame:
     """The review dimension's key and score, straight from an export, without reading its times."""
     reviews = REVIEW_DIMENSION.convert(raw).where(all_present(*REVIEW_DIMENSION.key))

@@ -2,8 +2,13 @@
 
 Joining orders to their lines would repeat every order once per line. So the lines, the largest
 table, are first collapsed to shipments, one per order and seller, and every lookup runs on those.
+
+Several independent exports can be built at once. Their tables then have further columns that tell
+the exports apart, and rows are matched only ``within`` equal values of those.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +16,7 @@ from parcelpace.functions import timeline
 from parcelpace.functions.amounts import total
 from parcelpace.functions.labels import UNKNOWN_CUSTOMER, UNKNOWN_SELLER, or_unknown, route
 from parcelpace.functions.populations import is_recorded
-from parcelpace.operators.joins import having_key_in, look_up, skew_join
+from parcelpace.operators.joins import having_key_in, look_up, picked_by, skew_join
 from parcelpace.schemas import CUSTOMERS, FACT, FLOAT, ITEMS, ORDERS, PRODUCTS, SELLERS, Export
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.scratch import Scratch
@@ -19,7 +24,7 @@ from parcelpace.storage.scratch import Scratch
 _ENGLISH = "product_category_name_english"
 
 
-def shipments(items: DataFrame) -> DataFrame:
+def shipments(items: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per order and seller: its lines, their freight and the first line's product."""
     nulls_last = F.struct(
         F.isnull("item_seq").alias("unnumbered"),
@@ -27,31 +32,41 @@ def shipments(items: DataFrame) -> DataFrame:
         F.isnull("product_id").alias("unnamed"),
         "product_id",
     )
-    return items.groupBy("order_id", "seller_id").agg(
+    return items.groupBy("order_id", "seller_id", *within).agg(
         F.count("*").alias("n_items"),
         total("freight_value").alias("freight_value"),
         F.min(nulls_last)["product_id"].alias("product_id"),
     )
 
 
-def with_category(rows: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
+def with_category(
+    rows: DataFrame, products: DataFrame, translations: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """Replace ``product_id`` by ``primary_category``, its English category; null if it has none."""
-    local = products.groupBy("product_id").agg(
+    product = ["product_id", *within]
+    local = products.groupBy(product).agg(
         F.max("product_category_name").alias("product_category_name")
     )
-    english = look_up(local, translations, "product_category_name", _ENGLISH)
-    categories = english.select("product_id", F.col(_ENGLISH).alias("primary_category"))
-    return skew_join(rows, categories, "product_id", "left").drop("product_id")
+    english = look_up(local, translations, ["product_category_name", *within], _ENGLISH)
+    categories = english.select(*product, F.col(_ENGLISH).alias("primary_category"))
+    return skew_join(rows, categories, product, "left").drop("product_id")
 
 
-def with_destination(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def with_destination(
+    orders: DataFrame, customers: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """Add ``customer_state``, which is ``UNKNOWN`` for a customer without one."""
-    located = look_up(orders, customers, "customer_id", "customer_state")
+    located = look_up(orders, customers, ["customer_id", *within], "customer_state")
     return located.withColumn("customer_state", or_unknown("customer_state"))
 
 
 def deliveries(
-    exports: Exports, *, origin: bool = False, destination: bool = False, category: bool = False
+    exports: Exports,
+    *,
+    origin: bool = False,
+    destination: bool = False,
+    category: bool = False,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Every order row with each of its shipments, or once with a null seller if it has no lines.
 
@@ -59,14 +74,14 @@ def deliveries(
     ``seller_state``, ``destination`` adds ``customer_state``, both together add ``route``, and
     ``category`` adds ``primary_category``. Filters on the result reach the scans.
     """
-    orders, shipped = exports.orders, shipments(exports.items)
+    orders, shipped = exports.orders, shipments(exports.items, within)
     if category:
-        shipped = with_category(shipped, exports.products, exports.translations)
+        shipped = with_category(shipped, exports.products, exports.translations, within)
     if origin:
-        shipped = look_up(shipped, exports.sellers, "seller_id", "seller_state")
+        shipped = look_up(shipped, exports.sellers, ["seller_id", *within], "seller_state")
     if destination:
-        orders = with_destination(orders, exports.customers)
-    rows = skew_join(orders, shipped.drop("n_items", "product_id"), "order_id", "left")
+        orders = with_destination(orders, exports.customers, within)
+    rows = skew_join(orders, shipped.drop("n_items", "product_id"), ["order_id", *within], "left")
     if origin:
         rows = rows.withColumn("seller_state", or_unknown("seller_state"))
     return rows.withColumn("route", route()) if origin and destination else rows
@@ -94,25 +109,26 @@ def with_measures(rows: DataFrame) -> DataFrame:
     )
 
 
-def candidate_facts(exports: Exports) -> DataFrame:
+def candidate_facts(exports: Exports, within: Sequence[str] = ()) -> DataFrame:
     """The fact's columns for every order row, also those without an id or a purchase time."""
-    rows = with_measures(deliveries(exports, origin=True, destination=True, category=True))
+    rows = deliveries(exports, origin=True, destination=True, category=True, within=within)
     narrowed = {f.name: F.col(f.name).cast(FLOAT) for f in FACT if f.dataType == FLOAT}
-    return rows.withColumns(narrowed).select(*FACT.names)
+    return with_measures(rows).withColumns(narrowed).select(*FACT.names, *within)
 
 
-def build_fact(exports: Exports) -> DataFrame:
+def build_fact(exports: Exports, within: Sequence[str] = ()) -> DataFrame:
     """The 20-column fact, before scoring."""
-    return candidate_facts(exports).where(is_recorded())
+    return candidate_facts(exports, within).where(is_recorded())
 
 
 def narrowed_to(exports: Exports, orders: DataFrame, scratch: Scratch) -> Exports:
     """Exports with only these orders and the rows they refer to.
 
     An outer join cannot broadcast its left side, so looking up a few orders in whole tables would
-    shuffle those tables. The semi-joins here only scan them.
+    shuffle those tables. The semi-joins here only scan them, and a short batch is pushed down to
+    the lines, which are then skipped as far as their files allow.
     """
-    items = scratch.materialize(having_key_in(exports.items, orders, ["order_id"]))
+    items = scratch.materialize(picked_by(exports.items, orders, "order_id"))
     referrers = {CUSTOMERS: orders, SELLERS: items, PRODUCTS: items}
 
     def read(export: Export) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from parcelpace.operators.reshaping import one_row
 from parcelpace.plans.quality import gate
-from parcelpace.plans.star.fact import build_fact
-from parcelpace.risk.scoring import scored_fact
+from parcelpace.plans.star.fact import build_fact, candidate_facts
+from parcelpace.risk.scoring import scored_deliveries
 from parcelpace.schemas import ORDERS
 from parcelpace.session import run_together
 from parcelpace.sources.exports import Exports
@@ -31,24 +31,28 @@ def load_exports(
     key and the fact as a whole, so a repeated or retried load ends with the same tables.
 
     ``load_seq`` is the last load of changes that the exports include. They supersede the changes
-    up to it, and later ones stay. An export is never taken for older than the one before it.
+    up to it, and later ones stay: newer orders, addresses and corrected lines all reach the fact.
+    An export is never taken for older than the one before it.
 
     Orders that were delivered before their purchase, exported or merged in, are loaded with a
     warning, or with ``quarantine`` set aside in the table ``quarantined_orders``.
     """
     exports.require_all()
     gate.enforce(exports.orders)
-    supersede_changes(warehouse.fact, load_seq)
+    if included := warehouse.fact.exported.advance(load_seq):
+        supersede_changes(warehouse.fact, included)
+        warehouse.corrections.supersede(included)
     exports = with_merged_changes(exports, warehouse.fact)
     if quarantine:
         clean, _ = gate.quarantine(exports.orders, warehouse.folder)
         exports = exports.replacing({ORDERS: clean})
-    warehouse.store(exports, partial(_load_scored_fact, exports, warehouse))
+    warehouse.store(exports, partial(_load_scored_fact, warehouse))
 
 
-def _load_scored_fact(exports: Exports, warehouse: Warehouse) -> None:
+def _load_scored_fact(warehouse: Warehouse, exports: Exports) -> None:
     with Scratch(warehouse.spark) as scratch:
-        rows, model = scored_fact(exports, scratch)
+        candidates = warehouse.with_corrected_lines(candidate_facts(exports))
+        rows, model = scored_deliveries(candidates, scratch)
         writes = [partial(warehouse.fact.overwrite, rows), partial(warehouse.models.add, model)]
         run_together(warehouse.spark, writes)
 
@@ -66,8 +70,11 @@ def load_unchecked(
     exports: Exports, warehouse: Warehouse, dimensions: Collection[str] | None = None
 ) -> None:
     """Load the fact and some or all dimensions with no gate and no model, for ad-hoc analysis."""
-    rows = unscored(build_fact(with_merged_changes(exports, warehouse.fact)))
-    warehouse.store(exports, partial(warehouse.fact.overwrite, rows), dimensions)
+
+    def load_fact(current: Exports) -> None:
+        warehouse.fact.overwrite(unscored(warehouse.with_corrected_lines(build_fact(current))))
+
+    warehouse.store(with_merged_changes(exports, warehouse.fact), load_fact, dimensions)
 
 
 def load_report(load: Callable[[Warehouse], None], warehouse: Warehouse) -> DataFrame:

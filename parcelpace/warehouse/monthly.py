@@ -9,46 +9,48 @@ from pyspark.sql.types import StructType
 from parcelpace.functions import timeline
 from parcelpace.functions.amounts import total
 from parcelpace.functions.populations import is_recorded
-from parcelpace.operators.joins import having_key_in, lacking_key_in
+from parcelpace.operators.joins import lacking_key_in, picked_by
 from parcelpace.schemas import INT, MONTH, PURCHASED, extended
 from parcelpace.storage.table import Table
+from parcelpace.warehouse.marks import ExportMark
 
 SORT_ORDER = ("customer_state", "seller_state", PURCHASED, "order_id", "seller_id")
 
-_EXPORT_MARKER = "export-load-"
-
 
 class MonthlyTable:
     """A table of deliveries that is always written in whole months.
 
     Rows are offered with the columns of ``schema`` and read back with ``purchase_month`` as well.
+    Order ids have Bloom filters, so a few orders are found without reading the other months.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType):
         stored = extended(schema, purchase_month=INT)
-        self.table = Table(spark, folder, name, stored, partition_by=MONTH, sort_by=SORT_ORDER)
+        self.table = Table(spark, folder, name, stored, MONTH, SORT_ORDER, looked_up_by="order_id")
+        self.exported = ExportMark(self.table)
         self._loaded = self.table.meta / "loaded"
 
     def is_loaded(self) -> bool:
-        """Whether ``overwrite`` has ever run to its end."""
+        """Whether the table has ever been filled."""
         return self._loaded.exists()
 
-    def export_load(self) -> int:
-        """The last load of changes that an export has been said to include; 0 at first."""
-        marker = self.table.meta.last(f"{_EXPORT_MARKER}*")
-        return int(marker.name.removeprefix(_EXPORT_MARKER)) if marker else 0
-
-    def advance_export_load(self, load_seq: int) -> int:
-        """Note that exports now include the changes up to a load, and return the highest so far."""
-        known = self.export_load()
-        if load_seq > known:
-            (self.table.meta / f"{_EXPORT_MARKER}{load_seq:019d}").write_once()
-        return max(load_seq, known)
+    def mark_loaded(self) -> None:
+        """Note that the table has been filled, so that no job seeds it again."""
+        if not self.is_loaded():
+            self._loaded.write_once()
 
     def read(self) -> DataFrame:
         """All stored rows."""
         return self.table.read()
 
+    def in_months(self, months: list[int]) -> DataFrame:
+        """The rows of some months."""
+        return self.table.read_partitions(months)
+
+    def rows_of(self, orders: DataFrame) -> DataFrame:
+        """The rows whose ``order_id`` occurs in ``orders``."""
+        return picked_by(self.read(), orders, "order_id")
+
     def purchased_between(self, start: datetime | None, end: datetime | None) -> DataFrame:
         """Rows purchased from ``start`` until before ``end``; only those months are opened."""
         rows, month, purchased = self.read(), F.col(MONTH), F.col(PURCHASED)
@@ -67,25 +69,35 @@ class MonthlyTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table; months that they lack disappear."""
         self.table.overwrite(_with_month(rows))
-        if not self.is_loaded():
-            self._loaded.write_once()
+        self.mark_loaded()
+
+    def rewrite_months(self, months: list[int], rows: DataFrame) -> None:
+        """Make ``rows``, which may read from the table, all that these months hold."""
+        if months:
+            self.table.rewrite(_with_month(rows), months)
 
-    def replace_orders(self, orders: DataFrame, rows: DataFrame) -> list[int]:
+    def replace_orders(
+        self, orders: DataFrame, rows: DataFrame, months: list[int] | None = None
+    ) -> list[int]:
         """Swap the stored rows of ``orders`` for their new ``rows``; return the months rewritten.
 
-        These are the months that an order leaves or enters. One that ends up empty disappears.
+        These are the months that an order leaves or enters, which are looked up unless the caller
+        knows them. One that ends up empty disappears.
         """
         self.table.recover()
-        stored = self.read()
-        left = having_key_in(stored, orders, ["order_id"]).select(MONTH)
-        entered = _with_month(orders.where(is_recorded())).select(MONTH)
-        months = sorted(row[MONTH] for row in left.union(entered).distinct().collect())
-        if months:
-            kept = lacking_key_in(stored.where(F.col(MONTH).isin(months)), orders, ["order_id"])
-            self.table.rewrite(kept.unionByName(_with_month(rows)), months)
+        if months is None:
+            entered = _with_month(orders.where(is_recorded())).select(MONTH)
+            months = months_of(self.rows_of(orders).select(MONTH).union(entered))
+        kept = lacking_key_in(self.in_months(months), orders, ["order_id"]).drop(MONTH)
+        self.rewrite_months(months, kept.unionByName(rows))
         return months
 
 
+def months_of(rows: DataFrame) -> list[int]:
+    """The purchase months that occur in some rows, ascending."""
+    return sorted(month for (month,) in rows.select(MONTH).distinct().collect())
+
+
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, timeline.purchase_month())
 

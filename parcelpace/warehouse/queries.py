@@ -17,7 +17,7 @@ from parcelpace.plans.star.dimensions import (
     Dimension,
 )
 from parcelpace.plans.star.fact import build_fact
-from parcelpace.schemas import ITEMS, LOAD_SEQ, MONTH, ORDERS
+from parcelpace.schemas import CUSTOMERS, ITEMS, LOAD_SEQ, MONTH, ORDERS, SELLERS
 from parcelpace.session import INPUT_BYTES_PER_PARTITION
 from parcelpace.sources.archives import open_archives
 from parcelpace.sources.exports import Exports, read_changes, table_path
@@ -26,6 +26,7 @@ from parcelpace.storage.scratch import Scratch, materialize, work_folder
 from parcelpace.warehouse.load import load_archives, load_exports, load_report, load_unchecked
 from parcelpace.warehouse.monthly import month_summary
 from parcelpace.warehouse.refresh import OrderRefresh
+from parcelpace.warehouse.restatement import restate_routes
 from parcelpace.warehouse.tables import DimensionTable, Warehouse, unscored
 
 SELLER_CITY_QUESTION = """
@@ -123,6 +124,15 @@ def fact_month_rebuild(spark: SparkSession, source: str) -> DataFrame:
     return months.withColumn("touched", F.col(MONTH).isin(touched))
 
 
+def fact_route_restatement(spark: SparkSession, source: str) -> DataFrame:
+    """The stored deliveries whose route has changed with late changes of address."""
+    warehouse = _new_warehouse(spark)
+    addresses = CUSTOMER_DIMENSION.name, SELLER_DIMENSION.name
+    load_unchecked(Exports.open(spark, source), warehouse, addresses)
+    changes = (read_changes(spark, source, export) for export in (CUSTOMERS, SELLERS))
+    return restate_routes(warehouse, *changes)
+
+
 def batched_fact_export(spark: SparkSession, source: str) -> DataFrame:
     """The fact as a batch writer received it, read back from the files that the writer saved."""
     fact = build_fact(Exports.open(spark, source))

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from parcelpace.operators.joins import lacking_key_in
 from parcelpace.operators.latest import greatest_per_key
+from parcelpace.plans.star.dimensions import ADDRESSES
 from parcelpace.plans.star.fact import build_fact, narrowed_to
 from parcelpace.risk.model import DelayModel
-from parcelpace.risk.scoring import delivered_only
 from parcelpace.schemas import LOAD_SEQ, ORDERS
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.keyed import KeyedTable
 from parcelpace.storage.scratch import Scratch
 from parcelpace.warehouse.monthly import MonthlyTable
-from parcelpace.warehouse.tables import Warehouse, unscored
+from parcelpace.warehouse.tables import Warehouse, scored_by
 
 
 def order_versions(spark: SparkSession, folder: str, name: str) -> KeyedTable:
@@ -36,9 +36,8 @@ def _merged_changes(target: MonthlyTable) -> KeyedTable:
 
 
 def supersede_changes(target: MonthlyTable, load_seq: int) -> None:
-    """Forget the order changes up to a load, and ignore them from now on: the export has them."""
-    if included := target.advance_export_load(load_seq):
-        _merged_changes(target).discard(F.col(LOAD_SEQ) <= included)
+    """Forget the order changes up to a load: the export has them."""
+    _merged_changes(target).discard(F.col(LOAD_SEQ) <= load_seq)
 
 
 def with_merged_changes(exports: Exports, target: MonthlyTable) -> Exports:
@@ -51,10 +50,22 @@ def with_merged_changes(exports: Exports, target: MonthlyTable) -> Exports:
     return exports.replacing({ORDERS: unchanged.unionByName(changed)})
 
 
+def _with_stored_addresses(exports: Exports, warehouse: Warehouse) -> Exports:
+    """The exports, with the warehouse's own state for each customer and seller that it lists."""
+    replaced = {}
+    for (dimension, state, _), referrer in zip(ADDRESSES, (exports.orders, exports.items)):
+        table = warehouse.dimensions[dimension.name].table
+        if not table.is_unused():
+            stored = table.rows_for(referrer).select(*dimension.key, state)
+            unlisted = lacking_key_in(exports[dimension.export], stored, dimension.key)
+            replaced[dimension.export] = stored.union(unlisted.select(*stored.columns))
+    return exports.replacing(replaced)
+
+
 class OrderRefresh:
     """Keeps a monthly table equal to ``build`` over the latest version of every order.
 
-    All exports but the orders are fixed snapshots: a change to them alone takes a full load.
+    A change to addresses or lines alone rebuilds no order; the jobs in ``restatement`` do that.
     """
 
     def __init__(
@@ -72,13 +83,14 @@ class OrderRefresh:
         """The refresh of a warehouse's fact, scored by default with the model of its last load.
 
         The model is never refitted here, since each month would end up scored by another one.
-        Without any model the delay probability stays null.
+        Without any model the delay probability stays null. The warehouse's addresses and corrected
+        lines outrank those of the exports.
         """
         model = model or warehouse.models.latest()
 
         def build(current: Exports) -> DataFrame:
-            fact = build_fact(current)
-            return unscored(fact) if model is None else delivered_only(model.score(fact), model)
+            fact = build_fact(_with_stored_addresses(current, warehouse))
+            return scored_by(model, warehouse.with_corrected_lines(fact))
 
         return cls(exports, warehouse.fact, build)
 
@@ -94,8 +106,7 @@ class OrderRefresh:
 
         Only the changed orders are rebuilt. Repeating a merge, finished or not, is harmless.
         """
-        if included := self._target.export_load():
-            changes = changes.where(F.col(LOAD_SEQ) > included)
+        changes = self._target.exported.unseen(changes)
         self._changes.merge(changes)
         with Scratch(changes.sparkSession) as scratch:
             orders = scratch.materialize(self._changes.rows_for(changes).drop(LOAD_SEQ))

@@ -12,13 +12,17 @@ from pyspark.sql.types import StructType
 
 from parcelpace.functions.amounts import total
 from parcelpace.operators.reshaping import stacked
-from parcelpace.plans.star.dimensions import DIMENSIONS, Dimension
+from parcelpace.plans.star.dimensions import ADDRESSES, DIMENSIONS, SELLER_DIMENSION, Dimension
+from parcelpace.risk.model import DelayModel
+from parcelpace.risk.scoring import delivered_only
 from parcelpace.schemas import LOAD_SEQ, LONG, PROBABILITY, SCORED_FACT, extended
 from parcelpace.session import run_together
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.keyed import KeyedTable
 from parcelpace.storage.table import Table
+from parcelpace.warehouse.corrections import LineCorrections
 from parcelpace.warehouse.history import ModelHistory
+from parcelpace.warehouse.marks import ExportMark
 from parcelpace.warehouse.monthly import MonthlyTable
 
 # A catalog table with this option follows its folder, whichever buckets come to exist there.
@@ -29,6 +33,10 @@ class NotAQuery(ValueError):
     """A statement would do more than read, or is not valid SQL."""
 
 
+class NotLoaded(RuntimeError):
+    """A job needs a dimension that no export has filled yet."""
+
+
 class Star(NamedTuple):
     """The four tables as they were when they were opened."""
 
@@ -48,6 +56,11 @@ def unscored(fact: DataFrame) -> DataFrame:
     return fact.withColumn(PROBABILITY, F.lit(None).cast("float"))
 
 
+def scored_by(model: DelayModel | None, fact: DataFrame) -> DataFrame:
+    """The fact with the probability that the warehouse stores; null without a model."""
+    return unscored(fact) if model is None else delivered_only(model.score(fact), model)
+
+
 class DimensionTable:
     """A stored dimension. Each row keeps the ``load_seq`` that brought it, and the highest wins."""
 
@@ -57,6 +70,7 @@ class DimensionTable:
         self.table = KeyedTable(
             spark, folder, dimension.name, schema, dimension.key, LOAD_SEQ, dimension.tie_break
         )
+        self.exported = ExportMark(self.table.files)
 
     def read(self) -> DataFrame:
         """The latest row of every key, with its ``load_seq``."""
@@ -66,10 +80,11 @@ class DimensionTable:
         """Load a full export. Its rows replace those up to ``load_seq``, but not later changes."""
         rows = self.dimension.convert(as_load(raw, load_seq))
         self.table.merge(rows, replace_equal_versions=True)
+        self.exported.advance(load_seq)
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply numbered changes in any order, and drop superseded rows from storage."""
-        self.table.merge(self.dimension.convert(changes))
+        """Apply numbered changes in any order. Those that an export includes are ignored."""
+        self.table.merge(self.dimension.convert(self.exported.unseen(changes)))
 
 
 class Warehouse:
@@ -80,6 +95,7 @@ class Warehouse:
         self.folder = folder
         self.dimensions = {d.name: DimensionTable(spark, folder, d) for d in DIMENSIONS}
         self.fact = MonthlyTable(spark, folder, "fact_deliveries", SCORED_FACT)
+        self.corrections = LineCorrections(spark, folder)
         self.models = ModelHistory(spark, folder)
 
     def create(self) -> None:
@@ -90,15 +106,39 @@ class Warehouse:
     def store(
         self,
         exports: Exports,
-        load_fact: Callable[[], None],
+        load_fact: Callable[[Exports], None],
         dimensions: Collection[str] | None = None,
     ) -> None:
-        """Load the named dimensions, by default all three, while ``load_fact`` runs."""
+        """Load the named dimensions, by default all three, and the fact through ``load_fact``.
+
+        It gets the exports with the stored customers and sellers, which may hold newer changes.
+        """
         self.create()
+        load_seq = self.fact.exported.load_seq()
         chosen = [self.dimensions[name] for name in dimensions or self.dimensions]
-        load_seq = self.fact.export_load()
-        loads = [partial(d.load, exports[d.dimension.export], load_seq) for d in chosen]
-        run_together(self.spark, [*loads, load_fact])
+        addresses = [d for d in chosen if d.dimension in (a.dimension for a in ADDRESSES)]
+
+        def loads(tables: list[DimensionTable]) -> list[Callable[[], None]]:
+            return [partial(d.load, exports[d.dimension.export], load_seq) for d in tables]
+
+        def addresses_then_fact() -> None:
+            run_together(self.spark, loads(addresses))
+            load_fact(exports.replacing({d.dimension.export: d.read() for d in addresses}))
+
+        others = [d for d in chosen if d not in addresses]
+        run_together(self.spark, [addresses_then_fact, *loads(others)])
+
+    def require_loaded(self, *dimensions: Dimension) -> None:
+        """Raise ``NotLoaded`` unless each of the dimensions has been filled from an export."""
+        for name in (dimension.name for dimension in dimensions):
+            if not self.dimensions[name].exported.is_set():
+                raise NotLoaded(f"{name} of {self.folder} has not been loaded")
+
+    def with_corrected_lines(self, fact: DataFrame) -> DataFrame:
+        """Unscored fact rows with the line corrections that no export includes yet."""
+        if self.corrections.is_unused():
+            return fact
+        return self.corrections.applied_to(fact, self.dimensions[SELLER_DIMENSION.name].read())
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> Star:
         """Open all four tables, the fact for the purchases from ``start`` until before ``end``.

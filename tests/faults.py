@@ -1,7 +1,9 @@
-"""Helpers for tests that stop a job halfway or watch which files it changes."""
+"""Helpers for tests that stop a job halfway or watch which files it reads and changes."""
 
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 
 class Stopped(Exception):
     """Stands for a job being killed."""
@@ -12,3 +14,9 @@ def data_files(folder: Path) -> dict[str, int]:
     return {
         str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("*.parquet")
     }
+
+
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the one scan of a frame has read, after the frame was collected."""
+    scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

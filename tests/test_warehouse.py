@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from parcelpace.catalog import sql_for
+from parcelpace.operators.joins import MAX_PUSHED_VALUES
 from parcelpace.plans.quality import gate
 from parcelpace.plans.star.dimensions import SELLER_DIMENSION
 from parcelpace.plans.star.fact import build_fact
@@ -31,7 +32,7 @@ from parcelpace.warehouse.refresh import OrderRefresh
 from parcelpace.warehouse.tables import NotAQuery, Warehouse, unscored
 from tests import sources
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.faults import Stopped, data_files
+from tests.faults import Stopped, data_files, rows_scanned
 from tests.sources import WORKED, order
 
 
@@ -143,6 +144,18 @@ class TestLayout:
             assert keys == sorted(keys)
             assert {f"purchase_month={key[2]:%Y%m}" for key in keys} == {month.name}
 
+    def test_a_few_orders_are_found_without_reading_other_months(
+        self, spark, marketplace, warehouse
+    ):
+        fact = warehouse.fact
+        fact.overwrite(unscored(build_fact(Exports.open(spark, marketplace))))
+        stored = fact.read().select("order_id", "purchase_month").collect()
+        order_id, month = stored[0]
+        found = fact.rows_of(spark.createDataFrame([(order_id,), ("8",)], "order_id string"))
+        assert len(found.collect()) == stored.count((order_id, month))
+        assert rows_scanned(found) == sum(row.purchase_month == month for row in stored)
+        assert fact.rows_of(fact.read()).count() == len(stored) > MAX_PUSHED_VALUES
+
     def test_a_period_opens_only_its_months(self, loaded, capsys):
         period = loaded.fact.purchased_between(datetime(2024, 2, 1), datetime(2024, 2, 6, 23))
         assert_rows(period.select("order_id"), [("o3",), ("o4",)])
