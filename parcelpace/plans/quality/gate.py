@@ -37,10 +37,11 @@ def rows_per_order(orders: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def assess(orders: DataFrame) -> DataFrame:
-    """The verdict as one row, from a single pass over the orders."""
+def assess(orders: DataFrame, *by: str) -> DataFrame:
+    """The verdict as one row, or one for each value of ``by``, from a single pass."""
     return (
-        rows_per_order(orders)
+        rows_per_order(orders, *by)
+        .groupBy(*by)
         .agg(
             count_total("n_rows").alias("n_rows"),
             F.count("*").alias("n_distinct"),

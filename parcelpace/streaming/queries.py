@@ -8,6 +8,7 @@ from parcelpace.sources.exports import CHANGE_TABLES, Exports, table_path
 from parcelpace.storage.scratch import work_folder
 from parcelpace.streaming.alerts import LateDeliveryAlerts
 from parcelpace.streaming.figures import LoadQualityLog, MonthlyDelayTrend, ReviewScoreTrend
+from parcelpace.streaming.inbox import ArchiveInbox
 from parcelpace.streaming.job import StreamJob
 from parcelpace.streaming.scoring import DelayScoring
 from parcelpace.streaming.warehouse import DimensionRefresh, FactRefresh
@@ -64,3 +65,8 @@ def stream_review_score_by_delay(spark: SparkSession, source: str) -> DataFrame:
 def stream_delay_scoring(spark: SparkSession, source: str) -> DataFrame:
     """The delay risk of arriving orders, from a model that is saved before the stream starts."""
     return _run(DelayScoring(spark, work_folder(spark), Exports.open(spark, source)), source)
+
+
+def archive_inbox_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Each arriving archive's status, and what the warehouse finally holds of it."""
+    return ArchiveInbox(Warehouse(spark, work_folder(spark))).catch_up(source)
