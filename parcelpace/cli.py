@@ -21,22 +21,35 @@ from parcelpace.risk.model import DelayModel
 from parcelpace.schemas import SchemaMismatch
 from parcelpace.session import size_shuffles, start_session
 from parcelpace.sources.archives import open_archives
-from parcelpace.sources.exports import Exports, MissingExport
+from parcelpace.sources.exports import Exports, MissingExport, read_all_changes
 from parcelpace.storage.paths import SharedPath
 from parcelpace.streaming.alerts import LateDeliveryAlerts
 from parcelpace.streaming.figures import LoadQualityLog, MonthlyDelayTrend, ReviewScoreTrend
+from parcelpace.streaming.inbox import ArchiveInbox
 from parcelpace.streaming.job import StreamJob
 from parcelpace.streaming.scoring import DelayScoring
 from parcelpace.streaming.warehouse import DimensionRefresh, FactRefresh
+from parcelpace.warehouse import restatement
+from parcelpace.warehouse.audit import AuditFailed, audit_warehouse, require_clean
+from parcelpace.warehouse.export_diff import LoadConflict, capture_changes
 from parcelpace.warehouse.history import order_history
 from parcelpace.warehouse.load import load_archives, load_exports
 from parcelpace.warehouse.refresh import OrderRefresh
-from parcelpace.warehouse.tables import NotAQuery, Warehouse
+from parcelpace.warehouse.tables import NotAQuery, NotLoaded, Warehouse
 
 log = logging.getLogger("parcelpace")
 
 _ROWS_SHOWN = 50
-_DATA_ARGUMENTS = ("source", "archives", "warehouse", "changes")
+_DATA_ARGUMENTS = ("source", "archives", "warehouse", "changes", "later")
+_REFUSALS = (
+    AuditFailed,
+    LoadConflict,
+    MissingExport,
+    NotAQuery,
+    NotLoaded,
+    SchemaMismatch,
+    gate.QualityGateFailed,
+)
 _STREAM_JOBS = ("fact", "customers", "sellers", "quality", "trend", "reviews", "alerts", "scores")
 _FLAGS = {"start": "--from", "end": "--to"}
 _ARGUMENTS: dict[str, dict] = {
@@ -44,6 +57,14 @@ _ARGUMENTS: dict[str, dict] = {
     "archives": {"help": "folder of zipped CSV exports"},
     "warehouse": {"help": "folder of the warehouse tables"},
     "changes": {"help": "Parquet file or folder of whole rows with their load_seq"},
+    "earlier": {"help": "folder with the previous order export"},
+    "later": {"help": "folder with the current order export"},
+    "feed": {"help": "folder that collects the loads of order changes"},
+    "number": {"type": int, "help": "number of this load of changes"},
+    "customers": {"help": "Parquet file or folder of changed customers with their load_seq"},
+    "sellers": {"help": "Parquet file or folder of changed sellers with their load_seq"},
+    "order_ids": {"help": "Parquet file or folder with the order_id of each corrected order"},
+    "updates": {"help": "folder with any of order_updates, customer_updates and seller_updates"},
     "arrivals": {"help": "folder in which new files arrive"},
     "target": {"help": "folder of the job's tables and its checkpoint"},
     "output": {"help": "folder for the results"},
@@ -58,7 +79,7 @@ _ARGUMENTS: dict[str, dict] = {
     "load_seq": {"type": int, "help": "last load of changes that the exports include"},
     "start": {"type": datetime.fromisoformat, "help": "first purchase time that counts"},
     "end": {"type": datetime.fromisoformat, "help": "first purchase time that no longer counts"},
-    "single_line": {"action": "store_true", "help": "split CSV files: no field has a line break"},
+    "single_line": {"action": "store_true", "help": "no CSV field holds a line break"},
     "every": {"help": "keep running at an interval such as '1 hour'; else catch up and stop"},
     "file_format": {"choices": ["parquet", "csv"], "help": "format of the arriving files"},
     "files_per_batch": {"type": int, "help": "most files to take into one batch"},
@@ -113,6 +134,63 @@ def merge_orders(
     log.info("rewrote months %s", refresh.merge(spark.read.parquet(changes)))
 
 
+def diff_orders(spark: SparkSession, earlier: str, later: str, number: int, feed: str) -> None:
+    """Publish the difference of two full order exports as one load of changes."""
+    orders = (Exports.open(spark, folder, check_columns=True).orders for folder in (earlier, later))
+    capture_changes(*orders, number, feed).groupBy("change_type").count().show()
+
+
+def restate_routes(
+    spark: SparkSession,
+    warehouse: str,
+    customers: str | None = None,
+    sellers: str | None = None,
+    model: str | None = None,
+    output: str | None = None,
+) -> None:
+    """Merge address changes, and bring the fact's states and routes in line with them."""
+    changes = (path and spark.read.parquet(path) for path in (customers, sellers))
+    tables = Warehouse(spark, warehouse)
+    _present(restatement.restate_routes(tables, *changes, _saved(spark, model)), output)
+
+
+def restate_lines(
+    spark: SparkSession,
+    exports: Exports,
+    order_ids: str,
+    warehouse: str,
+    number: int | None = None,
+    model: str | None = None,
+) -> None:
+    """Give the named orders the lines of a source, which needs only lines, products and names."""
+    named = spark.read.parquet(order_ids)
+    correction = named, exports.items, exports.products, exports.translations
+    tables = Warehouse(spark, warehouse)
+    months = restatement.restate_lines(tables, *correction, number, _saved(spark, model))
+    log.info("rewrote months %s", months)
+
+
+def audit(
+    spark: SparkSession, exports: Exports, warehouse: str, output: str, updates: str | None = None
+) -> None:
+    """Compare the warehouse with its sources and store the findings; fail if there are any."""
+    changes = {} if updates is None else read_all_changes(spark, updates)
+    require_clean(audit_warehouse(Warehouse(spark, warehouse), exports, changes, output))
+
+
+def inbox(
+    spark: SparkSession,
+    archives: str,
+    warehouse: str,
+    every: str | None = None,
+    model: str | None = None,
+    files_per_batch: int | None = None,
+) -> None:
+    """Merge each sound zipped export into all four tables as it arrives, and log the others."""
+    job = ArchiveInbox(Warehouse(spark, warehouse), _saved(spark, model))
+    job.start(archives, every, files_per_batch=files_per_batch).awaitTermination()
+
+
 def append_history(spark: SparkSession, changes: str, warehouse: str) -> None:
     """Append order versions to the order history."""
     order_history(spark, warehouse).append(spark.read.parquet(changes))
@@ -206,6 +284,11 @@ COMMANDS = (
     load_zipped,
     merge_dimension,
     merge_orders,
+    diff_orders,
+    restate_routes,
+    restate_lines,
+    audit,
+    inbox,
     append_history,
     stream,
     train,
@@ -262,7 +345,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments["exports"] = Exports.open(spark, source, True, single_line)
     try:
         command(spark, **arguments)
-    except (gate.QualityGateFailed, MissingExport, NotAQuery, SchemaMismatch) as refusal:
+    except _REFUSALS as refusal:
         log.error("%s", refusal)
         return 1
     return 0

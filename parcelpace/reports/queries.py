@@ -1,5 +1,7 @@
 """Named queries that run a report job on a source folder and return its headline numbers."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.reports.dashboard import DIMENSIONS_READ, refresh_dashboard
@@ -10,11 +12,25 @@ from parcelpace.warehouse.load import load_unchecked
 from parcelpace.warehouse.tables import Warehouse
 
 
-def dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
-    """All eleven dashboard tiles, refreshed from a warehouse that is loaded for the purpose."""
+def _loaded(spark: SparkSession, source: str) -> Warehouse:
     warehouse = Warehouse(spark, work_folder(spark))
     load_unchecked(Exports.open(spark, source), warehouse, DIMENSIONS_READ)
-    return refresh_dashboard(warehouse, work_folder(spark))
+    return warehouse
+
+
+def dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """All eleven dashboard tiles, refreshed from a warehouse that is loaded for the purpose."""
+    return refresh_dashboard(_loaded(spark, source), work_folder(spark))
+
+
+def dashboard_period_refresh(
+    spark: SparkSession,
+    source: str,
+    start: datetime = datetime(2024, 6, 15),
+    end: datetime = datetime(2024, 12, 15),
+) -> DataFrame:
+    """The same tiles for the purchases of one period, from a warehouse with all history."""
+    return refresh_dashboard(_loaded(spark, source), work_folder(spark), start, end)
 
 
 def exploration_report(spark: SparkSession, source: str) -> DataFrame:

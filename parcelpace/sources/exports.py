@@ -56,7 +56,7 @@ class Exports:
 
         Either may be one file or a folder of files. CSV headers are always checked. A column that
         a Parquet table lacks reads as null, unless ``check_columns`` has it refused.
-        ``single_line`` promises that no CSV field holds a line break, so that files can be split.
+        ``single_line`` promises that no CSV field holds a line break, which saves a scan.
         """
 
         def read(export: Export) -> DataFrame:
@@ -98,3 +98,12 @@ def read_changes(spark: SparkSession, folder: str, export: Export) -> DataFrame:
     """The later loads of an export: whole rows, each with its ``load_seq``."""
     path = table_path(spark, folder, CHANGE_TABLES[export])
     return spark.read.schema(export.change_schema).parquet(str(path))
+
+
+def read_all_changes(spark: SparkSession, folder: str) -> dict[Export, DataFrame]:
+    """The later loads of each export for which the folder has any."""
+    return {
+        export: read_changes(spark, folder, export)
+        for export, table in CHANGE_TABLES.items()
+        if table_path(spark, folder, table).exists()
+    }
