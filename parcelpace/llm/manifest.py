@@ -38,8 +38,9 @@ TOP_TREE = "*"
 _COORDINATE = {"tree": TEXT, "level": INT, "index": LONG}
 _NODE = schema_of({**_COORDINATE, "width": LONG, "digest": TEXT})
 _REQUEST = schema_of({"part": LONG, **_COORDINATE})
+_SHIFT = schema_of({"range": INT, "shift": LONG})
 _PROOF = ArrayType(schema_of({"sibling": TEXT, "on_left": BooleanType()}))
-_TABLES = ("leaves", "nodes", "trees")
+_TABLES = ("leaves", "nodes")
 _DESCRIPTION = "manifest.json"
 
 Path = tuple[tuple[str, bool], ...]
@@ -64,16 +65,16 @@ class Layout:
 class Manifest:
     """The stored trees of one table. Digests are lowercase hex, and are hashed as that text.
 
-    ``leaves`` has ``tree``, ``index``, ``width`` (the tree's number of leaves), ``key``, ``turn``
-    (which of the leaves with that key it is, from 0) and ``leaf``. ``nodes`` has every digest by
-    ``tree``, ``level`` and ``index``. ``trees`` has each group's ``subroot`` and its ``place``.
+    ``leaves`` has each row's ``key`` and ``leaf``, its ``position`` among all leaves and ``index``
+    in its ``tree``, and that tree's ``width`` and ``place`` among the ``n_trees``. ``nodes`` has
+    every digest by ``tree``, ``level`` and ``index``.
     """
 
     layout: Layout
     root: str | None
+    n_trees: int
     leaves: DataFrame
     nodes: DataFrame
-    trees: DataFrame
 
     @classmethod
     def build(cls, rows: DataFrame, layout: Layout = Layout(), tier_height: int = 12) -> Manifest:
@@ -87,18 +88,24 @@ class Manifest:
         differs from null. Columns outside the layout play no part. An empty table has no root.
         """
         with Scratch(rows.sparkSession) as scratch:
-            leaves = stored(_placed_leaves(rows, layout, scratch))
-            below = _grown(leaves.withColumnRenamed("leaf", "digest"), tier_height)
-            trees = stored(_ranked_trees(leaves, below, scratch))
-        subroots = trees.select(
-            F.lit(TOP_TREE).alias("tree"),
-            F.col("place").alias("index"),
-            F.col("n_trees").alias("width"),
-            F.col("subroot").alias("digest"),
-        )
-        above = _grown(subroots, tier_height)
+            hashed = stored(_hashed(rows, layout), scratch)
+            ordered, n_leaves = _numbered(hashed, ["tree", "key", "leaf", "serial"], scratch)
+            extent = F.min("position").alias("first"), F.count("*").alias("width")
+            trees, n_trees = _numbered(ordered.groupBy("tree").agg(*extent), ["tree"], scratch)
+            trees = trees.withColumnRenamed("position", "place")
+            index = (F.col("position") - F.col("first")).alias("index")
+            columns = ["tree", "place", "width", index, "position", "key", "leaf"]
+            leaves = stored(ordered.join(trees, "tree").select(*columns))
+            below = _grown(leaves.withColumnRenamed("leaf", "digest"), n_leaves, tier_height)
+            subroots = trees.join(below.where(F.col("width") == 1), "tree").select(
+                F.lit(TOP_TREE).alias("tree"),
+                F.col("place").alias("index"),
+                F.lit(n_trees).cast(LONG).alias("width"),
+                "digest",
+            )
+            above = _grown(stored(subroots), n_trees, tier_height)
         top = above.where(F.col("width") == 1).collect()
-        return cls(layout, top[0].digest if top else None, leaves, below.union(above), trees)
+        return cls(layout, top[0].digest if top else None, n_trees, leaves, below.union(above))
 
     def write(self, folder: str) -> None:
         """Store the manifest in a folder that holds none yet. It counts only when whole."""
@@ -107,15 +114,16 @@ class Manifest:
         if description.exists():
             raise FileExistsError(f"{folder} already holds a manifest")
         write_results(spark, folder, {name: getattr(self, name) for name in _TABLES})
-        description.write_once(json.dumps({"root": self.root, "layout": asdict(self.layout)}))
+        facts = {"layout": asdict(self.layout), "root": self.root, "n_trees": self.n_trees}
+        description.write_once(json.dumps(facts))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Manifest:
         """A manifest that ``write`` has stored."""
         path = SharedPath(spark, folder)
-        description = json.loads((path / _DESCRIPTION).read_text())
+        facts = json.loads((path / _DESCRIPTION).read_text())
         tables = (spark.read.parquet(str(path / name)) for name in _TABLES)
-        return cls(Layout(**description["layout"]), description["root"], *tables)
+        return cls(Layout(**facts["layout"]), facts["root"], facts["n_trees"], *tables)
 
     def prove(self, leaves: DataFrame, partition_leaves: int = 4000) -> DataFrame:
         """Some or all rows of ``self.leaves``, each with its ``subroot``, ``root`` and ``proof``.
@@ -123,15 +131,16 @@ class Manifest:
         A proof lists the ``sibling`` of the leaf and of each node above it, through the subroot up
         to the root, and whether it stands ``on_left``. An odd last node has the empty sibling.
         """
-        part = F.expr(f"(first_leaf + index) div {partition_leaves}")
-        wanted = stored(leaves.join(self.trees, "tree").withColumn("part", part))
-        coordinates = wanted.select("part", "tree", "index", "width", "place", "n_trees")
-        requests = coordinates.groupBy("part").applyInArrow(_requests, _REQUEST)
+        n_trees = self.n_trees
+        wanted = leaves.withColumn("part", F.expr(f"position div {partition_leaves}"))
+        coordinates = wanted.select("part", "tree", "index", "width", "place").groupBy("part")
+        requests = coordinates.applyInArrow(lambda part: _requests(part, n_trees), _REQUEST)
         fetched = stored(requests).join(self.nodes.drop("width"), list(_COORDINATE))
+        proved = extended(wanted.schema, subroot=TEXT, proof=_PROOF)
         return (
             wanted.groupBy("part")
             .cogroup(fetched.groupBy("part"))
-            .applyInArrow(_with_proofs, extended(wanted.schema, proof=_PROOF))
+            .applyInArrow(lambda part, nodes: _with_proofs(part, nodes, n_trees), proved)
             .select(*leaves.columns, "subroot", F.lit(self.root).cast(TEXT).alias("root"), "proof")
         )
 
@@ -144,10 +153,8 @@ class Manifest:
         without a leaf has no ``leaf`` and no proof, and neither is verified.
         """
         with Scratch(copy.sparkSession) as scratch:
-            found = _placed_leaves(copy, self.layout, scratch).withColumnRenamed("leaf", "found")
-            both = self.leaves.unionByName(found.drop("index", "width"), allowMissingColumns=True)
-            sides = (F.max(name).alias(name) for name in ("index", "width", "leaf", "found"))
-            paired = stored(both.groupBy("tree", "key", "turn").agg(*sides))
+            found = stored(_hashed(copy, self.layout).withColumnRenamed("leaf", "found"), scratch)
+            paired = _paired(self.leaves, found, scratch)
         is_listed = F.col("leaf").isNotNull()
         folded = fold(F.col("found"), F.col("proof"))
         return (
@@ -185,44 +192,55 @@ def _table(rows: list[tuple], schema: StructType) -> pa.Table:
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(schema))))
 
 
-def _placed_leaves(rows: DataFrame, layout: Layout, scratch: Scratch) -> DataFrame:
-    """Each row's hash and its place in its tree. Only hashes and keys are ever shuffled."""
+def _hashed(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Each row's tree, key and hash; no more is ever shuffled. ``serial`` tells repeats apart."""
     tree = F.coalesce(F.concat(F.lit("="), quoted(layout.group).cast("string")), F.lit(""))
-    hashed = rows.select(
+    return rows.select(
         tree.alias("tree"),
         quoted(layout.key).alias("key"),
         layout.leaf().alias("leaf"),
         F.monotonically_increasing_id().alias("serial"),
-        F.lit(1).alias("n"),
-    )
-    order = ["key", "leaf", "serial"]
-    placed = with_running_totals(stored(hashed, scratch), order, ["n"], ["tree"], scratch)
-    placed = stored(placed.withColumn("name", F.struct("tree", "key")), scratch)
-    shared = placed.groupBy("name").agg(F.min("n_before").alias("first"), F.sum("n").alias("n"))
-    return placed.join(stored(shared.where(F.col("n") > 1), scratch), "name", "left").select(
-        "tree",
-        F.col("n_before").alias("index"),
-        F.col("n_total").alias("width"),
-        "key",
-        F.coalesce(F.col("n_before") - F.col("first"), F.lit(0)).alias("turn"),
-        "leaf",
     )
 
 
-def _ranked_trees(leaves: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    sizes = leaves.where(F.col("index") == 0).select("tree", "width", F.lit(1).alias("n"))
-    subroots = nodes.where(F.col("width") == 1).select("tree", F.col("digest").alias("subroot"))
-    trees = stored(sizes.join(subroots, "tree"), scratch)
-    return with_running_totals(trees, ["tree"], ["n", "width"], scratch=scratch).select(
-        "tree",
-        "subroot",
-        F.col("n_before").alias("place"),
-        F.col("n_total").alias("n_trees"),
-        F.col("width_before").alias("first_leaf"),
-    )
+def _numbered(rows: DataFrame, order: list[str], scratch: Scratch) -> tuple[DataFrame, int]:
+    """The rows with their ``position`` in an order, and how many they are.
 
-
-def _grown(leaves: DataFrame, height: int) -> DataFrame:
+    Sorted ranges number their own rows. One offset per range is collected and broadcast.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    local = {"range": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    ranges = stored(ranges.withColumns(local), scratch)
+    shifts, total = [], 0
+    extents = ranges.groupBy("range").agg(F.min("position"), F.count("*"))
+    for number, first, size in sorted(extents.collect()):
+        shifts.append((number, total - first))
+        total += size
+    shifts = rows.sparkSession.createDataFrame(_table(shifts, _SHIFT))
+    shifted = ranges.join(F.broadcast(shifts), "range")
+    position = F.col("position") + F.col("shift")
+    return shifted.withColumn("position", position).drop(*_SHIFT.names), total
+
+
+def _paired(leaves: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each leaf beside the hash found for it. Only keys that repeat need their rows numbered."""
+    both = leaves.unionByName(found, allowMissingColumns=True)
+    both = both.withColumn("name", F.struct("tree", "key"))
+    sides = [F.max(column).alias(column) for column in (*leaves.columns, "found")]
+    repeats = (F.greatest(F.count("leaf"), F.count("found")) > 1).alias("repeats")
+    by_key = stored(both.groupBy("name").agg(*sides, repeats))
+    single = by_key.where(~F.col("repeats")).drop("name", "repeats")
+    if by_key.where("repeats").isEmpty():
+        return single
+    others = both.join(by_key.where("repeats"), "name", "left_semi")
+    others = others.withColumns({"side": F.isnull("leaf"), "n": F.lit(1)})
+    order = ["position", "found", "serial"]
+    turns = with_running_totals(others, order, ["n"], ["name", "side"], scratch)
+    by_turn = turns.groupBy("name", "n_before").agg(*sides)
+    return single.union(stored(by_turn.select(single.columns)))
+
+
+def _grown(leaves: DataFrame, n_leaves: int, height: int) -> DataFrame:
     """All nodes of the trees over some leaves, each with the ``width`` of its level."""
     if height < 1:
         raise ValueError("a tier needs at least one level")
@@ -238,50 +256,51 @@ def _grown(leaves: DataFrame, height: int) -> DataFrame:
         return _table(nodes, _NODE)
 
     tiers = [leaves.withColumn("level", F.lit(0)).select(*_NODE.names)]
-    widest = leaves.agg(F.max("width")).first()[0] or 1
-    for base in range(0, (widest - 1).bit_length(), height):
+    for base in range(0, max(n_leaves - 1, 0).bit_length(), height):
         tips = tiers[-1].where((F.col("level") == base) & (F.col("width") > 1))
         blocks = tips.withColumn("block", F.shiftright("index", height)).groupBy("tree", "block")
         tiers.append(stored(blocks.applyInArrow(subtree, _NODE)))
     return stacked(tiers)
 
 
-def _by_tree(part: pa.Table, leaf: str, subroot: str) -> dict[tuple[str, int], dict]:
-    """By name and width of each tree that a partition touches, a value at each index it holds."""
+def _by_tree(part: pa.Table, value: str) -> dict[tuple[str, int, int], dict]:
+    """By name, width and place of each tree that a partition touches, a value per held index."""
     held = defaultdict(dict)
-    names = ("tree", "width", "index", leaf, "n_trees", "place", subroot)
-    for tree, width, index, own, n_trees, place, top in zip(*(part[n].to_pylist() for n in names)):
-        held[tree, width][index] = own
-        held[TOP_TREE, n_trees][place] = top
+    names = ("tree", "width", "place", "index", value)
+    for tree, width, place, index, own in zip(*(part[name].to_pylist() for name in names)):
+        held[tree, width, place][index] = own
     return held
 
 
-def _requests(part: pa.Table) -> pa.Table:
-    number, trees = part["part"][0].as_py(), _by_tree(part, "index", "place").items()
-    rows = [(number, tree, *node) for (tree, n), held in trees for node in missing_nodes(held, n)]
+def _requests(part: pa.Table, n_trees: int) -> pa.Table:
+    number, trees = part["part"][0].as_py(), _by_tree(part, "index")
+    held = [(tree, width, indices) for (tree, width, _), indices in trees.items()]
+    held.append((TOP_TREE, n_trees, [place for *_, place in trees]))
+    rows = [(number, tree, *node) for tree, n, known in held for node in missing_nodes(known, n)]
     return _table(rows, _REQUEST)
 
 
-def _with_proofs(part: pa.Table, fetched: pa.Table) -> pa.Table:
+def _with_proofs(part: pa.Table, fetched: pa.Table, n_trees: int) -> pa.Table:
     outside = defaultdict(lambda: defaultdict(dict))
     for node in fetched.to_pylist():
         outside[node["tree"]][node["level"]][node["index"]] = node["digest"]
-    paths = {
-        tree: _paths(held, outside[tree], (width - 1).bit_length())
-        for (tree, width), held in _by_tree(part, "leaf", "subroot").items()
-    }
-    places = zip(*(part[name].to_pylist() for name in ("tree", "index", "place")))
-    proofs = [paths[tree][index] + paths[TOP_TREE][place] for tree, index, place in places]
+    subroots, paths = {}, {}
+    for (tree, width, place), held in _by_tree(part, "leaf").items():
+        subroots[place], paths[place] = _climb(held, outside[tree], width)
+    _, top = _climb(subroots, outside[TOP_TREE], n_trees)
+    places, indices = part["place"].to_pylist(), part["index"].to_pylist()
+    proofs = [paths[place][index] + top[place] for place, index in zip(places, indices)]
+    part = part.append_column("subroot", pa.array(map(subroots.get, places), pa.string()))
     return part.append_column("proof", pa.array(proofs, to_arrow_type(_PROOF)))
 
 
-def _paths(
-    held: dict[int, str], outside: Mapping[int, dict[int, str]], depth: int, level: int = 0
-) -> dict[int, Path]:
-    """The way from each held node of a level to the root. Every parent is derived once."""
-    if level == depth:
-        return {0: ()}
+def _climb(
+    held: dict[int, str], outside: Mapping[int, dict[int, str]], width: int, level: int = 0
+) -> tuple[str, dict[int, Path]]:
+    """The root, and the way to it from each held node of a level. Every parent is derived once."""
+    if width == 1:
+        return held[0], {0: ()}
     known = held | outside[level]
     parents = {n: _hash(known[2 * n], known.get(2 * n + 1, "")) for n in {i >> 1 for i in held}}
-    above = _paths(parents, outside, depth, level + 1)
-    return {n: ((known.get(n ^ 1, ""), n % 2 == 1), *above[n >> 1]) for n in held}
+    root, above = _climb(parents, outside, (width + 1) // 2, level + 1)
+    return root, {n: ((known.get(n ^ 1, ""), n % 2 == 1), *above[n >> 1]) for n in held}
