@@ -23,10 +23,11 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     )
 
 
-def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
+def attach(documents: DataFrame, results: DataFrame, version: Column | None = None) -> DataFrame:
     """Add to every document the columns of its row in ``results``, which has one per ``ROW_KEY``.
 
     Documents without a result get nulls. A result column replaces any input column of its name.
+    ``version`` says how the results' versions follow from a text, if not as in ``keyed_texts``.
     """
     added = [name for name in results.columns if name not in ROW_KEY]
     own, other_id, other_version = (f"key_{uuid.uuid4().hex}" for _ in range(3))
@@ -34,7 +35,7 @@ def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
     same_row = F.col("doc_id").eqNullSafe(F.col(other_id)) & (F.col(own) == F.col(other_version))
     return (
         documents.drop(*added)
-        .withColumn(own, F.xxhash64("text"))
+        .withColumn(own, F.xxhash64("text") if version is None else version)
         .join(results, same_row, "left")
         .drop(own, other_id, other_version)
     )

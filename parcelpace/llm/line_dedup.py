@@ -7,18 +7,22 @@ match. Only built-in Spark expressions run on the executors.
 """
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelpace.llm.frames import ROW_KEY, attach, keyed_texts, let, spaced, stored, word_array
+from parcelpace.llm.frames import attach, keyed_texts, let, spaced, stored, word_array
 from parcelpace.storage.scratch import Scratch
 
 # A line's place is its document and a slot: the upper half of the version, then the line number.
 _PLACE = ["doc_id", "slot"]
 _LINE_BITS = (1 << 32) - 1
+_IDENTITY = ["fingerprint", "checksum"]
 _SKETCH = ["size", "low_bits", "high_bits"]
 _CROWD, _LEADERS = 32, 8
+_TOKENS_PER_ROW = 8
+_BLANKS = "\t\x0b\x0c\r"
 
 
 def remove_repeated_lines(
@@ -33,39 +37,27 @@ def remove_repeated_lines(
     Words are counted in ``2 ** rarity_bits`` buckets, and the join runs in ``waves`` that each need
     that share of the shuffle space. Neither affects the result.
 
-    Lines without a word stay. A null text stays null. Rows with a null id have no place in the
-    order and neither lose nor remove lines. Repeated rows share one result, and different texts
-    under one id are ordered by their hash. An empty table gives an empty result.
+    Lines without a word stay. A null text stays null. Texts and lines of any length are compared
+    whole. Rows with a null id have no place in the order and neither lose nor remove lines.
+    Repeated rows share one result, and different texts under one id are ordered by their hash. An
+    empty table gives an empty result.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be between 1 and 100")
     texts = keyed_texts(documents).where(F.col("doc_id").isNotNull())
     with Scratch(documents.sparkSession) as scratch:
-        lines = stored(_sketches(texts, percent, rarity_bits), scratch).where(F.col("size") > 0)
-        copies = _copies(lines, scratch)
-        can_differ = 100 * F.col("size") >= percent * (F.col("size") + 1)
-        sets = lines.where(can_differ).drop("fingerprint").join(copies, _PLACE, "left_anti")
-        sets = stored(sets, scratch)
+        firsts = stored(_sketches(_distinct_lines(texts, percent), percent, rarity_bits), scratch)
+        sets = firsts.where(_can_differ(F.col("size"), percent))
         followers = _verified(_pairs_with_leaders(sets, percent, scratch), texts, percent, scratch)
         sets = sets.join(followers.withColumn("settled", F.lit(True)), _PLACE, "left")
         pairs = [stored(_prefix_pairs(sets, percent, n, waves), scratch) for n in range(waves)]
         matches = _verified(reduce(DataFrame.union, pairs), texts, percent, scratch)
-        removed = stored(
-            copies.union(followers)
-            .union(matches)
-            .groupBy("doc_id", _text_of_slot().alias("text_slot"))
-            .agg(F.sort_array(F.collect_set(_line_of_slot())).alias("removed_lines"))
-            .join(texts.select(*ROW_KEY, _first_slot().alias("text_slot")), ["doc_id", "text_slot"])
-            .dropDuplicates(ROW_KEY)
-            .select(*ROW_KEY, "removed_lines")
-        )
+        staying = stored(_staying_lines(firsts, followers.union(matches)))
+    rows = attach(documents, staying, version=F.xxhash64("text").bitwiseAND(~_LINE_BITS))
     gone = F.col("removed_lines")
-    return attach(documents, removed).withColumns(
-        {
-            "text": F.when(gone.isNull(), F.col("text")).otherwise(_without_lines(gone)),
-            "removed_lines": F.coalesce(gone, F.array().cast("array<int>")),
-        }
-    )
+    rows = rows.withColumn("removed_lines", _other_lines(gone))
+    text = F.when(F.size(gone) > 0, _without(gone)).otherwise(F.col("text"))
+    return rows.withColumn("text", text)
 
 
 def _first_slot() -> Column:
@@ -80,7 +72,34 @@ def _line_of_slot() -> Column:
     return F.col("slot").bitwiseAND(_LINE_BITS).cast("int")
 
 
-def _without_lines(numbers: Column) -> Column:
+def _can_differ(size: Column, percent: int) -> Column:
+    """Whether a set of this size can match any set but itself."""
+    return 100 * size.cast("long") >= percent * (size.cast("long") + 1)
+
+
+def _staying_lines(firsts: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per text, the numbers of its lines that are the first of their kind and match no other."""
+    places = firsts.select(*_PLACE, _line_of_slot().alias("first")).unionByName(
+        matched.withColumn("matched", _line_of_slot()), allowMissingColumns=True
+    )
+    numbers = F.array_except(F.collect_list("first"), F.collect_list("matched"))
+    by_text = places.groupBy("doc_id", _text_of_slot().alias("version"))
+    # The numbers travel under the name of the result column, which displaces no other input.
+    return by_text.agg(numbers.alias("removed_lines"))
+
+
+def _other_lines(staying: Column) -> Column:
+    """The numbers of a row's lines that have a word and a place, and do not stay."""
+    none = F.array().cast("array<int>")
+
+    def others(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce(staying, none))
+        return F.filter(numbers, lambda number: lines[number].rlike(f"[^ {_BLANKS}]"))
+
+    return F.coalesce(F.when(F.col("doc_id").isNotNull(), let(F.split("text", "\n"), others)), none)
+
+
+def _without(numbers: Column) -> Column:
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
@@ -88,76 +107,103 @@ def _without_lines(numbers: Column) -> Column:
     return let(F.split("text", "\n"), remaining)
 
 
-def _rarity_levels(texts: DataFrame, bits: int) -> Column:
-    """A constant array with a level for each bucket of word hashes, rising with its count."""
-    bucket = F.xxhash64("word").bitwiseAND((1 << bits) - 1)
+def _with_tokens(lines: DataFrame, tokens: Column, *more: str) -> DataFrame:
+    """Compute ``tokens`` in a step of its own; inside a later lambda it would not be compiled."""
+    computed = lines.select(*_PLACE, *more, tokens.alias("tokens"))
+    return computed.select(*_PLACE, *more, F.explode(F.array("tokens")).alias("tokens"))
+
+
+def _distinct_lines(texts: DataFrame, percent: int) -> DataFrame:
+    """The place and the distinct word hashes of each line but exact copies of an earlier one.
+
+    Every task drops its own copies before the shuffle. Lines that differ only in the order of their
+    words are left to the join, unless they are too short to take part in it.
+    """
+    text, tokens = F.col("text"), F.col("tokens")
+    has_blanks = reduce(or_, map(text.contains, _BLANKS))
+    text = F.when(has_blanks, spaced(text, _BLANKS)).otherwise(text)
+    split = F.posexplode(F.split(text, "\n")).alias("n", "line")
+    lines = texts.select("doc_id", _first_slot().alias("first"), split)
+    lines = lines.withColumn("slot", F.col("first") + F.col("n"))
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    lines = _with_tokens(lines, F.array_remove(hashes, F.xxhash64(F.lit(""))))
+    tokens = F.when(_can_differ(F.size(tokens), percent), tokens).otherwise(F.sort_array(tokens))
+    turn = F.row_number().over(Window.partitionBy(*_IDENTITY).orderBy(*_PLACE))
+    return (
+        lines.withColumn("tokens", tokens)
+        .withColumns(dict(zip(_IDENTITY, (F.xxhash64("tokens"), F.hash("tokens")))))
+        .withColumn("turn", turn)
+        .where(F.col("turn") == 1)
+        .select(*_PLACE, *_IDENTITY, "tokens")
+    )
+
+
+def _rarity_levels(lines: DataFrame, bits: int) -> Column:
+    """An array with a level for each bucket of word hashes, rising with its number of lines.
+
+    It is a subquery of at most ``2 ** bits`` bytes, which reaches the tasks without being part of
+    the plan. A bucket that no word falls into just repeats the next level.
+    """
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    slices = (
-        texts.select(F.explode(F.split(spaced(F.col("text")), " ")).alias("word"))
-        .groupBy(bucket.alias("bucket"))
+    packed, entries = (F.col("bucket") * 128 + level).cast("int"), F.col("entries")
+
+    def up_to(entry: Column, place: Column) -> Column:
+        previous = F.coalesce(F.shiftright(F.get(entries, place - 1), 7), F.lit(-1))
+        return F.array_repeat(entry.bitwiseAND(127).cast("byte"), F.shiftright(entry, 7) - previous)
+
+    return (
+        lines.select(F.explode_outer("tokens").alias("token"))
+        .groupBy(F.coalesce("token", F.lit(0)).bitwiseAND((1 << bits) - 1).alias("bucket"))
         .count()
-        .groupBy(F.shiftright("bucket", 10))
-        .agg(F.collect_list(F.col("bucket") * 128 + level).alias("entries"))
+        .agg(F.sort_array(F.collect_list(packed)).alias("entries"))
+        .select(F.flatten(F.transform(entries, up_to)))
+        .scalar()
     )
-    levels = bytearray(1 << bits)
-    for row in slices.collect():
-        for entry in row.entries:
-            levels[entry >> 7] = entry & 127
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<tinyint>")
 
 
-def _with_tokens(lines: DataFrame, tokens: Column) -> DataFrame:
-    """Compute ``tokens`` in a step of its own; inside a later lambda it would not be compiled."""
-    computed = lines.select(*_PLACE, tokens.alias("tokens"))
-    return computed.select(*_PLACE, F.explode(F.array("tokens")).alias("tokens"))
-
+def _sketches(lines: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
+    """Per line: its size, its parity map and its rarest tokens.
 
-def _sketches(texts: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
-    """Per line: a fingerprint of its set, the size, the parity map and its rarest tokens."""
-    levels = _rarity_levels(texts, rarity_bits)
+    Counting and sketching are one query, so both read the same shuffle of the lines.
+    """
 
     def rank(hashed: Column) -> Column:
-        level = levels[hashed.bitwiseAND((1 << rarity_bits) - 1).cast("int")].cast("long")
+        level = F.col("levels")[hashed.bitwiseAND((1 << rarity_bits) - 1)].cast("long")
+        # An array that is known to hold no null is sorted without boxing.
+        level = F.coalesce(level, F.lit(0))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    split = F.posexplode(F.split(spaced(F.col("text"), "\t\x0b\x0c\r"), "\n")).alias("n", "line")
-    lines = texts.select("doc_id", _first_slot().alias("first"), split)
-    lines = lines.withColumn("slot", F.col("first") + F.col("n"))
-    lines = _with_tokens(lines, F.split("line", " "))
-    hashes = F.array_distinct(F.transform("tokens", lambda word: F.xxhash64(word)))
-    lines = _with_tokens(lines, F.array_remove(hashes, F.xxhash64(F.lit(""))))
-    lines = _with_tokens(lines, F.sort_array(F.transform("tokens", rank)))
-    tokens = F.col("tokens")
-    return lines.select(
-        *_PLACE,
-        F.xxhash64(tokens).alias("fingerprint"),
-        F.size(tokens).alias("size"),
-        _parity_bits(tokens, half=0).alias("low_bits"),
-        _parity_bits(tokens, half=1).alias("high_bits"),
-        F.slice(tokens, 1, _prefix_length(F.size(tokens), percent, 100)).alias("prefix"),
+    lines = lines.withColumn("levels", _rarity_levels(lines, rarity_bits))
+    lines = _with_tokens(lines, F.sort_array(F.transform("tokens", rank)), *_IDENTITY)
+    tokens, size = F.col("tokens"), F.size("tokens")
+    n_first = _prefix_length(size, percent, 100)
+    sketch = {
+        "size": size,
+        "prefix": F.slice(tokens, 1, n_first),
+        "last": F.get(tokens, n_first - 1),
+        "last_but_one": F.get(tokens, n_first - 2),
+    }
+    # Unlike a lambda, a fixed number of tokens per row is compiled. Grouping needs no new shuffle.
+    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(_TOKENS_PER_ROW))
+    return (
+        lines.withColumns(sketch)
+        .withColumn("start", F.explode(starts))
+        .groupBy(*_IDENTITY, *_PLACE, *sketch)
+        .agg(*(F.bit_xor(_flips(half)).alias(name) for half, name in enumerate(_SKETCH[1:])))
+        .drop(*_IDENTITY)
     )
 
 
-def _copies(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """The places of lines whose very set has occurred earlier."""
-    identity = ["fingerprint", "low_bits"]
-    repeated = lines.groupBy(*identity).count().where(F.col("count") > 1).drop("count")
-    places = lines.select(*identity, F.struct(*_PLACE).alias("place"))
-    places = stored(places.join(stored(repeated, scratch), identity, "left_semi"), scratch)
-    firsts = stored(places.groupBy(*identity).agg(F.min("place").alias("first")), scratch)
-    later = places.join(firsts, identity).where(F.col("place") > F.col("first"))
-    return stored(later.select("place.*"), scratch)
-
-
-def _parity_bits(tokens: Column, half: int) -> Column:
-    """Half of a 128-bit map in which every token flips one bit."""
-    bits = [*(1 << n for n in range(63)), -(1 << 63)]
-    flips = F.lit([0] * 64 + bits if half else bits + [0] * 64).cast("array<long>")
-    return F.aggregate(
-        tokens,
-        F.lit(0).cast("long"),
-        lambda parity, token: parity.bitwiseXOR(flips[token.bitwiseAND(127).cast("int")]),
-    )
+def _flips(half: int) -> Column:
+    """What a row's tokens do to one half of a 128-bit map in which every token flips one bit."""
+
+    def flip(token: Column) -> Column:
+        is_own = (token.bitwiseAND(64) == 64 * half).cast("long")
+        bit = F.call_function("shiftleft", is_own, token.bitwiseAND(63).cast("int"))
+        return F.coalesce(bit, F.lit(0))
+
+    flips = (flip(F.get("tokens", F.col("start") + n)) for n in range(_TOKENS_PER_ROW))
+    return reduce(lambda a, b: a.bitwiseXOR(b), flips)
 
 
 def _prefix_length(size: Column, shared: int, of: int) -> Column:
@@ -196,7 +242,7 @@ def _pairs_with_leaders(sets: DataFrame, percent: int, scratch: Scratch) -> Data
     def listed(rows: DataFrame, tokens: Column, shifts: list[int]) -> DataFrame:
         size_class = F.floor(F.log(1.25, "size"))
         keys = F.array(*(F.xxhash64("token", size_class + shift) for shift in shifts))
-        by_token = rows.select(*_PLACE, *_SKETCH, F.explode(tokens).alias("token"))
+        by_token = rows.select(*_PLACE, *_SKETCH, F.explode(tokens).alias("token")).dropna()
         return by_token.select(*_PLACE, *_SKETCH, F.explode(keys).alias("crowd"))
 
     def first_few(rows: DataFrame) -> DataFrame:
@@ -206,7 +252,7 @@ def _pairs_with_leaders(sets: DataFrame, percent: int, scratch: Scratch) -> Data
     def within(crowds: DataFrame) -> DataFrame:
         return members.join(stored(crowds.select("crowd"), scratch), "crowd", "left_semi")
 
-    members = listed(sets, F.slice("prefix", F.greatest(F.size("prefix") - 1, F.lit(1)), 2), [0])
+    members = listed(sets, F.array("last_but_one", "last"), [0])
     founders = first_few(within(members.groupBy("crowd").count().where(F.col("count") >= _CROWD)))
     founders = sets.join(founders, _PLACE, "left_semi")
     leaders = first_few(listed(founders, F.col("prefix"), [-1, 0, 1]))
@@ -258,17 +304,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int, scratch: Scratch
         return F.transform(
             "numbers",
             lambda n: F.struct(
-                F.struct("doc_id", (F.col("first") + n).alias("slot")).alias("place"),
+                (F.col("first") + n).alias("slot"),
                 F.array_distinct(word_array(F.get(lines, n))).alias("words"),
             ),
         )
 
-    words = stored(
+    words = (
         texts.select("doc_id", _first_slot().alias("first"), "text")
         .join(wanted, ["doc_id", "first"])
-        .select(F.inline(let(F.split("text", "\n"), chosen)))
-        .dropDuplicates(["place"]),
-        scratch,
+        .select("doc_id", F.inline(let(F.split("text", "\n"), chosen)))
+        .dropDuplicates(_PLACE)
+        .select(F.struct(*_PLACE), "words")
     )
     shared = F.size(F.array_intersect("earlier_words", "later_words")).cast("long")
     total = (F.size("earlier_words") + F.size("later_words")).cast("long")

@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from parcelpace.llm import line_dedup as module
+from parcelpace.llm.corpus_queries import line_dedup
 from parcelpace.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, same_rows, similar, words_of
 
@@ -54,3 +56,20 @@ def test_repeated_rows_share_a_result_and_null_ids_take_no_part(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_lines(frame(spark, [])).collect() == []
+
+
+def test_the_query_cuts_and_counts_lines_with_small_plans(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows, scratch=None):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return stored(rows, scratch)
+
+    plans, stored = [], module.stored
+    monkeypatch.setattr(module, "stored", explained)
+    rows = [(1, "a b c d e\n\nf", None), (2, "g\n\ne d c b\nf ", None)]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 0, [], rows[0][1]), (2, 2, [2, 3], "g\n")]
+    assert same_rows(line_dedup(spark, str(tmp_path)).collect(), expected)
+    # The rarity table is neither a literal nor a column that every row would carry.
+    assert all(len(plan) < 30_000 and "levels#" not in plan for plan in plans)
+    assert not any(word in plan for plan in plans for word in ("Python", "Arrow", "Pandas"))
