@@ -5,7 +5,8 @@ node's presentation importance is the entropy of the layouts of its children acr
 content importance falls with the entropy of its text blocks: what a site repeats is template. Each
 page combines both from the leaves up and loses its branches of low importance. Elements that the
 markup itself declares as menus, adverts, comments and the like have no importance, which also
-serves hosts with too few pages to show a template.
+serves hosts with too few pages to show a template. A mere name does not outweigh the tree, though:
+the branch that holds most of what a page does not repeat stays, whatever it is called.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpace.llm.frames import stored
-from parcelpace.llm.html_tree import PROSE, Page, parse_page
+from parcelpace.llm.html_tree import HEADINGS, PROSE, Page, parse_page
 from parcelpace.llm.words import chunks
 from parcelpace.storage.scratch import Scratch
 
@@ -28,9 +29,8 @@ _FEATURES = "host string, version long, path long, is_layout boolean, feature lo
 _EXTRACTED = "page_id long, url string, text string, n_chars long"
 _TITLES = ("h1", "h2")
 _LEAST_WEIGHT = 0.2
+_TRACE = 0.01
 _MAX_LINK_SHARE = 0.8
-_LABEL_CHARS = 40
-_PARAGRAPHS = PROSE - {"td", "th", "tr", "tbody"}
 
 # Per path: presentation importance, content importance and the number of layouts.
 Site = dict[int, tuple[float, float, int]]
@@ -45,6 +45,9 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.3) -> DataFram
     others count as fully important. Paragraphs and headings of the article stay even if other
     pages repeat them, and so does an article that the host serves many times.
 
+    An ``<article>`` that holds the title is the whole text, together with any untitled siblings of
+    its style. Of equally good candidates for the article, the first in the page is taken.
+
     A null or empty page gives an empty text. A page whose url is null or has no host is judged by
     its markup alone. Repeated rows and null ids are extracted like any other. Other columns are
     ignored, pages are read whole, and an empty table gives no rows.
@@ -56,8 +59,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.3) -> DataFram
         F.coalesce("html", F.lit("")).alias("html"),
     ).withColumn("version", F.xxhash64("html"))
     with Scratch(pages.sparkSession) as scratch:
-        hosted = pages.where(F.col("host").isNotNull()).select(*_PAGE_KEY, "html")
-        features = stored(hosted.mapInArrow(_features, _FEATURES), scratch)
+        features = stored(page_features(pages.where(F.col("host").isNotNull())), scratch)
         # A page gets only its own nodes, so no row or task grows with the size of a host's tree.
         entry = F.struct("path", "presentation", "content", "n_layouts")
         sites = stored(
@@ -77,6 +79,11 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
+def page_features(pages: DataFrame) -> DataFrame:
+    """For each node of each page, a row for its layout and one for each distinct text block."""
+    return pages.select(*_PAGE_KEY, "html").mapInArrow(_features, _FEATURES)
+
+
 def site_style_trees(features: DataFrame) -> DataFrame:
     """Per ``host`` and shared ``path``, the importance of its ``presentation`` and ``content``."""
     layouts = F.when(F.col("is_layout"), F.col("n"))
@@ -104,7 +111,6 @@ def site_style_trees(features: DataFrame) -> DataFrame:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of each page, a row for its layout and one for each distinct text block."""
     for chunk in chunks(batches, "html"):
         found = []
         for row, html in enumerate(chunk["html"].to_pylist()):
@@ -154,7 +160,7 @@ def _extract(batches: Iterator[pa.RecordBatch], min_importance: float) -> Iterat
 def main_text(page: Page, site: Site, min_importance: float) -> str:
     """The main branch less the unimportant ones inside it, and the important ones outside."""
     elements = page.elements
-    furniture = _furniture(page)
+    furniture = _furniture(page, site)
     blocks = [block for block in page.blocks if not furniture[block.element]]
     chars, links, content, weights = ([0.0] * len(elements) for _ in range(4))
     for block in blocks:
@@ -177,30 +183,28 @@ def main_text(page: Page, site: Site, min_importance: float) -> str:
             links[parent] += links[index]
             content[parent] += chars[index] * importance[index]
 
-    paragraphs = [own and element.tag in _PARAGRAPHS for own, element in zip(chars, elements)]
-    paragraphs = _branch_sums(page, paragraphs)
     # What wraps the main branch is judged by its loose text alone.
     wrappers = _ancestors(page, root)
     for index in wrappers:
         importance[index] = site.get(elements[index].path, _UNSEEN)[1]
-        chars[index], links[index], paragraphs[index] = loose_chars[index], loose_links[index], 0
+        chars[index], links[index] = loose_chars[index], loose_links[index]
 
-    inside = [index == root for index in range(len(elements))]
-    kept = [index in (root, title) for index in range(len(elements))]
+    declared = _declared_parts(page, root)
+    parts = {root, *(index for index in declared if importance[index] >= min_importance)}
+    inside = [index in parts for index in range(len(elements))]
+    kept = [own or index == title for index, own in enumerate(inside)]
     is_menu = [own > _MAX_LINK_SHARE * total for own, total in zip(links, chars)]
     for index, element in enumerate(elements):
         parent, important = element.parent, importance[index] >= min_importance
-        is_branch = element.styled or element.tag not in PROSE
+        is_branch = bool(element.style) or element.tag not in PROSE
         if index and inside[parent]:
             inside[index] = True
             unimportant = not important and element.tag not in _TITLES
             noisy = unimportant or (is_menu[index] and element.tag not in PROSE)
             noisy = noisy and is_branch and 2 * chars[index] < chars[root]
             kept[index] |= kept[parent] and not noisy
-        else:
-            # Where no other page has the node, only the markup can tell a label from running text.
-            is_text = element.path in site or paragraphs[index] or chars[index] > _LABEL_CHARS
-            passes = important and bool(is_text) and not is_menu[index]
+        elif not declared:
+            passes = important and not is_menu[index]
             if is_branch or parent in wrappers:
                 kept[index] |= passes
             else:
@@ -222,19 +226,49 @@ def _branch_sums(page: Page, own: list[float]) -> list[float]:
     return sums
 
 
-def _furniture(page: Page) -> list[bool]:
-    """Which elements lie in furniture. A wrapper of the title and most of the text is none."""
+def _furniture(page: Page, site: Site) -> list[bool]:
+    """Which elements lie in furniture.
+
+    A branch with most of the page's unrepeated text is none if it also holds the title. If only its
+    name speaks against it, it is enough that it has paragraphs and the unmarked rest has none.
+    """
     elements = page.elements
-    chars = [0.0] * len(elements)
+
+    def marked(spared: list[bool]) -> list[bool]:
+        inside = [False] * len(elements)
+        for index, own in enumerate(elements[1:], 1):
+            is_marked = (own.furniture or own.suspect) and not spared[index]
+            inside[index] = inside[own.parent] or is_marked
+        return inside
+
+    unrepeated = [0.0] * len(elements)
     for block in page.blocks:
-        chars[block.element] += len(block.text)
-    chars = _branch_sums(page, chars)
-    titles = _branch_sums(page, [element.tag in ("h1", "main") for element in elements])
-    inside = [False] * len(elements)
-    for index, element in enumerate(elements[1:], 1):
-        wraps_page = titles[index] and 2 * chars[index] > chars[0]
-        inside[index] = inside[element.parent] or (element.furniture and not wraps_page)
-    return inside
+        content = site.get(elements[block.element].path, _UNSEEN)[1]
+        unrepeated[block.element] += (len(block.text) - block.link_chars) * max(content, _TRACE)
+    is_paragraph = [bool(n) and own.tag == "p" for n, own in zip(unrepeated, elements)]
+    all_marked = marked([False] * len(elements))
+    has_rival = any(own and not lost for own, lost in zip(is_paragraph, all_marked))
+    top = min((own.tag for own in elements if own.tag in HEADINGS), default=None)
+    titles = _branch_sums(page, [own.tag in (top, "main") for own in elements])
+    unrepeated, paragraphs = _branch_sums(page, unrepeated), _branch_sums(page, is_paragraph)
+
+    def is_spared(index: int) -> bool:
+        holds_title = titles[index] and (top == "h1" or titles[index] == titles[0])
+        holds_prose = paragraphs[index] and not has_rival and not elements[index].furniture
+        return 2 * unrepeated[index] > unrepeated[0] and bool(holds_title or holds_prose)
+
+    return marked(list(map(is_spared, range(len(elements)))))
+
+
+def _declared_parts(page: Page, root: int) -> set[int]:
+    """An ``<article>`` with a title and its untitled siblings of the same style; else nothing."""
+    elements, first = page.elements, page.elements[root]
+    titles = _branch_sums(page, [element.tag in _TITLES for element in elements])
+    if first.tag != "article" or not titles[root]:
+        return set()
+    alike = (first.tag, first.style, first.parent)
+    others = enumerate(elements)
+    return {root, *(n for n, e in others if (e.tag, e.style, e.parent) == alike and not titles[n])}
 
 
 def _article(page: Page, weights: list[float]) -> tuple[int, int | None]:

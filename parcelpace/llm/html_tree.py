@@ -25,13 +25,14 @@ _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var".split()
 )
-PROSE = set("p h1 h2 h3 h4 h5 h6 li dd dt pre blockquote figcaption td th tr tbody".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PROSE = HEADINGS | set("p li dd dt pre blockquote figcaption td th tr tbody".split())
 _IMPLIED = {"html", "head", "body"}
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "option": {"option"}}
 _CLOSES |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 _WITHIN_PARAGRAPH = set("audio button canvas label math object picture select svg video".split())
 _FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer form label menu nav object select svg template "
+    "aside audio button canvas dialog footer label menu nav object select svg template "
     "video".split()
 )
 _FURNITURE_NAMES = set(
@@ -41,6 +42,12 @@ _FURNITURE_NAMES = set(
     "promo related replies reply search share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+# Words that say only where or in what shape something stands, as in "site-footer" or "ad-slot".
+_LAYOUT_NAMES = set(
+    "area articles bar block bottom box buttons container form global icons inner item items left "
+    "links list main mobile outer page panel posts primary right secondary section site slot "
+    "thread top unit wrap wrapper".split()
+)
 
 
 @dataclass(slots=True)
@@ -48,13 +55,16 @@ class Element:
     """A block element. ``path`` hashes the tags and style names from the root down to it.
 
     Sibling containers of one style differ by their position; sibling paragraphs share a path.
+    ``furniture`` is hidden or has a tag that is never an article; ``suspect`` has a name or a tag
+    that suggests furniture, but that sites also give to the wrappers of their articles.
     """
 
     tag: str
     parent: int
     path: int
-    styled: bool = False
+    style: str = ""
     furniture: bool = False
+    suspect: bool = False
 
 
 @dataclass(slots=True)
@@ -91,17 +101,20 @@ def parse_page(html: str) -> Page:
     return reader.page
 
 
-def _style(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's style names without their numbers, and whether it is marked as furniture."""
+def _style(attributes: str) -> tuple[list[list[str]], bool]:
+    """The words of each of an element's class names, id and roles, and whether it is hidden."""
     if not attributes:
-        return "", tag in _FURNITURE_TAGS
+        return [], False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = [part.lower() for part in _NAME_PART.findall(named)]
-    hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    is_heading = len(tag) == 2 and tag[0] == "h"
-    by_name = not is_heading and not _FURNITURE_NAMES.isdisjoint(names)
-    return " ".join(names), hidden or by_name or tag in _FURNITURE_TAGS
+    tokens = [[part.lower() for part in _NAME_PART.findall(token)] for token in named.split()]
+    return tokens, "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
+
+
+def _says(tokens: list[list[str]], names: set[str]) -> bool:
+    """Whether a whole token means one of the names: "left-sidebar" does, "with-sidebar" not."""
+    meanings = (set(token) - _LAYOUT_NAMES for token in tokens)
+    return any(meaning and meaning <= names for meaning in meanings)
 
 
 class _Reader:
@@ -136,9 +149,7 @@ class _Reader:
             if tag == "a":
                 self.close(tag)
             _, owner, shown = self._stack[-1]
-            in_code = self._open["code"] or self._open["pre"]
-            marked = attributes and tag != "a" and not in_code and _style(tag, attributes)[1]
-            self._push(tag, owner, shown and not marked)
+            self._push(tag, owner, shown and not (tag != "a" and _style(attributes)[1]))
             return
         self.end_block()
         elements = self.page.elements
@@ -147,13 +158,16 @@ class _Reader:
             while (current := elements[self._stack[-1][1]].tag) in ended:
                 self.close(current)
         _, parent, shown = self._stack[-1]
-        names, furniture = _style(tag, attributes)
-        is_header = tag == "header" or "header" in names.split()
-        furniture |= is_header and not (self._open["article"] or self._open["main"])
+        tokens, hidden = _style(attributes)
+        names = " ".join(part for token in tokens for part in token)
+        is_header = tag == "header" or _says(tokens, {"header"})
+        suspect = is_header and not (self._open["article"] or self._open["main"])
+        suspect |= tag == "form" or (tag not in HEADINGS and _says(tokens, _FURNITURE_NAMES))
         self._siblings[parent, tag, names] += tag not in PROSE
         step = f"{tag} {names} {self._siblings[parent, tag, names]}"
         path = xxhash.xxh64_intdigest(step.encode(), elements[parent].path)
-        elements.append(Element(tag, parent, path, bool(names), furniture))
+        furniture = hidden or tag in _FURNITURE_TAGS
+        elements.append(Element(tag, parent, path, names, furniture, suspect))
         self._push(tag, len(elements) - 1, shown)
 
     def close(self, tag: str) -> None:

@@ -1,13 +1,20 @@
 """Main text of made-up pages whose articles are known."""
 
+import math
 import re
+from collections import Counter, defaultdict
 from html import unescape
 
 import pyarrow.parquet as pq
 import pytest
 
 from parcelpace.llm.corpus_queries import html_extraction
-from parcelpace.llm.html_extraction import extract_main_text, main_text
+from parcelpace.llm.html_extraction import (
+    extract_main_text,
+    main_text,
+    page_features,
+    site_style_trees,
+)
 from parcelpace.llm.html_tree import parse_page
 from tests.llm.corpora import frame, prose, same_rows
 
@@ -29,8 +36,16 @@ MENU = "<ul><li><a href='/?a>b'>Home</a><li><a href=/x>About us</a></ul>"
         (f"<article><header><h1>T</h1></header>{BODY}</article><header>site</header>", f"T {BODY}"),
         (f"<div><h1>T</h1><p>short</div><div id=comments><article>{BODY}", "T short"),
         (f"<form><div class=has-sidebar><h1>T</h1><p>{BODY}</div></form>", f"T {BODY}"),
-        (f"{MENU}<h1>T</h1><div><p>{BODY}<ul><li>x<li>y</ul></div><div>z</div>", f"T {BODY} x y"),
-        (f"<table><tr><td>{MENU}<td><p>{BODY}<p>more<td>side</table>", f"{BODY} more"),
+        (f"{MENU}<h1>T</h1><div><p>{BODY}<ul><li>x<li>y</ul></div><div>z</div>", f"T {BODY} x y z"),
+        (f"<table><tr><td>{MENU}<td><p>{BODY}<p>more<td>side</table>", f"{BODY} more side"),
+        (f"<h1>T</h1><div class='content with-sidebar'>{BODY}</div>", f"T {BODY}"),
+        (f"<h1>T</h1><div class=sidebar><p>{BODY}</div><div class=ad><p>buy</div>", f"T {BODY}"),
+        (f"<form><h2>T</h2>{BODY}<div id=site-footer>f</div></form>", f"T {BODY}"),
+        (f"<article><p>{BODY}<section id=related-work>prior</section></article>", f"{BODY} prior"),
+        ("<p>A <span class=search-highlight>b</span> <em class=notice>not</em> c", "A b not c"),
+        (f"<div class=ad>{BODY}</div><article></article><footer><p>f</footer>", ""),
+        (f"<article><h1>T</h1>a</article><div>no</div><article>{BODY}</article>", f"T a {BODY}"),
+        ("<article><h1>A</h1>tie</article><article><h1>B</h1>tie</article>", "A tie"),
     ],
     ids=lambda value: value[:20],
 )
@@ -99,6 +114,47 @@ def test_important_branches_beside_the_article_stay_and_repeated_ones_go(spark):
     assert dict(extracted.collect()) == expected
 
 
+def test_neither_a_misleading_name_nor_an_unknown_one_changes_the_article(spark):
+    layouts = [
+        "<article class='post tag-social-media'><h2>{}</h2><p>{}</article>",
+        "<article><h1>{}</h1><p>{}</article><div class=kommentare><p>{}</div>",
+        "<article><h2>{}</h2><p>{}</article><div class=kommentare><p>{}</div>",
+        f"<div><p>{prose(-1, 300)}</div>" + "<div class=widget><h2>{}</h2><p>{}</div>",
+    ]
+    texts = {n: (prose(n, 5), prose(n + 100, 60), prose(n + 200, 30)) for n in range(48)}
+    rows = [(n, f"//site{n % 4}.example", layouts[n % 4].format(*own)) for n, own in texts.items()]
+    extracted = extract_main_text(frame(spark, rows, PAGE)).select("page_id", "text")
+    assert dict(extracted.collect()) == {n: " ".join(own[:2]) for n, own in texts.items()}
+
+
+def test_importances_equal_the_plain_entropies(spark):
+    pages = [
+        f"<div>same</div><div>one of {n % 2}<p>own {'x' * n}<p>all</div>" + "<ul></ul>" * (n % 3)
+        for n in range(7)
+    ]
+    layouts, texts = defaultdict(Counter), defaultdict(Counter)
+    for page in map(parse_page, pages):
+        paths = [element.path for element in page.elements]
+        for path in set(paths):
+            below = (own.path for own in page.elements[1:] if paths[own.parent] == path)
+            layouts[path][frozenset(below)] += 1
+        for path, text in {(paths[block.element], block.text) for block in page.blocks}:
+            texts[path][text] += 1
+
+    def importances(path: int) -> tuple[float, float]:
+        m, shared = layouts[path].total(), texts[path].items()
+        presentation = -sum(n / m * math.log(n / m, m) for n in layouts[path].values())
+        spread = sum(n * len(text) * math.log(n, m) for text, n in shared)
+        return presentation, 1 - spread / (sum(n * len(text) for text, n in shared) or 1)
+
+    rows = [("host", n, html) for n, html in enumerate(pages)]
+    hosted = spark.createDataFrame(rows, "host string, version long, html string").coalesce(2)
+    tree = site_style_trees(page_features(hosted)).collect()
+    assert {row.path % 2**64: (row.presentation, row.content) for row in tree} == {
+        path: pytest.approx(importances(path)) for path in layouts if layouts[path].total() > 1
+    }
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(frame(spark, [], PAGE)).collect() == []
 
