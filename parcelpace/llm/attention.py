@@ -125,15 +125,36 @@ def gradients(
 def descend(
     weights: Weights, batches: Iterable[tuple[np.ndarray, ...]], rate: float
 ) -> tuple[np.ndarray, int]:
-    """Take one Adam step per batch of inputs, targets and mask; return weights and steps."""
+    """Take one Adam step per batch of inputs, targets and mask; return weights and steps.
+
+    A step moves only the embeddings of the symbols in its batch, so its cost does not depend on the
+    size of the vocabulary.
+    """
     vector, step = flatten(weights), 0
     current = shaped_like(vector, weights)
-    mean, square = np.zeros_like(vector), np.zeros_like(vector)
-    for step, batch in enumerate(batches, 1):
-        # The offset keeps the moments of unused symbols out of the slow subnormal range.
-        gradient = flatten(gradients(current, *batch)) + np.float32(1e-15)
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient * gradient - square)
+    table = current["symbols"]
+    rest, places = vector[table.size :], np.zeros(len(table), np.int64)
+    means, squares = np.zeros((2, *table.shape), vector.dtype)
+    moments = np.zeros((2, len(rest)), vector.dtype)
+    for step, (inputs, targets, counted) in enumerate(batches, 1):
+        places[inputs] = numbers = np.arange(inputs.size).reshape(inputs.shape)
+        used = inputs[places[inputs] == numbers]
+        places[used] = np.arange(len(used))
+        own = [rows.take(used, axis=0) for rows in (table, means, squares)]
+        compact = current | {"symbols": own[0]}
+        gradient = flatten(gradients(compact, places[inputs], targets, counted))
         size = rate * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        vector -= size * mean / (np.sqrt(square) + 1e-7)
+        _adam(*own, gradient[: own[0].size].reshape(own[0].shape), size)
+        _adam(rest, *moments, gradient[own[0].size :], size)
+        table[used], means[used], squares[used] = own
     return vector, step
+
+
+def _adam(
+    values: np.ndarray, mean: np.ndarray, square: np.ndarray, gradient: np.ndarray, size: float
+) -> None:
+    # The offset keeps the moments of idle weights out of the slow subnormal range.
+    gradient = gradient + np.float32(1e-15)
+    mean += 0.1 * (gradient - mean)
+    square += 0.01 * (gradient * gradient - square)
+    values -= size * mean / (np.sqrt(square) + 1e-7)

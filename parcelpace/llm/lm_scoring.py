@@ -1,116 +1,33 @@
 """Scoring documents with a causal self-attention language model, beside a word unigram baseline.
 
-The model predicts subword ids. A softmax over the whole vocabulary would cost far more than the
-attention itself, so the output is factored: the network predicts the next id's frequency class
-from its context window, and counts over all training documents give the id within the class, given
-the previous one. Each task trains a copy of the network on its own documents, and the copies are
-averaged after each phase. Windows overlap, and each scores only the tokens that are new in it.
+The model (see ``language_model``) reads subword ids in overlapping windows, each of which scores
+only the tokens that are new in it.
 """
 
-from __future__ import annotations
-
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import chain, cycle, islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelpace.llm import attention
 from parcelpace.llm.frames import stored
+from parcelpace.llm.language_model import ID, ModelSettings, score_texts, summed, train_model
 from parcelpace.llm.subwords import (
     ENCODING_CHUNK_BYTES,
     SubwordEncoder,
     read_tokenizer,
     vocabulary_size,
 )
-from parcelpace.llm.words import (
-    Words,
-    binary_array,
-    chunks,
-    list_array,
-    offsets_of,
-    ranges,
-    unpack,
-)
+from parcelpace.llm.words import Words, binary_array, chunks, list_array, offsets_of
 from parcelpace.storage.scratch import Scratch
 
 _ENCODED = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, "
     "rare_words array<long>, ids binary"
 )
-_ID = "<u2"
-_WINDOWS_PER_BATCH = 256
-_BACKOFF_TOKENS = 4.0
-
-
-@dataclass(frozen=True)
-class ModelSettings:
-    """The size of the model and how long it trains.
-
-    Counts and gradient steps both cover every token of every training document. The windows are
-    dealt over ``phases``, after each of which the tasks' weights are averaged. A task with few
-    windows goes over them again until it has made ``min_steps``.
-    """
-
-    context: int = 20
-    stride: int = 16
-    width: int = 12
-    n_symbols: int = 2048
-    n_classes: int = 32
-    phases: int = 2
-    min_steps: int = 60
-    learning_rate: float = 0.01
-    seed: int = 0
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """Weights and count tables, all of a size that the settings and the tokenizer fix.
-
-    A symbol is a frequent id, or stands for all the rare ones. The id after the vocabulary ends a
-    text and also pads its start.
-    """
-
-    settings: ModelSettings
-    symbol_of: np.ndarray
-    class_of: np.ndarray
-    log_id_in_symbol: np.ndarray
-    log_symbol_in_class: np.ndarray
-    weights: attention.Weights
-
-    def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Symbols of overlapping windows, which of their last ones count, and each one's text."""
-        context, stride = self.settings.context, self.settings.stride
-        lengths, lead = np.diff(offsets), context + 1 - stride
-        n_windows = -(-lengths // stride)
-        blocks = offsets_of(lead + n_windows * stride)
-        padded = np.full(blocks[-1], self.symbol_of[-1])
-        padded[ranges(blocks[:-1] + lead, lengths)] = self.symbol_of[ids]
-        rows = np.repeat(np.arange(len(lengths)), n_windows)
-        done = ranges(np.zeros_like(n_windows), n_windows) * stride
-        counted = np.arange(stride) < (lengths[rows] - done)[:, None]
-        return sliding_window_view(padded, context + 1)[blocks[rows] + done], counted, rows
-
-    def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The score of each text, whose ids include the end."""
-        windows, counted, rows = self.windows(ids, offsets)
-        stride = self.settings.stride
-        logs = self.log_symbol_in_class[windows[:, -stride - 1 : -1], windows[:, -stride:]]
-        classes = self.class_of[windows[:, -stride:]]
-        for first in range(0, len(windows), _WINDOWS_PER_BATCH):
-            batch = slice(first, first + _WINDOWS_PER_BATCH)
-            logs[batch] += attention.log_probabilities(
-                self.weights, windows[batch, :-1], classes[batch]
-            )
-        totals = np.bincount(rows, (logs * counted).sum(axis=1, dtype=np.float64))
-        return (totals + np.add.reduceat(self.log_id_in_symbol[ids], offsets[:-1])) / math.log(10)
 
 
 def score_documents(
@@ -135,7 +52,7 @@ def score_documents(
     context = documents.sparkSession.sparkContext
     definition = read_tokenizer(tokenizer)
     end_id = vocabulary_size(definition)
-    if end_id > np.iinfo(_ID).max:
+    if end_id > np.iinfo(ID).max:
         raise ValueError("the tokenizer's ids must fit in 16 bits")
     texts = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -144,7 +61,7 @@ def score_documents(
     )
     training = texts.where(~F.col("held_out"))
     with Scratch(documents.sparkSession) as scratch:
-        counts = stored(_summed(training.select("text"), _count_words), scratch)
+        counts = stored(summed(training.select("text"), _count_words), scratch)
         n_ends = training.count()
         n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         is_frequent = F.col("n") > n_words // max_broadcast_words
@@ -157,13 +74,8 @@ def score_documents(
             .groupBy("row")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
         )
-        model = train_model(encoded.where(~F.col("held_out")).select("ids"), end_id, settings)
-        scores = stored(
-            encoded.select("row", "ids").mapInArrow(
-                lambda rows: _score(rows, model), "row long, n_subwords long, score double"
-            ),
-            scratch,
-        )
+        learned = encoded.where(~F.col("held_out")).select("doc_id", "ids")
+        scores = score_texts(encoded, *train_model(learned, end_id, settings, scratch), scratch)
         n_train = n_words + n_ends
         denominator = n_train + n_distinct + bool(n_ends) + 1
         logs = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0)) + math.log10(n_ends + 1)
@@ -181,65 +93,6 @@ def score_documents(
         )
 
 
-def train_model(texts: DataFrame, end_id: int, settings: ModelSettings) -> LanguageModel:
-    """Fit the model to a column ``ids`` of 16-bit subword ids, each text closed by ``end_id``."""
-    n_symbols = settings.n_symbols
-    id_counts = _dense(_summed(texts, _count_ids), end_id + 1) + 0.1
-    symbol_of = np.minimum(np.argsort(np.argsort(-id_counts, kind="stable")), n_symbols - 1)
-    symbol_of = symbol_of.astype(np.int32)
-    symbol_counts = np.bincount(symbol_of, id_counts)
-    shares = np.cumsum(symbol_counts) / symbol_counts.sum()
-    steps = (np.append(0, shares[:-1]) * settings.n_classes).astype(np.int64)
-    class_of = np.unique(steps, return_inverse=True)[1]
-    class_counts = np.bincount(class_of, symbol_counts)
-
-    pairs = _dense(_summed(texts, lambda rows: _count_pairs(rows, symbol_of)), n_symbols**2)
-    pairs = pairs.reshape(n_symbols, n_symbols)
-    pairs += _BACKOFF_TOKENS * symbol_counts / class_counts[class_of]
-    class_starts = np.flatnonzero(np.diff(class_of, prepend=-1))
-    pairs /= np.add.reduceat(pairs, class_starts, axis=1)[:, class_of]
-    model = LanguageModel(
-        settings,
-        symbol_of,
-        class_of,
-        np.log(id_counts / symbol_counts[symbol_of]),
-        np.log(pairs, dtype=np.float32),
-        attention.initial_weights(
-            n_symbols,
-            settings.context,
-            settings.width,
-            np.log(class_counts / class_counts.sum()),
-            settings.seed,
-        ),
-    )
-    for number in range(settings.phases):
-        network = replace(model, log_symbol_in_class=np.empty(0))
-        train = partial(_train_copy, model=network, number=number)
-        copies = texts.mapInArrow(train, "key long, n double")
-        size = len(attention.flatten(model.weights))
-        sums = _dense(copies.groupBy("key").agg(F.sum("n").alias("n")), size + 1)
-        if sums[-1]:
-            mean = (sums[:-1] / sums[-1]).astype(np.float32)
-            model = replace(model, weights=attention.shaped_like(mean, model.weights))
-    return model
-
-
-def _summed(rows: DataFrame, count) -> DataFrame:
-    return rows.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _dense(sums: DataFrame, size: int) -> np.ndarray:
-    """Sums whose keys lie below ``size`` as a vector."""
-    table, vector = sums.toArrow(), np.zeros(size)
-    vector[table["key"].to_numpy()] = table["n"].to_numpy()
-    return vector
-
-
-def _nonzero(counts: np.ndarray) -> pa.RecordBatch:
-    keys = np.flatnonzero(counts)
-    return pa.record_batch({"key": keys, "n": counts[keys]})
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hashes = [Words(chunk["text"], fold=True).hashes() for chunk in chunks([batch])]
@@ -248,21 +101,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"key": keys.view(np.int64), "n": counts})
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "ids", ENCODING_CHUNK_BYTES):
-        yield _nonzero(np.bincount(unpack(chunk["ids"], _ID)[0]))
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch], symbol_of: np.ndarray) -> Iterator:
-    """The end of one text is also what precedes the first id of the next."""
-    n_symbols = int(symbol_of.max()) + 1
-    counts = np.zeros(n_symbols**2, np.int64)
-    for chunk in chunks(batches, "ids"):
-        symbols = symbol_of[unpack(chunk["ids"], _ID)[0]]
-        np.add.at(counts, np.roll(symbols, 1).astype(np.int64) * n_symbols + symbols, 1)
-    yield _nonzero(counts)
-
-
 def _encode(
     batches: Iterator[pa.RecordBatch], definition: str, frequent: pa.Table, end_id: int
 ) -> Iterator[pa.RecordBatch]:
@@ -283,42 +121,6 @@ def _encode(
                 "n_known": words.counts - np.diff(rare_offsets),
                 "log_counts": np.bincount(words.rows(), log_counts[entries], len(chunk)) * 1.0,
                 "rare_words": list_array(hashes[entries < 0], rare_offsets),
-                "ids": binary_array(ids.astype(_ID), offsets),
+                "ids": binary_array(ids.astype(ID), offsets),
             }
         )
-
-
-def _train_copy(
-    batches: Iterator[pa.RecordBatch], model: LanguageModel, number: int
-) -> Iterator[pa.RecordBatch]:
-    """The task's weights after one phase times its number of steps, and last that number."""
-    settings = model.settings
-    random = np.random.default_rng([settings.seed, number])
-
-    def steps(chunk: pa.RecordBatch) -> list[tuple[np.ndarray, ...]]:
-        windows, counted, _ = model.windows(*unpack(chunk["ids"], _ID))
-        own = random.permutation(np.arange(number, len(windows), settings.phases))
-        targets = model.class_of[windows[:, -settings.stride :]]
-        parts = (own[i : i + _WINDOWS_PER_BATCH] for i in range(0, len(own), _WINDOWS_PER_BATCH))
-        return [(windows[rows, :-1], targets[rows], counted[rows]) for rows in parts]
-
-    def all_steps() -> Iterator[tuple[np.ndarray, ...]]:
-        first = []
-        for step in chain.from_iterable(map(steps, chunks(batches, "ids"))):
-            if len(first) < settings.min_steps:
-                first.append(step)
-            yield step
-        yield from islice(cycle(first), settings.min_steps - len(first))
-
-    rate = settings.learning_rate / (1 + number)
-    vector, n_steps = attention.descend(model.weights, all_steps(), rate)
-    yield _nonzero(np.append(vector, 1.0) * n_steps)
-
-
-def _score(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "ids"):
-        ids, offsets = unpack(chunk["ids"], _ID)
-        scores = model.log10_probabilities(ids, offsets)
-        yield pa.record_batch(
-            {"row": chunk["row"], "n_subwords": np.diff(offsets), "score": scores}
-        )

@@ -3,6 +3,8 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -10,10 +12,11 @@ from pyspark.sql import functions as F
 
 from parcelpace.llm import attention
 from parcelpace.llm.corpus_queries import lm_scoring
-from parcelpace.llm.lm_scoring import ModelSettings, score_documents, train_model
+from parcelpace.llm.language_model import ModelSettings, score_texts, train_model
+from parcelpace.llm.lm_scoring import score_documents
 from tests.llm.corpora import frame, prose, with_odd_rows, words_of
 
-SMALL = ModelSettings(context=8, stride=4, n_symbols=8, n_classes=8, min_steps=600)
+SMALL = ModelSettings(context=8, stride=4, n_classes=8, min_steps=600)
 
 
 @pytest.fixture
@@ -68,11 +71,11 @@ def test_the_model_is_normalised_scores_each_token_once_and_uses_its_context(spa
     rng = np.random.default_rng(0)
     # Every second id is the same, so only attention can tell which one comes after it.
     texts = [np.array([first, 9] * 20 + [12], "<u2") for first in rng.integers(4, size=200)]
-    rows = spark.createDataFrame([(ids.tobytes(),) for ids in texts], "ids binary").coalesce(2)
-    model = train_model(rows, end_id=12, settings=SMALL)
+    rows = spark.createDataFrame(list(enumerate(map(bytes, texts))), "row long, ids binary")
+    model, _ = train_model(rows.coalesce(2), end_id=12, settings=SMALL)
 
     def score(ids: list[int]) -> float:
-        return model.log10_probabilities(np.array(ids), np.array([0, len(ids)]))[0]
+        return model.log10_probabilities(np.array(ids), np.array([0, len(ids)]))[0][0]
 
     for prefix in ([1], [2, 9, 2, 9], [2, 9] * 6):
         following = [10 ** (score([*prefix, n]) - score(prefix)) for n in range(13)]
@@ -80,6 +83,45 @@ def test_the_model_is_normalised_scores_each_token_once_and_uses_its_context(spa
     assert following[2] > 0.6
 
 
+def class_probabilities(weights: attention.Weights, window: list[int]) -> np.ndarray:
+    """The network's output after the last id of a window, one position at a time."""
+    x = weights["symbols"][window].astype(float) + weights["positions"][: len(window)]
+    odds = [math.exp(x[-1] @ weights["query"] @ (own @ weights["key"])) for own in x]
+    mixed = x[-1] + sum(share * own @ weights["value"] for share, own in zip(odds, x)) / sum(odds)
+    odds = np.exp(np.maximum(mixed @ weights["hidden"], 0) @ weights["output"] + weights["bias"])
+    return odds / odds.sum()
+
+
+def test_scores_over_many_ids_equal_a_plain_pass_however_the_texts_are_partitioned(spark):
+    rng, end = np.random.default_rng(0), 40_000
+    texts = [[*(end ** rng.random(n)).astype(int).tolist(), end] for n in range(0, 1200, 5)]
+    rows = [(n, np.array(ids, "<u2").tobytes()) for n, ids in enumerate(texts)]
+    table = spark.createDataFrame(rows, "row long, ids binary")
+    settings = ModelSettings(shard_tokens=20_000, min_steps=10)
+    scores = []
+    for layout, n_held in ((table.coalesce(1), 1 << 20), (table.repartition(5), 20_000)):
+        own = replace(settings, max_broadcast_pairs=n_held)
+        model, rare = train_model(layout.where("row != 7"), end, own)
+        scores.append({r.row: r.score for r in score_texts(layout, model, rare).collect()})
+    assert scores[0] == pytest.approx(scores[1], rel=1e-7) and 1 < len(model.pairs) < 20_000
+
+    pairs = Counter(pair for n, ids in enumerate(texts) if n != 7 for pair in pairwise([end, *ids]))
+    weights, class_of = model.network.weights, model.network.class_of
+    counts, totals = np.full(end + 1, 0.1), Counter()
+    for (previous, own), n in pairs.items():
+        counts[own] += n
+        totals[previous, class_of[own]] += n
+    priors = 4 * counts / np.bincount(class_of, counts)[class_of]
+    assert (counts > 1).sum() > 10_000 and len(np.unique(weights["symbols"], axis=0)) == end + 1
+    for row in (0, 3, 7, 40):
+        padded, expected = [end] * 5 + texts[row], 0.0
+        for place, (previous, own) in enumerate(pairwise(padded[4:])):
+            classes = class_probabilities(weights, padded[place // 16 * 16 : place + 5])
+            within = (pairs[previous, own] + priors[own]) / (totals[previous, class_of[own]] + 4)
+            expected += math.log10(classes[class_of[own]] * within)
+        assert scores[1][row] == pytest.approx(expected, rel=1e-5)
+
+
 @pytest.mark.parametrize("max_broadcast_words, all_held_out", [(50, False), (1 << 22, True)])
 def test_the_baseline_equals_plain_python(spark, max_broadcast_words, all_held_out):
     rows = with_odd_rows([*(prose(n, 10 * n + 5) for n in range(20)), prose(30, 80_000).upper()])
