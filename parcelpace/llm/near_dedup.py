@@ -3,9 +3,13 @@
 Each shingle is hashed once and falls into one bin of the signature; empty bins borrow from filled
 ones by optimal densification (Shrivastava, 2017). Documents that agree on a band share a bucket.
 A bucket's members are compared with a centre, not with each other, and links are confirmed on the
-full shingle sets. A bucket that still spans several components gets further centres until every
-link in it is accounted for. A parity map of each set rules out most of these further edges before
-any set is moved: two maps cannot differ in more bits than the sets differ in shingles.
+full shingle sets.
+
+One star can miss links between the other members. So the members of a bucket that still spans
+several components are bucketed anew by their rarest shingles, one of which any two similar sets
+must share (Xiao et al., 2008). Documents that have only a template in common part there. These
+buckets get further centres until every link is accounted for. A parity map of each set rules out
+most edges before any set is moved: two maps cannot differ in more bits than the sets in shingles.
 """
 
 from collections.abc import Iterator
@@ -14,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpace.llm.components import connected_components
@@ -22,7 +26,7 @@ from parcelpace.llm.frames import ROW_KEY, attach, keyed_texts, stored
 from parcelpace.llm.words import Words, chunks, list_array, mix, offsets_of, window_hashes
 from parcelpace.storage.scratch import Scratch
 
-_MORE_CENTRES = 64
+_FIRST_CENTRES, _MORE_CENTRES = 16, 64
 _PARITY_WORDS = 16
 _SETS = "node long, shingles array<long>, parity array<long>"
 
@@ -152,35 +156,85 @@ def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 def _link(nodes: DataFrame, texts: DataFrame, settings: MinHash, scratch: Scratch) -> DataFrame:
     """``node`` and ``root`` for every distinct set that is linked to a smaller node."""
     members = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
-    shared = (
-        members.groupBy("bucket")
-        .agg(F.min("node").alias("least"), F.max("node").alias("largest"))
-        .where(F.col("least") < F.col("largest"))
-    )
-    members = stored(members.join(stored(shared.drop("least"), scratch), "bucket"), scratch)
+    shared = stored(members.groupBy("bucket").count().where(F.col("count") > 1), scratch)
+    members = stored(members.join(shared, "bucket", "left_semi"), scratch)
     sets = stored(
         texts.join(nodes.join(members, "node", "left_semi").select(*ROW_KEY, "node"), ROW_KEY)
         .dropDuplicates(["node"])
         .mapInArrow(lambda rows: _full_sets(rows, settings.shingle_words), _SETS),
         scratch,
     )
-    members = members.withColumn("root", F.col("node"))
+    members = members.withColumns({"root": F.col("node"), "listed": F.lit(True)})
     roots = nodes.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("root"))
-    n_centres = 1
-    while not members.isEmpty():
-        # Every missing link has an end outside the bucket's largest component.
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        outsiders = members.where(F.col("root") != F.col("largest")).withColumn("place", place)
-        centres = stored(outsiders.where(F.col("place") <= n_centres), scratch)
+
+    def after_stars(eligible: Column, n_centres: int) -> tuple[DataFrame, DataFrame]:
+        """The roots, and the unsettled members, once each bucket's centres have met all others."""
+        # Where documents add their own text to a common core, the smallest resembles the most.
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("n_shingles", "node"))
+        centres = members.where(eligible).withColumn("place", place)
+        centres = stored(centres.where(F.col("place") <= n_centres), scratch)
         links = stored(_confirmed(centres, members, sets, settings.percent), scratch)
-        if not links.isEmpty():
-            roots = connected_components(roots.union(links), scratch)
+        known = roots if links.isEmpty() else connected_components(roots.union(links), scratch)
         rest = members.join(centres, ["bucket", "node"], "left_anti")
-        members = _in_divided_buckets(rest, roots, scratch)
+        return known, _in_divided_buckets(rest, known, scratch)
+
+    roots, members = after_stars(F.lit(True), 1)
+    if not members.isEmpty():
+        members = _by_rarest_shingles(sets.join(members, "node", "left_semi"), settings, scratch)
+        members = _in_divided_buckets(members, roots, scratch)
+    n_centres = _FIRST_CENTRES
+    while not members.isEmpty():
+        # Every missing link has an end outside the bucket's largest component.
+        roots, members = after_stars(F.col("root") != F.col("largest"), n_centres)
         n_centres *= _MORE_CENTRES
     return roots
 
 
+def _by_rarest_shingles(sets: DataFrame, settings: MinHash, scratch: Scratch) -> DataFrame:
+    """A bucket for each shingle that is among the rarest of several sets.
+
+    The smaller set of a similar pair must share more of its shingles, so it shares one of fewer:
+    those are ``listed``. A pair needs comparing only in a bucket in which one of the two is listed.
+    """
+    percent, size = settings.percent, F.col("n_shingles")
+    entries = sets.select(
+        "node",
+        F.size("shingles").cast("long").alias("n_shingles"),
+        F.explode("shingles").alias("bucket"),
+    )
+    counts = stored(entries.groupBy("bucket").count().where(F.col("count") > 1), scratch)
+    # Counting from the most frequent end leaves out the shingles that no other set has.
+    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+    prefixes = stored(
+        entries.join(counts, "bucket")
+        .withColumn("reach", reach.cast("long"))
+        .where(100 * F.col("reach") >= percent * size)
+        .withColumn("listed", (100 + percent) * F.col("reach") >= 2 * percent * size),
+        scratch,
+    )
+    # Buckets with the very same members would only repeat each other's comparisons.
+    buckets = (
+        prefixes.groupBy("bucket")
+        .agg(
+            F.min(F.when(F.col("listed"), size)).alias("smallest"),
+            F.bit_xor(F.xxhash64("node", "listed")).alias("membership"),
+            F.max("reach").alias("rarity"),
+        )
+        .where(F.col("smallest").isNotNull())
+        .groupBy("membership", "smallest")
+        .agg(F.max_by("bucket", "rarity").alias("bucket"))
+    )
+    can_reach = (100 + percent) * F.col("reach") >= percent * (size + F.col("smallest"))
+    return prefixes.join(stored(buckets, scratch), "bucket").where(can_reach)
+
+
+def star_edges(centres: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``centre`` beside each ``member`` of its bucket, if at least one of them is listed."""
+    partners = F.when(F.col("listed"), F.lit([True, False])).otherwise(F.lit([True]))
+    centres = centres.withColumn("listed", F.explode(partners))
+    return centres.alias("centre").join(members.alias("member"), ["bucket", "listed"])
+
+
 def _confirmed(centres: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The star edges between different components whose full sets are similar enough."""
     maps, sets = sets.select("node", "parity"), sets.select("node", "shingles")
@@ -191,9 +245,7 @@ def _confirmed(centres: DataFrame, members: DataFrame, sets: DataFrame, percent:
         for n in range(_PARITY_WORDS)
     )
     edges = (
-        centres.join(maps, "node")
-        .alias("centre")
-        .join(members.join(maps, "node").alias("member"), "bucket")
+        star_edges(centres.join(maps, "node"), members.join(maps, "node"))
         .where(F.col("centre.root") != F.col("member.root"))
         .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
         .where((100 + percent) * differing <= (100 - percent) * sum(sizes))
@@ -213,7 +265,7 @@ def _confirmed(centres: DataFrame, members: DataFrame, sets: DataFrame, percent:
 def _in_divided_buckets(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of buckets that span several components, with the root of the ``largest``."""
     members = stored(
-        members.select("bucket", "node", "n_shingles")
+        members.select("bucket", "node", "n_shingles", "listed")
         .join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node")),
         scratch,

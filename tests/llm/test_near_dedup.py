@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from parcelpace.llm import near_dedup
 from parcelpace.llm.corpus_queries import minhash_dedup
 from parcelpace.llm.near_dedup import MinHash, near_duplicates, probe_ranks, signature
 from parcelpace.llm.words import mix
@@ -56,6 +57,22 @@ def test_densified_signatures_agree_as_often_as_the_sets_overlap(size):
     assert np.mean(shares) == pytest.approx(0.8, abs=0.02)
 
 
+def test_pairs_grow_in_proportion_to_a_crowd_that_shares_only_a_template(spark, monkeypatch):
+    star_edges, n_pairs = near_dedup.star_edges, []
+
+    def counted(centres, members):
+        n_pairs[-1] += star_edges(centres, members).count()
+        return star_edges(centres, members)
+
+    monkeypatch.setattr(near_dedup, "star_edges", counted)
+    for size in (400, 800):
+        n_pairs.append(0)
+        own = (distinct_words(1000 + 30 * n, 1030 + 30 * n) for n in range(size))
+        rows = [(n, f"{distinct_words(0, 172)} {text}", None) for n, text in enumerate(own)]
+        assert near_duplicates(frame(spark, rows), MinHash(3, 85)).where("kept").count() == size
+    assert n_pairs[1] < 2.3 * n_pairs[0] and n_pairs[1] < 800 * MinHash().bands
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
 
