@@ -34,6 +34,8 @@ def audit_warehouse(
     Each key of each table gets the first ``finding`` that applies: ``missing``, ``surplus``,
     ``repeated`` or ``different``, the last with the ``different_columns``. ``n_stored`` counts its
     rows. Load numbers and delay probabilities are not compared. The warehouse is only read.
+
+    Corrected lines and quarantined orders are findings too, unless ``exports`` reflect them.
     """
     with Scratch(warehouse.spark) as scratch:
         expected = _expected(exports, changes, warehouse.fact.exported.load_seq(), scratch)

@@ -85,6 +85,7 @@ def test_scans_return_every_record(spark, source, query, export, schema):
 
 def test_one_large_archive_is_parsed_by_several_tasks(spark, tmp_path, settings_for_test, capsys):
     settings_for_test({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings_for_test({"spark.sql.files.minPartitionNum": "4"})
     comments = ['5" pipe', 'a "b",\r\n\r\nc', "\n", None]
     n_reviews = 4 * archives.RECORDS_PER_BLOCK + 1
     reviews = [(f"r{n}", "o1", None, comments[n % 4], None, None) for n in range(n_reviews)]
