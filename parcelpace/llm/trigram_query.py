@@ -1,7 +1,8 @@
 """The byte trigrams that any match of a regular expression must contain (after Cox, 2012).
 
 A query is a trigram, or a tuple of ``"and"`` or ``"or"`` and its parts. Trigrams have A-Z in lower
-case. The expression is read by Python's own parser.
+case. The expression is read by Python's own parser, ``re._parser``, which is private and may change
+with a new Python version.
 """
 
 from re import _constants as op

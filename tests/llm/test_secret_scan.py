@@ -90,3 +90,14 @@ def test_the_query_counts_and_digests_the_core_spans(spark, tmp_path, corpus_row
         counts = [sum(span[2] == kind for span in spans) for kind, *_ in CORE]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert same_rows(secret_scan(spark, str(tmp_path)).drop("spans").collect(), expected)
+
+
+def test_a_private_key_is_redacted_whole_with_or_without_headers_and_end(spark):
+    # The keys are made up for the test.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----\n", "-----END RSA PRIVATE KEY-----"
+    headers, body = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n", "TWFkZS11cA==\n" * 3
+    keys = [begin + head + body + tail for head in ("", headers) for tail in ("", end)]
+    rows = [(n, f"before {key}, after", None) for n, key in enumerate(keys)]
+    for row in scan_secrets(frame(spark, rows)).collect():
+        assert list(map(tuple, row.spans)) == [(7, 7 + len(keys[row.doc_id]), "private_key")]
+        assert "TWFk" not in row.redacted
