@@ -2,7 +2,8 @@
 
 Every stage takes what the one before it kept, and all but the last return the columns that they
 were given, whatever their names. Repeated rows share the fate of their first, except that the
-near-duplicate stage keeps only one of them. An empty table passes through every stage.
+near-duplicate stage keeps only one of them. Every stage reads texts whole, however long, and only
+packing cuts them. An empty table passes through every stage.
 """
 
 import argparse
@@ -16,11 +17,13 @@ from parcelpace.llm.frames import stored
 from parcelpace.llm.line_dedup import remove_repeated_lines
 from parcelpace.llm.near_dedup import MinHash, near_duplicates
 from parcelpace.llm.packing import assemble_sequences, pack_documents
-from parcelpace.llm.quality_rules import judge_documents
+from parcelpace.llm.quality_rules import QualityRules, judge_documents
 from parcelpace.session import size_shuffles, start_session
 from parcelpace.storage.paths import SharedPath
+from parcelpace.storage.scratch import Scratch
 
 _OWN_COLUMNS = ("doc_id", "text", "source", "n_chars")
+_ENOUGH_WORDS = rf"\A(\s*+\S++){{{QualityRules.min_words}}}"
 
 
 def _sheltered(docs: DataFrame) -> DataFrame:
@@ -42,13 +45,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that match an earlier one, and drop documents that this leaves without a word.
+    """Cut lines that match an earlier one, and drop documents that this leaves with too few words.
 
     ``n_chars`` follows the text. Null texts and rows with a null id pass unchanged.
     """
     cleaned = remove_repeated_lines(_sheltered(docs), percent=80)
     changed = F.size("removed_lines") > 0
-    cleaned = cleaned.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    cleaned = cleaned.where(~changed | F.col("text").rlike(_ENOUGH_WORDS))
     if "n_chars" in docs.columns:
         n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
         cleaned = cleaned.withColumn("n_chars", n_chars)
@@ -89,10 +92,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``; each result is written and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's ``documents``. Each table lasts until the next is whole."""
+    docs, held = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        with held:
+            held = Scratch(spark)
+            docs = stored(stage(spark, docs, sf_dir), held)
     return docs
 
 

@@ -1,10 +1,15 @@
 """The stages of the corpus pipeline, one after the other."""
 
+import shutil
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from parcelpace.llm.frames import stored
-from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, with_odd_rows
+from parcelpace.llm.subwords import read_tokenizer
+from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, same_rows, with_odd_rows
 
 ITEM = prose(-5, 30, 10**6)
 
@@ -28,7 +33,7 @@ def test_each_stage_removes_its_own_cases(spark, folder):
         0: f"{prose(0, 60)}\n{shared}",
         1: "spam " * 40,
         2: f"{shared}\n{prose(3, 60)}",
-        3: shared,
+        3: f"{shared}\na few words of its own",
         4: original,
         5: rewrapped(edited(original, 0, 1), 25),
         6: f"{prose(4, 80)} {ITEM}",
@@ -66,6 +71,24 @@ def test_each_filter_takes_odd_rows(spark, folder, stage, n_left):
     assert len(rows) == 14 and len(kept) == n_left
 
 
+def test_odd_rows_are_packed_whole(spark, folder):
+    rows = with_odd_rows([prose(0, 60), prose(1, 60)])
+    pieces = corpus_pipeline.pack_sequences(spark, frame(spark, rows), folder).collect()
+    assert same_rows([[row.doc_id] for row in pieces if row.piece == 0], [row[:1] for row in rows])
+    assert [row.ids for row in pieces if row.doc_id in (2, 3)] == [bytes(4)] * 2
+
+
+def test_a_very_long_text_passes_every_stage_whole_and_its_copy_does_not(spark, folder, tmp_path):
+    text = rewrapped(" ".join(f"w{n}" for n in range(60_000)), 20_000)
+    docs = frame(spark, [(2, text, None), (1, text, None), (3, None, None)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    shutil.copytree(f"{folder}/benchmark.parquet", tmp_path / "benchmark.parquet")
+    pieces = sorted(corpus_pipeline.run(spark, str(tmp_path)).collect())
+    ids = Tokenizer.from_str(read_tokenizer()).encode(text, add_special_tokens=False).ids
+    assert {row.doc_id for row in pieces} == {1}
+    assert np.frombuffer(b"".join(row.ids for row in pieces), "<u4").tolist() == [*ids, 0]
+
+
 def test_an_empty_table_passes_through(spark, folder):
     frame(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
