@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelpace.llm.words import CHUNK_BYTES, binary_array, list_array, offsets_of, ranges, unpack
+from parcelpace.llm.words import binary_array, chunks, list_array, offsets_of, ranges, unpack
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
@@ -34,6 +34,7 @@ _VACANT = np.iinfo(np.uint64).max
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _BUCKET_GROWTH = 1.5
 _WIDE = 64
+_RUN_SIZE = 2 << 20
 
 
 class PairTable:
@@ -167,12 +168,28 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded`` of every row, as the two steps above would give them.
+
+    They share one Python worker, which passes on each few megabytes as soon as they are done.
+    """
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, size=_RUN_SIZE):
+            ids = vocabulary.encode(chunk["text"])
+            columns = {"doc_id": chunk["doc_id"], "ids": ids, "decoded": vocabulary.decode(ids)}
+            yield pa.record_batch(columns)
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(both, "doc_id long, ids array<int>, decoded binary")
+
+
 def _in_chunks(convert: Callable, size_of: Callable, result_type: str) -> Callable:
     """A column function that converts runs of rows of a bounded size."""
 
     def converted(values: pa.Array) -> pa.Array:
         sizes = size_of(values).fill_null(0).to_numpy().astype(np.int64)
-        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // (4 * CHUNK_BYTES))) + 1
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _RUN_SIZE)) + 1
         runs = zip([0, *cuts], [*cuts, len(values)])
         return pa.concat_arrays([convert(values[start:end]) for start, end in runs])
 

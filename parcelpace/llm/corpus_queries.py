@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpace.llm.byte_bpe import Vocabulary, decode_documents, encode_documents
+from parcelpace.llm.byte_bpe import Vocabulary, round_trip
 from parcelpace.llm.decontamination import find_contamination
 from parcelpace.llm.html_extraction import extract_main_text
 from parcelpace.llm.lexical_search import rank_documents
@@ -150,9 +150,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of byte-level tokens, and digests of the ids and their decoding."""
-    vocabulary = Vocabulary.read()
-    encoded = encode_documents(read_table(spark, folder, "documents"), vocabulary)
-    return decode_documents(encoded, vocabulary).select(
+    return round_trip(read_table(spark, folder, "documents"), Vocabulary.read()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
