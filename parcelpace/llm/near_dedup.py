@@ -5,11 +5,11 @@ ones by optimal densification (Shrivastava, 2017). Documents that agree on a ban
 A bucket's members are compared with a centre, not with each other, and links are confirmed on the
 full shingle sets.
 
-One star can miss links between the other members. So the members of a bucket that still spans
-several components are bucketed anew by their rarest shingles, one of which any two similar sets
-must share (Xiao et al., 2008). Documents that have only a template in common part there. These
-buckets get further centres until every link is accounted for. A parity map of each set rules out
-most edges before any set is moved: two maps cannot differ in more bits than the sets in shingles.
+One star can miss links between the other members, so a bucket that still spans several components
+gets further centres until every link is accounted for. Where that would take many, its members are
+first bucketed anew by their rarest shingles, one of which any two similar sets must share (Xiao et
+al., 2008); documents that have only a template in common part there. A parity map of each set rules
+out most edges before any set is moved: maps cannot differ in more bits than sets do in shingles.
 """
 
 from collections.abc import Iterator
@@ -26,7 +26,8 @@ from parcelpace.llm.frames import ROW_KEY, attach, keyed_texts, stored
 from parcelpace.llm.words import Words, chunks, list_array, mix, offsets_of, window_hashes
 from parcelpace.storage.scratch import Scratch
 
-_FIRST_CENTRES, _MORE_CENTRES = 16, 64
+_CROWD = 64
+_FIRST_CENTRES, _MORE_CENTRES = 1024, 64
 _PARITY_WORDS = 16
 _SETS = "node long, shingles array<long>, parity array<long>"
 
@@ -164,32 +165,43 @@ def _link(nodes: DataFrame, texts: DataFrame, settings: MinHash, scratch: Scratc
         .mapInArrow(lambda rows: _full_sets(rows, settings.shingle_words), _SETS),
         scratch,
     )
-    members = members.withColumns({"root": F.col("node"), "listed": F.lit(True)})
-    roots = nodes.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("root"))
 
-    def after_stars(eligible: Column, n_centres: int) -> tuple[DataFrame, DataFrame]:
-        """The roots, and the unsettled members, once each bucket's centres have met all others."""
+    def stars(members: DataFrame, eligible: Column, n_centres: int) -> tuple[DataFrame, DataFrame]:
+        """The new roots of the components that the stars join, and the members but the centres."""
         # Where documents add their own text to a common core, the smallest resembles the most.
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("n_shingles", "node"))
         centres = members.where(eligible).withColumn("place", place)
         centres = stored(centres.where(F.col("place") <= n_centres), scratch)
-        links = stored(_confirmed(centres, members, sets, settings.percent), scratch)
-        known = roots if links.isEmpty() else connected_components(roots.union(links), scratch)
+        links = _confirmed(centres, members, sets, settings.percent)
         rest = members.join(centres, ["bucket", "node"], "left_anti")
-        return known, _in_divided_buckets(rest, known, scratch)
+        return connected_components(links, scratch), rest
 
-    roots, members = after_stars(F.lit(True), 1)
-    if not members.isEmpty():
-        members = _by_rarest_shingles(sets.join(members, "node", "left_semi"), settings, scratch)
-        members = _in_divided_buckets(members, roots, scratch)
-    n_centres = _FIRST_CENTRES
+    members = members.withColumns({"root": F.col("node"), "listed": F.lit(True)})
+    roots, rest = stars(members, F.lit(True), 1)
+    members, n_centres = _in_divided_buckets(_rerooted(rest, roots), scratch), _FIRST_CENTRES
+    is_crowd = F.col("n_outside") > _CROWD
+    if not members.where(is_crowd).isEmpty():
+        in_crowds = members.where(is_crowd).groupBy("node").agg(F.min("root").alias("root"))
+        regrouped = _by_rarest_shingles(sets.join(in_crowds, "node"), settings, scratch)
+        members = members.where(~is_crowd).union(_in_divided_buckets(regrouped, scratch))
     while not members.isEmpty():
         # Every missing link has an end outside the bucket's largest component.
-        roots, members = after_stars(F.col("root") != F.col("largest"), n_centres)
+        merged, rest = stars(members, F.col("root") != F.col("largest"), n_centres)
+        roots = stored(_rerooted(roots, merged).unionByName(merged), scratch)
+        has_more = F.col("n_outside") > n_centres
+        if members.where(has_more).isEmpty():
+            break
+        members = _in_divided_buckets(_rerooted(rest.where(has_more), merged), scratch)
         n_centres *= _MORE_CENTRES
     return roots
 
 
+def _rerooted(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """The rows with a new ``root`` wherever their component has joined another."""
+    moved = rows.join(merged.toDF("root", "new_root"), "root", "left")
+    return moved.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
+
+
 def _by_rarest_shingles(sets: DataFrame, settings: MinHash, scratch: Scratch) -> DataFrame:
     """A bucket for each shingle that is among the rarest of several sets.
 
@@ -199,6 +211,7 @@ def _by_rarest_shingles(sets: DataFrame, settings: MinHash, scratch: Scratch) ->
     percent, size = settings.percent, F.col("n_shingles")
     entries = sets.select(
         "node",
+        "root",
         F.size("shingles").cast("long").alias("n_shingles"),
         F.explode("shingles").alias("bucket"),
     )
@@ -236,10 +249,11 @@ def star_edges(centres: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _confirmed(centres: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The star edges between different components whose full sets are similar enough."""
+    """The two roots of each star edge between components whose full sets are similar enough."""
     maps, sets = sets.select("node", "parity"), sets.select("node", "shingles")
     sizes = F.col("centre.n_shingles"), F.col("member.n_shingles")
     ends = F.col("centre.node"), F.col("member.node")
+    roots = F.col("centre.root"), F.col("member.root")
     differing = sum(
         F.bit_count(F.col("centre.parity")[n].bitwiseXOR(F.col("member.parity")[n]))
         for n in range(_PARITY_WORDS)
@@ -249,7 +263,8 @@ def _confirmed(centres: DataFrame, members: DataFrame, sets: DataFrame, percent:
         .where(F.col("centre.root") != F.col("member.root"))
         .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
         .where((100 + percent) * differing <= (100 - percent) * sum(sizes))
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .select(F.least(*ends), F.greatest(*ends), F.least(*roots), F.greatest(*roots))
+        .toDF("a", "b", "lesser_root", "greater_root")
         .distinct()
     )
     shared = F.size(F.array_intersect("of_a", "of_b")).cast("long")
@@ -258,23 +273,21 @@ def _confirmed(centres: DataFrame, members: DataFrame, sets: DataFrame, percent:
         edges.join(sets.toDF("b", "of_b"), "b")
         .join(sets.toDF("a", "of_a"), "a")
         .where((100 + percent) * shared >= percent * total)
-        .select("a", "b")
+        .select("lesser_root", "greater_root")
     )
 
 
-def _in_divided_buckets(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of buckets that span several components, with the root of the ``largest``."""
-    members = stored(
-        members.select("bucket", "node", "n_shingles", "listed")
-        .join(roots, "node", "left")
-        .withColumn("root", F.coalesce("root", "node")),
-        scratch,
-    )
+def _in_divided_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of buckets with several components, the ``largest`` and ``n_outside`` it."""
+    members = stored(members.select("bucket", "node", "n_shingles", "listed", "root"), scratch)
     divided = (
         members.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.max(F.struct("count", "root"))["root"].alias("largest"))
-        .where(F.col("n") > 1)
+        .agg(
+            (F.sum("count") - F.max("count")).alias("n_outside"),
+            F.max(F.struct("count", "root"))["root"].alias("largest"),
+        )
+        .where(F.col("n_outside") > 0)
     )
-    return stored(members.join(stored(divided.drop("n"), scratch), "bucket"), scratch)
+    return stored(members.join(stored(divided, scratch), "bucket"), scratch)

@@ -1,5 +1,7 @@
 """Near-duplicate groups, against a comparison of all pairs."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -73,6 +75,17 @@ def test_pairs_grow_in_proportion_to_a_crowd_that_shares_only_a_template(spark,
     assert n_pairs[1] < 2.3 * n_pairs[0] and n_pairs[1] < 800 * MinHash().bands
 
 
+def test_links_inside_a_crowd_are_found_after_it_is_regrouped(spark):
+    rng, template = random.Random(0), distinct_words(0, 172)
+    starts = (1000 + 40 * rng.randrange(200) + rng.randrange(30) for _ in range(500))
+    own = (distinct_words(start, start + rng.randint(16, 30)) for start in starts)
+    rows = [(n, f"{template} {text}", None) for n, text in enumerate(own)]
+    expected = components(rows, 3, 85)
+    grouped = near_duplicates(frame(spark, rows), MinHash(3, 85))
+    assert same_rows(grouped.select(*RESULT).collect(), expected)
+    assert 150 < sum(kept for *_, kept in expected) < 400
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
 
