@@ -23,7 +23,7 @@ BUCKET = "bucket"
 
 # This also bounds the bucket numbers that the Spark driver collects for a batch.
 _MAX_BITS = 16
-_UNSPLIT_ROWS = 2048
+_UNSPLIT_ROWS = 4096
 
 
 def bits_for(n_rows: int) -> int:

@@ -84,12 +84,13 @@ def test_the_cube_copies_orders_only_after_their_last_shuffle(spark, worked, pla
     assert "Exchange hashpartitioning(order_id" not in above_copies
 
 
-def test_looking_up_a_key_opens_only_its_bucket(spark, tmp_path, plan_of):
+def test_looking_up_a_key_opens_only_its_bucket(spark, tmp_path):
     schema = schema_of({"key": TEXT, "version": INT})
     table = KeyedTable(spark, str(tmp_path), "k", schema, ["key"], "version")
-    table.merge(spark.createDataFrame([(key, 0) for key in "abcdefgh"], schema))
-    plan = plan_of(table.rows_for(spark.createDataFrame([("a", 1)], schema)), "formatted")
-    assert re.search(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", plan)
+    table.merge(spark.range(30_000).selectExpr("string(id) AS key", "0 AS version"))
+    found = table.rows_for(spark.createDataFrame([("7", 1)], schema))
+    assert len(table.files.partitions()) == 8 and len(found.inputFiles()) == 1
+    assert found.collect() == [("7", 0)]
 
 
 def test_building_a_plan_changes_no_setting(spark, worked):
