@@ -168,8 +168,11 @@ def _link(nodes: DataFrame, texts: DataFrame, settings: MinHash, scratch: Scratc
 
     def stars(members: DataFrame, eligible: Column, n_centres: int) -> tuple[DataFrame, DataFrame]:
         """The new roots of the components that the stars join, and the members but the centres."""
-        # Where documents add their own text to a common core, the smallest resembles the most.
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("n_shingles", "node"))
+        # Each bucket draws its own centres, so a member meets another one in every band. Half of
+        # them prefer small sets, which resemble the most where documents add to a common core.
+        size = F.col("n_shingles") * F.col("bucket").bitwiseAND(1)
+        draw = Window.partitionBy("bucket").orderBy(size, F.xxhash64("node", "bucket"))
+        place = F.row_number().over(draw)
         centres = members.where(eligible).withColumn("place", place)
         centres = stored(centres.where(F.col("place") <= n_centres), scratch)
         links = _confirmed(centres, members, sets, settings.percent)
