@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelpace.catalog import named_queries
 from parcelpace.plans.quality import gate
-from parcelpace.plans.star.dimensions import CUSTOMER_DIMENSION, DIMENSIONS, SELLER_DIMENSION
+from parcelpace.plans.star.dimensions import (
+    ADDRESSES,
+    CUSTOMER_DIMENSION,
+    DIMENSIONS,
+    SELLER_DIMENSION,
+)
 from parcelpace.reports.dashboard import refresh_dashboard
 from parcelpace.reports.exploration import run_studies
 from parcelpace.risk import evaluation, scoring
@@ -29,9 +34,9 @@ from parcelpace.streaming.inbox import ArchiveInbox
 from parcelpace.streaming.job import StreamJob
 from parcelpace.streaming.scoring import DelayScoring
 from parcelpace.streaming.warehouse import DimensionRefresh, FactRefresh
-from parcelpace.warehouse import restatement
+from parcelpace.warehouse import export_merge, restatement
 from parcelpace.warehouse.audit import AuditFailed, audit_warehouse, require_clean
-from parcelpace.warehouse.export_diff import LoadConflict, capture_changes
+from parcelpace.warehouse.export_diff import LoadConflict, capture_address_changes, capture_changes
 from parcelpace.warehouse.history import order_history
 from parcelpace.warehouse.load import load_archives, load_exports
 from parcelpace.warehouse.refresh import OrderRefresh
@@ -51,15 +56,17 @@ _REFUSALS = (
     gate.QualityGateFailed,
 )
 _STREAM_JOBS = ("fact", "customers", "sellers", "quality", "trend", "reviews", "alerts", "scores")
+_PARTIES = dict(zip(("customers", "sellers"), ADDRESSES))
 _FLAGS = {"start": "--from", "end": "--to"}
 _ARGUMENTS: dict[str, dict] = {
     "source": {"help": "folder with the seven exports, as Parquet tables or CSV files"},
     "archives": {"help": "folder of zipped CSV exports"},
     "warehouse": {"help": "folder of the warehouse tables"},
     "changes": {"help": "Parquet file or folder of whole rows with their load_seq"},
-    "earlier": {"help": "folder with the previous order export"},
-    "later": {"help": "folder with the current order export"},
-    "feed": {"help": "folder that collects the loads of order changes"},
+    "earlier": {"help": "folder with the previous export"},
+    "later": {"help": "folder with the current export"},
+    "feed": {"help": "folder that collects the loads of one export's changes"},
+    "party": {"choices": list(_PARTIES)},
     "number": {"type": int, "help": "number of this load of changes"},
     "customers": {"help": "Parquet file or folder of changed customers with their load_seq"},
     "sellers": {"help": "Parquet file or folder of changed sellers with their load_seq"},
@@ -140,6 +147,29 @@ def diff_orders(spark: SparkSession, earlier: str, later: str, number: int, feed
     capture_changes(*orders, number, feed).groupBy("change_type").count().show()
 
 
+def diff_addresses(
+    spark: SparkSession, party: str, earlier: str, later: str, number: int, feed: str
+) -> None:
+    """Publish the difference of two full customer or seller exports as one load of changes."""
+    address = _PARTIES[party]
+    sides = (Exports.open(spark, folder, check_columns=True) for folder in (earlier, later))
+    rows = (side[address.dimension.export] for side in sides)
+    capture_address_changes(*rows, address, number, feed).groupBy("change_type").count().show()
+
+
+def merge_export(
+    spark: SparkSession,
+    earlier: str,
+    later: str,
+    number: int,
+    warehouse: str,
+    model: str | None = None,
+) -> None:
+    """Bring the warehouse from one full export to the next, rewriting only what differs."""
+    sides = (Exports.open(spark, folder, check_columns=True) for folder in (earlier, later))
+    export_merge.merge_export(*sides, Warehouse(spark, warehouse), number, _saved(spark, model))
+
+
 def restate_routes(
     spark: SparkSession,
     warehouse: str,
@@ -285,6 +315,8 @@ COMMANDS = (
     merge_dimension,
     merge_orders,
     diff_orders,
+    diff_addresses,
+    merge_export,
     restate_routes,
     restate_lines,
     audit,

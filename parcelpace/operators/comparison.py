@@ -23,6 +23,20 @@ def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFram
     )
 
 
+def unequal_groups(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ between two tables, counting repeats but not their order.
+
+    The hashes of the new rows are added and those of the old ones subtracted, so each task sends on
+    one number per key. A difference is missed with a chance of about one in ``2 ** 64``.
+    """
+    values = [name for name in new.columns if name not in key]
+    # A hash passes over nulls, so their places have to enter it separately.
+    digest = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)")
+    signed = new.select(*key, digest.alias("digest")).union(old.select(*key, -digest))
+    balances = signed.groupBy(*key).agg(F.sum("digest").alias("digest"))
+    return balances.where(F.col("digest") != 0).select(*key)
+
+
 def rows_differ() -> Column:
     """Whether the two sides differ. Null equals null and nothing else."""
     return ~F.col("old").eqNullSafe(F.col("new"))

@@ -39,17 +39,24 @@ def shipments(items: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_category(
-    rows: DataFrame, products: DataFrame, translations: DataFrame, within: Sequence[str] = ()
+def product_categories(
+    products: DataFrame, translations: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace ``product_id`` by ``primary_category``, its English category; null if it has none."""
+    """Each ``product_id`` with ``primary_category``, its English category; null if it has none."""
     product = ["product_id", *within]
     local = products.groupBy(product).agg(
         F.max("product_category_name").alias("product_category_name")
     )
     english = look_up(local, translations, ["product_category_name", *within], _ENGLISH)
-    categories = english.select(*product, F.col(_ENGLISH).alias("primary_category"))
-    return skew_join(rows, categories, product, "left").drop("product_id")
+    return english.select(*product, F.col(_ENGLISH).alias("primary_category"))
+
+
+def with_category(
+    rows: DataFrame, products: DataFrame, translations: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """Replace ``product_id`` by its ``primary_category``."""
+    categories = product_categories(products, translations, within)
+    return skew_join(rows, categories, ["product_id", *within], "left").drop("product_id")
 
 
 def with_destination(

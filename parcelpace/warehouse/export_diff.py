@@ -1,16 +1,20 @@
 """Change capture for sources that can only export everything.
 
-Two successive full exports become one numbered load of the orders that differ. The load has the
+Two successive full exports become one numbered load of the rows that differ. The load has the
 layout of any other load of changes, so the refresh jobs can merge it instead of reloading.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.functions.populations import all_present
-from parcelpace.operators.comparison import rows_differ, side_by_side
-from parcelpace.operators.reshaping import no_rows
-from parcelpace.schemas import ORDERS
+from parcelpace.operators.comparison import rows_differ, side_by_side, unequal_groups
+from parcelpace.operators.joins import having_key_in
+from parcelpace.operators.reshaping import no_rows, stacked
+from parcelpace.plans.star.dimensions import Address, Dimension
+from parcelpace.plans.star.fact import product_categories
+from parcelpace.schemas import ITEMS, ORDERS, PRODUCTS, Export
+from parcelpace.sources.exports import Exports
 from parcelpace.storage.paths import SharedPath
 from parcelpace.storage.scratch import materialize
 from parcelpace.warehouse.tables import as_load
@@ -19,7 +23,7 @@ INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
 
 class LoadConflict(RuntimeError):
-    """A load number has already been published with other rows."""
+    """A load number has already been used for other rows, or a later export has overtaken it."""
 
 
 def diff_orders(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -31,30 +35,62 @@ def diff_orders(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """
     has_id = all_present("order_id")
     exports = (orders.select(*ORDERS.schema.names).where(has_id) for orders in (earlier, later))
-    kind = F.when(F.isnull("old"), INSERTED).when(F.isnull("new"), DELETED).otherwise(UPDATED)
     changed = side_by_side(*exports, ORDERS.key).where(rows_differ())
-    return changed.select("order_id", "new.*", kind.alias("change_type"))
+    return changed.select("order_id", "new.*", _change_type())
+
+
+def diff_dimension(earlier: DataFrame, later: DataFrame, dimension: Dimension) -> DataFrame:
+    """Like ``diff_orders``, for the rows that a dimension would store of each side.
+
+    Either side may be an export or a stored dimension. Values compare in the dimension's types, so
+    a zip code that is only spelled differently is no change.
+    """
+    columns, has_key = [*dimension.key, *dimension.tie_break], all_present(*dimension.key)
+    sides = (dimension.convert(rows).select(*columns).where(has_key) for rows in (earlier, later))
+    changed = side_by_side(*sides, dimension.key).where(rows_differ())
+    changed = changed.select(*dimension.key, "new.*", _change_type())
+    return changed.select(*dimension.schema.names, "change_type")
+
+
+def orders_with_other_lines(earlier: Exports, later: Exports) -> DataFrame:
+    """Each ``order_id`` whose lines differ, or one of whose products has changed its category.
+
+    The lines are never joined to each other or shuffled whole: each order's become one digest.
+    """
+    sides = earlier, later
+    lines = [side.items.select(*ITEMS.schema.names).dropna(subset="order_id") for side in sides]
+    categories = (product_categories(side.products, side.translations).dropna() for side in sides)
+    recategorised = side_by_side(*categories, PRODUCTS.key).where(rows_differ())
+    found = unequal_groups(*lines, ORDERS.key), having_key_in(lines[1], recategorised, PRODUCTS.key)
+    return stacked(rows.select("order_id") for rows in found).distinct()
+
+
+def _change_type() -> Column:
+    kind = F.when(F.isnull("old"), INSERTED).when(F.isnull("new"), DELETED).otherwise(UPDATED)
+    return kind.alias("change_type")
 
 
 class ChangeFeed:
-    """A folder of Parquet files to which loads of order changes are added, each exactly once.
+    """A folder of Parquet files to which loads of an export's changes are added, each exactly once.
 
     A load is written out of sight and then moved in file by file. A file never changes its name or
     content afterwards, so a stream that follows the folder takes each row once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, export: Export = ORDERS):
         self._spark = spark
+        self._export = export
         self._folder = SharedPath(spark, folder)
 
     def publish(self, changes: DataFrame, load_seq: int) -> None:
-        """Add whole order rows as one load, or finish doing so if an earlier run was stopped.
+        """Add whole rows as one load, or finish doing so if an earlier run was stopped.
 
         Readers may have taken the load already, so other rows under its number are refused.
         """
         if load_seq < 1:
             raise ValueError("loads are numbered from 1")
-        rows = as_load(changes.select(*ORDERS.schema.names), load_seq)
+        columns = (F.col(field.name).cast(field.dataType) for field in self._export.schema)
+        rows = as_load(changes.select(*columns), load_seq)
         prefix = f"load-{load_seq:019d}"
         staging = self._folder / "_loads" / prefix
         written, staged_files = staging / "_WRITTEN", "part-*.parquet"
@@ -67,9 +103,9 @@ class ChangeFeed:
             file.move_to(self._folder / f"{prefix}-{file.name}")
 
     def _differ(self, rows: DataFrame, files: list[SharedPath]) -> bool:
-        reader = self._spark.read.schema(ORDERS.change_schema)
+        reader = self._spark.read.schema(self._export.change_schema)
         stored = reader.parquet(*map(str, files)) if files else no_rows(self._spark, rows.schema)
-        return not side_by_side(stored, rows, ORDERS.key).where(rows_differ()).isEmpty()
+        return not side_by_side(stored, rows, self._export.key).where(rows_differ()).isEmpty()
 
 
 def capture_changes(earlier: DataFrame, later: DataFrame, load_seq: int, target: str) -> DataFrame:
@@ -77,3 +113,17 @@ def capture_changes(earlier: DataFrame, later: DataFrame, load_seq: int, target:
     changes = materialize(diff_orders(earlier, later))
     ChangeFeed(changes.sparkSession, target).publish(changes, load_seq)
     return changes
+
+
+def capture_address_changes(
+    earlier: DataFrame, later: DataFrame, address: Address, load_seq: int, target: str
+) -> DataFrame:
+    """The same for two customer or two seller exports.
+
+    Old orders still refer to an id that an export has dropped, so a dimension keeps it: deletions
+    are returned, but not published.
+    """
+    changes = materialize(diff_dimension(earlier, later, address.dimension))
+    feed = ChangeFeed(changes.sparkSession, target, address.dimension.export)
+    feed.publish(changes.where(F.col("change_type") != DELETED), load_seq)
+    return changes

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpace.operators.joins import lacking_key_in
+from parcelpace.operators.joins import having_key_in, lacking_key_in
 from parcelpace.operators.latest import greatest_per_key
 from parcelpace.plans.star.dimensions import ADDRESSES
 from parcelpace.plans.star.fact import build_fact, narrowed_to
@@ -35,6 +35,11 @@ def _merged_changes(target: MonthlyTable) -> KeyedTable:
     return order_versions(table.spark, str(table.path.parent), f"{table.name}_changes")
 
 
+def changed_up_to(target: MonthlyTable, load_seq: int) -> DataFrame:
+    """The merged order changes that an export with this load would supersede."""
+    return _merged_changes(target).read().where(F.col(LOAD_SEQ) <= load_seq)
+
+
 def supersede_changes(target: MonthlyTable, load_seq: int) -> None:
     """Forget the order changes up to a load: the export has them."""
     _merged_changes(target).discard(F.col(LOAD_SEQ) <= load_seq)
@@ -108,7 +113,22 @@ class OrderRefresh:
         """
         changes = self._target.exported.unseen(changes)
         self._changes.merge(changes)
-        with Scratch(changes.sparkSession) as scratch:
-            orders = scratch.materialize(self._changes.rows_for(changes).drop(LOAD_SEQ))
+        return self._replace(self._changes.rows_for(changes).drop(LOAD_SEQ))
+
+    def rebuild(self, order_ids: DataFrame) -> list[int]:
+        """Build the named orders anew, and return the months that were rewritten.
+
+        An order that neither the exports nor the merged changes have is removed.
+        """
+        named = order_ids.select(*ORDERS.key)
+        current = with_merged_changes(self._exports, self._target).orders
+        found = having_key_in(current, named, ORDERS.key)
+        # A bare id loses to any version of its order, and by itself has no place in the table.
+        versions = found.unionByName(named, allowMissingColumns=True)
+        return self._replace(greatest_per_key(versions, ORDERS.key))
+
+    def _replace(self, orders: DataFrame) -> list[int]:
+        with Scratch(orders.sparkSession) as scratch:
+            orders = scratch.materialize(orders)
             rows = self._build(narrowed_to(self._exports, orders, scratch))
             return self._target.replace_orders(orders, rows)

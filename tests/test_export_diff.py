@@ -1,14 +1,22 @@
-"""Turning two full order exports into one load of changes."""
+"""Turning two full exports into one load of changes."""
 
 import pytest
 
+from parcelpace.cli import main
 from parcelpace.operators.latest import greatest_per_key
+from parcelpace.plans.star.dimensions import SELLER_DIMENSION
 from parcelpace.plans.star.fact import build_fact
 from parcelpace.schemas import FACT, ORDERS
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.paths import SharedPath
-from parcelpace.streaming.warehouse import FactRefresh
-from parcelpace.warehouse.export_diff import ChangeFeed, LoadConflict, capture_changes, diff_orders
+from parcelpace.streaming.warehouse import DimensionRefresh, FactRefresh
+from parcelpace.warehouse.export_diff import (
+    ChangeFeed,
+    LoadConflict,
+    capture_changes,
+    diff_orders,
+    orders_with_other_lines,
+)
 from parcelpace.warehouse.tables import Warehouse
 from tests import sources
 from tests.comparing import assert_rows
@@ -86,3 +94,46 @@ def test_loads_add_up_and_a_number_cannot_be_used_for_other_rows(spark, orders,
     with pytest.raises(ValueError):
         feed.publish(orders([]), 0)
     assert_rows(spark.read.parquet(str(tmp_path)), [(*bare("a", "x"), 1), (*bare("a", "y"), 3)])
+
+
+def test_lines_compare_with_their_repeats_and_nulls_but_not_their_order(spark, tmp_path):
+    a, b, moved = (1, "p", "s", 1.0), (2, "p", "s", 2.0), (1, "moved", "s", 1.0)
+    same = {"equal": ([a], [a]), "reordered": ([a, b, a], [a, a, b]), None: ([a], [b])}
+    other = {
+        "repeated twice more": ([a], [a, a, a]),
+        "freight swapped": ([a, b], [(1, "p", "s", 2.0), (2, "p", "s", 1.0)]),
+        "null shifted": ([(1, None, "x", 1.0)], [(1, "x", None, 1.0)]),
+        "only nulls": ([], [(None,) * 4]),
+        "emptied": ([a], []),
+        "recategorised": ([moved], [moved]),
+    }
+
+    def export(side: int, category: str) -> Exports:
+        cases = (same | other).items()
+        tables = {
+            "raw_order_items": [(name, *line) for name, case in cases for line in case[side]],
+            "raw_products": [("p", "cat_a"), ("moved", category)],
+            "category_translation": [("cat_a", "fruit")],
+        }
+        return Exports.open(spark, sources.write(tmp_path / category, tables))
+
+    found = orders_with_other_lines(export(0, "cat_a"), export(1, "cat_b"))
+    assert_rows(found, [(name,) for name in other])
+
+
+def test_streaming_an_address_load_gives_the_later_export_and_keeps_dropped_ids(spark, tmp_path):
+    old = [("s1", "1", "x", "AA"), ("s2", "2", "y", "BB"), ("s3", "3", "z", "CC")]
+    new = [("s1", "01.0", "x", "AA"), ("s2", "9", "y", None), ("s2", "2", "y", "AB")]
+    new += [("s4", "none", None, "DD"), (None, "5", "w", "EE")]
+    earlier, later = (
+        sources.write(tmp_path / name, {"raw_sellers": rows})
+        for name, rows in (("earlier", old), ("later", new))
+    )
+    feed = str(tmp_path / "feed")
+    for _ in range(2):
+        assert main(["diff-addresses", "sellers", earlier, later, "7", feed]) == 0
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    job = DimensionRefresh(Exports.open(spark, earlier), warehouse, SELLER_DIMENSION)
+    kept = [("s1", 1, "x", "AA", 0), ("s3", 3, "z", "CC", 0)]
+    assert_rows(job.catch_up(feed), [*kept, ("s2", 2, "y", "AB", 7), ("s4", None, None, "DD", 7)])
+    assert spark.read.parquet(feed).count() == 2
