@@ -1,5 +1,6 @@
 """License spans, against a search for each phrase."""
 
+import random
 import re
 
 import pytest
@@ -50,6 +51,31 @@ def test_an_edited_notice_is_found_over_neighbouring_diagonals(spark):
     assert spans[2] == []
 
 
+def common_words(a: list[str], b: list[str]) -> int:
+    row = [0] * (len(b) + 1)
+    for word in a:
+        above, row = row, [0]
+        for place, other in enumerate(b):
+            row.append(above[place] + 1 if word == other else max(above[place + 1], row[-1]))
+    return row[-1]
+
+
+def test_randomly_edited_notices_score_their_longest_common_subsequence(spark):
+    rng, notice = random.Random(0), [f"clause{n}" for n in range(40)]
+    rows, expected = [], []
+    for doc_id in range(300):
+        words = list(notice)
+        for place in sorted(rng.sample(range(4, 34, 5), rng.randrange(5)), reverse=True):
+            words[place : place + rng.randrange(3)] = ["other"] * rng.randrange(3)
+        if doc_id % 10 == 0:
+            words = words[:20]
+        rows.append((doc_id, f"{prose(doc_id, 30)} {' '.join(words)} {prose(0, 30)}", None))
+        share = common_words(notice, words) / len(notice)
+        expected.append((doc_id, [share] if share >= 0.75 else []))
+    scanned = scan_licenses(frame(spark, rows), [Template("own", " ".join(notice), 0.75)])
+    assert same_rows(scanned.select("doc_id", "spans.score").collect(), expected)
+
+
 def test_a_template_too_short_to_vote_is_refused(spark):
     with pytest.raises(ValueError, match="3 words"):
         scan_licenses(frame(spark, []), [Template("mit", "MIT license")])

@@ -3,10 +3,13 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from parcelpace.llm.corpus_queries import quality_rules, read_table
-from parcelpace.llm.quality_rules import judge_documents
+from parcelpace.llm.quality_rules import host_verdicts, judge_documents
 from tests.llm.corpora import frame, prose, runs, same_rows, with_odd_rows, words_of
 
 MEASURES = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
@@ -50,6 +53,19 @@ def test_a_bad_host_is_blocked_but_a_small_unlucky_one_is_not(spark):
     assert hosts[None][1] is None
 
 
+@pytest.mark.parametrize("alpha, beta", [(2, 8), (3, 2), (10, 40)])
+def test_shrunk_rates_are_close_to_the_posterior_under_the_true_prior(spark, alpha, beta):
+    random = np.random.default_rng(0)
+    sizes, truth = random.integers(1, 60, 3000), random.beta(alpha, beta, 3000)
+    hosts = np.repeat(np.arange(len(sizes)), sizes)
+    failed = random.random(len(hosts)) < truth[hosts]
+    judged = spark.createDataFrame(pa.table({"host": hosts, "rule_failed": failed}))
+    shrunk = host_verdicts(judged).toArrow().sort_by("host")["host_failure_rate"].to_numpy()
+    failures = np.bincount(hosts, failed)
+    assert shrunk == pytest.approx((failures + alpha) / (sizes + alpha + beta), abs=0.025)
+    assert np.mean((shrunk - truth) ** 2) < 0.7 * np.mean((failures / sizes - truth) ** 2)
+
+
 def test_no_rows_give_no_rows(spark):
     assert judge_documents(frame(spark, [])).collect() == []
 
