@@ -4,6 +4,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DoubleType,
     FloatType,
@@ -13,6 +14,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 TEXT = StringType()
@@ -154,6 +156,11 @@ REVIEWS = Export(
 )
 EXPORTS = (ORDERS, ITEMS, PRODUCTS, TRANSLATIONS, CUSTOMERS, SELLERS, REVIEWS)
 
+# The columns with which Spark lists and reads files of any kind.
+WHOLE_FILES = schema_of(
+    {"path": TEXT, "modificationTime": TimestampType(), "length": LONG, "content": BinaryType()}
+)
+
 TYPED_REVIEWS = schema_of(
     {
         "review_id": TEXT,

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from parcelpace.functions.parsing import read_as
 from parcelpace.schemas import EXPORTS, LONG, TEXT, Export, extended, schema_of
@@ -41,11 +41,8 @@ ARCHIVE_COLUMNS = {"archive_name": TEXT, "modified_at": LONG}
 ARCHIVE_ID = list(ARCHIVE_COLUMNS)
 MANIFEST = schema_of({**ARCHIVE_COLUMNS, "file_name": TEXT, "status": TEXT, "n_records": LONG})
 
-# Archives as the rows of a table, and as Spark lists and reads loose files.
+# Archives as the rows of a table.
 ARCHIVE_TABLE = schema_of({"archive_name": TEXT, "content": BinaryType()})
-ZIP_FILES = schema_of(
-    {"path": TEXT, "modificationTime": TimestampType(), "length": LONG, "content": BinaryType()}
-)
 
 # Which archives hand over their records: all, those that hold every file, or none.
 RecordsOf = Literal["all", "complete", "none"]

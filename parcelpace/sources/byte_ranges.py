@@ -64,8 +64,8 @@ class QuoteStates:
         return begins, self._ends_inside[place] if has_quotes else begins
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``record`` of a file or a folder of files, and whether it ``is_first`` in its file."""
+def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every ``record`` of some files or a folder, and whether it ``is_first`` in its file."""
     lines = _lines(spark, path)
     notes = _as_bytes(lines.where(F.col("line").contains('"'))).mapInArrow(_notes, _NOTES)
     states = QuoteStates(notes.collect())
@@ -87,7 +87,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return no_rows(spark, records.schema).union(records)
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The lines, in their own session, which cuts the same ranges however the cluster grows."""
     settings = {_RANGE_COUNT: str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
     reader = spark.newSession()

@@ -1,5 +1,6 @@
 """Headed, comma-separated UTF-8 files in which quotes are doubled and a backslash is plain text."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelpace.functions.parsing import quoted, read_as
+from parcelpace.operators.reshaping import no_rows
 from parcelpace.schemas import TEXT, require_columns
 from parcelpace.sources.byte_ranges import read_records
 from parcelpace.sources.inference import infer_schema
@@ -19,6 +21,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def read_csv(
@@ -50,6 +53,14 @@ def read_csv(
     return read_as(text.select(*map(quoted, schema.names)), schema)
 
 
+def read_csv_files(spark: SparkSession, files: list[str], schema: StructType) -> DataFrame:
+    """Like ``read_csv``, for named files whose header is the declared columns in their order."""
+    if not files:
+        return no_rows(spark, schema)
+    records = read_records(spark, [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files])
+    return read_as(_fields(records, schema.names, f"the files from {min(files)} on"), schema)
+
+
 def _fields(records: DataFrame, header: list[str], path: str) -> DataFrame:
     """The text columns of all records but each file's first, which must be the header."""
     record = F.col("record")

@@ -29,6 +29,7 @@ class MonthlyDelayTrend(StreamJob):
     """
 
     name = "monthly_delay_trend"
+    needs_rows_in_stream = True
 
     def __init__(self, spark: SparkSession, folder: str, exports: Exports):
         super().__init__(spark, folder)
@@ -73,6 +74,7 @@ class ReviewScoreTrend(StreamJob):
 
     name = "review_score_by_delay"
     arriving_schema = REVIEWS.schema
+    needs_rows_in_stream = True
 
     def __init__(self, spark: SparkSession, folder: str, exports: Exports):
         super().__init__(spark, folder)

@@ -17,7 +17,7 @@ from parcelpace.plans.quality import gate
 from parcelpace.plans.star.dimensions import DIMENSIONS, Dimension
 from parcelpace.plans.star.fact import build_fact
 from parcelpace.risk.model import DelayModel
-from parcelpace.schemas import ORDERS, TEXT, Export, schema_of
+from parcelpace.schemas import ORDERS, TEXT, WHOLE_FILES, Export, schema_of
 from parcelpace.session import run_together
 from parcelpace.sources import archives
 from parcelpace.sources.exports import Exports
@@ -70,7 +70,7 @@ class ArchiveInbox(StreamJob):
             self._zip_folder = None
             return arriving_files(self.spark, str(table), archives.ARCHIVE_TABLE, **reading)
         self._zip_folder = path
-        files = arriving_files(self.spark, path, archives.ZIP_FILES, "zip", **reading)
+        files = arriving_files(self.spark, path, WHOLE_FILES, "zip", **reading)
         return files.select(archives.name_in("_metadata.file_path"), "content")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from parcelpace.functions.parsing import read_as
-from parcelpace.schemas import ORDERS, TEXT, schema_of
-from parcelpace.sources.csv_files import DIALECT
+from parcelpace.schemas import ORDERS, TEXT, WHOLE_FILES, schema_of
+from parcelpace.sources.csv_files import DIALECT, read_csv_files
 from parcelpace.storage.paths import SharedPath, run_once
 from parcelpace.storage.scratch import Scratch
 
@@ -26,8 +26,8 @@ def arriving_files(
 ) -> DataFrame:
     """The rows of a folder's Parquet or CSV files, or its whole zip files, as a stream.
 
-    A single file is accepted too. An arriving CSV file is read by one task, unless ``single_line``
-    promises that no field holds a line break.
+    A single file is accepted too. A CSV file is read here by one task, unless ``single_line``
+    promises that no field holds a line break. The format ``paths`` gives only each file's ``path``.
     """
     location = SharedPath(spark, path)
     if location.exists() and location.is_file():
@@ -39,6 +39,8 @@ def arriving_files(
         return reader.schema(schema).parquet(path)
     if file_format == "zip":
         return reader.format("binaryFile").schema(schema).load(path, pathGlobFilter="*.zip")
+    if file_format == "paths":
+        return reader.format("binaryFile").schema(WHOLE_FILES).load(path).select("path")
     if file_format == "csv":
         reader = reader.options(**DIALECT, multiLine=not single_line, enforceSchema=False)
         text = reader.schema(schema_of(dict.fromkeys(schema.names, TEXT))).csv(path)
@@ -51,12 +53,17 @@ class StreamJob(ABC):
 
     After a stop, Spark offers the unfinished batch again under the same number. Every ``apply`` is
     written so that running it again, from any point, ends with the same tables.
+
+    Of arriving CSV files the stream carries only the paths. Each batch then reads its files by byte
+    ranges, so a large one is parsed by many tasks even if its fields hold line breaks.
     """
 
     name: str
     arriving_schema: StructType = ORDERS.change_schema
     # A stored batch is computed once, has a known size, and is planned like any other table.
     stores_batches = True
+    # A job that works on its arrivals inside the stream needs their rows there, not their paths.
+    needs_rows_in_stream = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -86,9 +93,13 @@ class StreamJob(ABC):
         progress = SharedPath(self.spark, self.folder) / "_streams" / self.name
         run_once(progress / "seeded", self.seed)
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
+        apply = self._apply_stored if self.stores_batches else self.apply
+        is_unsplittable = reading.get("file_format") == "csv" and not reading.get("single_line")
+        if is_unsplittable and not self.needs_rows_in_stream:
+            reading, apply = reading | {"file_format": "paths"}, self._apply_csv_files
         return (
             self.arrivals(path, **reading)
-            .writeStream.foreachBatch(self._apply_stored if self.stores_batches else self.apply)
+            .writeStream.foreachBatch(apply)
             .option("checkpointLocation", str(progress / "checkpoint"))
             .trigger(**trigger)
             .start()
@@ -99,6 +110,11 @@ class StreamJob(ABC):
         self.start(path, **reading).awaitTermination()
         return self.result()
 
+    def _apply_csv_files(self, paths: DataFrame, batch_id: int) -> None:
+        # Spark's file source already holds the paths of a batch on the Spark driver.
+        files = [path for (path,) in paths.collect()]
+        self._apply_stored(read_csv_files(self.spark, files, self.arriving_schema), batch_id)
+
     def _apply_stored(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
             self.apply(scratch.materialize(batch), batch_id)
