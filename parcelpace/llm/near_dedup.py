@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -28,8 +29,11 @@ from parcelpace.storage.scratch import Scratch
 
 _CROWD = 64
 _FIRST_CENTRES, _MORE_CENTRES = 1024, 64
+_MAX_COMMON_SHINGLES = 1 << 16
 _PARITY_WORDS = 16
+_MEMBER = ["bucket", "node", "n_shingles", "listed", "root"]
 _SETS = "node long, shingles array<long>, parity array<long>"
+_ORDERED_SETS = "node long, root long, n_common long, shingles array<long>"
 
 
 @dataclass(frozen=True)
@@ -181,12 +185,14 @@ def _link(nodes: DataFrame, texts: DataFrame, settings: MinHash, scratch: Scratc
 
     members = members.withColumns({"root": F.col("node"), "listed": F.lit(True)})
     roots, rest = stars(members, F.lit(True), 1)
-    members, n_centres = _in_divided_buckets(_rerooted(rest, roots), scratch), _FIRST_CENTRES
-    is_crowd = F.col("n_outside") > _CROWD
-    if not members.where(is_crowd).isEmpty():
-        in_crowds = members.where(is_crowd).groupBy("node").agg(F.min("root").alias("root"))
+    rest, n_centres = stored(_rerooted(rest, roots).select(*_MEMBER), scratch), _FIRST_CENTRES
+    divided, is_crowd = _divided_buckets(rest, scratch), F.col("n_outside") > _CROWD
+    members = stored(rest.join(divided.where(~is_crowd), "bucket"), scratch)
+    if not divided.where(is_crowd).isEmpty():
+        in_crowds = rest.join(divided.where(is_crowd), "bucket", "left_semi")
+        in_crowds = in_crowds.groupBy("node").agg(F.min("root").alias("root"))
         regrouped = _by_rarest_shingles(sets.join(in_crowds, "node"), settings, scratch)
-        members = members.where(~is_crowd).union(_in_divided_buckets(regrouped, scratch))
+        members = members.union(_in_divided_buckets(regrouped, scratch))
     while not members.isEmpty():
         # Every missing link has an end outside the bucket's largest component.
         merged, rest = stars(members, F.col("root") != F.col("largest"), n_centres)
@@ -205,6 +211,54 @@ def _rerooted(rows: DataFrame, merged: DataFrame) -> DataFrame:
     return moved.withColumn("root", F.coalesce("new_root", "root")).drop("new_root")
 
 
+def _common_first(batches: Iterator[pa.RecordBatch], common: pd.Index) -> Iterator[pa.RecordBatch]:
+    """Each set with its ``n_common`` shingles of the index first, in the index's order."""
+    for batch in batches:
+        sets, n_common = [], []
+        for own in batch["shingles"]:
+            shingles = own.values.to_numpy()
+            places = common.get_indexer(shingles)
+            sets.append(shingles[np.argsort(np.where(places < 0, len(common), places))])
+            n_common.append(np.count_nonzero(places >= 0))
+        yield pa.record_batch(
+            {
+                "node": batch["node"],
+                "root": batch["root"],
+                "n_common": pa.array(n_common, pa.int64()),
+                "shingles": pa.array(sets, pa.list_(pa.int64())),
+            }
+        )
+
+
+def ranked_shingles(
+    sets: DataFrame, scratch: Scratch, max_common: int = _MAX_COMMON_SHINGLES
+) -> DataFrame:
+    """Each set's shared shingles as ``bucket``, numbered by ``reach`` from the most frequent on.
+
+    Counting from that end leaves out the shingles that no other set has. Those with more than one
+    in ``max_common`` of all occurrences, so fewer than that many, go to the tasks and are ranked
+    within the row. Only the others are joined to their counts, and so that join has no hot key.
+    """
+    sets = sets.select("node", "root", "shingles")
+    counts = sets.select(F.explode("shingles").alias("bucket")).groupBy("bucket").count()
+    counts = stored(counts.where(F.col("count") > 1), scratch)
+    is_common = F.col("count") > (counts.agg(F.sum("count")).first()[0] or 0) // max_common
+    order = [("count", "descending"), ("bucket", "ascending")]
+    common = pd.Index(counts.where(is_common).toArrow().sort_by(order)["bucket"].to_numpy())
+    ordered = sets.mapInArrow(lambda rows: _common_first(rows, common), _ORDERED_SETS)
+    entries = stored(ordered, scratch).select(
+        *("node", "root", "n_common"),
+        F.size("shingles").cast("long").alias("n_shingles"),
+        F.posexplode("shingles").alias("place", "bucket"),
+    )
+    place, n_common = F.col("place").cast("long"), F.col("n_common")
+    turn = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+    rarer = entries.where(place >= n_common).join(counts.where(~is_common), "bucket")
+    kept = ["node", "root", "n_shingles", "bucket"]
+    ranked = entries.where(place < n_common).select(*kept, (place + 1).alias("reach"))
+    return ranked.union(rarer.select(*kept, n_common + turn))
+
+
 def _by_rarest_shingles(sets: DataFrame, settings: MinHash, scratch: Scratch) -> DataFrame:
     """A bucket for each shingle that is among the rarest of several sets.
 
@@ -212,18 +266,8 @@ def _by_rarest_shingles(sets: DataFrame, settings: MinHash, scratch: Scratch) ->
     those are ``listed``. A pair needs comparing only in a bucket in which one of the two is listed.
     """
     percent, size = settings.percent, F.col("n_shingles")
-    entries = sets.select(
-        "node",
-        "root",
-        F.size("shingles").cast("long").alias("n_shingles"),
-        F.explode("shingles").alias("bucket"),
-    )
-    counts = stored(entries.groupBy("bucket").count().where(F.col("count") > 1), scratch)
-    # Counting from the most frequent end leaves out the shingles that no other set has.
-    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
     prefixes = stored(
-        entries.join(counts, "bucket")
-        .withColumn("reach", reach.cast("long"))
+        ranked_shingles(sets, scratch)
         .where(100 * F.col("reach") >= percent * size)
         .withColumn("listed", (100 + percent) * F.col("reach") >= 2 * percent * size),
         scratch,
@@ -281,8 +325,13 @@ def _confirmed(centres: DataFrame, members: DataFrame, sets: DataFrame, percent:
 
 
 def _in_divided_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of buckets with several components, the ``largest`` and ``n_outside`` it."""
-    members = stored(members.select("bucket", "node", "n_shingles", "listed", "root"), scratch)
+    """The members of the divided buckets, each with its bucket's columns."""
+    members = stored(members.select(*_MEMBER), scratch)
+    return stored(members.join(_divided_buckets(members, scratch), "bucket"), scratch)
+
+
+def _divided_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The buckets with several components, the ``largest`` of these and ``n_outside`` it."""
     divided = (
         members.groupBy("bucket", "root")
         .count()
@@ -293,4 +342,4 @@ def _in_divided_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
         )
         .where(F.col("n_outside") > 0)
     )
-    return stored(members.join(stored(divided, scratch), "bucket"), scratch)
+    return stored(divided, scratch)

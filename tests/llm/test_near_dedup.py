@@ -1,14 +1,17 @@
 """Near-duplicate groups, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from parcelpace.llm import near_dedup
 from parcelpace.llm.corpus_queries import minhash_dedup
 from parcelpace.llm.near_dedup import MinHash, near_duplicates, probe_ranks, signature
 from parcelpace.llm.words import mix
+from parcelpace.storage.scratch import Scratch
 from tests.llm.corpora import components, edited, frame, prose, same_rows, with_odd_rows
 
 RESULT = ["doc_id", "n_shingles", "component_id", "kept"]
@@ -86,6 +89,19 @@ def test_links_inside_a_crowd_are_found_after_it_is_regrouped(spark):
     assert 150 < sum(kept for *_, kept in expected) < 400
 
 
+@pytest.mark.parametrize("max_common", [1, 60, 10**6], ids=["joined", "both ways", "in the row"])
+def test_shingles_rank_alike_however_many_go_to_the_tasks(spark, max_common):
+    rng, nodes = random.Random(0), list(range(60))
+    sets = [sorted({int(rng.paretovariate(0.5)) - 9 for _ in range(20)}) for _ in nodes]
+    counts, expected = Counter(shingle for own in sets for shingle in own), []
+    for node, own in enumerate(sets):
+        shared = sorted((s for s in own if counts[s] > 1), key=lambda s: (-counts[s], s))
+        expected += [(node, node, len(own), s, reach) for reach, s in enumerate(shared, 1)]
+    table = spark.createDataFrame(pa.table({"node": nodes, "root": nodes, "shingles": sets}))
+    ranked = near_dedup.ranked_shingles(table.coalesce(2), Scratch(spark), max_common)
+    assert same_rows(ranked.collect(), expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
 
