@@ -33,8 +33,8 @@ PATTERNS = r"abc a(bc|cb)+a (?i)ab?c[ab]a (abc)?b ab*cab|ccc \bab(?!c)a.cc [^a]b
 
 def spans_of(text: str | None, rules) -> list[tuple]:
     found = sorted(
-        (match.start(group), number, match.end(group), kind)
-        for number, (kind, pattern, group, least) in enumerate(rules)
+        (match.start(0 if kind == "assign" else group), number, match.end(group), kind)
+        for number, (kind, pattern, group, least, *_) in enumerate(rules)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
     )
@@ -101,3 +101,13 @@ def test_a_private_key_is_redacted_whole_with_or_without_headers_and_end(spark):
     for row in scan_secrets(frame(spark, rows)).collect():
         assert list(map(tuple, row.spans)) == [(7, 7 + len(keys[row.doc_id]), "private_key")]
         assert "TWFk" not in row.redacted
+
+
+def test_an_assignment_spans_its_name_too_and_only_its_value_is_redacted(spark, tmp_path):
+    # The token is made up for the test.
+    documents = spark.createDataFrame([(1, '😀 token = "0123456789abcdef"', None)], DOCUMENT)
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:27,hex:11:27"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert tuple(secret_scan(spark, str(tmp_path)).first()) == (1, 1, 0, 1, digest, listed)
+    assert scan_secrets(documents).first().redacted == '😀 token = "' + "*" * 16 + '"'
