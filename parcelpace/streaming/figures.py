@@ -25,7 +25,7 @@ class MonthlyDelayTrend(StreamJob):
     """The delay rate per purchase month. An order's new version withdraws the old one's share.
 
     Spark's state store keeps the latest version of every order. The exported orders enter it with
-    the first batch; after that, a batch touches only the state of its own orders.
+    the first batch; after that, a batch touches only the buckets of its own orders.
     """
 
     name = "monthly_delay_trend"

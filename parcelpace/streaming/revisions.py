@@ -1,9 +1,12 @@
 """Turning a stream of versions into the differences that they make, with Spark's state store.
 
-The state holds the winning version of every key, so a batch reads and writes only its own keys. It
-has no timeout: a version may be corrected at any age.
+The state holds the winning version of every key. An entry of the store costs far more than a row,
+so keys share entries by hash, and a batch reads and writes only the buckets of its own keys. There
+is no timeout: a version may be corrected at any age.
 """
 
+import json
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,13 +21,18 @@ from parcelpace.functions.populations import all_present
 from parcelpace.schemas import LONG, TEXT, TIME
 
 COUNTED = "counted"
+STATE_BUCKETS = 1 << 13
 
 # It sorts before every hexadecimal digit.
 _END_OF_FIELD = "!"
 
 
 def revisions(
-    versions: DataFrame, key: Sequence[str], precedence: Sequence[str], share: Sequence[str]
+    versions: DataFrame,
+    key: Sequence[str],
+    precedence: Sequence[str],
+    share: Sequence[str],
+    n_buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """The ``share`` columns of each key's new winner (``sign`` 1) and of the one it beats (-1).
 
@@ -32,6 +40,8 @@ def revisions(
     with nulls lowest. Nothing is emitted while the share stays the same, so late and replayed
     versions have no effect. A row whose column ``counted`` is true is a starting point that the
     reader already knows, and has to come in the first batch. Null keys are ignored.
+
+    Keys are text or integers. ``n_buckets`` must stay the same for the life of a checkpoint.
     """
     fields = [_sortable(versions.schema[name]) for name in precedence]
     version = F.concat_ws(_END_OF_FIELD, *fields, F.to_json(F.struct(*share)))
@@ -50,29 +60,45 @@ def revisions(
             yield from best.rename_columns(batch.schema.names).to_batches()
 
     def revise(
-        own_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+        bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        old = new = state.get[0] if state.exists else ""
+        winners, offers, rows = _unpacked(state.get[0]) if state.exists else {}, {}, []
         for frame in frames:
-            for *_, is_counted, text in frame.to_numpy():
-                old, new = max(old, text) if is_counted else old, max(new, text)
-        state.update((new,))
-        shares = [text.split(_END_OF_FIELD, n_fields)[-1] for text in (old, new)]
-        if shares[0] != shares[1]:
-            rows = [(*own_key, text, sign) for text, sign in zip(shares, (-1, 1)) if text]
+            for *own_key, is_counted, text, _ in frame.to_numpy(object).tolist():
+                best, own_key = winners if is_counted else offers, tuple(own_key)
+                if text > best.get(own_key, ""):
+                    best[own_key] = text
+        for own_key, new in offers.items():
+            if new > (old := winners.get(own_key, "")):
+                winners[own_key] = new
+                shares = [text.split(_END_OF_FIELD, n_fields)[-1] for text in (old, new)]
+                if shares[0] != shares[1]:
+                    rows += [(*own_key, text, sign) for text, sign in zip(shares, (-1, 1)) if text]
+        state.update((_packed(winners),))
+        if rows:
             yield pd.DataFrame(np.array(rows, object), columns=names, dtype=object)
 
     return (
         offered.mapInArrow(combine, offered.schema)
-        .groupBy(*key)
+        .withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(n_buckets)))
+        .groupBy("bucket")
         .applyInPandasWithState(
-            revise, emitted.toNullable(), "version string", "append", GroupStateTimeout.NoTimeout
+            revise, emitted.toNullable(), "winners binary", "append", GroupStateTimeout.NoTimeout
         )
         .withColumn("share", F.from_json("share", versions.select(*share).schema))
         .select(*key, "share.*", "sign")
     )
 
 
+def _packed(winners: dict[tuple, str]) -> bytes:
+    return zlib.compress(json.dumps([list(winners), list(winners.values())]).encode(), 1)
+
+
+def _unpacked(packed: bytes) -> dict[tuple, str]:
+    keys, versions = json.loads(zlib.decompress(packed))
+    return dict(zip(map(tuple, keys), versions))
+
+
 def _sortable(field: StructField) -> Column:
     """A value as hexadecimal text that sorts as the value does; null is the empty text."""
     value = F.col(field.name)
