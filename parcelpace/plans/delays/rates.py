@@ -16,6 +16,7 @@ from parcelpace.functions.labels import or_unknown
 from parcelpace.functions.populations import is_judged
 from parcelpace.operators.ranking import top_k
 from parcelpace.schemas import MONTH
+from parcelpace.storage.scratch import Scratch
 
 RATE_COLUMNS = ["n_orders", "n_delayed", "delay_rate_pct"]
 PERFORMANCE_COLUMNS = [*RATE_COLUMNS, "avg_lead_time_days", "avg_sla_breach_days"]
@@ -24,6 +25,8 @@ WORST_ROUTES = 15
 BUSY_ROUTE_ORDERS = 20
 ON_TIME_TARGET_PCT = 95
 
+_COPIES_PER_TASK = 500_000
+
 
 def judged(rows: DataFrame) -> DataFrame:
     """Rows of delivered orders with known lateness, with the measures that the rates need."""
@@ -66,18 +69,24 @@ def delay_rates(rows: DataFrame, *by: str) -> DataFrame:
     return performance(rows, *by).select(*by, *RATE_COLUMNS)
 
 
-def performance_by_each(rows: DataFrame, groupings: Mapping[str, Sequence[str]]) -> DataFrame:
+def performance_by_each(
+    rows: DataFrame, groupings: Mapping[str, Sequence[str]], scratch: Scratch | None = None
+) -> DataFrame:
     """``performance`` under many groupings at once, told apart by the column ``grouping``.
 
     Columns outside a row's grouping are null. Spark's grouping sets would shuffle one copy of every
     order per grouping. Here the copies are made after the orders have been shuffled, which is safe
-    from hot orders because their repeats were collapsed first.
+    from hot orders because their repeats were collapsed first. Adaptive execution would size the
+    tasks without knowing of the copies, so their number follows from a count of the orders. These
+    are stored for as long as ``scratch`` lasts, or without one as long as the application.
     """
     columns = list(dict.fromkeys(name for grouping in groupings.values() for name in grouping))
-    copies = (
-        once_per_order(judged(rows), *columns)
-        .repartition("order_id")
-        .withColumn("grouping", F.explode(F.array(*map(F.lit, groupings))))
+    spark = rows.sparkSession
+    orders = (scratch or Scratch(spark)).materialize(once_per_order(judged(rows), *columns))
+    n_copies = orders.count() * len(groupings)
+    n_tasks = max(n_copies // _COPIES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    copies = orders.repartition(n_tasks, "order_id").withColumn(
+        "grouping", F.explode(F.array(*map(F.lit, groupings)))
     )
     for column in columns:
         users = [name for name, grouping in groupings.items() if column in grouping]

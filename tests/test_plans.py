@@ -84,6 +84,23 @@ def test_the_cube_copies_orders_only_after_their_last_shuffle(spark, worked, pla
     assert "Exchange hashpartitioning(order_id" not in above_copies
 
 
+def test_the_tasks_that_copy_orders_grow_in_number_with_them(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(rates, "_COPIES_PER_TASK", 100, raising=False)
+    rows = spark.range(1000).selectExpr(
+        "string(id DIV 2) AS order_id",
+        "string(id % 2) AS seller_state",
+        "'AA' AS customer_state",
+        "'delivered' AS order_status",
+        "timestamp_ntz'2024-01-01' AS order_purchase_timestamp",
+        "timestamp_ntz'2024-01-09' AS order_delivered_customer_date",
+        "timestamp_ntz'2024-01-05' AS order_estimated_delivery_date",
+    )
+    cube = rates.cube(rows)
+    (n_tasks,) = re.findall(r"hashpartitioning\(order_id#\d+, (\d+)\)", plan_of(cube))
+    assert 1000 * 8 / int(n_tasks) <= 100
+    assert [(row.n_orders, row.n_delayed) for row in cube.collect()] == [(500, 500)] * 12
+
+
 def test_looking_up_a_key_opens_only_its_bucket(spark, tmp_path):
     schema = schema_of({"key": TEXT, "version": INT})
     table = KeyedTable(spark, str(tmp_path), "k", schema, ["key"], "version")
