@@ -43,7 +43,8 @@ DIMENSIONS_READ = ("dim_sellers", "dim_reviews")
 def _rate_tiles(star: Star, scratch: Scratch) -> Tiles:
     """The six tiles that show delay rates share one pass over the fact."""
     groupings = {"overall": [], **{name: [name] for name in _RATE_DIMENSIONS}}
-    shared = scratch.materialize(rates.performance_by_each(star.fact_deliveries, groupings))
+    shared = rates.performance_by_each(star.fact_deliveries, groupings, scratch)
+    shared = scratch.materialize(shared)
 
     def rates_by(grouping: str, columns: list[str] = rates.RATE_COLUMNS) -> DataFrame:
         return shared.where(shared.grouping == grouping).select(*groupings[grouping], *columns)

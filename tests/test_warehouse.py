@@ -230,6 +230,18 @@ def test_a_dashboard_covers_its_period_and_leaves_no_scratch_tables(spark, loade
     assert_rows(trend, [(202402, 2, 0, 0.0)])
 
 
+def test_a_dashboard_bounds_the_copies_of_orders_in_a_task(spark, loaded, tmp_path, monkeypatch):
+    frame, dealt = type(spark.range(0)), []
+    repartition = frame.repartition
+    monkeypatch.setattr("parcelpace.plans.delays.rates._COPIES_PER_TASK", 1, raising=False)
+    monkeypatch.setattr(frame, "repartition", lambda *a: dealt.append(a[1:]) or repartition(*a))
+    refresh_dashboard(loaded, str(tmp_path))
+    (n_tasks,) = (how[0] for how in dealt if "order_id" in how)
+    assert n_tasks >= 4 * 6
+    trend = spark.read.parquet(str(tmp_path / "monthly_delay_trend"))
+    assert_rows(trend, [(202401, 2, 1, 50.0), (202402, 2, 0, 0.0)])
+
+
 def test_history_keeps_every_version(spark, tmp_path):
     versions = [(*WORKED["raw_orders"][0], 1)] * 2 + [(None,) * 8 + (2,)]
     for _ in range(2):
