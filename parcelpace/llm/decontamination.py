@@ -28,7 +28,6 @@ from parcelpace.llm.passages import (
     inverse_frequencies,
     norms,
     passage_terms,
-    passages_of,
     split_words,
 )
 from parcelpace.llm.words import chunks, list_array, window_hashes
@@ -51,8 +50,8 @@ _MATCHES = schema_of({"doc_id": LONG, "version": LONG, **_MATCH})
 class Retrieval:
     """When a passage counts as a benchmark item, and the bounds on the index.
 
-    The latent space has up to ``dimensions``. It is fitted on all passages of the benchmark and on
-    those of ``fit_documents`` documents chosen by hash; word weights and the search cover all rows.
+    The latent space has up to ``dimensions``. It is fitted on all passages of the benchmark and of
+    the corpus; word weights and the search cover all rows too.
     One pass over the corpus serves about ``block_passages`` passages of the benchmark, which are
     broadcast with 2 kB each. Items under ``min_passage_words`` must occur exactly.
     """
@@ -64,7 +63,6 @@ class Retrieval:
     min_common_words: int = 8
     dimensions: int = 256
     block_passages: int = 32_768
-    fit_documents: int = 128
 
 
 def find_contamination(
@@ -142,7 +140,7 @@ def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_space(
     queries: DataFrame, texts: DataFrame, settings: Retrieval, scratch: Scratch
 ) -> LatentSpace:
-    """The latent space of the benchmark's passages and, with less weight, some of the corpus."""
+    """The latent space of the benchmark's passages and, with less weight, all of the corpus's."""
 
     def listed(terms: np.ndarray) -> pa.RecordBatch:
         offsets = np.arange(len(terms) + 1) * terms.shape[1]
@@ -151,13 +149,9 @@ def fit_space(
     def query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (listed(passage_terms(*_flat(batch["words"]), QUERY_WORDS)[0]) for batch in batches)
 
-    chosen = texts.orderBy(F.xxhash64(*ROW_KEY)).limit(settings.fit_documents).select("text")
-    corpus = chosen.mapInArrow(lambda rows: map(listed, passages_of(rows)), "terms array<int>")
-    own = queries.select("words").mapInArrow(query_terms, "terms array<int>")
-    own, corpus = stored(own, scratch), stored(corpus, scratch)
-    n_queries = own.count()
-    weight = (_CORPUS_WEIGHT * n_queries / max(corpus.count(), n_queries)) ** 0.5
-    return LatentSpace.fit(own, corpus, weight, inverse_frequencies(texts), settings.dimensions)
+    own = stored(queries.select("words").mapInArrow(query_terms, "terms array<int>"), scratch)
+    idf = inverse_frequencies(texts)
+    return LatentSpace.fit(own, texts, _CORPUS_WEIGHT, idf, settings.dimensions)
 
 
 class QueryBlock:

@@ -4,6 +4,9 @@ Only the terms of the passages that will be searched for get a column, as no oth
 with them. If they are too many, rare terms of similar frequency share columns, so the basis has a
 fixed size. Each term's row of the basis is scaled to unit length: otherwise the frequent terms,
 which a truncated SVD keeps best, would drown the rare ones that identify a passage.
+
+Every passage of the corpus enters the fit, in one pass: it is added with a random sign to one row
+of a sketch (Clarkson and Woodruff, 2013), whose Gram matrix is in expectation that of the corpus.
 """
 
 from __future__ import annotations
@@ -17,14 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelpace.llm.passages import NO_TERM, norms
-from parcelpace.llm.words import list_array
+from parcelpace.llm.frames import ROW_KEY
+from parcelpace.llm.passages import NO_TERM, norms, passage_terms, split_words
+from parcelpace.llm.words import binary_array, chunks, list_array, mix, unpack
 
 _MAX_COLUMNS = 8192
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 1
 _FIT_TASKS = 4
 _ROWS_AT_ONCE = 512
+_SKETCH_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -37,9 +42,12 @@ class LatentSpace:
 
     @classmethod
     def fit(
-        cls, sought: DataFrame, others: DataFrame, weight: float, idf: np.ndarray, dimensions: int
+        cls, sought: DataFrame, texts: DataFrame, weight: float, idf: np.ndarray, dimensions: int
     ) -> LatentSpace:
-        """The space of two tables of padded ``terms``; the rows of ``others`` have ``weight``."""
+        """The space of a table of padded ``terms`` and of all passages of the keyed ``texts``.
+
+        Together these passages count for at most ``weight`` times the sought ones.
+        """
         terms = sought.select(F.explode("terms")).distinct().toArrow()[0].to_numpy()
         terms = np.setdiff1d(terms, [NO_TERM])
         terms = terms[np.argsort(idf[terms], kind="stable")]
@@ -49,14 +57,18 @@ class LatentSpace:
         column_of = np.full(NO_TERM + 1, n_columns, np.int32)
         column_of[terms] = columns
 
-        others = others.withColumn("weight", F.lit(weight))
-        matrix = sought.withColumn("weight", F.lit(1.0)).union(others)
-        matrix = matrix.repartition(_FIT_TASKS, "terms")
-        width = min(dimensions, sought.count() + _OVERSAMPLING, n_columns)
+        matrix, n_sought = sought.repartition(_FIT_TASKS, "terms"), sought.count()
+        sketch, n_passages = _sketch(texts, idf, column_of, n_columns)
+        sketch *= (weight * n_sought / max(n_passages, n_sought)) ** 0.5
+
+        def gram_product(factor: np.ndarray) -> np.ndarray:
+            return _gram_product(matrix, idf, column_of, factor) + sketch.T @ (sketch @ factor)
+
+        width = min(dimensions, n_sought + _OVERSAMPLING, n_columns)
         basis = np.random.default_rng(0).standard_normal((n_columns, width), np.float32)
         for _ in range(1 + _POWER_ITERATIONS):
-            basis = np.linalg.qr(_gram_product(matrix, idf, column_of, basis))[0]
-        _, rotation = np.linalg.eigh(basis.T @ _gram_product(matrix, idf, column_of, basis))
+            basis = np.linalg.qr(gram_product(basis))[0]
+        _, rotation = np.linalg.eigh(basis.T @ gram_product(basis))
         basis = basis @ rotation[:, ::-1]
 
         weights = np.bincount(columns, idf[terms]) / np.bincount(columns)
@@ -73,6 +85,45 @@ class LatentSpace:
         return latent / norms(terms, self.idf)[:, None]
 
 
+def _sketch(
+    texts: DataFrame, idf: np.ndarray, column_of: np.ndarray, n_columns: int
+) -> tuple[np.ndarray, int]:
+    """The signed sums of the unit vectors of all passages, and the number of passages."""
+    shared = texts.sparkSession.sparkContext.broadcast((idf, column_of))
+    layout = "row long, n long, sums binary"
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, columns = shared.value
+        total = np.zeros(_SKETCH_ROWS * (n_columns + 1), np.float32)
+        counts = np.zeros(_SKETCH_ROWS, np.int64)
+        for chunk in chunks(batches):
+            words = split_words(chunk["text"])
+            terms, owners, starts = passage_terms(words.hashes(), words.offsets)
+            draws = mix((chunk["seed"].to_numpy()[owners] + starts).view(np.uint64)).view(np.int64)
+            rows, signs = draws % _SKETCH_ROWS, np.where(draws < 0, -1, 1).astype(np.float32)
+            values = weights[terms] * (signs / norms(terms, weights))[:, None]
+            cells = rows[:, None] * (n_columns + 1) + columns[terms]
+            np.add.at(total, cells.ravel(), values.ravel())
+            counts += np.bincount(rows, minlength=_SKETCH_ROWS)
+        if len(used := np.flatnonzero(counts)):
+            own = total.reshape(_SKETCH_ROWS, -1)[used, :-1]
+            sums = binary_array(own.ravel(), np.arange(len(used) + 1) * n_columns)
+            yield pa.record_batch({"row": used, "n": counts[used], "sums": sums})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        total = unpack(parts["sums"], "<f4")[0].reshape(-1, n_columns).sum(axis=0, dtype=np.float64)
+        sums = [total.astype("<f4").tobytes()]
+        return pa.table({"row": parts["row"][:1], "n": [pc.sum(parts["n"]).as_py()], "sums": sums})
+
+    parts = texts.select(F.xxhash64(*ROW_KEY).alias("seed"), "text").mapInArrow(fold, layout)
+    table = parts.groupBy("row").applyInArrow(add_up, layout).toArrow()
+    shared.destroy()
+    sketch = np.zeros((_SKETCH_ROWS, n_columns), np.float32)
+    for row, sums in zip(table["row"].to_pylist(), table["sums"].to_pylist()):
+        sketch[row] = np.frombuffer(sums, "<f4")
+    return sketch, sum(table["n"].to_pylist())
+
+
 def _gram_product(
     matrix: DataFrame, idf: np.ndarray, column_of: np.ndarray, factor: np.ndarray
 ) -> np.ndarray:
@@ -88,7 +139,7 @@ def _gram_product(
                 part = batch.slice(first, _ROWS_AT_ONCE)
                 terms = part["terms"].flatten().to_numpy()
                 rows = np.repeat(np.arange(len(part)), pc.list_value_length(part["terms"]))
-                scales = part["weight"].to_numpy() / np.sqrt(np.bincount(rows, weights[terms] ** 2))
+                scales = 1 / np.sqrt(np.bincount(rows, weights[terms] ** 2))
                 dense = np.zeros((len(part), n_columns + 1), np.float32)
                 np.add.at(dense, (rows, columns[terms]), weights[terms] * scales[rows])
                 total += dense[:, :-1].T @ (dense[:, :-1] @ right)

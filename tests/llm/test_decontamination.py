@@ -92,6 +92,23 @@ def test_the_latent_search_recalls_the_exact_neighbours(spark, corpus, corpus_ro
     assert len(found & exact) >= 0.9 * len(exact) > 0
 
 
+def test_every_document_shapes_the_latent_space(spark):
+    def similarities(rows: list[tuple]) -> np.ndarray:
+        with Scratch(spark) as scratch:
+            texts = keyed_texts(frame(spark, rows))
+            basis = search.fit_space(queries, texts, Retrieval(dimensions=4), scratch).basis
+        return basis @ basis.T
+
+    queries = search.item_passages(spark.createDataFrame([(1, MEDIUM, None)], ITEM))
+    words, others = MEDIUM.split(), [(n, "unrelated", None) for n in range(2, 4000)]
+    # Both pairs of documents have the same words, so only what stands together differs.
+    together = [(0, " ".join(words[:20]), None), (1, " ".join(words[20:]), None)]
+    in_turns = [(0, " ".join(words[::2]), None), (1, " ".join(words[1::2]), None)]
+    first, second = similarities(together + others), similarities(in_turns + others)
+    assert np.abs(first - second).max() > 0.1 * np.abs(first).max()
+    assert first[:-1].any(axis=1).all()
+
+
 def test_five_thousand_items_take_one_pass_and_the_verdicts_of_aligning_all_pairs(
     spark, monkeypatch
 ):
