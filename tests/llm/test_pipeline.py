@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from parcelpace.llm import latent_space
 from parcelpace.llm.frames import stored
 from parcelpace.llm.subwords import read_tokenizer
 from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, same_rows, with_odd_rows
@@ -92,3 +93,12 @@ def test_a_very_long_text_passes_every_stage_whole_and_its_copy_does_not(spark,
 def test_an_empty_table_passes_through(spark, folder):
     frame(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_decontamination_learns_from_every_passage(spark, folder, monkeypatch):
+    fitted, sketch = [], latent_space._sketch
+    monkeypatch.setattr(latent_space, "_sketch", lambda *a: fitted.append(sketch(*a)) or fitted[-1])
+    rows = [(n, f"three words {n}", None) for n in range(500)] + [(500, ITEM, None)]
+    kept = corpus_pipeline.drop_contaminated(spark, frame(spark, rows), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(500))
+    assert [n_passages for _, n_passages in fitted] == [501]
