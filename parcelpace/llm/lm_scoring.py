@@ -17,9 +17,9 @@ from parcelpace.llm.frames import stored
 from parcelpace.llm.language_model import ID, ModelSettings, score_texts, summed, train_model
 from parcelpace.llm.subwords import (
     ENCODING_CHUNK_BYTES,
-    SubwordEncoder,
     read_tokenizer,
     vocabulary_size,
+    worker_encoder,
 )
 from parcelpace.llm.words import Words, binary_array, chunks, list_array, offsets_of
 from parcelpace.storage.scratch import Scratch
@@ -104,11 +104,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _encode(
     batches: Iterator[pa.RecordBatch], definition: str, frequent: pa.Table, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, index = None, pd.Index(frequent["key"].to_numpy())
+    index = pd.Index(frequent["key"].to_numpy())
     log_counts = np.append(np.log10(frequent["n"].to_numpy() + 1), 0.0)
     for chunk in chunks(batches, size=ENCODING_CHUNK_BYTES):
-        encoder = encoder or SubwordEncoder(definition)
-        ids, offsets = encoder.encode(chunk["text"], end_id)
+        ids, offsets = worker_encoder(definition).encode(chunk["text"], end_id)
         words = Words(chunk["text"], fold=True)
         hashes = words.hashes().view(np.int64)
         entries = index.get_indexer(hashes)

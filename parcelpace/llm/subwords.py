@@ -1,6 +1,7 @@
 """Subword ids for many texts, asking the tokenizer only once per distinct word."""
 
 import os
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -71,7 +72,10 @@ class SubwordEncoder:
         """Where each word is remembered, after encoding the new ones."""
         if len(self._words) > _MAX_REMEMBERED_WORDS:
             self._forget()
-        entries = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().astype(np.int64)
+        # The lookup table is built anew by every call, so it is built of the shorter side.
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        known, entries = np.flatnonzero(places >= 0), np.full(len(distinct), -1, np.int64)
+        entries[places[known]] = known
         new = np.flatnonzero(entries < 0)
         plain = pc.match_substring_regex(distinct.take(new), r"^\pL+$").to_numpy(False)
         ways = (new[plain], self._encode_together), (new[~plain], self._encode_each)
@@ -103,3 +107,9 @@ class SubwordEncoder:
         ]
         lengths = np.fromiter(map(len, lists), np.int64)
         return np.fromiter(chain.from_iterable(lists), "<u4"), lengths
+
+
+@lru_cache(1)
+def worker_encoder(definition: str) -> SubwordEncoder:
+    """This process's encoder, so that a task profits from the words of the tasks before it."""
+    return SubwordEncoder(definition)

@@ -7,13 +7,16 @@ from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from parcelpace.llm import attention
 from parcelpace.llm.corpus_queries import lm_scoring
 from parcelpace.llm.language_model import ModelSettings, score_texts, train_model
-from parcelpace.llm.lm_scoring import score_documents
+from parcelpace.llm.lm_scoring import _encode, score_documents
+from parcelpace.llm.subwords import SubwordEncoder, read_tokenizer
 from tests.llm.corpora import frame, prose, with_odd_rows, words_of
 
 SMALL = ModelSettings(context=8, stride=4, n_classes=8, min_steps=600)
@@ -143,3 +146,19 @@ def test_held_out_documents_are_predicted_far_better_than_by_chance(spark, corpu
     held_out = [row for row in scored if row.held_out]
     perplexity = 10 ** -(sum(r.score for r in held_out) / sum(r.n_subwords for r in held_out))
     assert perplexity < 120
+
+
+def test_a_later_task_of_a_worker_tokenizes_no_word_again(monkeypatch):
+    def task(text: str) -> list[int]:
+        rows = pa.record_batch({"doc_id": [1], "held_out": [False], "text": [text]})
+        (encoded,) = _encode([rows], definition, frequent, 0)
+        return np.frombuffer(encoded["ids"][0].as_py(), "<u2").tolist()
+
+    definition, frequent = read_tokenizer(), pa.table({"key": [0], "n": [1]})
+    expected = Tokenizer.from_str(definition).encode("words some", add_special_tokens=False).ids
+    task("some other words")
+    asked, encode_each = [], SubwordEncoder._encode_each
+    monkeypatch.setattr(
+        SubwordEncoder, "_encode_each", lambda *a: asked.extend(a[1]) or encode_each(*a)
+    )
+    assert task("words some") == [*expected, 0] and not asked
