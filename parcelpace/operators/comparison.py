@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelpace.operators.key_filter import KEY_HASH, KeyFilter, key_hash
+from parcelpace.operators.reshaping import stacked
+from parcelpace.storage.scratch import Scratch
+
 
 def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per key, its number of rows in each table, ``n_old`` and ``n_new``, and the greatest of them.
@@ -37,6 +41,26 @@ def unequal_groups(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     return balances.where(F.col("digest") != 0).select(*key)
 
 
+def without_agreeing_keys(
+    old: DataFrame, new: DataFrame, key: Sequence[str], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables without most of the keys that have one row, and the same, in each.
+
+    Every other key keeps all its rows, so comparing what is left finds the same differences. Only
+    hashes are shuffled, and a difference is missed with a chance of about one in ``2 ** 64``.
+    """
+    names = new.columns
+    digest = F.xxhash64(*names, *map(F.isnull, names)).alias("digest")
+    sides = (
+        rows.select(key_hash(key), digest, F.lit(is_new).alias("is_new"))
+        for rows, is_new in ((old, False), (new, True))
+    )
+    agrees = (F.count("*") == 2) & (F.count_if("is_new") == 1) & (F.bit_xor("digest") == 0)
+    verdicts = stacked(sides).groupBy(KEY_HASH).agg(agrees.alias("agrees"))
+    doubtful = KeyFilter(verdicts.where(~F.col("agrees")), key, scratch)
+    return doubtful.suspects(old), doubtful.suspects(new)
+
+
 def rows_differ() -> Column:
     """Whether the two sides differ. Null equals null and nothing else."""
     return ~F.col("old").eqNullSafe(F.col("new"))

@@ -1,8 +1,8 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side only if its size, from file statistics or
-measured at run time, is below the session's threshold. Otherwise both sides are shuffled, and
-adaptive execution splits the partitions of hot keys over several tasks.
+Only key filters, whose size is bounded, are always broadcast. Spark broadcasts a table only if its
+size, from file statistics or measured at run time, is below the session's threshold. Otherwise both
+sides are shuffled, and adaptive execution splits the partitions of hot keys over several tasks.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelpace.functions.populations import all_present
+from parcelpace.operators.key_filter import KeyFilter
 
 # The most values that ``picked_by`` holds on the Spark driver and writes into a filter.
 MAX_PUSHED_VALUES = 1000
@@ -52,6 +53,17 @@ def lacking_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Dat
     return skew_join(rows, other.select(*key).distinct(), key, "left_anti")
 
 
+def narrowed_by(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows as ``having_key_in``; hardly any others are shuffled. For stored tables."""
+    return having_key_in(KeyFilter.of(other, key).suspects(rows), other, key)
+
+
+def thinned_by(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows as ``lacking_key_in``; hardly any of them are shuffled. For stored tables."""
+    named = KeyFilter.of(other, key)
+    return named.cleared(rows).unionByName(lacking_key_in(named.suspects(rows), other, key))
+
+
 def picked_by(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     """The same rows as ``having_key_in``, found without reading all when ``other`` is short.
 
@@ -60,5 +72,5 @@ def picked_by(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     """
     values = [value for (value,) in other.select(column).take(MAX_PUSHED_VALUES + 1)]
     if len(values) > MAX_PUSHED_VALUES:
-        return having_key_in(rows, other, [column])
+        return narrowed_by(rows, other, [column])
     return rows.where(F.col(column).isin(sorted(set(values) - {None})))

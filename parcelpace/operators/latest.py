@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelpace.functions.populations import all_present
+from parcelpace.operators.key_filter import KeyFilter, key_hash
+from parcelpace.storage.scratch import Scratch
 
 
 def _ranked_row(precedence: Sequence[Column | str], columns: Sequence[str]) -> Column:
@@ -37,3 +39,17 @@ def greatest_per_key(
     return winners.select(
         *(name if name in key else F.col("_winner")[name].alias(name) for name in rows.columns)
     )
+
+
+def resolve_repeats(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[Column | str], scratch: Scratch
+) -> DataFrame:
+    """The same rows as ``greatest_per_key``, for stored tables in which most keys occur once.
+
+    Only a hash of each key is shuffled to find the repeated ones, whose winners are stored. All
+    other rows are read from where they lie, each time that the result is used.
+    """
+    rows = rows.where(all_present(*key))
+    repeated = KeyFilter(rows.groupBy(key_hash(key)).count().where("count > 1"), key, scratch)
+    winners = scratch.materialize(greatest_per_key(repeated.suspects(rows), key, precedence))
+    return repeated.cleared(rows).unionByName(winners)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions.populations import all_present
 from parcelpace.operators.comparison import rows_differ, side_by_side, unequal_groups
-from parcelpace.operators.joins import having_key_in
+from parcelpace.operators.joins import narrowed_by
 from parcelpace.operators.reshaping import no_rows, stacked
 from parcelpace.plans.star.dimensions import Address, Dimension
 from parcelpace.plans.star.fact import product_categories
@@ -61,7 +61,7 @@ def orders_with_other_lines(earlier: Exports, later: Exports) -> DataFrame:
     lines = [side.items.select(*ITEMS.schema.names).dropna(subset="order_id") for side in sides]
     categories = (product_categories(side.products, side.translations).dropna() for side in sides)
     recategorised = side_by_side(*categories, PRODUCTS.key).where(rows_differ())
-    found = unequal_groups(*lines, ORDERS.key), having_key_in(lines[1], recategorised, PRODUCTS.key)
+    found = unequal_groups(*lines, ORDERS.key), narrowed_by(lines[1], recategorised, PRODUCTS.key)
     return stacked(rows.select("order_id") for rows in found).distinct()
 
 

@@ -9,11 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelpace.operators.comparison import without_agreeing_keys
 from parcelpace.operators.reshaping import no_rows, stacked
 from parcelpace.plans.quality import gate
 from parcelpace.plans.star.dimensions import DIMENSIONS
 from parcelpace.risk.model import DelayModel
-from parcelpace.schemas import LOAD_SEQ, TEXT, schema_of
+from parcelpace.schemas import LOAD_SEQ, ORDERS, TEXT, schema_of
 from parcelpace.session import run_together
 from parcelpace.sources.exports import Exports
 from parcelpace.storage.scratch import Scratch
@@ -59,7 +60,11 @@ def merge_export(
 
     # The ids are stored first, since superseding the changes forgets which orders they had touched.
     stale = Table(warehouse.spark, warehouse.folder, "orders_to_rebuild", _ORDER_IDS)
-    note_stale = partial(stale.append, _stale_orders(earlier, later, warehouse, load_seq))
+
+    def note_stale() -> None:
+        with Scratch(warehouse.spark) as scratch:
+            stale.append(_stale_orders(earlier, later, warehouse, load_seq, scratch))
+
     tables = warehouse.dimensions.values()
     loads = (partial(_load_differences, table, later, load_seq) for table in tables)
     run_together(warehouse.spark, [note_stale, *loads])
@@ -73,11 +78,12 @@ def merge_export(
 
 
 def _stale_orders(
-    earlier: Exports, later: Exports, warehouse: Warehouse, load_seq: int
+    earlier: Exports, later: Exports, warehouse: Warehouse, load_seq: int, scratch: Scratch
 ) -> DataFrame:
     """The orders that differ between the exports, or are stored with a change that now ends."""
+    orders = (side.orders.select(*ORDERS.schema.names) for side in (earlier, later))
     reasons = (
-        diff_orders(earlier.orders, later.orders),
+        diff_orders(*without_agreeing_keys(*orders, ORDERS.key, scratch)),
         orders_with_other_lines(earlier, later),
         changed_up_to(warehouse.fact, load_seq),
         warehouse.corrections.read().where(F.col(LOAD_SEQ) <= load_seq),
@@ -87,6 +93,9 @@ def _stale_orders(
 
 def _load_differences(table: DimensionTable, exports: Exports, load_seq: int) -> None:
     """Load those rows of an export that the dimension does not hold as they are."""
-    changes = diff_dimension(table.read(), exports[table.dimension.export], table.dimension)
-    with Scratch(changes.sparkSession) as scratch:
+    dimension = table.dimension
+    offered = dimension.convert(exports[dimension.export]).select(*dimension.schema.names)
+    with Scratch(offered.sparkSession) as scratch:
+        sides = without_agreeing_keys(table.read(), offered, dimension.key, scratch)
+        changes = diff_dimension(*sides, dimension)
         table.load(scratch.materialize(changes.where(F.col("change_type") != DELETED)), load_seq)

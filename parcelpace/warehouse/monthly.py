@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from parcelpace.functions import timeline
 from parcelpace.functions.amounts import total
 from parcelpace.functions.populations import is_recorded
-from parcelpace.operators.joins import lacking_key_in, picked_by
+from parcelpace.operators.joins import picked_by, thinned_by
 from parcelpace.schemas import INT, MONTH, PURCHASED, extended
 from parcelpace.storage.table import Table
 from parcelpace.warehouse.marks import ExportMark
@@ -88,7 +88,7 @@ class MonthlyTable:
         if months is None:
             entered = _with_month(orders.where(is_recorded())).select(MONTH)
             months = months_of(self.rows_of(orders).select(MONTH).union(entered))
-        kept = lacking_key_in(self.in_months(months), orders, ["order_id"]).drop(MONTH)
+        kept = thinned_by(self.in_months(months), orders, ["order_id"]).drop(MONTH)
         self.rewrite_months(months, kept.unionByName(rows))
         return months
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpace.operators.joins import having_key_in, lacking_key_in
+from parcelpace.operators.joins import lacking_key_in, narrowed_by, thinned_by
 from parcelpace.operators.latest import greatest_per_key
 from parcelpace.plans.star.dimensions import ADDRESSES
 from parcelpace.plans.star.fact import build_fact, narrowed_to
@@ -51,7 +51,7 @@ def with_merged_changes(exports: Exports, target: MonthlyTable) -> Exports:
     if changes.is_unused():
         return exports
     changed = changes.read().drop(LOAD_SEQ)
-    unchanged = lacking_key_in(exports.orders, changed, ORDERS.key)
+    unchanged = thinned_by(exports.orders, changed, ORDERS.key)
     return exports.replacing({ORDERS: unchanged.unionByName(changed)})
 
 
@@ -122,7 +122,7 @@ class OrderRefresh:
         """
         named = order_ids.select(*ORDERS.key)
         current = with_merged_changes(self._exports, self._target).orders
-        found = having_key_in(current, named, ORDERS.key)
+        found = narrowed_by(current, named, ORDERS.key)
         # A bare id loses to any version of its order, and by itself has no place in the table.
         versions = found.unionByName(named, allowMissingColumns=True)
         return self._replace(greatest_per_key(versions, ORDERS.key))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions.labels import or_unknown, route
 from parcelpace.operators.joins import skew_join
+from parcelpace.operators.key_filter import KeyFilter
 from parcelpace.operators.reshaping import stacked
 from parcelpace.plans.star.dimensions import ADDRESSES, SELLER_DIMENSION, Address
 from parcelpace.plans.star.fact import shipments, with_category
@@ -51,7 +52,13 @@ def restate_routes(
         outdated = run_together(warehouse.spark, (partial(outdated_ids, *side) for side in sides))
         months = months_of(stacked(ids.select(F.explode(MONTH).alias(MONTH)) for ids in outdated))
 
-        rows = warehouse.fact.in_months(months).withColumn("restated", F.lit(False))
+        # Rows without an outdated id go back into their months without a join or a stored copy.
+        unaffected, suspects = warehouse.fact.in_months(months), []
+        for address, ids in zip(ADDRESSES, outdated):
+            moved = KeyFilter.of(ids, address.dimension.key)
+            suspects.append(moved.suspects(unaffected))
+            unaffected = moved.cleared(unaffected)
+        rows = stacked(suspects).withColumn("restated", F.lit(False))
         for address, ids in zip(ADDRESSES, outdated):
             rows = _with_new_state(rows, ids, address)
         rows = rows.withColumns({"old_route": F.col("route"), "route": route()})
@@ -61,7 +68,8 @@ def restate_routes(
         result = materialize(restated.select(*report))
         rescored = scored_by(model or warehouse.models.latest(), restated.select(*FACT.names))
         kept = rows.where(~F.col("restated")).select(*rescored.columns)
-        warehouse.fact.rewrite_months(months, kept.union(rescored))
+        unaffected = unaffected.withColumn("route", route()).select(*rescored.columns)
+        warehouse.fact.rewrite_months(months, stacked([unaffected, kept, rescored]))
     return result
 
 

@@ -9,6 +9,7 @@ from parcelpace.cli import main
 from parcelpace.plans.quality.gate import QualityGateFailed
 from parcelpace.schemas import CUSTOMERS, ITEMS, ORDERS, PROBABILITY
 from parcelpace.sources.exports import Exports, read_changes
+from parcelpace.warehouse import export_merge
 from parcelpace.warehouse.export_diff import LoadConflict
 from parcelpace.warehouse.export_merge import merge_export
 from parcelpace.warehouse.load import load_exports, load_unchecked
@@ -103,6 +104,20 @@ def test_a_merge_equals_a_full_load_and_leaves_the_other_files_alone(
     assert {str(Path(name).parent) for name, _ in same} == {*months, "dim_sellers/bucket=0"}
 
 
+def test_a_merge_compares_only_the_orders_that_differ(exports, warehouse, monkeypatch, stop_at):
+    compared, diff_orders = [], export_merge.diff_orders
+
+    def noting(*sides):
+        compared.extend(sorted(row.order_id for row in side.collect()) for side in sides)
+        return diff_orders(*sides)
+
+    monkeypatch.setattr(export_merge, "diff_orders", noting)
+    stop_at(OrderRefresh, "rebuild")
+    with pytest.raises(Stopped):
+        merge_export(*exports, warehouse, LOAD)
+    assert compared == [["o2", "o3"], ["o11", "o2"]]
+
+
 def test_a_retry_still_rebuilds_the_orders_whose_changes_are_already_forgotten(
     exports, warehouse, fully_loaded, stop_at
 ):
