@@ -51,7 +51,7 @@ def stored(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     earlier = settings.get(_FREE_SHUFFLE_FILES, None)
     settings.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return (scratch or Scratch(rows.sparkSession)).materialize(rows)
+        return (scratch or Scratch(rows.sparkSession)).materialize(rows, compression=None)
     finally:
         if earlier is None:
             settings.unset(_FREE_SHUFFLE_FILES)

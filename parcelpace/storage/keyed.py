@@ -24,6 +24,9 @@ BUCKET = "bucket"
 # This also bounds the bucket numbers that the Spark driver collects for a batch.
 _MAX_BITS = 16
 _UNSPLIT_ROWS = 4096
+# A first load counts its rows by this many bits, which is enough to notice a hot key.
+_SURVEY_BITS = 8
+_HOT_ROWS = 100_000
 
 
 def bits_for(n_rows: int) -> int:
@@ -55,7 +58,8 @@ class KeyedTable:
         self._key = list(key)
         self._version = version
         self._tie_break = list(tie_break)
-        self.files = Table(spark, folder, name, extended(schema, **{BUCKET: INT}), BUCKET)
+        stored = extended(schema, **{BUCKET: INT})
+        self.files = Table(spark, folder, name, stored, BUCKET, arrives_grouped=True)
 
     def create(self) -> None:
         """Create the empty table if absent."""
@@ -86,8 +90,11 @@ class KeyedTable:
         changes = changes.where(all_present(*self._key)).select(*self.schema.names)
         existing = self.files.partitions()
         if not existing:
-            self.files.overwrite(self._latest(changes, bits_for(changes.count())))
+            endings = self._endings(changes, _SURVEY_BITS)
+            changes = self._without_hot_keys(changes, endings, _SURVEY_BITS)
+            self.files.overwrite(self._latest(changes, bits_for(sum(endings.values()))))
         elif endings := self._endings(changes):
+            changes = self._without_hot_keys(changes, endings, _MAX_BITS)
             touched = _holding(endings, existing)
             stored = self._rows_in(touched)
             # Buckets are random samples of the keys, so the touched ones tell the size of all.
@@ -111,17 +118,26 @@ class KeyedTable:
     def _ending(self, bits: int) -> Column:
         return F.pmod(F.xxhash64(*self._key), F.lit(1 << bits)).cast(INT)
 
-    def _endings(self, rows: DataFrame) -> dict[int, int]:
-        """How many of the rows have each hash ending of the greatest length."""
+    def _endings(self, rows: DataFrame, bits: int = _MAX_BITS) -> dict[int, int]:
+        """How many of the rows have each hash ending, by default of the greatest length."""
         keyed = rows.where(all_present(*self._key))
-        return dict(keyed.groupBy(self._ending(_MAX_BITS)).count().collect())
+        return dict(keyed.groupBy(self._ending(bits)).count().collect())
+
+    def _without_hot_keys(self, rows: DataFrame, endings: dict[int, int], bits: int) -> DataFrame:
+        """All rows of a bucket meet in one task, so much repeated keys are reduced beforehand."""
+        if max(endings.values(), default=0) <= _HOT_ROWS + 2 * (sum(endings.values()) >> bits):
+            return rows
+        return greatest_per_key(rows, self._key, [self._version, *self._tie_break])
 
     def _rows_in(self, buckets: set[int]) -> DataFrame:
         return self.files.read_partitions(buckets).drop(BUCKET)
 
     def _latest(self, rows: DataFrame, bits: int, *before_ties: str) -> DataFrame:
-        winners = greatest_per_key(rows, self._key, [self._version, *before_ties, *self._tie_break])
-        return winners.select(*self.schema.names, self._ending(bits).alias(BUCKET))
+        """The winners, grouped by bucket. One shuffle serves both to choose and to write them."""
+        grouped = rows.withColumn(BUCKET, self._ending(bits)).repartition(BUCKET)
+        precedence = [self._version, *before_ties, *self._tie_break]
+        winners = greatest_per_key(grouped, [BUCKET, *self._key], precedence)
+        return winners.select(*self.schema.names, BUCKET)
 
 
 def _longest(ending: int, buckets: set[int]) -> int | None:

@@ -8,6 +8,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Snappy, Spark's default, has no entropy coding and so leaves ids and times nearly as they are.
+COMPRESSION = "zstd"
+
 
 class SharedPath:
     """A file or folder, addressed as Spark addresses it (``hdfs://``, ``s3a://``, a mount)."""
@@ -126,7 +129,7 @@ class OwnFolder(SharedPath):
     @classmethod
     def written(cls, path: SharedPath, rows: DataFrame) -> OwnFolder:
         """A working table at a fixed place, which Spark's writer makes anew for these rows."""
-        rows.write.mode("overwrite").parquet(str(path))
+        rows.write.mode("overwrite").parquet(str(path), compression=COMPRESSION)
         return cls(path.spark, path)
 
     def remove(self) -> None:

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelpace.storage.paths import OwnFolder, SharedPath
+from parcelpace.storage.paths import COMPRESSION, OwnFolder, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,10 +41,15 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self.folder.remove()
 
-    def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Compute ``rows`` now and return them as a stored table, which cuts their lineage."""
+    def materialize(
+        self, rows: DataFrame, *partition_by: str, compression: str | None = COMPRESSION
+    ) -> DataFrame:
+        """Compute ``rows`` now and return them as a stored table, which cuts their lineage.
+
+        A ``compression`` of ``None`` leaves the choice to the session.
+        """
         path = str(self.folder / uuid.uuid4().hex)
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from parcelpace.operators.reshaping import no_rows
 from parcelpace.schemas import SchemaMismatch
 from parcelpace.session import run_together
-from parcelpace.storage.paths import OwnFolder, SharedPath
+from parcelpace.storage.paths import COMPRESSION, OwnFolder, SharedPath
 from parcelpace.storage.scratch import Scratch
 
 _PENDING = "_pending.json"
@@ -36,7 +36,8 @@ class Table:
     """The table ``name`` in ``folder``. Partition values are integers.
 
     The column ``looked_up_by`` gets Bloom filters, so that a search for a few of its values opens
-    only the row groups that hold them, whatever the sort order.
+    only the row groups that hold them, whatever the sort order. ``arrives_grouped`` says that
+    writers bring the rows of each partition together themselves, so they are not shuffled again.
     """
 
     def __init__(
@@ -48,6 +49,7 @@ class Table:
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
         looked_up_by: str | None = None,
+        arrives_grouped: bool = False,
     ):
         self.spark = spark
         self.name = name
@@ -55,6 +57,7 @@ class Table:
         self.partition_by = partition_by
         self.sort_by = tuple(sort_by)
         self._looked_up_by = looked_up_by
+        self._arrives_grouped = arrives_grouped
         root = SharedPath(spark, folder)
         self.path = root / name
         self.meta = root / "_meta" / name
@@ -190,10 +193,10 @@ class Table:
             # Ranges over the whole sort key spread a partition of any size over many tasks.
             order = [*partitioning, *self.sort_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif partitioning:
+        elif partitioning and not self._arrives_grouped:
             # Few files per partition, and yet a large one is split over tasks.
             rows = rows.hint("rebalance", *partitioning)
-        writer = rows.write.partitionBy(*partitioning)
+        writer = rows.write.partitionBy(*partitioning).option("compression", COMPRESSION)
         if self._looked_up_by is None:
             return writer
         return writer.options(**{o.format(self._looked_up_by): v for o, v in _BLOOM_FILTER.items()})

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,6 +196,38 @@ class TestKeyedTable:
         assert_rows(table.read(), expected.values())
         assert_rows(table.rows_for(numbered(range(20, 21), "", 0)), [expected["key20"]])
 
+    def test_a_merge_shuffles_its_rows_once_into_one_file_per_bucket(
+        self, table, numbered, tmp_path, monkeypatch, capsys
+    ):
+        monkeypatch.setattr(keyed, "bits_for", lambda n_rows: 2)
+        table.merge(numbered(range(100), "old", 0))
+        writer = type(table.read().write)
+        write = writer.parquet
+
+        def explaining(self, *args, **options):
+            self._df.explain()
+            write(self, *args, **options)
+
+        monkeypatch.setattr(writer, "parquet", explaining)
+        table.merge(numbered(range(100), "new", 1))
+        assert capsys.readouterr().out.count("Exchange") == 1
+        files = [pq.read_metadata(tmp_path / name) for name in data_files(tmp_path)]
+        assert [file.row_group(0).column(0).compression for file in files] == ["ZSTD"] * 4
+
+    def test_a_hot_key_is_reduced_before_its_bucket_is_gathered(self, spark, table, monkeypatch):
+        gathered, latest = [], KeyedTable._latest
+
+        def counting(self, rows, *args):
+            gathered.append(rows.count())
+            return latest(self, rows, *args)
+
+        monkeypatch.setattr(KeyedTable, "_latest", counting)
+        hot = spark.range(150_000).selectExpr("'a' AS key", "'v' AS value", "int(id) AS part")
+        table.merge(hot)
+        table.merge(hot.withColumn("value", F.lit("u")), replace_equal_versions=True)
+        assert gathered == [1, 2]
+        assert_rows(table.read(), [("a", "u", 149_999)])
+
     def test_bucket_counts_follow_the_square_root_of_the_size(self):
         assert [keyed.bits_for(n) for n in (0, 2000, 10**6, 10**8, 10**12)] == [0, 0, 8, 12, 16]
 
